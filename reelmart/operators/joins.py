@@ -1,0 +1,51 @@
+"""A many-to-one join that salts the hot keys of its large side."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelmart.session import cut_and_measure
+
+HOT_KEY_ROWS = 250_000
+MAX_SALTED_KEYS = 10_000
+
+
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Join ``rows`` to a table with one row per key; ``how`` is inner, left, semi or anti.
+
+    The rows of a key with more than ``hot_key_rows`` of them are spread over many tasks, and its
+    lookup row is repeated for each. Only the list of the heaviest keys is broadcast. All other keys
+    take the ordinary join, so the result is always that of ``rows.join(lookup, keys, how)``.
+    """
+    keys = list(keys)
+    heaviest = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_weight"))
+        .filter(F.col("_weight") > hot_key_rows)
+        .orderBy(F.desc("_weight"))
+        .limit(MAX_SALTED_KEYS)
+    )
+    hot, n_hot = cut_and_measure(heaviest, F.count("*"))
+    if n_hot == 0:
+        return rows.join(lookup, keys, how)
+
+    # Keys are matched as one struct here, so that a flood of null keys is spread as well.
+    hot = F.broadcast(hot.select(F.struct(*keys).alias("_hot_key")))
+    is_listed = F.struct(*keys) == F.col("_hot_key")
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.when(F.col("_hot_key").isNull(), 1).otherwise(4 * n_tasks)
+    salted = rows.join(hot, is_listed, "left").withColumn("_salt", F.spark_partition_id() % n_salts)
+    repeated = lookup.join(hot, is_listed, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))
+    )
+    joined = salted.drop("_hot_key").join(repeated.drop("_hot_key"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
