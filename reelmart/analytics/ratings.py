@@ -71,9 +71,10 @@ def adjusted(staged: DataFrame, penalty: float = 10.0) -> DataFrame:
     ) - _explained_by(languages, len(levels))
     effects = np.linalg.solve(equations[:, :-1], equations[:, -1]).tolist()
 
+    level_sizes = (design.T @ sizes).tolist()
     solved = [
         (*level.split("="), n_titles, mean + effect)
-        for level, n_titles, effect in zip(levels, (design.T @ sizes).tolist(), effects, strict=True)
+        for level, n_titles, effect in zip(levels, level_sizes, effects, strict=True)
     ]
     accounted = F.aggregate(
         "terms", F.lit(0.0), lambda sofar, term: sofar + term.n * F.get(F.lit(effects), term.level)

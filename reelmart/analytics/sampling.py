@@ -17,8 +17,8 @@ def stratified_sample(titles: DataFrame, one_in: int = 20, seed: int = 0) -> Dat
     partitioning. ``weight`` is the number of titles that a drawn one stands for.
     """
     candidates = titles.select(*_STRATUM, F.col("id").alias("content_id"), "title")
-    lot = F.xxhash64(F.lit(seed), "content_type", "content_id")
-    queued = number_rows(candidates, _STRATUM, [lot, "content_id"], "turn", size_name="stratum_size")
+    by_lot = [F.xxhash64(F.lit(seed), "content_type", "content_id"), "content_id"]
+    queued = number_rows(candidates, _STRATUM, by_lot, "turn", size_name="stratum_size")
     quota = F.ceil(F.col("stratum_size") / one_in)
     drawn = number_rows(queued.filter(F.col("turn") <= quota), _STRATUM, ["content_id"], "draw")
     return drawn.select(

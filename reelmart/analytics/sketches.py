@@ -119,23 +119,19 @@ def standings(titles: DataFrame, halvings: int = 8) -> DataFrame:
     scored = cut_lineage(titles.select("content_type", "content_id", *measures).dropna())
     n_bands = 2**halvings
     fractions = F.expr(f"array({', '.join(f'{n / n_bands}D' for n in range(1, n_bands))})")
-    one_row_per_type = scored.groupBy("content_type").agg(
-        *(F.percentile_approx(m, fractions, _QUANTILE_ACCURACY).alias(f"{m}_cuts") for m in measures)
-    )
-    located = scored.join(F.broadcast(one_row_per_type), "content_type").withColumns(
-        {f"{measure}_band": F.lit(0) for measure in measures}
-    )
-    for step in (2**power for power in reversed(range(halvings))):
-        located = located.withColumns(
-            {
-                f"{m}_band": F.expr(f"{m}_band + IF({m}_cuts[{m}_band + {step - 1}] <= {m}, {step}, 0)")
-                for m in measures
-            }
-        )
-    return located.select(
-        *scored.columns,
-        *(((n_bands - 1 - F.col(f"{m}_band")) / n_bands).alias(to) for m, to in measures.items()),
+    cuts = (
+        F.percentile_approx(measure, fractions, _QUANTILE_ACCURACY).alias(f"{measure}_cuts")
+        for measure in measures
     )
+    one_row_per_type = scored.groupBy("content_type").agg(*cuts)
+    located = scored.join(F.broadcast(one_row_per_type), "content_type")
+    for measure, standing in measures.items():
+        located = located.withColumn("band", F.lit(0))
+        for step in (2**power for power in reversed(range(halvings))):
+            climbed = f"band + IF({measure}_cuts[band + {step - 1}] <= {measure}, {step}, 0)"
+            located = located.withColumn("band", F.expr(climbed))
+        located = located.withColumn(standing, (n_bands - 1 - F.col("band")) / n_bands)
+    return located.select(*scored.columns, *measures.values())
 
 
 def frequent_titles(records: DataFrame, share: float = 0.01) -> DataFrame:

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The end of a page's key, with the page number as its one group.
+PAGE_NAME = r"page_([1-9]\d{0,8})\.json\z"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,6 +32,11 @@ def page_key(prefix: Column, day: Column, page: Column) -> Column:
     )
 
 
+def in_folders(folders: Iterable[str]) -> Column:
+    """Whether ``object_key`` lies under one of some folders. Parquet can skip data on this."""
+    return reduce(or_, (F.col("object_key").startswith(f"{folder}/") for folder in folders))
+
+
 def results_type(fields: Iterable[str]) -> T.ArrayType:
     """The declared type of a page's records.
 

@@ -33,4 +33,5 @@ def with_calendar(rows: DataFrame, within: Sequence[str] = ("content_type",)) ->
         "previous_date": F.lag("ingest_date").over(in_order),
         "next_date": F.lead("ingest_date").over(in_order),
     }
-    return rows.join(broadcast_if_small(rows.select(*keys).distinct().withColumns(neighbours)), keys)
+    calendar = rows.select(*keys).distinct().withColumns(neighbours)
+    return rows.join(broadcast_if_small(calendar), keys)

@@ -23,7 +23,7 @@ def segment(titles: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
     scored = titles.filter(has_votes()).filter(
         F.col("vote_average").between(*RATING_SCALE) & (F.col("popularity") >= 0)
     )
-    rows, n_titles = cut_and_measure(
+    rows, about_n_points = cut_and_measure(
         scored.select(
             "content_type",
             F.col("id").alias("content_id"),
@@ -31,15 +31,18 @@ def segment(titles: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
             F.log("vote_count").alias("votes"),
             F.log1p("popularity").alias("attention"),
         ),
-        F.count("*"),
+        F.approx_count_distinct(F.struct(*_AXES)),
     )
-    if n_titles == 0:
+    if about_n_points == 0:
         return rows.select("content_type", "content_id", F.lit(1).alias("segment"))
     points = _standardize(rows)
-    learner = KMeans(k=k, seed=seed, maxIter=50, tol=0.02)
-    model = learner.fit(points.select(array_to_vector(F.array(*_AXES)).alias("features")))
-    centres = np.array(model.clusterCenters())
-    if len(centres) < k or 0 in model.summary.clusterSizes:
+    centres, n_used = np.zeros((1, len(_AXES))), 1
+    if about_n_points > 1:
+        learner = KMeans(k=k, seed=seed, maxIter=50, tol=0.02)
+        model = learner.fit(points.select(array_to_vector(F.array(*_AXES)).alias("features")))
+        centres = np.array(model.clusterCenters())
+        n_used = np.count_nonzero(model.summary.clusterSizes)
+    if n_used < k:
         centres = _fill_up(points, centres, k)
     nearest = _nearest(centres[np.argsort(-centres[:, 0])])
     return points.select("content_type", "content_id", (nearest["centre"] + 1).alias("segment"))

@@ -55,6 +55,6 @@ def tag_topics(
         "content_type",
         "content_id",
         topic.alias("topic"),
-        F.element_at(F.lit(names), topic).alias("topic_words"),
+        F.get(F.lit(names), topic - 1).alias("topic_words"),
         weight.alias("weight"),
     )

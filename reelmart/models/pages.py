@@ -5,8 +5,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +13,8 @@ from pyspark.sql import types as T
 from reelmart.catalogue import CONTENT_TYPES, FEEDS, TITLE_COLUMNS, ContentType, Feed
 from reelmart.functions.dates import to_iso_date
 from reelmart.functions.pages import (
+    PAGE_NAME,
+    in_folders,
     is_json_object,
     lenient_results,
     page_body,
@@ -28,8 +28,8 @@ SNAPSHOT = ("content_type", "feed", "ingest_date")
 
 
 def in_snapshots(feeds: Sequence[Feed], day: date) -> Column:
-    """Whether an object lies in one of the feeds' folders for ``day``. Parquet can prune on it."""
-    return reduce(or_, (F.col("object_key").startswith(f"{feed.folder(day)}/") for feed in feeds))
+    """Whether an object lies in one of the feeds' folders for ``day``."""
+    return in_folders(feed.folder(day) for feed in feeds)
 
 
 def select_pages(objects: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -38,7 +38,7 @@ def select_pages(objects: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame
     Adds what the key says: ``feed_key``, ``content_type``, ``feed``, ``ingest_date`` and ``page``.
     """
     prefixes = "|".join(re.escape(feed.prefix) for feed in feeds)
-    pattern = rf"^({prefixes})/([^/]+)/page_([1-9]\d{{0,8}})\.json\z"
+    pattern = f"^({prefixes})/([^/]+)/{PAGE_NAME}"
     prefix, day, page = (F.regexp_extract("object_key", pattern, group) for group in (1, 2, 3))
     described = {
         name: look_up(prefix, {feed.prefix: getattr(feed, name) for feed in feeds})
@@ -87,13 +87,13 @@ def feed_fields(
 
 def sent_text(column: str, contents: Sequence[ContentType] = CONTENT_TYPES) -> Column:
     """The text of a title column in ``record``, under the name that the row's type uses."""
+    if all(content.fields.get(column) == column for content in contents):
+        return F.col(f"record.{column}")
     by_type = (
         F.when(F.col("content_type") == content.name, F.col(f"record.{content.fields[column]}"))
         for content in contents
         if column in content.fields
     )
-    if all(content.fields.get(column) == column for content in contents):
-        return F.col(f"record.{column}")
     return F.coalesce(*by_type, F.lit(None).cast("string"))
 
 

@@ -1,4 +1,4 @@
-"""Each transformation alone on a capture, to see what one step of the daily run does to the data."""
+"""Each transformation alone on a capture, to see what one step of the daily run does."""
 
 from __future__ import annotations
 

@@ -140,7 +140,8 @@ decoded AS (
                 THEN try_cast(date_text AS DATE) END AS release_date,
            try_cast(e ->> 'vote_average' AS FLOAT) AS any_rating,
            CASE WHEN isfinite(any_rating) THEN any_rating END AS vote_average,
-           try_cast(trunc(try_cast(e ->> 'vote_count' AS DECIMAL(38, 12))) AS INTEGER) AS vote_count,
+           try_cast(trunc(try_cast(e ->> 'vote_count' AS DECIMAL(38, 12))) AS INTEGER)
+               AS vote_count,
            try_cast(e ->> 'popularity' AS FLOAT) AS any_popularity,
            CASE WHEN isfinite(any_popularity) THEN any_popularity END AS popularity,
            CASE WHEN film AND (e ->> 'adult') IN ('true', '1', '1.0') THEN 1

@@ -32,13 +32,13 @@ def all_queries() -> dict[str, Query]:
 
 
 def plain_sql(query: Query) -> str | None:
-    """The statement for a query over a capture's tables, or None if it has none.
-
-    The statements build on the common table expressions in ``models/sql/shared_steps.sql``.
-    """
+    """The statement for a query over a capture's tables, or None if it has none."""
     package = query.__module__.rpartition(".")[0]
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
+    return with_shared_steps(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_shared_steps(statement: str) -> str:
+    """A statement behind the common table expressions of ``models/sql/shared_steps.sql``."""
     shared = resources.files("reelmart.models") / "sql" / "shared_steps.sql"
-    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"{shared.read_text('utf-8')}SELECT * FROM (\n{statement})"

@@ -41,11 +41,12 @@ def nearest_sets(
     entry = F.struct(F.struct("ordering", *scope).alias("lane"), "id", "signature")
     ahead = F.array(*(F.lead(entry, step).over(block) for step in range(1, reach + 1)))
     shared = F.size(F.array_intersect("signature", "other.signature"))
+    either = F.size("signature") + F.size("other.signature") - shared
     pairs = (
         lined_up.withColumn("ahead", ahead)
         .withColumn("other", F.explode("ahead"))
         .filter(F.col("other.lane") == F.struct("ordering", *scope))
-        .withColumn("similarity", shared / (F.size("signature") + F.size("other.signature") - shared))
+        .withColumn("similarity", shared / either)
         .filter(F.col("similarity") > 0)
         .select(*scope, "similarity", F.inline(_both_ways(F.col("id"), F.col("other.id"))))
     )

@@ -24,6 +24,11 @@ from reelmart.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
+def run_ledger(warehouse: Warehouse) -> Ledger:
+    """The record of a warehouse's daily runs."""
+    return Ledger(warehouse.spark, f"{warehouse.root}/runs")
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """All stages for one ``run_date``, so that a run across midnight stays on one day.
@@ -45,8 +50,8 @@ class DailyRun:
 
     @property
     def ledger(self) -> Ledger:
-        """The record of this warehouse's runs."""
-        return Ledger(self.warehouse.spark, f"{self.warehouse.root}/runs")
+        """Where each attempt at a stage is recorded."""
+        return run_ledger(self.warehouse)
 
     @property
     def stages(self) -> dict[str, Callable[[], Effect]]:
@@ -84,7 +89,8 @@ class DailyRun:
         silver = self.warehouse.silver
         current = {silver.current_folder(content.table) for content in CONTENT_TYPES}
         for position, entry in enumerate(done):
-            if entry["stage"].startswith("load_") and entry["outputs"][0]["location"] not in current:
+            is_load = entry["stage"].startswith("load_")
+            if is_load and entry["outputs"][0]["location"] not in current:
                 return position
         return len(done)
 

@@ -1,4 +1,4 @@
-"""The jobs, run on a capture. Each call works in fresh scratch stores and leaves the input alone."""
+"""The jobs, run on a capture. Each call works in new scratch stores and only reads its input."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart.catalogue import CONTENT_TYPES, FEEDS, MAX_TEXT_CHARS, MOVIE, SERIES, ContentType
 from reelmart.models import marts
-from reelmart.models.pages import in_snapshots, parse_bodies, select_pages
+from reelmart.models.pages import parse_bodies, select_pages
 from reelmart.models.staging import VIEW_COLUMNS
 from reelmart.operators.rows import stack, truncate_texts
 from reelmart.plans import ingest, modelling, tables, upsert
@@ -22,7 +22,7 @@ from reelmart.plans.lineage import dataset_events
 from reelmart.plans.load import SilverLoad
 from reelmart.plans.quarantine import sort_records
 from reelmart.session import cut_lineage, scratch_path, small_frame
-from reelmart.sources.bronze import BronzeStore
+from reelmart.sources.bronze import BronzeStore, ObjectTable
 from reelmart.sources.capture import RUN_DATE, Capture
 from reelmart.sources.feeds import PagedFeeds
 from reelmart.sources.jdbc import JdbcSchema
@@ -40,10 +40,10 @@ def _restored_store(
     spark: SparkSession, data_dir: str, run_date: date, contents: Sequence[ContentType]
 ) -> BronzeStore:
     """A capture keeps bronze as a table; this puts one day's pages back, unchanged, as files."""
-    feeds = [feed for feed in FEEDS if feed.content_type in {c.name for c in contents}]
-    pages = select_pages(Capture(spark, data_dir).objects().filter(in_snapshots(feeds, run_date)))
+    names = {content.name for content in contents}
+    folders = [feed.folder(run_date) for feed in FEEDS if feed.content_type in names]
     store = BronzeStore.scratch(spark)
-    store.put(pages.select("object_key", "body"))
+    store.restore(ObjectTable(Capture(spark, data_dir).objects()), folders)
     return store
 
 
@@ -131,8 +131,7 @@ def load_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each silver table."""
-    silver = Capture(spark, data_dir).warehouse().silver
-    return tables.row_counts(silver, [content.table for content in CONTENT_TYPES])
+    return tables.row_counts(Capture(spark, data_dir).warehouse().silver, tables.SILVER_TABLES)
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.catalogue import CONTENT_TYPES, ContentType
+from reelmart.functions.values import look_up
 from reelmart.models.silver import label_type
 from reelmart.operators.ordering import number_rows
 from reelmart.operators.rows import conform, stack
 from reelmart.session import broadcast_if_small, side_by_side, small_frame
 from reelmart.sources.warehouse import Namespace
 
+SILVER_TABLES = tuple(content.table for content in CONTENT_TYPES)
+
 
 def create_tables(silver: Namespace) -> None:
     """Drop both silver tables and create them anew, empty, from their declared schemas."""
@@ -45,15 +48,16 @@ def row_counts(namespace: Namespace, tables: Sequence[str]) -> DataFrame:
 
 def set_up(silver: Namespace, rows: Mapping[str, DataFrame]) -> DataFrame:
     """Create the silver tables, fill them with existing ``rows`` and count them both times."""
-    tables = [content.table for content in CONTENT_TYPES]
     create_tables(silver)
-    before = dict(row_counts(silver, tables).collect())
+    before = dict(row_counts(silver, SILVER_TABLES).collect())
     fill_tables(silver, rows)
-    after = dict(row_counts(silver, tables).collect())
-    return small_frame(
-        silver.spark,
-        [(table, len(silver.read(table).columns), before[table], after[table]) for table in tables],
-        "table_name string, n_columns int, n_rows_created bigint, nb_lignes bigint",
+    widths = {table: len(silver.read(table).columns) for table in SILVER_TABLES}
+    table = F.col("table_name")
+    return row_counts(silver, SILVER_TABLES).select(
+        table,
+        look_up(table, widths).alias("n_columns"),
+        look_up(table, before).cast("bigint").alias("n_rows_created"),
+        "nb_lignes",
     )
 
 

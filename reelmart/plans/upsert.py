@@ -49,6 +49,7 @@ def upsert_silver(
     """Merge ``records`` into the silver tables and return all their rows with the ``action`` taken.
 
     A table changes in one step or not at all, and merging the same records again changes no row.
+    In the result ``content_type`` names a row's table, whatever a kept row has stored there.
     """
     newest = newest_clean(records, thresholds)
 

@@ -14,7 +14,8 @@ judged AS (
                   AS baseline
     FROM volumes
     WINDOW week AS (
-        PARTITION BY content_type, feed ORDER BY ingest_date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+        PARTITION BY content_type, feed ORDER BY ingest_date
+        ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
     )
 )
 SELECT *, CASE WHEN n_records = 0 THEN 'missing' WHEN baseline IS NULL THEN 'unknown'

@@ -6,6 +6,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from typing import Protocol
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -13,21 +14,54 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.functions.pages import PAGE_NAME, in_folders
 from reelmart.session import cut_lineage, scratch_path, small_frame
 from reelmart.sources import files
 
 OBJECT_SCHEMA = "object_key string, written_at timestamp, body string"
 
 # page_N.json, where N has one to nine digits and does not start with 0.
-_PAGE_FILE = "page_{" + ",".join("[1-9]" + "[0-9]" * more for more in range(9)) + "}.json"
+_PAGE_GLOB = "page_{" + ",".join("[1-9]" + "[0-9]" * more for more in range(9)) + "}.json"
+
+_Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+class Snapshots(Protocol):
+    """Somewhere to load pages from: a :class:`BronzeStore` or an :class:`ObjectTable`."""
+
+    spark: SparkSession
+
+    def count_pages(self, folder: str) -> int:
+        """How many pages a snapshot folder has, empty ones included."""
+
+    def read_pages(self, folders: Sequence[str]) -> DataFrame:
+        """The pages of some snapshot folders as objects. Empty pages may be left out."""
+
+
+class ObjectTable:
+    """Bronze as a table of objects, such as the archive. No file per page has to be listed."""
+
+    def __init__(self, objects: DataFrame) -> None:
+        self.spark = objects.sparkSession
+        self.objects = objects
+
+    def count_pages(self, folder: str) -> int:
+        """How many pages a snapshot folder has. Only keys are read."""
+        return self.read_pages([folder]).count()
+
+    def read_pages(self, folders: Sequence[str]) -> DataFrame:
+        """The pages of some snapshot folders."""
+        is_page = F.col("object_key").rlike(f"^({'|'.join(map(re.escape, folders))})/{PAGE_NAME}")
+        return self.objects.filter(in_folders(folders) & is_page)
 
 
 class BronzeStore:
-    """Objects under ``root``, which may be on a shared disk, HDFS or an object store."""
+    """One file per object under ``root``: a shared disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = files.qualified(spark, root)
+        self._arrow_uri = quote(re.sub(r"^s3[an]:", "s3:", self.root), safe="/:@")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> BronzeStore:
@@ -42,32 +76,45 @@ class BronzeStore:
         bodies, as a receipt.
         """
         receipt_schema = objects.drop("body").schema
-        return cut_lineage(objects.mapInArrow(_object_writer(self.root), receipt_schema))
+        return cut_lineage(objects.mapInArrow(_object_writer(self._arrow_uri), receipt_schema))
+
+    def restore(self, table: ObjectTable, folders: Sequence[str]) -> None:
+        """Put the pages of some snapshot folders back as files, unchanged."""
+        self.put(table.read_pages(folders).select("object_key", "body"))
 
     def count_pages(self, folder: str) -> int:
         """How many page files a snapshot folder has, empty files included."""
-        return files.count_matches(self.spark, f"{self.root}/{folder}/{_PAGE_FILE}")
+        return files.count_matches(self.spark, f"{self.root}/{folder}/{_PAGE_GLOB}")
 
     def read_pages(self, folders: Sequence[str]) -> DataFrame:
         """The non-empty page files of some snapshot folders, which may be glob patterns.
 
-        One row per file, with its ``object_key``, ``written_at`` and whole text as ``body``.
-        Nothing outside these folders is listed or opened.
+        Each multi-line file is one row, with its whole text as ``body``; ``models.pages`` then
+        parses that with the declared schema. Nothing outside the folders is listed or opened.
         """
+        return self._read(folders, pathGlobFilter=_PAGE_GLOB)
+
+    def read_objects(self, folders: Sequence[str]) -> DataFrame:
+        """Every object in or below some folders, pages or not, empty or not."""
+        # Spark's file sources skip empty files, so tasks look for those, a folder each.
+        names = small_frame(self.spark, [[folder] for folder in folders], "folder string")
+        empty = names.mapInArrow(_empty_object_finder(self._arrow_uri), OBJECT_SCHEMA)
+        return self._read(folders, recursiveFileLookup=True).unionByName(empty)
+
+    def _read(self, folders: Sequence[str], **options: object) -> DataFrame:
         patterns = [f"{self.root}/{folder}" for folder in folders]
         present = [pattern for pattern in patterns if files.count_matches(self.spark, pattern)]
         if not present:
             return small_frame(self.spark, [], OBJECT_SCHEMA)
-        return self.spark.read.load(present, format="binaryFile", pathGlobFilter=_PAGE_FILE).select(
+        return self.spark.read.load(present, format="binaryFile", **options).select(
             F.substr("path", F.lit(len(self.root) + 2)).alias("object_key"),
             F.col("modificationTime").alias("written_at"),
             F.col("content").cast("string").alias("body"),
         )
 
 
-def _object_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _object_writer(uri: str) -> _Task:
     """The task that writes objects. Spark's own writers cannot choose the name of a file."""
-    uri = quote(re.sub(r"^s3[an]:", "s3:", root), safe="/:@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = arrow_fs.FileSystem.from_uri(uri)
@@ -90,3 +137,21 @@ def _object_writer(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             yield batch.drop_columns("body")
 
     return write
+
+
+def _empty_object_finder(uri: str) -> _Task:
+    instant = pa.timestamp("us", "UTC")
+    schema = pa.schema({"object_key": pa.string(), "written_at": instant, "body": pa.string()})
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = arrow_fs.FileSystem.from_uri(uri)
+        for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
+            below = arrow_fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=True)
+            found = [
+                {"object_key": file.path[len(base) + 1 :], "written_at": file.mtime, "body": ""}
+                for file in file_system.get_file_info(below)
+                if file.size == 0 and not file.base_name.startswith((".", "_"))
+            ]
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    return find

@@ -89,7 +89,7 @@ class TopContent(UpsertJob):
         return top_per_key(eligible, ["content_type"], best_first("id"), self.size, "rank_by_type")
 
     def _has_slipped(self, previous: DataFrame, top: DataFrame) -> bool:
-        """Whether a list that was full now ends worse. Unlisted titles are all below its old end."""
+        """Whether a list that was full now ends worse. Unlisted titles lie below its old end."""
 
         def last_place(listed: DataFrame, name: str) -> DataFrame:
             last = listed.filter(F.col("rank_by_type") == self.size)

@@ -15,7 +15,7 @@ from reelmart.streaming.sinks import BatchTable
 
 
 class FeedHealth(UpsertJob):
-    """Counts each feed's rows in sliding windows and alerts if over ``max_percent`` are unusable."""
+    """Counts each feed's rows in sliding windows; alerts if over ``max_percent`` are unusable."""
 
     def __init__(
         self,

@@ -6,65 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.session import scratch_path
 from reelmart.sources.capture import Capture
-from reelmart.streaming.alerts import FeedMatch, NewTitles, RatingCrossings
-from reelmart.streaming.catalogue import LanguageShare, SilverUpsert, TopContent
-from reelmart.streaming.intake import PageIngest, RecordDedup
-from reelmart.streaming.monitoring import FeedHealth, FetchSessions
+from reelmart.streaming.wiring import STREAM_JOBS
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Capture(spark, data_dir).records(stream=True)
+def _caught_up(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    return STREAM_JOBS[job](Capture(spark, data_dir), scratch_path(spark, job)).catch_up()
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each landed page's records once; what was taken in per feed and day."""
-    objects = Capture(spark, data_dir).objects(stream=True)
-    return PageIngest(objects, scratch_path(spark, "pages")).catch_up()
+    return _caught_up(spark, data_dir, "page_ingest")
 
 
 def stream_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered record exactly once, with the days by which it was late."""
-    return RecordDedup(_records(spark, data_dir), scratch_path(spark, "records")).catch_up()
+    return _caught_up(spark, data_dir, "record_dedup")
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live titles with their newest values, whatever order the records came in."""
-    live = SilverUpsert(_records(spark, data_dir), scratch_path(spark, "silver")).catch_up()
-    return live.drop("original_title", "overview", "adult")
+    return _caught_up(spark, data_dir, "silver_upsert").drop("original_title", "overview", "adult")
 
 
 def stream_top_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live top 100 of films and of series."""
-    return TopContent(_records(spark, data_dir), scratch_path(spark, "top")).catch_up()
+    return _caught_up(spark, data_dir, "top_content")
 
 
 def stream_language_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language mart of the live titles."""
-    return LanguageShare(_records(spark, data_dir), scratch_path(spark, "languages")).catch_up()
+    return _caught_up(spark, data_dir, "language_share")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's unusable and late records over a sliding hour, with an alert."""
-    return FeedHealth(_records(spark, data_dir), scratch_path(spark, "health")).catch_up()
+    return _caught_up(spark, data_dir, "feed_health")
 
 
 def stream_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that both feeds listed on the same day, and when that became known."""
-    return FeedMatch(_records(spark, data_dir), scratch_path(spark, "matches")).catch_up()
+    return _caught_up(spark, data_dir, "feed_match")
 
 
 def stream_fetch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's bursts of requests, which show crawls, pauses and reruns."""
-    responses = Capture(spark, data_dir).responses(stream=True)
-    return FetchSessions(responses, scratch_path(spark, "sessions")).catch_up()
+    return _caught_up(spark, data_dir, "fetch_sessions")
 
 
 def stream_rating_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a title's rating took it into or out of the well-rated list."""
-    return RatingCrossings(_records(spark, data_dir), scratch_path(spark, "crossings")).catch_up()
+    return _caught_up(spark, data_dir, "rating_crossings")
 
 
 def stream_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles in the record streams that the warehouse does not know yet."""
-    known = Capture(spark, data_dir).catalogue()
-    return NewTitles(_records(spark, data_dir), scratch_path(spark, "new"), known).catch_up()
+    return _caught_up(spark, data_dir, "new_titles")

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from reelmart.named_queries import with_shared_steps
+
 TABLES = (
     "feeds",
     "feed_responses",
@@ -38,7 +43,7 @@ def rows_of(table: pa.Table) -> list[tuple]:
 def _sort_key(row: tuple) -> list:
     """Exact values first, so that rounding noise cannot change the order."""
     exact_first = sorted(row, key=lambda value: isinstance(value, float))
-    return [f"{value + 0.0:.9g}" if isinstance(value, float) else str(value) for value in exact_first]
+    return [f"{cell + 0.0:.9g}" if isinstance(cell, float) else str(cell) for cell in exact_first]
 
 
 def _same(left: object, right: object) -> bool:
@@ -61,3 +66,15 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table, ordered: bool = Fals
         got, wanted = sorted(got, key=_sort_key), sorted(wanted, key=_sort_key)
     for got_row, wanted_row in zip(got, wanted, strict=True):
         assert all(map(_same, got_row, wanted_row)), f"{got_row} != {wanted_row}"
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def step(data_dir: str, statement: str) -> pd.DataFrame:
+    """The result of a statement that builds on the shared SQL steps."""
+    return run_sql(data_dir, with_shared_steps(statement)).to_pandas()
