@@ -9,18 +9,17 @@ from reelmart.catalogue import MIN_RATING
 from reelmart.functions.values import words
 from reelmart.models.marts import is_well_rated
 from reelmart.operators.components import connected_components
-from reelmart.operators.joins import lookup_join
 from reelmart.operators.neighbours import nearest_sets
-from reelmart.session import cut_lineage
+from reelmart.operators.rows import spread
+from reelmart.operators.skew import lookup_join
 
 
 def more_like_this(titles: DataFrame, k: int = 5, min_rating: float = MIN_RATING) -> DataFrame:
     """For each well-rated staged title, up to ``k`` of its type that share most synopsis words."""
-    sets = titles.filter(is_well_rated(min_rating)).select(
+    sets = spread(titles.filter(is_well_rated(min_rating)), "content_id").select(
         "content_type", F.col("content_id").alias("id"), words(F.col("overview")).alias("members")
     )
-    found = nearest_sets(cut_lineage(sets), ["content_type"], k)
-    return found.withColumnRenamed("id", "content_id")
+    return nearest_sets(sets, ["content_type"], k).withColumnRenamed("id", "content_id")
 
 
 def same_work_groups(catalogue: DataFrame) -> DataFrame:

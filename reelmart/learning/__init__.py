@@ -1 +1 @@
-"""Models that fill gaps in the catalogue or look a day ahead, trained with Spark ML."""
+"""Models that fill gaps in the catalogue or look a day ahead, trained on Spark."""

@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
+import numpy as np
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.rows import spread
+
 TRAIN, TEST = "train", "test"
+KEY = ("content_type", "content_id", "role")
 
 
-def role(labelled: Column, otherwise: str) -> Column:
-    """``test`` for labelled titles with an id divisible by five, ``train`` for other labelled ones.
+def with_role(titles: DataFrame, labelled: Column, otherwise: str) -> DataFrame:
+    """Add ``role``: ``test`` for labelled titles with an id divisible by five, else ``train``.
 
     Every title gets a prediction. Test titles are only kept out of training, to measure the model.
     """
     split = F.when(F.col("id") % 5 == 0, TEST).otherwise(TRAIN)
-    return F.when(labelled, split).otherwise(otherwise).alias("role")
+    role = F.when(labelled, split).otherwise(otherwise)
+    return spread(titles, "id").withColumns({"role": role, "content_id": F.col("id")})
 
 
 def train_label(value: Column) -> Column:
@@ -28,14 +33,23 @@ def train_label(value: Column) -> Column:
 
 def commonest_tokens(
     rows: DataFrame, size: int, min_rows: int = 3, max_rows: float = float("inf")
-) -> list[str]:
-    """Up to ``size`` of the distinct ``tokens`` that most rows have, the same on every run."""
+) -> dict[str, int]:
+    """Up to ``size`` of the distinct ``tokens`` that most rows have, with their numbers of rows."""
     counts = rows.select(F.explode("tokens").alias("token")).groupBy("token").count()
     kept = counts.filter(F.col("count").between(min_rows, max_rows))
-    return [row.token for row in kept.orderBy(F.desc("count"), "token").limit(size).collect()]
+    return dict(kept.orderBy(F.desc("count"), "token").limit(size).collect())
+
+
+def as_matrix(cells: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """A model's table of a known ``shape``, from the ``row``, ``column`` and ``value`` of cells."""
+    matrix = np.zeros(shape)
+    rows = cells.groupBy("row").agg(F.collect_list(F.struct("column", "value")).alias("filled"))
+    for row, columns, values in rows.select("row", "filled.column", "filled.value").collect():
+        matrix[row, columns] = values
+    return matrix
 
 
-def with_token_vector(rows: DataFrame, vocabulary: Sequence[str], name: str) -> DataFrame:
+def with_token_vector(rows: DataFrame, vocabulary: Iterable[str], name: str) -> DataFrame:
     """Add a sparse vector that says which tokens of ``vocabulary`` a row has."""
     # Spark ML refuses an empty vocabulary; no token is empty, so this one is never seen.
     encoder = CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], "tokens", name)

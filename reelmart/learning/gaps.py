@@ -1,25 +1,20 @@
-"""Filling gaps in the catalogue: missing ratings, languages and adult flags."""
+"""Filling gaps in the catalogue: missing ratings and adult flags."""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, VectorAssembler
+import math
+
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.catalogue import RATING_SCALE
 from reelmart.functions.dates import decade_of
-from reelmart.functions.values import is_language_code, words
+from reelmart.functions.values import words
 from reelmart.learning import features
 from reelmart.models.silver import has_votes
 from reelmart.session import cut_and_measure
 
-_KEY = ("content_type", "content_id", "role")
-
-
-def _with_role(titles: DataFrame, labelled: Column, otherwise: str) -> DataFrame:
-    return titles.select("*", features.role(labelled, otherwise), F.col("id").alias("content_id"))
-
 
 def _story_words() -> Column:
     return words(F.concat_ws(" ", "title", "overview"))
@@ -35,8 +30,8 @@ def predict_ratings(titles: DataFrame, vocabulary_size: int = 600) -> DataFrame:
         F.concat_ws("=", F.lit("#decade"), decade_of(F.col("release_date"))),
     )
     rows, n_labelled = cut_and_measure(
-        _with_role(titles, rated, "unrated").select(
-            *_KEY,
+        features.with_role(titles, rated, "unrated").select(
+            *features.KEY,
             features.train_label(F.col("vote_average")),
             F.concat(facts, _story_words()).alias("tokens"),
             F.log1p(F.greatest("popularity", F.lit(0))).alias("attention"),
@@ -52,55 +47,40 @@ def predict_ratings(titles: DataFrame, vocabulary_size: int = 600) -> DataFrame:
     estimated = features.with_estimate(encoded, n_labelled, 20, (lowest + highest) / 2)
     # Ratings have three decimals; rounding also hides the order in which tasks were summed.
     on_scale = F.round(F.least(F.greatest("estimate", F.lit(lowest)), F.lit(highest)), 3)
-    return estimated.select(*_KEY, on_scale.alias("predicted_rating"))
+    return estimated.select(*features.KEY, on_scale.alias("predicted_rating"))
 
 
-def score_adult(titles: DataFrame, vocabulary_size: int = 600) -> DataFrame:
-    """How likely each title is for adults, from its words alone; only films carry the flag."""
-    rows, n_labelled = cut_and_measure(
-        _with_role(titles, F.col("adult").isin(0, 1), "unlabelled").select(
-            *_KEY, features.train_label(F.col("adult")), _story_words().alias("tokens")
-        ),
-        F.count("label"),
-    )
-    vocabulary = features.commonest_tokens(rows.dropna(subset="label"), vocabulary_size, 5)
-    encoded = features.with_token_vector(rows, vocabulary, "features")
-    scored = features.with_chance(encoded, n_labelled, penalty=0.03)
-    return scored.select(*_KEY, F.round("chance", 6).alias("adult_score"))
-
-
-def _spelling_tokens() -> Column:
-    """What gives a language away: runs of one to three characters, and their Unicode blocks.
+def score_adult(
+    titles: DataFrame, vocabulary_size: int = 100_000, min_titles: int = 5, shrinkage: float = 10
+) -> DataFrame:
+    """How likely each title is for adults, from its words alone; only films carry the flag.
 
-    Titles are in the feed's language, so one that equals its original title is a clue too.
+    This is naive Bayes, which needs one pass. A word's evidence is how far it moves the log odds,
+    pulled towards none as if ``shrinkage`` average films had it too. The words of a synopsis are
+    not independent, so their sum is divided by the square root of their number.
     """
-    original = F.lower(F.trim("original_title"))
-    padded = F.concat(F.lit(" "), F.nullif(original, F.lit("")), F.lit(" "))
-    runs = [F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{n}}})).")) for n in (1, 2, 3)]
-    blocks = F.transform(runs[0], lambda c: F.concat(F.lit("#block"), F.shiftright(F.ascii(c), 7)))
-    untranslated = F.concat_ws("=", F.lit("#same"), original == F.lower(F.trim("title")))
-    return F.array_append(F.coalesce(F.concat(*runs, blocks), F.array()), untranslated)
-
-
-def impute_languages(titles: DataFrame, n_features: int = 2**14) -> DataFrame:
-    """An original language for every title, by naive Bayes on the spelling of its names."""
-    language = F.col("original_language")
-    # There are only 676 two-letter codes, so they can be gathered on the way.
-    rows, seen = cut_and_measure(
-        _with_role(titles, is_language_code(language), "unknown").select(
-            *_KEY, features.train_label(language).alias("code"), "title", "original_title"
+    rows, usual_share = cut_and_measure(
+        features.with_role(titles, F.col("adult").isin(0, 1), "unlabelled").select(
+            *features.KEY, features.train_label(F.col("adult")), _story_words().alias("tokens")
         ),
-        F.concat_ws(" ", F.collect_set("code")),
+        (F.count_if(F.col("label") == 1) + 0.5) / (F.count("label") + 1),
+    )
+    uses = rows.withColumn("word", F.explode_outer("tokens")).withColumn("word", F.xxhash64("word"))
+    share = (F.sum("label") + shrinkage * usual_share) / (F.count("*") + shrinkage)
+    usual_odds = math.log(usual_share / (1 - usual_share))
+    # As a decimal, evidence adds up to the same in any order.
+    evidence = (F.log(share / (1 - share)) - usual_odds).cast("decimal(8,5)")
+    vocabulary = (
+        uses.dropna(subset="label")
+        .groupBy("word")
+        .agg(F.count("*").alias("n_titles"), evidence.alias("evidence"))
+        .filter(F.col("n_titles") >= min_titles)
+        .orderBy(F.desc("n_titles"), "word")
+        .limit(vocabulary_size)
     )
-    codes = sorted(seen.split())
-    if not codes:
-        return rows.select(*_KEY, F.lit(None).cast("string").alias("predicted_language"))
-    hasher = HashingTF(numFeatures=n_features, inputCol="tokens", outputCol="features")
-    encoded = hasher.transform(rows.withColumn("tokens", _spelling_tokens()))
-    known = F.lit(codes)
-    train = encoded.dropna(subset="code").withColumn(
-        "label", F.array_position(known, F.col("code")) - 1
+    odds = usual_odds + F.zeroifnull(F.try_divide(F.sum("evidence"), F.sqrt(F.count("evidence"))))
+    return (
+        uses.join(F.broadcast(vocabulary), "word", "left")
+        .groupBy(*features.KEY)
+        .agg((1 / (1 + F.exp(-odds))).alias("adult_score"))
     )
-    predicted = NaiveBayes(smoothing=0.02).fit(train).transform(encoded)
-    code = F.get(known, F.col("prediction").cast("int"))
-    return predicted.select(*_KEY, code.alias("predicted_language"))

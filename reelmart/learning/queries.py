@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.learning import forecasts, gaps, segments, topics
+from reelmart.learning import forecasts, gaps, languages, segments, topics
 from reelmart.models.silver import clean_days
 from reelmart.models.staging import unambiguous
 from reelmart.sources.capture import RUN_DATE, Capture
@@ -23,7 +23,7 @@ def rating_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed original language for every title, including those with a malformed code."""
-    return gaps.impute_languages(_titles(spark, data_dir))
+    return languages.impute_languages(_titles(spark, data_dir))
 
 
 def adult_flag_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

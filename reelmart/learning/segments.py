@@ -1,57 +1,62 @@
-"""Audience segments: titles that are alike in rating, votes and popularity."""
+"""Audience segments: titles that are alike in rating, votes and popularity.
+
+Plain k-means reads all titles in each of some dozens of steps. Here Spark first sums the titles
+into a coarse grid, on which good centres are found at no cost. A few exact steps on Spark then
+settle them.
+"""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.catalogue import RATING_SCALE
 from reelmart.models.silver import has_votes
-from reelmart.session import cut_and_measure, cut_lineage
+from reelmart.session import cut_lineage
 
 _AXES = ("rating", "votes", "attention")
 
+# The grid has 17 cells of half a standard deviation along each axis; the outer ones are open.
+_CELL_WIDTH, _OUTER_CELL = 0.5, 8
+
 
-def segment(titles: DataFrame, k: int = 8, seed: int = 1) -> DataFrame:
+def segment(
+    titles: DataFrame, k: int = 8, seed: int = 1, tolerance: float = 0.015, max_steps: int = 100
+) -> DataFrame:
     """Each scored title's ``segment`` by k-means; 1 has the best-rated centre, ``k`` the worst.
 
     Votes and popularity are taken as logarithms, and all three axes are scaled to equal spread.
+    The segments are settled once a further step would move at most ``tolerance`` of the titles.
     """
     scored = titles.filter(has_votes()).filter(
         F.col("vote_average").between(*RATING_SCALE) & (F.col("popularity") >= 0)
     )
-    rows, about_n_points = cut_and_measure(
+    points = _standardize(
         scored.select(
             "content_type",
             F.col("id").alias("content_id"),
             F.col("vote_average").cast("double").alias("rating"),
             F.log("vote_count").alias("votes"),
             F.log1p("popularity").alias("attention"),
-        ),
-        F.approx_count_distinct(F.struct(*_AXES)),
+        )
     )
-    if about_n_points == 0:
-        return rows.select("content_type", "content_id", F.lit(1).alias("segment"))
-    points = _standardize(rows)
-    centres, n_used = np.zeros((1, len(_AXES))), 1
-    if about_n_points > 1:
-        learner = KMeans(k=k, seed=seed, maxIter=50, tol=0.02)
-        model = learner.fit(points.select(array_to_vector(F.array(*_AXES)).alias("features")))
-        centres = np.array(model.clusterCenters())
-        n_used = np.count_nonzero(model.summary.clusterSizes)
-    if n_used < k:
-        centres = _fill_up(points, centres, k)
-    nearest = _nearest(centres[np.argsort(-centres[:, 0])])
-    return points.select("content_type", "content_id", (nearest["centre"] + 1).alias("segment"))
+    centres = earlier = _first_centres(points, k, np.random.default_rng(seed))
+    for step in range(max_steps):
+        following, moved, complete = _step(points, centres, earlier, k)
+        if step and complete and moved <= tolerance:
+            break
+        earlier, centres = centres, following
+    numbers = (np.argsort(np.argsort(-earlier[:, 0])) + 1).tolist()
+    number = F.get(F.lit(numbers), _nearest(earlier)["centre"])
+    return points.select("content_type", "content_id", number.alias("segment"))
 
 
 def _standardize(rows: DataFrame) -> DataFrame:
     def spread(axis: str) -> Column:
         return F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis))
 
+    rows = cut_lineage(rows)
     moments = rows.agg(*(F.struct(F.avg(axis), spread(axis)) for axis in _AXES)).first()
     return rows.withColumns(
         {
@@ -65,24 +70,74 @@ def _nearest(centres: np.ndarray) -> Column:
     """The squared ``distance`` to the nearest of ``centres``, and its index as ``centre``."""
     candidates = []
     for index, centre in enumerate(centres.tolist()):
-        squares = (f"pow({axis} - ({at}D), 2)" for axis, at in zip(_AXES, centre, strict=True))
-        candidates.append(f"struct({' + '.join(squares)} AS distance, {index} AS centre)")
+        offsets = (f"({axis} - ({at}D))" for axis, at in zip(_AXES, centre, strict=True))
+        distance = " + ".join(f"{offset} * {offset}" for offset in offsets)
+        candidates.append(f"struct({distance} AS distance, {index} AS centre)")
     return F.expr(f"array_min(array({', '.join(candidates)}))")
 
 
-def _fill_up(points: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:
-    """Make ``k`` centres that all have points, where k-means left some unused or unmade.
+def _mean_point() -> Column:
+    return F.array(*map(F.avg, _AXES)).alias("mean")
+
+
+def _first_centres(points: DataFrame, k: int, rng: np.random.Generator) -> np.ndarray:
+    """Up to ``k`` centres: the best of several runs of k-means on the filled cells of the grid."""
+    lowest, highest = F.lit(-_OUTER_CELL), F.lit(_OUTER_CELL)
+    places = (F.least(F.greatest(F.rint(F.col(a) / _CELL_WIDTH), lowest), highest) for a in _AXES)
+    grid = points.groupBy(F.array(*places)).agg(_mean_point(), F.count("*").alias("n"))
+    cells = sorted(grid.collect())
+    if not cells:
+        return np.zeros((1, len(_AXES)))
+    means, sizes = np.array([cell.mean for cell in cells]), np.array([cell.n for cell in cells])
+    runs = (_weighted_k_means(means, sizes, min(k, len(cells)), rng) for _ in range(10))
+    return min(runs, key=lambda run: run[0])[1]
+
+
+def _weighted_k_means(
+    means: np.ndarray, sizes: np.ndarray, k: int, rng: np.random.Generator, steps: int = 50
+) -> tuple[float, np.ndarray]:
+    """The cost and the centres that Lloyd's steps reach from a k-means++ start."""
 
-    That happens with few distinct points. Each step drops unused centres and adds the farthest
-    point as a new one, until there are enough or every point is a centre.
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return ((means[:, None] - centres) ** 2).sum(axis=2)
+
+    centres = rng.choice(means, 1, p=sizes / sizes.sum())
+    while len(centres) < k:
+        pull = sizes * distances(centres).min(axis=1)
+        centres = np.vstack([centres, rng.choice(means, p=pull / pull.sum())])
+    for _ in range(steps):
+        members = (distances(centres).argmin(axis=1) == np.arange(k)[:, None]) * sizes
+        used = members.any(axis=1)
+        centres[used] = members[used] @ means / members[used].sum(axis=1, keepdims=True)
+    return sizes @ distances(centres).min(axis=1), centres
+
+
+def _step(
+    points: DataFrame, centres: np.ndarray, earlier: np.ndarray, k: int
+) -> tuple[np.ndarray, float, bool]:
+    """One exact step: the next centres, and how the segments around ``earlier`` have held up.
+
+    That is the share of the titles that ``centres`` places elsewhere, and whether all segments
+    that can be used are. While one is unused, the farthest title becomes a centre.
     """
-    distinct = cut_lineage(points.select(*_AXES).distinct())
-    while True:
-        nearest = _nearest(centres)
-        used, (distance, farthest) = distinct.agg(
-            F.collect_set(nearest["centre"]), F.max(F.struct(nearest["distance"], F.array(*_AXES)))
-        ).first()
-        centres = centres[sorted(used)]
-        if len(centres) == k or distance == 0:
-            return centres
-        centres = np.vstack([centres, farthest])
+    placed = points.withColumns({"now": _nearest(centres), "before": _nearest(earlier)["centre"]})
+    groups = sorted(
+        placed.groupBy("now.centre")
+        .agg(
+            _mean_point(),
+            F.count("*").alias("n"),
+            F.count_if(F.col("before") != F.col("now.centre")).alias("n_moved"),
+            F.max("now.distance").alias("radius"),
+            F.greatest(*(F.max(axis) - F.min(axis) for axis in _AXES)).alias("width"),
+        )
+        .collect()
+    )
+    following = [group.mean for group in groups] or centres.tolist()
+    divisible = [group for group in groups if group.width > 0]
+    if len(groups) < k and divisible:
+        widest = max(divisible, key=lambda group: group.radius)
+        members = placed.filter(F.col("now.centre") == widest.centre)
+        following.append(members.orderBy(F.desc("now.distance"), *_AXES).select(*_AXES).first())
+    moved = sum(group.n_moved for group in groups) / max(sum(group.n for group in groups), 1)
+    were_used = all(group.n_moved < group.n for group in groups)
+    return np.array(following), moved, were_used and (len(groups) == k or not divisible)

@@ -1,60 +1,105 @@
-"""Themes in the synopses, as a genre-like dimension for the marts."""
+"""Themes in the synopses, as a genre-like dimension for the marts.
+
+Synopses are too short for topic models that learn from each text's word counts. Themes are taken
+from which words occur near each other instead (Yan et al., "Learning Topics in Short Texts by
+Non-negative Matrix Factorization on Term Correlation Matrix", 2013). Spark reads the texts three
+times: for the vocabulary, for the word associations and to tag them. Only the associations, whose
+size depends on the vocabulary and not on the catalogue, are factorised outside Spark.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.values import words
 from reelmart.learning import features
+from reelmart.learning.bags import known_words, tallies
+from reelmart.operators.rows import spread, top_per_key
 from reelmart.session import cut_and_measure
 
-# A pass learns from about this many synopses, drawn anew each time from all of them.
-_SYNOPSES_PER_PASS = 4000
+_NEARBY_WORDS = 8
+_ASSOCIATES_PER_WORD = 30
 _LEADING_WORDS = 6
 
 
 def tag_topics(
     titles: DataFrame,
     n_topics: int = 12,
-    vocabulary_size: int = 5000,
+    vocabulary_size: int = 2000,
     max_share: float = 0.08,
-    passes: int = 20,
     seed: int = 1,
 ) -> DataFrame:
-    """Each title's main theme by online latent Dirichlet allocation, with its leading words.
+    """Each title's main theme, with the theme's leading words.
 
     Words in more than ``max_share`` of the synopses say nothing about a theme and are left out, so
     no list of stop words is needed in any language. ``weight`` is the theme's share of the
     synopsis. A title without a telling word gets nulls.
     """
-    key = ["content_type", F.col("id").alias("content_id")]
+    key = ("content_type", "content_id")
+    named = spread(titles, "id").withColumnRenamed("id", "content_id")
     rows, n_synopses = cut_and_measure(
-        titles.select(*key, words(F.col("overview")).alias("tokens")),
+        named.select(*key, words(F.col("overview")).alias("tokens")),
         F.count_if(F.size("tokens") > 0),
     )
-    min_rows, max_rows = max(2, n_synopses // 1000), n_synopses * max_share
-    vocabulary = features.commonest_tokens(rows, vocabulary_size, min_rows, max_rows)
-    if vocabulary:
-        encoded = features.with_token_vector(rows, vocabulary, "features")
-        rate = min(1.0, max(2 / passes, _SYNOPSES_PER_PASS / n_synopses))
-        learner = LDA(k=n_topics, maxIter=passes, seed=seed, subsamplingRate=rate, learningOffset=1)
-        model = learner.fit(encoded)
-        mixed = model.transform(encoded).withColumn("shares", vector_to_array("topicDistribution"))
-        leading = np.argsort(-model.topicsMatrix().toArray().T)[:, :_LEADING_WORDS]
-        names = [", ".join(vocabulary[index] for index in theme) for theme in leading]
-    else:
-        mixed, names = rows.withColumn("shares", F.lit([0.0])), [""]
-
-    weight = F.nullif(F.array_max("shares"), F.lit(0.0))
-    topic = F.array_position("shares", weight).cast("int")
-    return mixed.select(
-        "content_type",
-        "content_id",
+    min_rows, max_rows = max(2, n_synopses // 500), n_synopses * max_share
+    frequencies = features.commonest_tokens(rows, vocabulary_size, min_rows, max_rows) or {"": 1}
+    vocabulary = list(frequencies)
+    themes = _factorise(_associations(rows, frequencies), n_topics, seed)
+
+    @F.arrow_udf("array<double>")
+    def theme_scores(tokens: pa.Array) -> pa.Array:
+        scores = known_words(tokens, vocabulary).scores(themes)
+        return pa.FixedSizeListArray.from_arrays(scores.ravel(), n_topics)
+
+    leading = np.argsort(-themes, axis=1, kind="stable")[:, :_LEADING_WORDS]
+    names = [", ".join(vocabulary[place] for place in places) for places in leading]
+    highest = F.nullif(F.array_max("scores"), F.lit(0.0))
+    topic = F.array_position("scores", highest).cast("int")
+    return rows.withColumn("scores", theme_scores("tokens")).select(
+        *key,
         topic.alias("topic"),
         F.get(F.lit(names), topic - 1).alias("topic_words"),
-        weight.alias("weight"),
+        (highest / F.aggregate("scores", F.lit(0.0), lambda sofar, x: sofar + x)).alias("weight"),
     )
+
+
+def _associations(rows: DataFrame, frequencies: Mapping[str, int]) -> np.ndarray:
+    """How often each word is near its closest associates, against how common the two are."""
+    vocabulary = list(frequencies)
+    shape = (len(vocabulary), len(vocabulary))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shape, dtype=np.int64)
+        for batch in batches:
+            texts, tokens, _ = known_words(batch["tokens"], vocabulary)
+            for gap in range(1, _NEARBY_WORDS + 1):
+                same_text = texts[gap:] == texts[:-gap]
+                np.add.at(counts, (tokens[:-gap][same_text], tokens[gap:][same_text]), 1)
+        yield tallies(counts + counts.T, ["row", "column", "n"])
+
+    frequency = F.expr(f"array({', '.join(f'{n}D' for n in frequencies.values())})")
+    expected = F.sqrt(F.get(frequency, "row") * F.get(frequency, "column"))
+    strengths = (
+        rows.select("tokens")
+        .mapInArrow(count, "row bigint, column bigint, n bigint")
+        .groupBy("row", "column")
+        .agg((F.sum("n") / expected).alias("value"))
+    )
+    strongest_first = [F.desc("value"), "column"]
+    closest = top_per_key(strengths, ["row"], strongest_first, _ASSOCIATES_PER_WORD, "place")
+    matrix = features.as_matrix(closest, shape)
+    return np.maximum(matrix, matrix.T)
+
+
+def _factorise(associations: np.ndarray, n_topics: int, seed: int, steps: int = 200) -> np.ndarray:
+    """Non-negative word weights per theme, with ``themes.T @ themes`` near the associations."""
+    themes = np.random.default_rng(seed).random((n_topics, len(associations)))
+    for _ in range(steps):
+        fitted = themes @ themes.T @ themes
+        themes *= 0.5 + 0.5 * (themes @ associations) / np.maximum(fitted, 1e-12)
+    return themes.round(6)

@@ -23,6 +23,7 @@ from reelmart.functions.pages import (
 )
 from reelmart.functions.values import look_up, read_as, to_flag
 from reelmart.operators.rows import first_per_key
+from reelmart.operators.skew import per_key
 
 SNAPSHOT = ("content_type", "feed", "ingest_date")
 
@@ -133,17 +134,18 @@ def encode(delivered: DataFrame, content: ContentType) -> DataFrame:
     page = ["page", "ingest_date", "feed"]
     placed = F.struct("pos", F.struct(*content.fields.values()).alias("record"))
     ids = F.col("results.id").cast("array<string>")
-    return (
-        first_per_key(delivered, [*page, "pos"], [F.desc("record_id")])
-        .groupBy(*page)
-        .agg(F.sort_array(F.collect_list(placed))["record"].alias("results"))
-        .select(
-            F.lit(content.name).alias("content_type"),
-            "feed",
-            "ingest_date",
-            "page",
-            F.size("results").alias("n_results"),
-            F.array_join(ids, ",", "null").alias("ids"),
-            page_body(F.col("page"), F.col("results")).alias("body"),
-        )
+
+    def gather(records: DataFrame) -> DataFrame:
+        latest = first_per_key(records, [*page, "pos"], [F.desc("record_id")])
+        in_order = F.sort_array(F.collect_list(placed))
+        return latest.groupBy(*page).agg(in_order["record"].alias("results"))
+
+    return per_key(delivered, page, gather).select(
+        F.lit(content.name).alias("content_type"),
+        "feed",
+        "ingest_date",
+        "page",
+        F.size("results").alias("n_results"),
+        F.array_join(ids, ",", "null").alias("ids"),
+        page_body(F.col("page"), F.col("results")).alias("body"),
     )

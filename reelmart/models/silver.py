@@ -91,5 +91,7 @@ def clean_days(records: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     Texts are uncut. However often a title was delivered, it has at most one row per day from here
     on, which is what makes windows over a title's history safe.
     """
-    firsts = first_per_key(records, TITLE_DAY, COPY_ORDER).filter(is_usable(min_votes))
+    # Judged before the shuffle, so that a report which shows no title does not carry one along.
+    judged = records.filter(F.col("id").isNotNull()).withColumn("usable", is_usable(min_votes))
+    firsts = first_per_key(judged, TITLE_DAY, COPY_ORDER).filter("usable")
     return type_delivered(firsts).select("content_type", "ingest_date", *TITLE_COLUMNS)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmart.catalogue import CONTENT_TYPES, MIN_VOTES, ContentType
 from reelmart.models.silver import TITLE, is_usable, usable_condition
+from reelmart.operators.skew import lookup_join
 
 # A view has its key and the other columns that every silver table has.
 VIEW_COLUMNS = tuple(
@@ -55,13 +56,9 @@ def staged(catalogue: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
 def unambiguous(catalogue: DataFrame) -> DataFrame:
     """The silver rows whose id is on no other row of their table, and so names one title.
 
-    This is an aggregate, so a flood of rows with one id shrinks before the shuffle.
+    The repeated ids are found from the id column alone. While they are few enough to broadcast,
+    the rows themselves are not shuffled, and later filters still reach the scan.
     """
-    others = [F.first(name).alias(name) for name in catalogue.columns if name not in TITLE]
-    return (
-        catalogue.filter(F.col("id").isNotNull())
-        .groupBy(*TITLE)
-        .agg(F.count("*").alias("_n_rows"), *others)
-        .filter(F.col("_n_rows") == 1)
-        .drop("_n_rows")
-    )
+    identified = catalogue.filter(F.col("id").isNotNull())
+    repeated = identified.groupBy(*TITLE).count().filter(F.col("count") > 1).select(*TITLE)
+    return lookup_join(identified, repeated, TITLE, "anti")

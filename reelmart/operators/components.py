@@ -1,39 +1,72 @@
 """Connected components by alternating large-star and small-star steps.
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs
-few passes even on long chains, and it never gathers a node's neighbours in one row.
+few passes even on long chains, and it never gathers a node's neighbours in one row. After every
+step each task also shortens the chains that it holds, which saves most of the passes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import islice
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import HOT_KEY_ROWS, lookup_join
-from reelmart.session import cut_and_measure
+from reelmart.operators.skew import lookup_join
+from reelmart.session import cut_lineage, send_with_tasks
+
+send_with_tasks(__name__)
+
+# A task holds this many Arrow batches of links at a time.
+_BATCHES_AT_ONCE = 100
 
 
 def connected_components(links: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """For every linked ``node`` but the lowest of its component, that lowest node as ``root``.
 
-    ``links`` has the columns ``node`` and ``other``. Nodes with different values in the non-null
-    ``scope`` columns are different nodes.
+    ``links`` has the non-null integer columns ``node`` and ``other``. Nodes with different values
+    in the non-null ``scope`` columns are different nodes.
     """
-    edges, n_edges = _settle(links, scope)
+    edges = _settle(links, scope)
     while not _only_stars(edges, scope):
-        edges, n_edges = _settle(_large_star(edges, n_edges, scope), scope)
-        edges, n_edges = _settle(_small_star(edges, n_edges, scope), scope)
+        edges = _settle(_large_star(edges, scope), scope)
+        edges = _settle(_small_star(edges, scope), scope)
     return edges.withColumnRenamed("other", "root")
 
 
-def _settle(links: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, int]:
-    """Store each link once, pointing from its higher to its lower node."""
+def _settle(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Store links that connect the same nodes, each pointing from a higher to a lower node."""
     downward = links.filter(F.col("node") != F.col("other")).select(
         *scope, F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
     )
-    return cut_and_measure(downward.distinct(), F.count("*"))
+    shortened = downward.distinct().mapInPandas(partial(_shorten, scope=scope), downward.schema)
+    return cut_lineage(shortened)
+
+
+def _shorten(batches: Iterator[pd.DataFrame], scope: Sequence[str]) -> Iterator[pd.DataFrame]:
+    """Link each node straight to the lowest one that the links at hand connect it with."""
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        links = pd.concat(held)
+        for values, part in links.groupby(list(scope)) if scope else [((), links)]:
+            nodes, ends = np.unique(np.r_[part["node"], part["other"]], return_inverse=True)
+            lowest = nodes[_lowest_connected(len(nodes), *ends.reshape(2, -1))]
+            stars = {**dict(zip(scope, values, strict=True)), "node": nodes, "other": lowest}
+            yield pd.DataFrame(stars)[nodes != lowest]
+
+
+def _lowest_connected(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0, 1, 2 and so on, the lowest that some links lead to."""
+    root = np.arange(n_nodes)
+    while (root[one] != root[other]).any():
+        ends = root[one], root[other]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
 
 
 def _both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -43,7 +76,7 @@ def _both_ways(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _only_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
-    """Whether every node that points to a lower one has no other neighbour."""
+    """Whether every node that points to a lower one has no other link."""
     return (
         _both_ways(edges, scope)
         .groupBy(*scope, "node")
@@ -53,27 +86,25 @@ def _only_stars(edges: DataFrame, scope: Sequence[str]) -> bool:
     )
 
 
-def _with_lowest(edges: DataFrame, n_edges: int, scope: Sequence[str]) -> DataFrame:
+def _with_lowest(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Add to each edge the lowest of its node and that node's neighbours."""
     keys = [*scope, "node"]
     lowest = edges.groupBy(*keys).agg(F.least(F.min("other"), F.col("node")).alias("lowest"))
-    if n_edges <= HOT_KEY_ROWS:
-        return edges.join(lowest, keys)
     return lookup_join(edges, lowest, keys)
 
 
-def _large_star(edges: DataFrame, n_edges: int, scope: Sequence[str]) -> DataFrame:
+def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Link each node's higher neighbours to its lowest neighbour."""
     return (
-        _with_lowest(_both_ways(edges, scope), n_edges, scope)
+        _with_lowest(_both_ways(edges, scope), scope)
         .filter(F.col("other") > F.col("node"))
         .select(*scope, F.col("other").alias("node"), F.col("lowest").alias("other"))
     )
 
 
-def _small_star(edges: DataFrame, n_edges: int, scope: Sequence[str]) -> DataFrame:
+def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
     moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
-    return _with_lowest(edges, n_edges, scope).select(
+    return _with_lowest(edges, scope).select(
         *scope, moved.alias("node"), F.col("lowest").alias("other")
     )

@@ -8,60 +8,103 @@ have to be listed: a common member or a flood of equal sets is only a longer str
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.ordering import number_rows
+from reelmart.operators.ordering import range_sort
+from reelmart.session import cut_lineage, send_with_tasks
 
-_BLOCK_ROWS = 5000
+send_with_tasks(__name__)
 
 
 def nearest_sets(
-    sets: DataFrame, scope: Sequence[str], k: int, orderings: int = 16, reach: int = 4
+    sets: DataFrame, scope: Sequence[str], k: int, orderings: int = 5, reach: int = 40
 ) -> DataFrame:
     """For each ``id`` up to ``k`` others of its ``scope`` whose ``members`` overlap most.
 
     Each set is compared in full with the ``reach`` sets on either side of it in each of
     ``orderings`` independent orders; more of either finds better neighbours. The result has
-    ``similar_id``, its exact ``similarity`` and its ``place``, and is the same on every run.
+    ``similar_id``, its exact ``similarity`` and its ``place``. Sets are not compared across the
+    borders of the sort's partitions, so a few lists may differ from one run to the next.
     """
-    signature = F.sort_array(F.transform("members", lambda member: F.xxhash64("ordering", member)))
+    hashed = sets.select(*scope, "id", F.transform("members", lambda m: F.xxhash64(m)).alias("all"))
     entries = (
-        sets.filter(F.size("members") > 0)
+        cut_lineage(hashed)
+        .filter(F.size("all") > 0)
         .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
-        .select("ordering", *scope, signature.alias("signature"), "id")
-    )
-    # Equal sets are shuffled differently in every order, so that each meets enough of the others.
-    order = ["ordering", *scope, "signature", F.xxhash64("ordering", "id")]
-    lined_up = number_rows(entries, [], order, "position")
-
-    block = Window.partitionBy(F.expr(f"position div {_BLOCK_ROWS}")).orderBy("position")
-    entry = F.struct(F.struct("ordering", *scope).alias("lane"), "id", "signature")
-    ahead = F.array(*(F.lead(entry, step).over(block) for step in range(1, reach + 1)))
-    shared = F.size(F.array_intersect("signature", "other.signature"))
-    either = F.size("signature") + F.size("other.signature") - shared
-    pairs = (
-        lined_up.withColumn("ahead", ahead)
-        .withColumn("other", F.explode("ahead"))
-        .filter(F.col("other.lane") == F.struct("ordering", *scope))
-        .withColumn("similarity", shared / either)
-        .filter(F.col("similarity") > 0)
-        .select(*scope, "similarity", F.inline(_both_ways(F.col("id"), F.col("other.id"))))
+        # Every order and scope has hashes of its own, so sets of different lanes share nothing.
+        .withColumn("lane", F.xxhash64("ordering", *scope))
+        .withColumn("signature", F.sort_array(F.transform("all", lambda m: F.xxhash64("lane", m))))
+        .select(
+            *scope,
+            "id",
+            "signature",
+            # The lane and the first hash in one number, which settles most of the sort at once.
+            F.expr("(lane << 32) + (signature[0] >>> 32)").alias("head"),
+            # Equal sets queue differently in every order, so each meets enough of the others.
+            F.xxhash64("lane", "id").alias("turn"),
+        )
     )
+    lined_up = range_sort(entries, ["head", "signature", "turn"]).select(*scope, "id", "signature")
+    pair = sets.selectExpr(*scope, "id", "id AS similar_id", "0D AS similarity").schema
     # A pair can be met in several orders. Its repeats share a dense rank and are dropped last.
     best_first = Window.partitionBy("id", *scope).orderBy(F.desc("similarity"), "similar_id")
     return (
-        pairs.withColumn("place", F.dense_rank().over(best_first))
+        lined_up.mapInArrow(partial(_best_nearby, k=k, reach=reach), pair)
+        .withColumn("place", F.dense_rank().over(best_first))
         .filter(F.col("place") <= k)
         .select(*scope, "id", "place", "similar_id", "similarity")
         .distinct()
     )
 
 
-def _both_ways(one: Column, other: Column) -> Column:
-    return F.array(
-        F.struct(one.alias("id"), other.alias("similar_id")),
-        F.struct(other.alias("id"), one.alias("similar_id")),
-    )
+def _best_nearby(batches: Iterator[pa.RecordBatch], k: int, reach: int) -> Iterator[pa.RecordBatch]:
+    """For each sorted row, the ``k`` most similar of the ``reach`` rows before and after it."""
+    steps = np.r_[-reach:0, 1 : reach + 1]
+    for batch in _overlapping(batches, reach):
+        similarity = _similarities(batch["signature"], reach)
+        best = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
+        scores = np.take_along_axis(similarity, best, axis=1)
+        rows, places = np.nonzero(scores)
+        yield (
+            batch.drop_columns("signature")
+            .take(rows)
+            .append_column("similar_id", batch["id"].take(rows + steps[best[rows, places]]))
+            .append_column("similarity", pa.array(scores[rows, places]))
+        )
+
+
+def _overlapping(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Each batch with the last ``n_rows`` rows before it."""
+    tail = []
+    for batch in batches:
+        extended = pa.concat_batches([*tail, batch])
+        tail = [extended[-n_rows:]]
+        yield extended
+
+
+def _similarities(signatures: pa.ListArray, reach: int) -> np.ndarray:
+    """Per row, its similarity to each of the ``reach`` rows before it, then to those after it."""
+    sizes = signatures.value_lengths().to_numpy()
+    n_rows = len(sizes)
+    # A mark stands for one member of one row. Sorted, the marks of a member are as far apart as
+    # its rows are, and those of different members are out of each other's reach.
+    stride = n_rows + reach
+    members = signatures.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
+    marks = np.sort(members * stride + np.repeat(np.arange(n_rows), sizes))
+    first_cells = marks % stride * reach - 1
+    shared = np.zeros(n_rows * reach, dtype=np.int64)
+    for step in range(1, reach + 1):
+        gaps = marks[step:] - marks[:-step]
+        shared += np.bincount((first_cells[:-step] + gaps)[gaps <= reach], minlength=len(shared))
+
+    similarity = np.zeros((n_rows, 2 * reach))
+    for gap, common in enumerate(shared.reshape(n_rows, reach).T, start=1):
+        jaccard = common[:-gap] / (sizes[:-gap] + sizes[gap:] - common[:-gap])
+        similarity[:-gap, reach + gap - 1] = similarity[gap:, reach - gap] = jaccard
+    return similarity

@@ -15,6 +15,15 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Deal rows out evenly, ahead of work that costs far more per row than a shuffle does.
+
+    A scan is split by compressed bytes and row groups, which says little about how much text a
+    task gets. Adaptive execution picks the number of partitions.
+    """
+    return rows.repartition(unique_key)
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str
 ) -> DataFrame:

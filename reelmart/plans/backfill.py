@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -13,7 +14,7 @@ from pyspark.sql import types as T
 from reelmart.catalogue import TITLE_COLUMNS, Thresholds
 from reelmart.models.silver import clean_days
 from reelmart.operators.rows import truncate_texts
-from reelmart.plans.ledger import SUCCEEDED, Ledger
+from reelmart.sources import files
 from reelmart.sources.partitioned import DailyTable
 
 HISTORY_SCHEMA = T.StructType(
@@ -23,12 +24,11 @@ HISTORY_SCHEMA = T.StructType(
         *(T.StructField(name, data_type) for name, data_type in TITLE_COLUMNS.items()),
     ]
 )
-_STAGE = "backfill"
 
 
 @dataclass(frozen=True)
 class SilverHistory:
-    """A table under ``root`` with one partition per day, and a ledger of the finished days."""
+    """A table under ``root`` with one partition per day, and notes on the finished days."""
 
     spark: SparkSession
     root: str
@@ -39,10 +39,11 @@ class SilverHistory:
         """The history itself."""
         return DailyTable(self.spark, f"{self.root}/days", HISTORY_SCHEMA, "ingested_at")
 
-    @property
-    def ledger(self) -> Ledger:
-        """Which days are finished."""
-        return Ledger(self.spark, f"{self.root}/runs")
+    def finished_days(self) -> set[date]:
+        """The days that a backfill has completed. Each of its Spark jobs leaves one note."""
+        paths = files.matches(self.spark, f"{self.root}/finished/*.txt")
+        notes = (files.read_note(self.spark, path) for path in paths)
+        return {date.fromisoformat(day) for note in notes for day in note.split()}
 
     def backfill(
         self,
@@ -61,7 +62,7 @@ class SilverHistory:
         day = F.col("ingest_date")
         in_range = records.filter(day.between(first_day or day, last_day or day))
         days = {row.ingest_date for row in in_range.select("ingest_date").distinct().collect()}
-        due = sorted(days if redo else days - self.ledger.finished_dates(_STAGE))
+        due = sorted(days if redo else days - self.finished_days())
         for start in range(0, len(due), days_per_job):
             self._replace_days(records, due[start : start + days_per_job])
         return due
@@ -71,5 +72,5 @@ class SilverHistory:
         clean = clean_days(of_days, self.thresholds.min_votes)
         cut = truncate_texts(clean, self.thresholds.max_chars)
         self.table.replace_days(cut.withColumnRenamed("ingest_date", "ingested_at"), days)
-        for day in days:
-            self.ledger.record(day, _STAGE, SUCCEEDED)
+        note = "".join(f"{day}\n" for day in days)
+        files.write_note(self.spark, f"{self.root}/finished/{uuid.uuid4().hex}.txt", note)

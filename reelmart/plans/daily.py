@@ -122,9 +122,11 @@ class DailyRun:
         outcome = ingest(self.source, self.store, self.run_date)
         if self.require_all_pages:
             outcome.raise_on_failure()
-        for content in CONTENT_TYPES:
-            self._silver_load().require_pages(content)
         counts = {row.feed_key: row for row in outcome.report.collect()}
+        if any(row.n_pages == 0 for row in counts.values()):
+            # An earlier run of this date may have stored what this one did not get.
+            for content in CONTENT_TYPES:
+                self._silver_load().require_pages(content)
         feeds = self.source.feeds
         return Effect(
             inputs=[Dataset(f"feed:{feed.endpoint}", ["body"]) for feed in feeds],

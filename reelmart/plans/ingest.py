@@ -47,8 +47,8 @@ def ingest(source: PagedFeeds, store: BronzeStore, run_date: date) -> Outcome:
     A rerun replaces the same pages and touches no others. A page without a usable response makes
     the outcome a failure, but all other pages are still stored.
     """
-    pages = source.pages(run_date).select("feed_key", "object_key", "body")
-    receipt = store.put(with_page_size(pages).withColumn("stored", F.col("body").isNotNull()))
+    pages = source.pages(run_date).select("feed_key", "object_key", "n_results", "body")
+    receipt = store.put(pages.withColumn("stored", F.col("body").isNotNull()))
     return Outcome(feed_totals(receipt, source.feeds), F.col("n_failed_pages") > 0)
 
 

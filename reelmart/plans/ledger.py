@@ -66,11 +66,6 @@ class Ledger:
         """A run date's entries, oldest first."""
         return [json.loads(files.read_note(self.spark, p)) for p in self._entry_paths(run_date)]
 
-    def finished_dates(self, stage: str) -> set[date]:
-        """The run dates for which a stage has succeeded."""
-        paths = files.matches(self.spark, f"{self.path}/*/*.{stage}.{SUCCEEDED}.json")
-        return {date.fromisoformat(path.split("/")[-2]) for path in paths}
-
     def table(self) -> DataFrame:
         """The entries of all run dates."""
         return self.spark.read.json(

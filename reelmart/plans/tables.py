@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.catalogue import CONTENT_TYPES, ContentType
 from reelmart.functions.values import look_up
 from reelmart.models.silver import label_type
-from reelmart.operators.ordering import number_rows
 from reelmart.operators.rows import conform, stack
 from reelmart.session import broadcast_if_small, side_by_side, small_frame
 from reelmart.sources.warehouse import Namespace
@@ -82,15 +81,15 @@ def rows_by_file(silver: Namespace) -> DataFrame:
 
     Spark names a file after the task that wrote it and its place among that task's files.
     """
-    task, piece = (
-        F.regexp_extract("_metadata.file_name", r"^part-(\d+)-.*c(\d+)\.", group).cast("int")
-        for group in (1, 2)
-    )
+    file_name = F.col("_metadata.file_name")
     located = stack(
-        label_type(silver.read(c.table).withColumns({"_task": task, "_piece": piece}), c)
-        for c in CONTENT_TYPES
+        label_type(silver.read(content.table).withColumn("_file", file_name), content)
+        for content in CONTENT_TYPES
+    )
+    task_and_piece = (
+        F.regexp_extract("_file", r"^part-(\d+)-.*c(\d+)\.", group).cast("int") for group in (1, 2)
     )
-    file = ["content_type", "_task", "_piece"]
-    numbers = number_rows(located.select(*file).distinct(), file[:1], file[1:], "file_no")
-    numbered = located.join(broadcast_if_small(numbers), file).drop("_task", "_piece")
-    return numbered.withColumn("file_no", F.col("file_no").cast("int"))
+    file_no = F.row_number().over(Window.partitionBy("content_type").orderBy(*task_and_piece))
+    one_row_per_file = located.select("content_type", "_file").distinct()
+    numbers = one_row_per_file.select("_file", file_no.alias("file_no"))
+    return located.join(broadcast_if_small(numbers), "_file").drop("_file")

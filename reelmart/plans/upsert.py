@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from reelmart.catalogue import CONTENT_TYPES, ContentType, Thresholds
 from reelmart.models.silver import TITLE, clean_days, label_type
-from reelmart.operators.joins import lookup_join
 from reelmart.operators.rows import conform, first_per_key, stack, truncate_texts
+from reelmart.operators.skew import lookup_join
 from reelmart.session import cut_lineage, side_by_side
 from reelmart.sources.warehouse import Namespace
 
@@ -56,7 +56,7 @@ def upsert_silver(
     def upsert(content: ContentType) -> DataFrame:
         schema = content.silver_schema
         source = conform(newest.filter(F.col("content_type") == content.name), schema)
-        merged = cut_lineage(merge(silver.read(content.table), source))
+        merged = merge(silver.snapshot(content.table), source)
         silver.replace(content.table, conform(merged, schema))
         return label_type(merged, content)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.catalogue import CONTENT_TYPES, MAX_TEXT_CHARS, MIN_VOTES, RATING_SCALE, Thresholds
@@ -12,8 +12,8 @@ from reelmart.functions.dates import to_iso_date
 from reelmart.functions.values import is_language_code, look_up
 from reelmart.models.marts import is_well_rated
 from reelmart.models.silver import COPY_ORDER, IS_IDENTIFIED, TITLE_DAY, is_usable
-from reelmart.operators.joins import lookup_join
 from reelmart.operators.rows import first_by, first_per_key
+from reelmart.operators.skew import lookup_join, per_key
 from reelmart.session import small_frame
 
 # The widths, in bytes, that the outside warehouse declares for its text columns.
@@ -25,10 +25,7 @@ def with_reject_reason(records: DataFrame, min_votes: int = MIN_VOTES) -> DataFr
 
     A duplicate also names the record that was kept in its place, as ``winner_record_id``.
     """
-    winners = first_per_key(records, TITLE_DAY, COPY_ORDER).select(
-        *TITLE_DAY, F.col("record_id").alias("winner_record_id")
-    )
-    lost_to = F.nullif("winner_record_id", "record_id")
+    lost_to = F.when(F.col("id").isNotNull(), F.nullif("winner_record_id", "record_id"))
     reason = (
         F.when(F.col("id").isNull(), "null_id")
         .when(lost_to.isNotNull(), "duplicate")
@@ -36,11 +33,28 @@ def with_reject_reason(records: DataFrame, min_votes: int = MIN_VOTES) -> DataFr
         .when(F.col("vote_count").isNull(), "null_votes")
         .when(F.col("vote_count") < min_votes, "few_votes")
     )
-    return (
-        lookup_join(records, winners, TITLE_DAY, "left")
-        .dropDuplicates(["record_id", "content_type"])
-        .withColumns({"reason": reason, "winner_record_id": lost_to})
+    with_winner = per_key(records, TITLE_DAY, _winners_by_window, _winners_by_lookup)
+    return with_winner.withColumns({"reason": reason, "winner_record_id": lost_to})
+
+
+def _winners_by_window(records: DataFrame) -> DataFrame:
+    """Each record once, with the first copy of its title and day, from a single sort."""
+    copies = Window.partitionBy(*TITLE_DAY).orderBy(*COPY_ORDER)
+    so_far = copies.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {
+        "winner_record_id": F.first("record_id").over(so_far),
+        "_repeat": F.col("record_id").eqNullSafe(F.lag("record_id").over(copies)),
+    }
+    return records.withColumns(added).filter(~F.col("_repeat")).drop("_repeat")
+
+
+def _winners_by_lookup(records: DataFrame) -> DataFrame:
+    """The same for titles with too many copies for one task."""
+    winners = first_per_key(records, TITLE_DAY, COPY_ORDER).select(
+        *TITLE_DAY, F.col("record_id").alias("winner_record_id")
     )
+    once = first_per_key(records, ["record_id", "content_type"], ["landed_at"])
+    return lookup_join(once, winners, TITLE_DAY, "left")
 
 
 def funnel(records: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:

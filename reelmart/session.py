@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -9,7 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +19,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -71,10 +74,32 @@ def cut_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     return kept, observation.get["value"]
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast if it is counted as small; else a join will shuffle it."""
-    kept, n_rows = cut_and_measure(rows, F.count("*"))
-    return F.broadcast(kept) if n_rows <= max_rows else kept
+def cut_and_weigh(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`cut_lineage`, and measure about how many bytes the rows take in memory."""
+    texts = (
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in rows.schema
+        if not isinstance(field.dataType, _FIXED_WIDTH)
+    )
+    kept, n_bytes = cut_and_measure(rows, F.sum(sum(texts, F.lit(16 * len(rows.columns)))))
+    return kept, n_bytes or 0
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Store a table and mark it for broadcast if it turns out small; else a join shuffles it."""
+    kept, n_bytes = cut_and_weigh(rows)
+    return F.broadcast(kept) if n_bytes <= max_bytes else kept
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a large stage should have: as many as a shuffle, and one per core at least."""
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_partitions, spark.sparkContext.defaultParallelism)
+
+
+def send_with_tasks(module: str) -> None:
+    """Have a module's functions travel with the tasks, so that executors need no installation."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

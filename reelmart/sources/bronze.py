@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.pages import PAGE_NAME, in_folders
-from reelmart.session import cut_lineage, scratch_path, small_frame
+from reelmart.session import cut_lineage, scratch_path, small_frame, task_count
 from reelmart.sources import files
 
 OBJECT_SCHEMA = "object_key string, written_at timestamp, body string"
@@ -106,7 +106,10 @@ class BronzeStore:
         present = [pattern for pattern in patterns if files.count_matches(self.spark, pattern)]
         if not present:
             return small_frame(self.spark, [], OBJECT_SCHEMA)
-        return self.spark.read.load(present, format="binaryFile", **options).select(
+        # Spark would give a task only a few dozen small files, and starting it would cost more
+        # than reading them.
+        found = self.spark.read.load(present, format="binaryFile", **options)
+        return found.coalesce(task_count(self.spark)).select(
             F.substr("path", F.lit(len(self.root) + 2)).alias("object_key"),
             F.col("modificationTime").alias("written_at"),
             F.col("content").cast("string").alias("body"),

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.catalogue import FEEDS, LOCALE, PAGES_PER_FEED, Feed
-from reelmart.functions.pages import is_json_object, page_key, page_request
+from reelmart.functions.pages import is_json_object, page_key, page_request, page_size
 from reelmart.functions.values import look_up
+from reelmart.models.pages import parse_bodies
 from reelmart.session import cut_lineage
 from reelmart.sources.service import RESPONSE_SCHEMA, fetch_responses
 
@@ -56,20 +57,24 @@ class PagedFeeds:
     def pages(self, run_date: date | None = None) -> DataFrame:
         """One row per feed, run date and page that was asked for.
 
-        ``body`` and ``response_id`` are those of the latest usable response, or null, so a failed
-        rerun never hides an earlier success. ``n_attempts`` and ``n_usable`` count responses.
+        ``body``, ``response_id`` and ``n_results`` are those of the latest usable response, or
+        null, so a failed rerun never hides an earlier success. ``n_attempts`` and ``n_usable``
+        count responses.
         """
-        usable = F.col("usable")
-        answer = F.struct("fetched_at", "response_id", "body")
+        responses, page = self.responses(run_date), ["page", "run_date", "endpoint"]
+        usable = (F.col("http_status") == 200) & F.col("is_object")
+        n_results = page_size(F.col("results")).alias("n_results")
+        answer = F.struct("fetched_at", "response_id", n_results, "body")
+        # Attempts are counted apart, so that the bodies go through one shuffle instead of two.
+        attempts = responses.groupBy(*page).agg(F.count_distinct("response_id").alias("n_attempts"))
         return (
-            self.responses(run_date)
-            .withColumn("usable", is_usable_response())
-            .groupBy("page", "run_date", "endpoint")
+            parse_bodies(responses)
+            .groupBy(*page)
             .agg(
-                F.count_distinct("response_id").alias("n_attempts"),
                 F.count_distinct(F.when(usable, F.col("response_id"))).alias("n_usable"),
                 F.max(F.when(usable, answer)).alias("latest"),
             )
+            .join(attempts, page, "left")
             .select(
                 self._setting("feed_key"),
                 self._setting("content_type"),
@@ -83,6 +88,7 @@ class PagedFeeds:
                 "n_attempts",
                 "n_usable",
                 "latest.response_id",
+                "latest.n_results",
                 "latest.body",
             )
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
 import uuid
 from collections.abc import Sequence
@@ -61,6 +62,12 @@ class Namespace:
         """A table or view, by name."""
         return self.spark.table(self.qualified(table))
 
+    def snapshot(self, table: str) -> DataFrame:
+        """The rows that a table holds now. Unlike :meth:`read`, they outlast a replacement."""
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").first()
+        location = json.loads(details[0])["location"]
+        return self.spark.read.schema(self.read(table).schema).parquet(location)
+
     def current_folder(self, table: str) -> str | None:
         """Where the last complete write of a table lies."""
         return max(self._versions(table).committed().values(), default=None)
@@ -84,6 +91,9 @@ class Namespace:
     def attach(self, table: str, path: str, schema: T.StructType) -> None:
         """Make ``table`` the name of the Parquet data at ``path``, which is never written to."""
         name = self.qualified(table)
+        if not files.exists(self.spark, path):
+            # The catalog would show a table without rows, which passes every rule.
+            raise FileNotFoundError(f"no data for {name} at {path}")
         if self.spark.catalog.tableExists(name):
             if self.read(table).schema.simpleString() == schema.simpleString():
                 self._run(f"ALTER TABLE {name} SET LOCATION :path", path)

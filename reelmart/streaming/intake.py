@@ -68,12 +68,15 @@ class PageIngest(StreamJob):
 
 
 class RecordDedup(StreamJob):
-    """Appends each record once, however often it is delivered, and says how late it came."""
+    """Appends each record once, however often it is delivered, and says how late it came.
+
+    A record is passed on with all the columns that the stream has.
+    """
 
     def __init__(self, records: DataFrame, root: str) -> None:
-        kept = records.select("content_type", "record_id", "feed", "ingest_date", "id", "landed_at")
+        once = first_deliveries(records, ["record_id", "content_type"])
         lateness = days_late(F.col("landed_at"), F.col("ingest_date"))
-        super().__init__(first_deliveries(kept).withColumn("days_late", lateness), root)
+        super().__init__(once.withColumn("days_late", lateness), root)
         self.table = BatchTable(self.spark, f"{root}/table", self.updates.schema)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

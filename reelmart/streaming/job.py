@@ -6,8 +6,9 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.streaming.sinks import UpsertTable
@@ -71,19 +72,21 @@ class UpsertJob(StreamJob):
         return self.table.read()
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
+def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key of a stream, in the batch that first brings it. The state holds keys only.
 
-    A streaming ``dropDuplicates`` would send all copies of a row to one task. As an aggregate they
-    shrink before the shuffle. A row is new while all its copies carry the same batch's time.
+    A streaming ``dropDuplicates`` sends all copies of a row to one task, so each task first drops
+    the copies within an Arrow batch. A flood of them shrinks some thousand times that way.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_new"))
-        .filter("_new")
-        .drop("_new")
-    )
+    keys = list(keys)
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
 
 
 @contextmanager

@@ -50,7 +50,7 @@ class FetchSessions(StreamJob):
         self, responses: DataFrame, root: str, gap: timedelta = timedelta(minutes=5)
     ) -> None:
         requests = responses.select("response_id", "endpoint", "fetched_at", "page", "http_status")
-        alone = first_deliveries(requests).select(
+        alone = first_deliveries(requests, ["response_id"]).select(
             "endpoint",
             F.col("fetched_at").alias("started_at"),
             F.col("fetched_at").alias("ended_at"),

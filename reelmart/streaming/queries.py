@@ -6,58 +6,69 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.session import scratch_path
 from reelmart.sources.capture import Capture
-from reelmart.streaming.wiring import STREAM_JOBS
+from reelmart.streaming.alerts import FeedMatch, NewTitles, RatingCrossings
+from reelmart.streaming.catalogue import LanguageShare, SilverUpsert, TopContent
+from reelmart.streaming.intake import PageIngest, RecordDedup
+from reelmart.streaming.monitoring import FeedHealth, FetchSessions
 
 
-def _caught_up(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    return STREAM_JOBS[job](Capture(spark, data_dir), scratch_path(spark, job)).catch_up()
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Capture(spark, data_dir).records(stream=True)
+
+
+def _new_root(spark: SparkSession) -> str:
+    return scratch_path(spark, "stream")
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each landed page's records once; what was taken in per feed and day."""
-    return _caught_up(spark, data_dir, "page_ingest")
+    return PageIngest(Capture(spark, data_dir).objects(stream=True), _new_root(spark)).catch_up()
 
 
 def stream_record_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered record exactly once, with the days by which it was late."""
-    return _caught_up(spark, data_dir, "record_dedup")
+    shown = ("content_type", "record_id", "feed", "ingest_date", "id", "landed_at")
+    return RecordDedup(_records(spark, data_dir).select(*shown), _new_root(spark)).catch_up()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live titles with their newest values, whatever order the records came in."""
-    return _caught_up(spark, data_dir, "silver_upsert").drop("original_title", "overview", "adult")
+    live = SilverUpsert(_records(spark, data_dir), _new_root(spark)).catch_up()
+    return live.drop("original_title", "overview", "adult")
 
 
 def stream_top_content(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live top 100 of films and of series."""
-    return _caught_up(spark, data_dir, "top_content")
+    return TopContent(_records(spark, data_dir), _new_root(spark)).catch_up()
 
 
 def stream_language_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language mart of the live titles."""
-    return _caught_up(spark, data_dir, "language_share")
+    return LanguageShare(_records(spark, data_dir), _new_root(spark)).catch_up()
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's unusable and late records over a sliding hour, with an alert."""
-    return _caught_up(spark, data_dir, "feed_health")
+    return FeedHealth(_records(spark, data_dir), _new_root(spark)).catch_up()
 
 
 def stream_feed_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles that both feeds listed on the same day, and when that became known."""
-    return _caught_up(spark, data_dir, "feed_match")
+    return FeedMatch(_records(spark, data_dir), _new_root(spark)).catch_up()
 
 
 def stream_fetch_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each endpoint's bursts of requests, which show crawls, pauses and reruns."""
-    return _caught_up(spark, data_dir, "fetch_sessions")
+    responses = Capture(spark, data_dir).responses(stream=True)
+    return FetchSessions(responses, _new_root(spark)).catch_up()
 
 
 def stream_rating_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a title's rating took it into or out of the well-rated list."""
-    return _caught_up(spark, data_dir, "rating_crossings")
+    return RatingCrossings(_records(spark, data_dir), _new_root(spark)).catch_up()
 
 
 def stream_new_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The titles in the record streams that the warehouse does not know yet."""
-    return _caught_up(spark, data_dir, "new_titles")
+    known = Capture(spark, data_dir).catalogue()
+    return NewTitles(_records(spark, data_dir), _new_root(spark), known).catch_up()

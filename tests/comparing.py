@@ -11,6 +11,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelmart.named_queries import with_shared_steps
 
@@ -27,7 +28,7 @@ TABLES = (
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement over a capture's tables."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in TABLES:
             path = Path(data_dir, f"{table}.parquet")
@@ -75,6 +76,12 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def largest_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest partition holds."""
+    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def step(data_dir: str, statement: str) -> pd.DataFrame:
     """The result of a statement that builds on the shared SQL steps."""
     return run_sql(data_dir, with_shared_steps(statement)).to_pandas()

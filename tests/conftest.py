@@ -13,13 +13,14 @@ from tests import made_up
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     # A time zone far from UTC shows up any day that is not computed in UTC.
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },

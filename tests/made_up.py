@@ -156,6 +156,19 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     return tables
 
 
+def flooded_tables(n_rows: int = 30_000) -> dict[str, list[dict]]:
+    """The awkward tables, drowned in rows of one title, one page, one record and one name."""
+    tables = awkward_tables()
+    promoted = (record(1000 + n, 1, pos=n % 20, vote_count=n % 40) for n in range(n_rows))
+    nameless = (record(-n, None, page=3) for n in range(1, n_rows))
+    tables["movie_records"] += [*promoted, *nameless, *[record(999, 2, page=7)] * n_rows]
+    namesakes = (
+        title(1000 + n, title="Brume", release_date=date(2000, 1, 1)) for n in range(n_rows)
+    )
+    tables["warehouse_movies"] += [*namesakes, *[title(1)] * n_rows]
+    return tables
+
+
 def _values(rng: random.Random) -> dict:
     return {name: rng.choice(choices) for name, choices in _CHOICES.items()}
 

@@ -6,10 +6,13 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelmart.learning import forecasts, gaps, queries, segments, topics
+from reelmart.learning.bags import spellings
+from reelmart.learning.languages import impute_languages
 from reelmart.models.silver import clean_days
 from reelmart.models.staging import unambiguous
 from reelmart.session import small_frame
@@ -62,7 +65,7 @@ def test_adult_films_outscore_others(spark, sample_dir):
     rows = beside_truth(queries.adult_flag_prediction(spark, sample_dir), sample_dir)
     assert_roles(rows, rows.adult.isin([0, 1]), "unlabelled")
     test = rows[rows.role == "test"]
-    assert chance_to_outscore(test.adult_score, test.adult == 1) > 0.75
+    assert chance_to_outscore(test.adult_score, test.adult == 1) > 0.9
     texts = [rows.title.fillna(""), rows.overview.fillna("")]
     assert rows.groupby(texts).adult_score.nunique().max() == 1
 
@@ -72,7 +75,7 @@ def test_adult_films_outscore_others(spark, sample_dir):
     [
         (gaps.predict_ratings, "vote_average", "10 - vote_average", lambda x: 0 <= x <= 10),
         (gaps.score_adult, "adult", "1 - adult", lambda x: 0 <= x <= 1),
-        (gaps.impute_languages, "original_language", "reverse(original_language)", "en fr".count),
+        (impute_languages, "original_language", "reverse(original_language)", "en fr".count),
     ],
     ids=["rating", "adult", "language"],
 )
@@ -171,6 +174,16 @@ def test_few_distinct_points_get_a_segment_each(spark, n_points):
     assert {row.segment for row in segments.segment(titles).collect()} == {*range(1, n_points + 1)}
 
 
+def test_runs_of_characters_stay_within_their_text():
+    def tokens(*texts: str | None) -> list[list[int]]:
+        rows, found = np.hstack([bags[:2] for bags in spellings(pa.array(texts, pa.string()), 20)])
+        return [list(found[rows == number]) for number in range(len(texts))]
+
+    texts = ["été", None, "", "🎬", "ab"]
+    assert tokens(*texts) == [tokens(text)[0] for text in texts]
+    assert [len(found) for found in tokens(*texts)] == [3 + 3 + 2 + 1, 0, 0, 1 + 1, 2 + 2 + 1]
+
+
 def test_planted_themes_are_found(spark):
     rng = np.random.default_rng(1)
     themes = [

@@ -10,20 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmart.operators.components import connected_components
-from reelmart.operators.joins import lookup_join
 from reelmart.operators.neighbours import nearest_sets
 from reelmart.operators.ordering import middle_values, number_rows, range_sort
+from reelmart.operators.skew import lookup_join, per_key
 from reelmart.session import broadcast_if_small, small_frame
-from tests.comparing import plan_of
+from tests.comparing import largest_share, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
-def largest_share(rows) -> float:
-    sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 @pytest.fixture
 def grouped_values() -> list[tuple]:
     rng = random.Random(1)
@@ -63,11 +58,13 @@ def test_identical_rows_spread_over_partitions(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_salted_join_equals_the_plain_one(spark, grouped_values, how):
+@pytest.mark.parametrize("max_bytes", [0, 1000], ids=["salted", "broadcast"])
+def test_a_lookup_join_equals_the_plain_one(spark, grouped_values, how, max_bytes):
     rows = small_frame(spark, grouped_values, "g string, v int")
     lookup = small_frame(spark, [("hot", 1), ("pair", 2), (None, 3), ("x", 4)], "g string, w int")
-    salted = lookup_join(rows, lookup, ["g"], how, hot_key_rows=20)
-    assert Counter(salted.collect()) == Counter(rows.join(lookup, ["g"], how).collect())
+    joined = lookup_join(rows, lookup, ["g"], how, hot_key_rows=20, max_broadcast_bytes=max_bytes)
+    assert ("_salt" in plan_of(joined)) == (max_bytes == 0)
+    assert Counter(joined.collect()) == Counter(rows.join(lookup, ["g"], how).collect())
 
 
 def test_salted_join_splits_a_hot_key(spark):
@@ -75,15 +72,28 @@ def test_salted_join_splits_a_hot_key(spark):
     rows = spark.range(16_000, numPartitions=32).select(key.alias("id"))
     lookup = spark.range(16_000).withColumn("w", F.lit(1))
     assert largest_share(rows.join(lookup, "id")) > 0.5
-    assert largest_share(lookup_join(rows, lookup, ["id"], hot_key_rows=100)) < 0.25
+    salted = lookup_join(rows, lookup, ["id"], hot_key_rows=100, max_broadcast_bytes=0)
+    assert largest_share(salted) < 0.25
+
+
+@pytest.mark.parametrize("hot_key_rows, n_shuffles", [(20, 3), (10_000, 1)])
+def test_only_hot_keys_take_the_shuffles_of_a_job(spark, grouped_values, hot_key_rows, n_shuffles):
+    def job(rows):
+        return rows.groupBy("g").agg(F.count_distinct("v"))
+
+    rows = small_frame(spark, grouped_values, "g string, v int")
+    result = per_key(rows, ["g"], job, hot_key_rows=hot_key_rows)
+    assert plan_of(result).count("hashpartitioning") == n_shuffles
+    assert Counter(result.collect()) == Counter(job(rows).collect())
 
 
-def test_only_a_table_counted_as_small_is_broadcast(spark):
-    def plan(max_rows: int) -> str:
-        return plan_of(spark.range(99).join(broadcast_if_small(spark.range(10), max_rows), "id"))
+def test_only_a_table_weighed_as_small_is_broadcast(spark):
+    def plan(text: str) -> str:
+        table = spark.range(10).withColumn("text", F.lit(text))
+        return plan_of(spark.range(99).join(broadcast_if_small(table, max_bytes=1000), "id"))
 
-    assert "BroadcastHashJoin" in plan(10)
-    assert "Broadcast" not in plan(9)
+    assert "BroadcastHashJoin" in plan("short")
+    assert "Broadcast" not in plan("long" * 25)
 
 
 def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
@@ -101,3 +111,17 @@ def test_a_flood_of_equal_sets_gets_full_lists(spark):
     sets = spark.range(2000).withColumn("members", F.lit(["même", "texte"]))
     found = nearest_sets(sets, [], k=5).filter("similarity = 1 AND id <> similar_id")
     assert found.select("id", "similar_id").distinct().count() == 5 * 2000
+
+
+def test_within_reach_the_nearest_sets_are_the_exact_ones(spark, setting):
+    setting("spark.sql.shuffle.partitions", "1")
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rng = random.Random(3)
+    members = {id: set(rng.sample(range(30), rng.randrange(6))) for id in range(40)}
+    rows = [(id % 2, id, sorted(members[id])) for id in members]
+    sets = small_frame(spark, rows, "half int, id int, members array<int>")
+    found = by_group(nearest_sets(sets, ["half"], k=3, reach=20)["id", "similarity"].collect())
+    for id, own in members.items():
+        others = (members[other] for other in range(id % 2, 40, 2) if other != id)
+        exact = sorted(len(own & other) / len(own | other) for other in others if own & other)
+        assert sorted(found[id]) == exact[-3:]

@@ -150,8 +150,13 @@ class TestWarehouse:
         with pytest.raises(PySparkException):
             namespace.replace("t", breaking(spark.range(9)))
         assert namespace.read("v").count() == 2
+        before = namespace.snapshot("t")
         assert namespace.replace("t", namespace.read("t").union(spark.range(3))) == 5
-        assert namespace.read("v").count() == 5
+        assert (namespace.read("v").count(), before.count()) == (5, 2)
+
+    def test_a_missing_table_is_an_error_and_not_an_empty_table(self, spark, tmp_path):
+        with pytest.raises(FileNotFoundError, match="stg_movies"):
+            Capture(spark, str(tmp_path)).warehouse()
 
     def test_a_new_catalog_finds_the_last_complete_write(self, spark, tmp_path):
         namespace = Namespace(spark, new_name(), str(tmp_path)).open()
