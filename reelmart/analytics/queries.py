@@ -7,6 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.analytics import browsing, lookalikes, provenance, ratings, sampling, sketches
+from reelmart.analytics.genres import genre_mix
+from reelmart.analytics.what_if import by_page_limit, by_thresholds
+from reelmart.catalogue import FEEDS
+from reelmart.models.pages import in_snapshots, select_pages
 from reelmart.models.staging import staged, unambiguous
 from reelmart.session import scratch_path
 from reelmart.sources.capture import RUN_DATE, Capture
@@ -35,6 +39,22 @@ def catalogue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return browsing.cube(_staged_rows(spark, data_dir))
 
 
+def genre_share(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Number, percentage and ratings of the run date's titles per genre and type."""
+    of_day = Capture(spark, data_dir).objects().filter(in_snapshots(FEEDS, run_date))
+    return genre_mix(select_pages(of_day))
+
+
+def page_limit_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The titles that each day's run would have loaded and ranked under other page limits."""
+    return by_page_limit(Capture(spark, data_dir).records())
+
+
+def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the staging views and the ranking under other vote and rating thresholds."""
+    return by_thresholds(Capture(spark, data_dir).catalogue())
+
+
 def weighted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings pulled towards the mean where votes are few, so that ten fans cannot top the list."""
     return ratings.weighted(_staged_titles(spark, data_dir))

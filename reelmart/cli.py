@@ -27,7 +27,9 @@ from reelmart.sources.bronze import BronzeStore, ObjectTable
 from reelmart.sources.capture import Capture
 from reelmart.sources.feeds import PagedFeeds
 from reelmart.sources.jdbc import WAREHOUSE_COLUMN_TYPES, JdbcSchema
-from reelmart.sources.warehouse import Target, Warehouse
+from reelmart.sources.warehouse import Warehouse
+from reelmart.streaming.intake import PageIngest
+from reelmart.streaming.job import StreamJob
 from reelmart.streaming.wiring import STREAM_JOBS
 
 log = logging.getLogger("reelmart")
@@ -59,14 +61,19 @@ def _thresholds(args: Arguments) -> Thresholds:
     return Thresholds(args.min_votes, args.min_rating)
 
 
-def _target(spark: SparkSession, args: Arguments) -> Target:
-    if not args.jdbc_url:
-        return _warehouse(spark, args).silver
+def _database(spark: SparkSession, args: Arguments) -> JdbcSchema:
     secrets = {key: os.environ[name] for key, name in _JDBC_VARIABLES.items() if name in os.environ}
     column_types = WAREHOUSE_COLUMN_TYPES if args.jdbc_varchar else {}
     return JdbcSchema(spark, args.jdbc_url, args.jdbc_schema, secrets, column_types)
 
 
+def _keep_current(job: StreamJob, args: Arguments) -> DataFrame:
+    if not args.every:
+        return job.catch_up()
+    job.start(processingTime=args.every).awaitTermination()
+    return job.result()
+
+
 def _setup(spark: SparkSession, args: Arguments) -> DataFrame:
     """Drop the silver tables and create them anew, empty."""
     silver = _warehouse(spark, args).silver
@@ -85,7 +92,8 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
         pages = ObjectTable(_archive(spark, args).table.read())
     else:
         pages = _store(spark, args)
-    load = SilverLoad(pages, _target(spark, args), args.date, thresholds=_thresholds(args))
+    target = _database(spark, args) if args.jdbc_url else _warehouse(spark, args).silver
+    load = SilverLoad(pages, target, args.date, thresholds=_thresholds(args))
     return load.report(load.run())
 
 
@@ -110,6 +118,23 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     return of_day.select("stage", "attempt", "status", "detail")
 
 
+def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a SQL statement on the schemas silver, staging and mart."""
+    warehouse = _warehouse(spark, args)
+    warehouse.mart.open()
+    # Without a lasting metastore, the views are gone in a new process.
+    if not spark.catalog.tableExists(warehouse.staging.qualified(modelling.VIEWS[0])):
+        modelling.publish_views(warehouse, _thresholds(args))
+    return spark.sql(args.statement)
+
+
+def _export(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Replace both marts in an outside database, for tools that cannot read Parquet."""
+    mart, database = _warehouse(spark, args).mart, _database(spark, args)
+    counts = [(table, database.replace(table, mart.read(table))) for table in modelling.MARTS]
+    return small_frame(spark, counts, "table_name string, nb_lignes bigint")
+
+
 def _upsert(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a capture's records into silver instead of replacing it."""
     records = Capture(spark, args.data).records()
@@ -139,6 +164,13 @@ def _expired(spark: SparkSession, args: Arguments) -> DataFrame:
     return retention.expired_keys(_store(spark, args).read_objects([retention.prefix.rstrip("/")]))
 
 
+def _superseded(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the warehouse's folders that no table reads any more. Nothing is deleted."""
+    warehouse = _warehouse(spark, args)
+    folders = [*warehouse.silver.superseded_folders(), *warehouse.mart.superseded_folders()]
+    return small_frame(spark, [[folder] for folder in folders], "folder string")
+
+
 def _lineage(spark: SparkSession, args: Arguments) -> DataFrame:
     """Give the lineage events of all recorded runs."""
     return run_events(run_ledger(_warehouse(spark, args)).table()).orderBy("run_date", "entry_no")
@@ -147,10 +179,13 @@ def _lineage(spark: SparkSession, args: Arguments) -> DataFrame:
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
     """Bring a streaming job's tables up to date with a growing capture, or keep them so."""
     job = STREAM_JOBS[args.job](Capture(spark, args.data), f"{args.root}/streams/{args.job}")
-    if not args.every:
-        return job.catch_up()
-    job.start(processingTime=args.every).awaitTermination()
-    return job.result()
+    return _keep_current(job, args)
+
+
+def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Append the records of new bronze page files to a flat table, or keep doing so."""
+    pages = _store(spark, args).follow_pages([feed.prefix for feed in FEEDS])
+    return _keep_current(PageIngest(pages, f"{args.root}/streams/page_files"), args)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -182,6 +217,11 @@ def _parser() -> argparse.ArgumentParser:
     rules.add_argument("--min-rating", type=float, default=MIN_RATING)
     capture = options()
     capture.add_argument("--data", required=True, help="the folder of a capture")
+    trigger = options()
+    trigger.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
+    database = options()
+    database.add_argument("--jdbc-schema", default="staging")
+    database.add_argument("--jdbc-varchar", action="store_true", help="declare text column widths")
 
     parser = argparse.ArgumentParser(prog="reelmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -199,12 +239,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--require-all-pages", action="store_true")
     add(_setup, stores)
     add(_ingest, stores, day, feeds)
-    load = add(_load, stores, day, rules)
+    load = add(_load, stores, day, rules, database)
     load.add_argument("--from-archive", action="store_true", help="read compacted pages")
     load.add_argument("--jdbc-url", help="load into this database instead of the warehouse")
-    load.add_argument("--jdbc-schema", default="staging")
-    load.add_argument("--jdbc-varchar", action="store_true", help="declare text column widths")
     add(_models, stores, rules)
+    add(_sql, stores, rules).add_argument("statement")
+    add(_export, stores, database).add_argument("--jdbc-url", required=True)
     add(_upsert, stores, capture, rules)
     backfill = add(_backfill, stores, capture, rules)
     backfill.add_argument("--first-day", type=date.fromisoformat)
@@ -212,10 +252,10 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--redo", action="store_true", help="replace finished days too")
     add(_compact, stores, day)
     add(_expired, stores, day).add_argument("--days", type=int, default=RETENTION_DAYS)
+    add(_superseded, stores)
     add(_lineage, stores)
-    stream = add(_stream, stores, capture)
-    stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
+    add(_stream, stores, capture, trigger).add_argument("job", choices=STREAM_JOBS)
+    add(_follow, stores, trigger)
     query = add(_query, capture)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--date", type=date.fromisoformat, help="for queries about one run")

@@ -45,6 +45,11 @@ def rating_after_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.after_release(_clean(spark, data_dir))
 
 
+def vote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a title's votes fell or its rating moved more than its new votes allow."""
+    return trends.impossible_moves(_clean(spark, data_dir))
+
+
 def feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how far the popular and the top-rated feed list the same titles."""
     return listings.overlap(Capture(spark, data_dir).records())

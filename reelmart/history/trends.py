@@ -1,4 +1,4 @@
-"""How each title's figures move: against its own last week, and after its release."""
+"""How each title's figures move: against its last week, after its release, and impossibly."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.catalogue import RATING_SCALE
 from reelmart.history.snapshots import days_before, title_days
 
 
@@ -63,3 +64,29 @@ def after_release(clean: DataFrame, milestones: Sequence[int] = (7, 14, 28)) ->
             "popularity",
         )
     )
+
+
+def impossible_moves(clean: DataFrame, slack: float = 0.11) -> DataFrame:
+    """The days on which a title's votes fell, or its rating moved more than its new votes allow.
+
+    Such a move means that the service purged votes or sent a bad value. A rating is a mean, so the
+    old votes keep their part of it and only the rest is free. ``slack`` allows for ratings that
+    were rounded to one decimal.
+    """
+    lowest, highest = RATING_SCALE
+    in_order = title_days()
+    moves = clean.filter(F.col("vote_average").isNotNull()).select(
+        "content_type",
+        "id",
+        "ingest_date",
+        F.lag("ingest_date").over(in_order).alias("previous_date"),
+        F.lag("vote_count").over(in_order).alias("previous_votes"),
+        "vote_count",
+        F.lag("vote_average").over(in_order).alias("previous_rating"),
+        "vote_average",
+    )
+    old_share = F.try_divide("previous_votes", "vote_count")
+    new_part = F.col("vote_average") - F.col("previous_rating") * old_share
+    possible = new_part.between(lowest * (1 - old_share) - slack, highest * (1 - old_share) + slack)
+    anomaly = F.when(old_share > 1, "votes_fell").when(~possible, "rating_jumped")
+    return moves.withColumn("anomaly", anomaly).filter(F.col("anomaly").isNotNull())

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import groupby
 
 from reelmart.catalogue import CONTENT_TYPES, ContentType, Thresholds
 from reelmart.models.staging import VIEW_COLUMNS
@@ -17,12 +18,18 @@ from reelmart.plans.ledger import FAILED, STOPPED, SUCCEEDED, Dataset, Effect, L
 from reelmart.plans.load import SilverLoad
 from reelmart.plans.outcome import DataError
 from reelmart.quality.rules import SILVER_RULES, Rule
+from reelmart.session import side_by_side
 from reelmart.sources.bronze import BronzeStore
 from reelmart.sources.feeds import PagedFeeds
 from reelmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_LOADS = {f"load_{content.folder}": content for content in CONTENT_TYPES}
+
+# The step at which each stage runs. The two loads do not depend on each other and run at once.
+STEPS = {"ingest": 1, **dict.fromkeys(_LOADS, 2), "models": 3, "checks": 4}
+
 
 def run_ledger(warehouse: Warehouse) -> Ledger:
     """The record of a warehouse's daily runs."""
@@ -56,7 +63,7 @@ class DailyRun:
     @property
     def stages(self) -> dict[str, Callable[[], Effect]]:
         """The stages by name, in the order in which they run."""
-        loads = {f"load_{c.folder}": partial(self._load, c) for c in CONTENT_TYPES}
+        loads = {stage: partial(self._load, content) for stage, content in _LOADS.items()}
         return {"ingest": self._ingest, **loads, "models": self._model, "checks": self._check}
 
     def run(self, stop_after: str | None = None, resume: bool = True) -> list[str]:
@@ -68,47 +75,62 @@ class DailyRun:
         if stop_after is not None and stop_after not in self.stages:
             raise ValueError(f"unknown stage {stop_after!r}; choose from {list(self.stages)}")
         names = list(self.stages)
-        start = self._resume_point() if resume else 0
         end = names.index(stop_after) + 1 if stop_after else len(names)
-        for name in names[start:end]:
-            self._attempt(name)
-        if start < end < len(names):
+        finished = self._finished() if resume else set()
+        due = [name for name in names[:end] if name not in finished]
+        self.warehouse.silver.open()
+        for _, together in groupby(due, STEPS.get):
+            self._attempt(list(together))
+        if due and end < len(names):
             self.ledger.record(self.run_date, names[end], STOPPED)
-        return names[start:end]
+        return due
+
+    def _finished(self) -> set[str]:
+        """The stages of an unfinished run whose work still stands."""
+        done: dict[str, dict] = {}
+
+        def undo(stage: str) -> None:
+            for name, step in STEPS.items():
+                if name == stage or step > STEPS[stage]:
+                    done.pop(name, None)
 
-    def _resume_point(self) -> int:
-        """The position of the first stage whose work is missing or was overwritten since."""
-        names = list(self.stages)
-        done: list[dict] = []
         for entry in self.ledger.entries(self.run_date):
-            del done[names.index(entry["stage"]) :]
+            undo(entry["stage"])
             if entry["status"] == SUCCEEDED:
-                done.append(entry)
-        if len(done) == len(names):
-            return 0
-        silver = self.warehouse.silver
-        current = {silver.current_folder(content.table) for content in CONTENT_TYPES}
-        for position, entry in enumerate(done):
-            is_load = entry["stage"].startswith("load_")
-            if is_load and entry["outputs"][0]["location"] not in current:
-                return position
-        return len(done)
-
-    def _attempt(self, name: str) -> None:
+                done[entry["stage"]] = entry
+        if len(done) == len(STEPS):
+            return set()
+        for stage, content in _LOADS.items():
+            current = self.warehouse.silver.current_folder(content.table)
+            if stage in done and done[stage]["outputs"][0]["location"] != current:
+                undo(stage)
+        return set(done)
+
+    def _attempt(self, names: list[str]) -> None:
+        """Run some stages at once, record how each ended, and retry those that broke."""
         for retries_left in range(self.retries, -1, -1):
-            try:
-                effect = self.stages[name]()
-            except Exception as error:
-                summary = f"{type(error).__name__}: {error}".partition("\n")[0]
-                self.ledger.record(self.run_date, name, FAILED, Effect(detail=summary))
-                if isinstance(error, DataError) or not retries_left:
-                    raise
-                log.warning("%s: %s failed and will be retried: %s", self.run_date, name, summary)
-                time.sleep(self.retry_delay_seconds)
-            else:
-                self.ledger.record(self.run_date, name, SUCCEEDED, effect)
-                log.info("%s: %s succeeded: %s", self.run_date, name, effect.detail)
+            endings = side_by_side(self.warehouse.spark, self._ending, names)
+            errors: dict[str, Exception] = {}
+            for name, (effect, error) in zip(names, endings, strict=True):
+                status = FAILED if error else SUCCEEDED
+                self.ledger.record(self.run_date, name, status, effect)
+                log.info("%s: %s %s: %s", self.run_date, name, status, effect.detail)
+                if error:
+                    errors[name] = error
+            if not errors:
                 return
+            for error in errors.values():
+                if isinstance(error, DataError) or not retries_left:
+                    raise error
+            names = list(errors)
+            log.warning("%s: retrying %s in %s s", self.run_date, names, self.retry_delay_seconds)
+            time.sleep(self.retry_delay_seconds)
+
+    def _ending(self, name: str) -> tuple[Effect, Exception | None]:
+        try:
+            return self.stages[name](), None
+        except Exception as error:
+            return Effect(detail=f"{type(error).__name__}: {error}".partition("\n")[0]), error
 
     def _silver_load(self) -> SilverLoad:
         return SilverLoad(

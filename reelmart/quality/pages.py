@@ -7,11 +7,12 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelmart.catalogue import CONTENT_TYPES, MOVIE, SERIES, Feed
 from reelmart.functions.dates import days_late
-from reelmart.functions.pages import is_json_object, page_size
-from reelmart.functions.values import look_up
+from reelmart.functions.pages import is_json_object, page_size, strict_object
+from reelmart.functions.values import look_up, to_integer
 from reelmart.models.pages import SNAPSHOT, parse_bodies, select_pages
 
 # The fields without which a record counts as broken.
@@ -95,6 +96,27 @@ def field_types(pages: DataFrame) -> DataFrame:
     )
 
 
+def coverage(pages: DataFrame) -> DataFrame:
+    """Per feed and day, the stored pages against the totals that the service announced in them.
+
+    ``drift`` is by how many records the announced total moved during the crawl. If it is not 0,
+    the list shifted between two requests, and titles may have been skipped or fetched twice.
+    """
+    envelope = T.StructType().add("total_pages", "string").add("total_results", "string")
+    total_pages, total_results = (to_integer(F.col(f"envelope.{name}")) for name in envelope.names)
+    return (
+        pages.withColumn("envelope", F.explode(F.array(strict_object(F.col("body"), envelope))))
+        .groupBy(*SNAPSHOT)
+        .agg(
+            F.count("envelope").alias("n_readable_pages"),
+            F.max(total_pages).alias("announced_pages"),
+            F.max(total_results).alias("announced_results"),
+            F.try_subtract(F.max(total_results), F.min(total_results)).alias("drift"),
+        )
+        .withColumn("coverage", F.try_divide("n_readable_pages", "announced_pages"))
+    )
+
+
 def completeness(
     objects: DataFrame, feeds: Sequence[Feed], first_day: date, last_day: date
 ) -> DataFrame:

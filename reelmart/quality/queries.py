@@ -40,6 +40,11 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_table(Capture(spark, data_dir), tables.profile)
 
 
+def source_freshness(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """When each silver table was last loaded, and how many of its rows are out of date."""
+    return _per_table(Capture(spark, data_dir), lambda table: tables.freshness(table, run_date))
+
+
 def warehouse_reconciliation(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -58,6 +63,11 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.field_types(select_pages(Capture(spark, data_dir).objects()))
 
 
+def feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of what the service announced each day's crawl stored."""
+    return pages.coverage(select_pages(Capture(spark, data_dir).objects()))
+
+
 def snapshot_completeness(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -60,6 +60,24 @@ def profile(table: DataFrame) -> DataFrame:
     )
 
 
+def freshness(table: DataFrame, as_of: date, max_age_days: int = 1) -> DataFrame:
+    """One row on whether a silver table is ``fresh``, ``stale`` or ``mixed`` on the day ``as_of``.
+
+    A load replaces the whole table, so old rows beside new ones point to loads by hand. Rows dated
+    in the future or not at all are ``misdated`` and do not count as a load.
+    """
+    age = F.datediff(F.lit(as_of), "ingested_at")
+    loads = table.agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(age > max_age_days).alias("n_stale"),
+        F.count_if(age.isNull() | (age < 0)).alias("n_misdated"),
+        F.max(F.when(age >= 0, F.col("ingested_at"))).alias("last_load"),
+    )
+    n_unfit = F.col("n_stale") + F.col("n_misdated")
+    status = F.when(n_unfit == F.col("n_rows"), "stale").when(n_unfit > 0, "mixed")
+    return loads.withColumn("status", status.otherwise("fresh"))
+
+
 def reconcile(
     catalogue: DataFrame, records: DataFrame, run_date: date, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:

@@ -113,6 +113,8 @@ def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
     """Submit one Spark job per item at once, so that one fills the slots another leaves idle."""
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+    if len(items) < 2:
+        return [job(item) for item in items]
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]

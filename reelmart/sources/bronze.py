@@ -19,6 +19,7 @@ from reelmart.session import cut_lineage, scratch_path, small_frame, task_count
 from reelmart.sources import files
 
 OBJECT_SCHEMA = "object_key string, written_at timestamp, body string"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # page_N.json, where N has one to nine digits and does not start with 0.
 _PAGE_GLOB = "page_{" + ",".join("[1-9]" + "[0-9]" * more for more in range(9)) + "}.json"
@@ -94,6 +95,16 @@ class BronzeStore:
         """
         return self._read(folders, pathGlobFilter=_PAGE_GLOB)
 
+    def follow_pages(self, prefixes: Sequence[str], pages_per_batch: int = 100_000) -> DataFrame:
+        """The non-empty page files of some feeds as a stream, whatever date they land under.
+
+        A key is taken once: a page that a rerun replaces later does not come again.
+        """
+        options = {"pathGlobFilter": _PAGE_GLOB, "maxFilesPerTrigger": pages_per_batch}
+        days = f"{self.root}/{{{','.join(prefixes)}}}/*"
+        found = self.spark.readStream.load(days, "binaryFile", _FILE_SCHEMA, **options)
+        return self._as_objects(found)
+
     def read_objects(self, folders: Sequence[str]) -> DataFrame:
         """Every object in or below some folders, pages or not, empty or not."""
         # Spark's file sources skip empty files, so tasks look for those, a folder each.
@@ -106,9 +117,11 @@ class BronzeStore:
         present = [pattern for pattern in patterns if files.count_matches(self.spark, pattern)]
         if not present:
             return small_frame(self.spark, [], OBJECT_SCHEMA)
+        return self._as_objects(self.spark.read.load(present, format="binaryFile", **options))
+
+    def _as_objects(self, found: DataFrame) -> DataFrame:
         # Spark would give a task only a few dozen small files, and starting it would cost more
         # than reading them.
-        found = self.spark.read.load(present, format="binaryFile", **options)
         return found.coalesce(task_count(self.spark)).select(
             F.substr("path", F.lit(len(self.root) + 2)).alias("object_key"),
             F.col("modificationTime").alias("written_at"),

@@ -49,11 +49,14 @@ def record_schema(content: ContentType) -> T.StructType:
 class Capture:
     """Reads the tables of a capture with their declared schemas.
 
-    A table is ``NAME.parquet`` in ``folder``, either one file or a folder of files.
+    A table is ``NAME.parquet`` in ``folder``, either one file or a folder of files. Read as a
+    stream, it yields the files that are added, about ``max_batch_bytes`` of them at a time, so that
+    a job which works off a long backlog keeps its progress.
     """
 
     spark: SparkSession
     folder: str
+    max_batch_bytes: int = 256 * 2**30
 
     def path(self, table: str) -> str:
         """Where a table lies."""
@@ -105,5 +108,6 @@ class Capture:
     def _read(self, table: str, schema: T.StructType | str, stream: bool = False) -> DataFrame:
         if not stream:
             return self.spark.read.schema(schema).parquet(self.path(table))
+        reader = self.spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)
         # A file stream takes a folder or a pattern; the braces make a pattern of a single file.
-        return self.spark.readStream.schema(schema).parquet(f"{self.folder}/{{{table}.parquet}}")
+        return reader.schema(schema).parquet(f"{self.folder}/{{{table}.parquet}}")

@@ -19,7 +19,7 @@ class Versions:
 
     Every attempt writes to a folder of its own, and only one with Spark's ``_SUCCESS`` marker
     counts. So a failed write changes nothing, and readers are never disturbed. Nothing is deleted
-    here: superseded folders are left to the storage's lifecycle rules.
+    here: :meth:`superseded` says what the storage's owner may remove.
     """
 
     spark: SparkSession
@@ -30,13 +30,19 @@ class Versions:
         folders: dict[int, str] = {}
         for marker in files.matches(self.spark, f"{self.path}/v*-*/_SUCCESS"):
             folder = posixpath.dirname(marker)
-            folders.setdefault(int(posixpath.basename(folder)[1:].partition("-")[0]), folder)
+            folders.setdefault(_number(folder), folder)
         return folders
 
     def latest(self, before: int | None = None) -> int | None:
         """The highest complete version, or the highest below ``before``."""
         return max((n for n in self.committed() if before is None or n < before), default=None)
 
+    def superseded(self) -> list[str]:
+        """The folders, complete or not, with a lower number than the latest complete version."""
+        latest = self.latest() or 0
+        attempts = files.matches(self.spark, f"{self.path}/v*-*")
+        return [folder for folder in attempts if _number(folder) < latest]
+
     def write(self, number: int, rows: DataFrame, **options: object) -> str:
         """Write a version and return its folder. ``options`` go to the Parquet writer."""
         folder = f"{self.path}/v{number:09d}-{uuid.uuid4().hex[:8]}"
@@ -52,3 +58,7 @@ class Versions:
         """The rows of some complete versions; no rows for no version."""
         committed = self.committed()
         return self.spark.read.schema(schema).parquet(*(committed[number] for number in numbers))
+
+
+def _number(folder: str) -> int:
+    return int(posixpath.basename(folder)[1:].partition("-")[0])

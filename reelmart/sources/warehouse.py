@@ -72,6 +72,11 @@ class Namespace:
         """Where the last complete write of a table lies."""
         return max(self._versions(table).committed().values(), default=None)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier and of failed writes, which no table reads any more."""
+        tables = files.matches(self.spark, f"{self.location}/*")
+        return [folder for path in tables for folder in Versions(self.spark, path).superseded()]
+
     def replace(self, table: str, rows: DataFrame) -> int:
         """Write ``rows`` beside the table's files, then point the table at them.
 

@@ -120,6 +120,7 @@ _ODD_JSON = {
     "vote_count": ["12", 12.0, 9.99, 2**31, -(2**31), "", False],
     "popularity": ["n/a", "Infinity", "-2.5"],
     "adult": [0, 1, 2, "oui"],
+    "genre_ids": [[1], [1, 2, 2], [2, "3", None, "x"], [], None, 7],
     "artwork": [{"poster": None}],
     "ID": [99],
     "a.b": [[]],
@@ -129,6 +130,7 @@ _ODD_BODIES = [
     *['{"results": null}', '{"results": []}', '{"results": "[{}]"}', '{"results": {"id": 1}}'],
     *[page(title(1))[:-9], page(title(1)) + " x", page(title(1)) * 2, f"[{page(title(1))}]"],
     page(title(1)).replace('"', "'"),
+    *['{"total_pages": 40, "total_results": 790}', '{"total_pages": "0", "total_results": 8e2}'],
 ]
 _ODD_KEYS = [
     "loose.json",

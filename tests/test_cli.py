@@ -17,9 +17,14 @@ DAY = f"--date={RUN_DATE}"
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def prefix() -> str:
+    return f"test_{uuid.uuid4().hex}_"
+
+
+@pytest.fixture
+def run(spark, tmp_path, prefix):
     """Runs a command on this test's stores; gives the exit status and the result's rows."""
-    stores = [f"--root={tmp_path}/stores", f"--prefix=test_{uuid.uuid4().hex}_"]
+    stores = [f"--root={tmp_path}/stores", f"--prefix={prefix}"]
 
     def call(command: str, *options: str) -> tuple[int, list[tuple]]:
         output = tmp_path / uuid.uuid4().hex
@@ -56,10 +61,19 @@ def test_stage_by_stage(spark, run, capture):
     assert (len(run("expired")[1]), len(run("expired", "--days=0")[1])) == (0, 4)
 
 
-def test_refresh_and_its_lineage(run, capture):
+def test_refresh_and_what_can_be_asked_after_it(spark, run, prefix, capture):
+    run("setup")
     status, stages = run("refresh", DAY, f"--source={capture}/feed_responses.parquet")
     assert status == 0 and [stage[2] for stage in stages] == ["succeeded"] * 5
     assert len(run("lineage")[1]) == 5
+    assert len(run("follow")[1]) == 4
+    assert [folder.split("/")[-1][:10] for [folder] in run("superseded")[1]] == ["v000000001"] * 2
+
+    statement = f"""SELECT movie_id, rank_by_type FROM {prefix}staging.stg_movies
+                    JOIN {prefix}mart.fct_top_content ON content_id = movie_id"""
+    assert run("sql", statement) == (0, [(1, 1), (2, 2)])
+    exported = run("export", f"--jdbc-url={JdbcSchema.embedded(spark, 'cli').url}")
+    assert exported == (0, [("dim_languages", 2), ("fct_top_content", 4)])
 
 
 def test_a_failed_page_gives_status_one_and_still_a_report(run, awkward_dir):

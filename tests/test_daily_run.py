@@ -182,6 +182,26 @@ def test_a_broken_stage_is_retried_and_a_new_process_takes_the_run_up(spark, tmp
     assert modelling.read_ranking(restarted.warehouse).count() == 4
 
 
+def test_only_the_load_that_broke_is_retried(spark, tmp_path, monkeypatch):
+    run = run_on(spark, tmp_path, made_up.one_page_per_feed())
+    working, faults = Namespace.replace, [OSError("disk busy")]
+
+    def films_fail_once(self, table, rows):
+        if table == MOVIE.table and faults:
+            raise faults.pop()
+        return working(self, table, rows)
+
+    monkeypatch.setattr(Namespace, "replace", films_fail_once)
+    run.run(stop_after="load_series")
+    assert recorded(run)[1:] == [
+        ("load_movies", "failed"),
+        ("load_series", "succeeded"),
+        ("load_movies", "succeeded"),
+        ("models", "stopped"),
+    ]
+    assert run.run() == ["models", "checks"]
+
+
 def test_a_load_that_another_day_has_overwritten_is_done_again(spark, tmp_path):
     responses = made_up.one_page_per_feed() + made_up.one_page_per_feed(NEXT_DAY, first_id=11)
     run = run_on(spark, tmp_path, responses)

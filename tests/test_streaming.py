@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelmart.catalogue import FEEDS
 from reelmart.named_queries import plain_sql
 from reelmart.session import small_frame
+from reelmart.sources.bronze import BronzeStore
 from reelmart.sources.capture import RUN_DATE, Capture
 from reelmart.streaming import queries
 from reelmart.streaming.alerts import RatingCrossings
 from reelmart.streaming.catalogue import LanguageShare, TopContent
+from reelmart.streaming.intake import PageIngest, RecordDedup
 from reelmart.streaming.monitoring import FetchSessions
 from reelmart.streaming.sinks import UpsertTable
 from reelmart.streaming.wiring import STREAM_JOBS
@@ -104,6 +108,31 @@ def test_a_late_request_joins_two_sessions(capture, tmp_path):
     assert sizes_after(5, 10) == [3, 1]
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(capture, tmp_path):
+    for number in (1, 2, 1):
+        made_up.add_file(capture.folder, "movie_records", [record(number, 7, overview="Un phare")])
+    records = replace(capture, max_batch_bytes=1).records(stream=True)
+    job = RecordDedup(records, str(tmp_path / "out"))
+    passed_on = job.catch_up().select("record_id", "overview").collect()
+    assert sorted(passed_on) == [(1, "Un phare"), (2, "Un phare")]
+    assert len(job.table.versions.committed()) > 2
+
+
+def test_page_files_are_picked_up_as_they_land(spark, tmp_path):
+    store = BronzeStore(spark, str(tmp_path / "bronze"))
+
+    def taken_after(*objects: tuple[str, str]) -> list[tuple]:
+        store.put(small_frame(spark, objects, "object_key string, body string"))
+        job = PageIngest(store.follow_pages([f.prefix for f in FEEDS]), str(tmp_path / "out"))
+        return [row[2:] for row in sorted(job.catch_up().collect())]
+
+    body = made_up.page(made_up.title(1), None)
+    assert taken_after() == []
+    assert taken_after((f"{FEEDS[0].folder(DAY_2)}/page_1.json", body)) == [(DAY_2, 1, 0, 2, 1)]
+    late = (f"{FEEDS[0].folder(DAY_1)}/page_1.json", body[:-1])
+    assert taken_after(late) == [(DAY_1, 1, 1, 0, 0), (DAY_2, 1, 0, 2, 1)]
+
+
 def test_an_upsert_table_reads_the_same_across_folds(spark, tmp_path):
     def rows(*pairs):
         return small_frame(spark, pairs, "k int, v string")
