@@ -6,23 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.ordering import number_rows
-
-_STRATUM = ("content_type", "original_language")
+from reelmart.operators.skew import lookup_join
 
 
 def stratified_sample(titles: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
     """Exactly one in ``one_in`` titles of every type and language, rounded up.
 
-    A title's lot is a hash of its id and ``seed``, so the sample does not depend on row order or
-    partitioning. ``weight`` is the number of titles that a drawn one stands for.
+    The titles with the lowest lots are drawn. A lot is a hash of the id and ``seed``, so the sample
+    does not depend on row order or partitioning. Only a shortlist of about twice the sample is
+    sorted, except in a stratum whose shortlist turns out too short. ``weight`` is the number of
+    titles that a drawn one stands for.
     """
-    candidates = titles.select(*_STRATUM, F.col("id").alias("content_id"), "title")
-    by_lot = [F.xxhash64(F.lit(seed), "content_type", "content_id"), "content_id"]
-    queued = number_rows(candidates, _STRATUM, by_lot, "turn", size_name="stratum_size")
+    candidates = titles.select(
+        # As part of a struct, an unknown language matches itself in a join.
+        F.struct("content_type", "original_language").alias("stratum"),
+        F.col("id").alias("content_id"),
+        "title",
+        F.xxhash64(F.lit(seed), "content_type", "id").alias("lot"),
+    )
+    shortlisted = F.col("lot") / 2.0**64 + 0.5 < 2 / one_in
+    strata = candidates.groupBy("stratum").agg(
+        F.count("*").alias("stratum_size"), F.count_if(shortlisted).alias("n_shortlisted")
+    )
     quota = F.ceil(F.col("stratum_size") / one_in)
-    drawn = number_rows(queued.filter(F.col("turn") <= quota), _STRATUM, ["content_id"], "draw")
+    contenders = lookup_join(candidates, strata, ["stratum"]).filter(
+        shortlisted | (F.col("n_shortlisted") < quota)
+    )
+    queued = number_rows(contenders, ["stratum"], ["lot", "content_id"], "turn")
+    drawn = number_rows(queued.filter(F.col("turn") <= quota), ["stratum"], ["content_id"], "draw")
     return drawn.select(
-        *_STRATUM,
+        "stratum.*",
         F.col("draw").cast("int"),
         "content_id",
         "title",

@@ -16,14 +16,15 @@ from reelmart.named_queries import all_queries
 from reelmart.plans import modelling, tables
 from reelmart.plans.backfill import SilverHistory
 from reelmart.plans.daily import DailyRun, run_ledger
-from reelmart.plans.housekeeping import PageArchive, Retention
+from reelmart.plans.housekeeping import Expiry, Retention, compact
 from reelmart.plans.ingest import ingest
 from reelmart.plans.lineage import run_events
 from reelmart.plans.load import SilverLoad
 from reelmart.plans.outcome import DataError, Outcome
 from reelmart.plans.upsert import action_counts, upsert_silver
 from reelmart.session import build_session, small_frame
-from reelmart.sources.bronze import BronzeStore, ObjectTable
+from reelmart.sources.archive import PageArchive
+from reelmart.sources.bronze import Bronze, BronzeStore
 from reelmart.sources.capture import Capture
 from reelmart.sources.feeds import PagedFeeds
 from reelmart.sources.jdbc import WAREHOUSE_COLUMN_TYPES, JdbcSchema
@@ -49,6 +50,10 @@ def _archive(spark: SparkSession, args: Arguments) -> PageArchive:
     return PageArchive(spark, f"{args.root}/archive")
 
 
+def _bronze(spark: SparkSession, args: Arguments) -> Bronze:
+    return _archive(spark, args) if args.packed else _store(spark, args)
+
+
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, f"{args.root}/warehouse", args.prefix)
 
@@ -62,9 +67,10 @@ def _thresholds(args: Arguments) -> Thresholds:
 
 
 def _database(spark: SparkSession, args: Arguments) -> JdbcSchema:
-    secrets = {key: os.environ[name] for key, name in _JDBC_VARIABLES.items() if name in os.environ}
+    login = {key: os.environ[name] for key, name in _JDBC_VARIABLES.items() if name in os.environ}
+    properties = dict(setting.split("=", 1) for setting in args.jdbc_property) | login
     column_types = WAREHOUSE_COLUMN_TYPES if args.jdbc_varchar else {}
-    return JdbcSchema(spark, args.jdbc_url, args.jdbc_schema, secrets, column_types)
+    return JdbcSchema(spark, args.jdbc_url, args.jdbc_schema, properties, column_types)
 
 
 def _keep_current(job: StreamJob, args: Arguments) -> DataFrame:
@@ -83,17 +89,13 @@ def _setup(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Arguments) -> Outcome:
     """Store the day's pages of all feeds in bronze."""
-    return ingest(_source(spark, args), _store(spark, args), args.date)
+    return ingest(_source(spark, args), _bronze(spark, args), args.date)
 
 
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace both silver tables by the day's bronze pages."""
-    if args.from_archive:
-        pages = ObjectTable(_archive(spark, args).table.read())
-    else:
-        pages = _store(spark, args)
     target = _database(spark, args) if args.jdbc_url else _warehouse(spark, args).silver
-    load = SilverLoad(pages, target, args.date, thresholds=_thresholds(args))
+    load = SilverLoad(_bronze(spark, args), target, args.date, thresholds=_thresholds(args))
     return load.report(load.run())
 
 
@@ -106,7 +108,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     """Do the whole daily run, or take up an unfinished one."""
     run = DailyRun(
         _source(spark, args),
-        _store(spark, args),
+        _bronze(spark, args),
         _warehouse(spark, args),
         args.date,
         _thresholds(args),
@@ -152,16 +154,23 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
 def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Pack the day's page files into the archive."""
     archive = _archive(spark, args)
-    archive.compact(_store(spark, args).read_objects([feed.folder(args.date) for feed in FEEDS]))
-    archived = archive.table.read()
-    of_day = archived.filter(archived.ingest_date == args.date)
-    return of_day.groupBy("content_type", "feed").count()
+    compact(_store(spark, args).read_objects([feed.folder(args.date) for feed in FEEDS]), archive)
+    return archive.read_days([args.date]).groupBy("content_type", "feed").count()
+
+
+def _restore(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Put the day's pages back as files, from the archive."""
+    store, folders = _store(spark, args), [feed.folder(args.date) for feed in FEEDS]
+    store.restore(_archive(spark, args).read_days([args.date]), folders)
+    counts = [(folder, store.count_pages(folder)) for folder in folders]
+    return small_frame(spark, counts, "folder string, n_pages bigint")
 
 
 def _expired(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the raw objects that have expired. Nothing is deleted."""
-    retention = Retention(args.date, days=args.days)
-    return retention.expired_keys(_store(spark, args).read_objects([retention.prefix.rstrip("/")]))
+    folder = args.under.strip("/")
+    objects = _store(spark, args).read_objects([folder])
+    return getattr(Retention(args.date, f"{folder}/", args.days).apply(objects), args.show)
 
 
 def _superseded(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -205,6 +214,8 @@ def _parser() -> argparse.ArgumentParser:
     stores.add_argument("--root", required=True, help="the folder that holds all stores")
     stores.add_argument("--bronze", help="an existing bronze store (default: ROOT/bronze)")
     stores.add_argument("--prefix", default="", help="put before the catalog's schema names")
+    layout = options()
+    layout.add_argument("--packed", action="store_true", help="use the archive, not page files")
     day = options()
     today = datetime.now(timezone.utc).date()
     day.add_argument("--date", type=date.fromisoformat, default=today, help="default: today, UTC")
@@ -221,6 +232,7 @@ def _parser() -> argparse.ArgumentParser:
     trigger.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'")
     database = options()
     database.add_argument("--jdbc-schema", default="staging")
+    database.add_argument("--jdbc-property", action="append", default=[], metavar="KEY=VALUE")
     database.add_argument("--jdbc-varchar", action="store_true", help="declare text column widths")
 
     parser = argparse.ArgumentParser(prog="reelmart", description=__doc__)
@@ -233,14 +245,13 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
-    refresh = add(_refresh, stores, day, feeds, rules)
+    refresh = add(_refresh, stores, layout, day, feeds, rules)
     refresh.add_argument("--stop-after", metavar="STAGE")
     refresh.add_argument("--from-start", action="store_true", help="repeat finished stages")
     refresh.add_argument("--require-all-pages", action="store_true")
     add(_setup, stores)
-    add(_ingest, stores, day, feeds)
-    load = add(_load, stores, day, rules, database)
-    load.add_argument("--from-archive", action="store_true", help="read compacted pages")
+    add(_ingest, stores, layout, day, feeds)
+    load = add(_load, stores, layout, day, rules, database)
     load.add_argument("--jdbc-url", help="load into this database instead of the warehouse")
     add(_models, stores, rules)
     add(_sql, stores, rules).add_argument("statement")
@@ -251,7 +262,11 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--last-day", type=date.fromisoformat)
     backfill.add_argument("--redo", action="store_true", help="replace finished days too")
     add(_compact, stores, day)
-    add(_expired, stores, day).add_argument("--days", type=int, default=RETENTION_DAYS)
+    add(_restore, stores, day)
+    expired = add(_expired, stores, day)
+    expired.add_argument("--days", type=int, default=RETENTION_DAYS)
+    expired.add_argument("--under", default="raw", help="the folder whose objects expire")
+    expired.add_argument("--show", choices=Expiry._fields, default="expired_keys")
     add(_superseded, stores)
     add(_lineage, stores)
     add(_stream, stores, capture, trigger).add_argument("job", choices=STREAM_JOBS)

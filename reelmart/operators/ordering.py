@@ -40,20 +40,15 @@ def number_rows(
     name: str,
     *,
     ties: bool = False,
-    size_name: str | None = None,
 ) -> DataFrame:
     """Number each group's rows 1, 2, 3 in ``order``, as ``row_number`` would, in 64 bits.
 
-    ``size_name`` adds the size of the row's group. For ``ties`` see :func:`range_sort`.
+    For ``ties`` see :func:`range_sort`.
     """
     sliced = _slice(rows, groups, order, ties)
-    stretches = _stretches(sliced, F.count("*"))
-    added = {name: F.col("_before") + F.col("_serial") - F.col("_first_serial") + 1}
-    if size_name:
-        added[size_name] = F.col("_total")
-    return sliced.join(stretches, ["_slice", "_group"]).select(
-        *rows.columns, *(column.alias(alias) for alias, column in added.items())
-    )
+    number = F.col("_before") + F.col("_serial") - F.col("_first_serial") + 1
+    located = sliced.join(_stretches(sliced, F.count("*")), ["_slice", "_group"])
+    return located.select(*rows.columns, number.alias(name))
 
 
 def middle_values(histogram: DataFrame, groups: Sequence[str], value: str, count: str) -> DataFrame:

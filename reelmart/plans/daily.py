@@ -19,7 +19,7 @@ from reelmart.plans.load import SilverLoad
 from reelmart.plans.outcome import DataError
 from reelmart.quality.rules import SILVER_RULES, Rule
 from reelmart.session import side_by_side
-from reelmart.sources.bronze import BronzeStore
+from reelmart.sources.bronze import Bronze
 from reelmart.sources.feeds import PagedFeeds
 from reelmart.sources.warehouse import Warehouse
 
@@ -46,7 +46,7 @@ class DailyRun:
     """
 
     source: PagedFeeds
-    store: BronzeStore
+    store: Bronze
     warehouse: Warehouse
     run_date: date
     thresholds: Thresholds = Thresholds()

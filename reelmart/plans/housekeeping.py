@@ -4,112 +4,88 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelmart.catalogue import RETENTION_DAYS
 from reelmart.functions.dates import utc_date
 from reelmart.models.pages import select_pages
 from reelmart.plans.outcome import DataError
-from reelmart.sources.partitioned import DailyTable
+from reelmart.sources.archive import PageArchive
 
-ARCHIVE_SCHEMA = (
-    T.StructType()
-    .add("object_key", T.StringType())
-    .add("content_type", T.StringType())
-    .add("feed", T.StringType())
-    .add("ingest_date", T.DateType())
-    .add("written_at", T.TimestampType())
-    .add("body", T.StringType())
-)
+
+class Expiry(NamedTuple):
+    """The objects that stay, the keys of those that may go, and the counts of both per folder."""
+
+    kept: DataFrame
+    expired_keys: DataFrame
+    report: DataFrame
 
 
 @dataclass(frozen=True)
 class Retention:
-    """Objects under ``prefix`` expire once they were written ``days`` UTC days before ``as_of``.
-
-    This only sorts objects into kept and expired. Deleting them is up to the store's owner.
-    """
+    """Objects under ``prefix`` expire once they were written ``days`` UTC days before ``as_of``."""
 
     as_of: date
     prefix: str = "raw/"
     days: int = RETENTION_DAYS
 
-    def kept(self, objects: DataFrame) -> DataFrame:
-        """The objects that stay."""
-        return objects.filter(~self._is_expired())
-
-    def expired_keys(self, objects: DataFrame) -> DataFrame:
-        """The keys of the objects that may go. No body is read for this."""
-        return objects.filter(self._is_expired()).select("object_key")
-
-    def report(self, objects: DataFrame) -> DataFrame:
-        """Objects and bytes that stay and go, per folder."""
-        expired, size = self._is_expired(), F.octet_length("body")
-        folder = F.regexp_extract("object_key", r"(?s)^(.*)/", 1)
-        return objects.groupBy(folder.alias("folder")).agg(
-            F.count_if(~expired).alias("n_kept"),
-            F.count_if(expired).alias("n_expired"),
-            F.sum(F.when(expired, 0).otherwise(size)).alias("kept_bytes"),
-            F.sum(F.when(expired, size).otherwise(0)).alias("expired_bytes"),
-        )
-
-    def _is_expired(self) -> Column:
+    def apply(self, objects: DataFrame) -> Expiry:
+        """Sort objects into kept and expired. Deleting them is up to the store's owner."""
         age = F.datediff(F.lit(self.as_of), utc_date(F.col("written_at")))
-        return F.col("object_key").startswith(self.prefix) & (age >= self.days)
-
-
-def _checksum() -> Column:
-    return F.sha2("body", 256).alias("body_sha256")
+        expired = F.col("object_key").startswith(self.prefix) & (age >= self.days)
+        folder, size = F.regexp_extract("object_key", r"(?s)^(.*)/", 1), F.octet_length("body")
+        return Expiry(
+            kept=objects.filter(~expired),
+            expired_keys=objects.filter(expired).select("object_key"),
+            report=objects.groupBy(folder.alias("folder")).agg(
+                F.count_if(~expired).alias("n_kept"),
+                F.count_if(expired).alias("n_expired"),
+                F.sum(F.when(expired, 0).otherwise(size)).alias("kept_bytes"),
+                F.sum(F.when(expired, size).otherwise(0)).alias("expired_bytes"),
+            ),
+        )
 
 
-class PageArchive:
-    """Bronze pages, byte for byte, in a few large Parquet files per day.
+def compact(objects: DataFrame, archive: PageArchive) -> None:
+    """Pack the pages among ``objects`` into the archive, and verify them.
 
-    Its rows are objects again: they can be decoded directly or put back into a bronze store.
+    Archived pages that have since expired from the source stay, so compacting again neither adds
+    nor loses rows.
     """
+    days = archive.add(objects)
+    verify(select_pages(objects, archive.feeds), archive.read_days(days))
+
+
+def verify(pages: DataFrame, archived: DataFrame) -> None:
+    """Raise a :class:`DataError` unless each page is archived once, with the same checksum."""
+    source = pages.select("object_key", _checksum(), F.lit(True).alias("in_source"))
+    copy = archived.select("object_key", _checksum(), F.lit(False).alias("in_source"))
+    n_wrong = (
+        source.unionByName(copy)
+        .groupBy("object_key", "body_sha256")
+        .agg(F.bool_or("in_source").alias("due"), F.count_if(~F.col("in_source")).alias("held"))
+        .filter(F.col("due") & (F.col("held") != 1))
+        .count()
+    )
+    if n_wrong:
+        raise DataError(f"{n_wrong} pages are missing, altered or repeated in the archive")
+
+
+def manifest(archive: PageArchive) -> DataFrame:
+    """Size, checksum and file of each archived page, from the archive itself."""
+    return archive.table.read().select(
+        "object_key",
+        "content_type",
+        "feed",
+        "ingest_date",
+        F.octet_length("body").cast("bigint").alias("n_bytes"),
+        _checksum(),
+        F.substring_index("_metadata.file_path", "/", -2).alias("archive_file"),
+    )
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = DailyTable(spark, path, ARCHIVE_SCHEMA)
-
-    def compact(self, objects: DataFrame) -> None:
-        """Add the pages among ``objects`` and verify them.
-
-        Only their days are rewritten. Archived pages of these days that have since expired from
-        the source are carried over, so compacting again neither adds nor loses rows.
-        """
-        pages = select_pages(objects).select(*ARCHIVE_SCHEMA.names)
-        days = [row.ingest_date for row in pages.select("ingest_date").distinct().collect()]
-        of_days = F.col("ingest_date").isin(days)
-        carried = self.table.read().filter(of_days).join(pages, "object_key", "anti")
-        self.table.replace_days(pages.unionByName(carried))
-        self.verify(pages, self.table.read().filter(of_days))
-
-    @staticmethod
-    def verify(pages: DataFrame, archived: DataFrame) -> None:
-        """Raise a :class:`DataError` unless each page is archived once, with the same checksum."""
-        source = pages.select("object_key", _checksum(), F.lit(True).alias("in_source"))
-        copy = archived.select("object_key", _checksum(), F.lit(False).alias("in_source"))
-        n_wrong = (
-            source.unionByName(copy)
-            .groupBy("object_key", "body_sha256")
-            .agg(F.bool_or("in_source").alias("due"), F.count_if(~F.col("in_source")).alias("held"))
-            .filter(F.col("due") & (F.col("held") != 1))
-            .count()
-        )
-        if n_wrong:
-            raise DataError(f"{n_wrong} pages are missing, altered or repeated in the archive")
-
-    def manifest(self) -> DataFrame:
-        """Size, checksum and file of each archived page, from the archive itself."""
-        return self.table.read().select(
-            "object_key",
-            "content_type",
-            "feed",
-            "ingest_date",
-            F.octet_length("body").cast("bigint").alias("n_bytes"),
-            _checksum(),
-            F.substring_index("_metadata.file_path", "/", -2).alias("archive_file"),
-        )
+
+def _checksum() -> Column:
+    return F.sha2("body", 256).alias("body_sha256")

@@ -13,7 +13,7 @@ from reelmart.functions.pages import page_size
 from reelmart.models.pages import parse_bodies
 from reelmart.plans.outcome import Outcome
 from reelmart.session import small_frame
-from reelmart.sources.bronze import BronzeStore
+from reelmart.sources.bronze import Bronze, BronzeStore
 from reelmart.sources.feeds import PagedFeeds
 
 
@@ -41,7 +41,7 @@ def feed_totals(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     )
 
 
-def ingest(source: PagedFeeds, store: BronzeStore, run_date: date) -> Outcome:
+def ingest(source: PagedFeeds, store: Bronze, run_date: date) -> Outcome:
     """Store every page of a run date in bronze and report the counts per feed.
 
     A rerun replaces the same pages and touches no others. A page without a usable response makes

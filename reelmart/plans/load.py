@@ -15,7 +15,7 @@ from reelmart.models.pages import decode, select_pages
 from reelmart.models.silver import merge_copies, silver_rows
 from reelmart.plans.outcome import DataError
 from reelmart.session import cut_and_measure, side_by_side, small_frame
-from reelmart.sources.bronze import Snapshots
+from reelmart.sources.bronze import Bronze
 from reelmart.sources.warehouse import Target
 
 
@@ -36,7 +36,7 @@ class LoadCounts(NamedTuple):
 class SilverLoad:
     """Replaces silver tables in ``target`` by the snapshot of ``run_date`` in ``store``."""
 
-    store: Snapshots
+    store: Bronze
     target: Target
     run_date: date
     feeds: Sequence[Feed] = FEEDS

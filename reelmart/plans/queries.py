@@ -17,12 +17,13 @@ from reelmart.operators.rows import stack, truncate_texts
 from reelmart.plans import ingest, modelling, tables, upsert
 from reelmart.plans.backfill import SilverHistory
 from reelmart.plans.daily import DailyRun
-from reelmart.plans.housekeeping import PageArchive, Retention
+from reelmart.plans.housekeeping import Retention, compact, manifest
 from reelmart.plans.lineage import dataset_events
 from reelmart.plans.load import SilverLoad
 from reelmart.plans.quarantine import sort_records
 from reelmart.session import cut_lineage, scratch_path, small_frame
-from reelmart.sources.bronze import BronzeStore, ObjectTable
+from reelmart.sources.archive import PageArchive
+from reelmart.sources.bronze import BronzeStore
 from reelmart.sources.capture import RUN_DATE, Capture
 from reelmart.sources.feeds import PagedFeeds
 from reelmart.sources.jdbc import JdbcSchema
@@ -43,7 +44,7 @@ def _restored_store(
     names = {content.name for content in contents}
     folders = [feed.folder(run_date) for feed in FEEDS if feed.content_type in names]
     store = BronzeStore.scratch(spark)
-    store.restore(ObjectTable(Capture(spark, data_dir).objects()), folders)
+    store.restore(Capture(spark, data_dir).objects(), folders)
     return store
 
 
@@ -275,12 +276,14 @@ def reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_retention(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Per bronze folder, the objects and bytes that have expired and those that stay."""
-    return Retention(as_of=run_date).report(Capture(spark, data_dir).objects())
+    """List the expired raw objects; per folder, the objects and bytes that go and that stay."""
+    expiry = Retention(as_of=run_date).apply(Capture(spark, data_dir).objects())
+    expiry.expired_keys.write.parquet(scratch_path(spark, "expired"))
+    return expiry.report
 
 
 def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all pages into a verified archive; each page's size, checksum and file."""
     archive = PageArchive(spark, scratch_path(spark, "archive"))
-    archive.compact(Capture(spark, data_dir).objects())
-    return archive.manifest()
+    compact(Capture(spark, data_dir).objects(), archive)
+    return manifest(archive)

@@ -27,10 +27,14 @@ _PAGE_GLOB = "page_{" + ",".join("[1-9]" + "[0-9]" * more for more in range(9))
 _Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-class Snapshots(Protocol):
-    """Somewhere to load pages from: a :class:`BronzeStore` or an :class:`ObjectTable`."""
+class Bronze(Protocol):
+    """Somewhere to keep pages: a :class:`BronzeStore` or an ``archive.PageArchive``."""
 
     spark: SparkSession
+    root: str
+
+    def put(self, objects: DataFrame) -> DataFrame:
+        """Store each non-null ``body`` under its ``object_key``; returns the other columns."""
 
     def count_pages(self, folder: str) -> int:
         """How many pages a snapshot folder has, empty ones included."""
@@ -39,21 +43,10 @@ class Snapshots(Protocol):
         """The pages of some snapshot folders as objects. Empty pages may be left out."""
 
 
-class ObjectTable:
-    """Bronze as a table of objects, such as the archive. No file per page has to be listed."""
-
-    def __init__(self, objects: DataFrame) -> None:
-        self.spark = objects.sparkSession
-        self.objects = objects
-
-    def count_pages(self, folder: str) -> int:
-        """How many pages a snapshot folder has. Only keys are read."""
-        return self.read_pages([folder]).count()
-
-    def read_pages(self, folders: Sequence[str]) -> DataFrame:
-        """The pages of some snapshot folders."""
-        is_page = F.col("object_key").rlike(f"^({'|'.join(map(re.escape, folders))})/{PAGE_NAME}")
-        return self.objects.filter(in_folders(folders) & is_page)
+def pages_in(objects: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """The rows of a table of objects that are pages of some snapshot folders."""
+    is_page = F.col("object_key").rlike(f"^({'|'.join(map(re.escape, folders))})/{PAGE_NAME}")
+    return objects.filter(in_folders(folders) & is_page)
 
 
 class BronzeStore:
@@ -79,9 +72,9 @@ class BronzeStore:
         receipt_schema = objects.drop("body").schema
         return cut_lineage(objects.mapInArrow(_object_writer(self._arrow_uri), receipt_schema))
 
-    def restore(self, table: ObjectTable, folders: Sequence[str]) -> None:
-        """Put the pages of some snapshot folders back as files, unchanged."""
-        self.put(table.read_pages(folders).select("object_key", "body"))
+    def restore(self, objects: DataFrame, folders: Sequence[str]) -> None:
+        """Put the pages of some snapshot folders back as files, unchanged, from a table of them."""
+        self.put(pages_in(objects, folders).select("object_key", "body"))
 
     def count_pages(self, folder: str) -> int:
         """How many page files a snapshot folder has, empty files included."""

@@ -14,9 +14,10 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    # A time zone far from UTC shows up any day that is not computed in UTC.
+    # A failed task gets a second attempt, as on a cluster. A time zone far from UTC shows up any
+    # day that is not computed in UTC.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Auckland",

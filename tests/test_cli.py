@@ -57,7 +57,8 @@ def test_stage_by_stage(spark, run, capture):
     assert status == 0 and ("fct_top_content", "table", 5, "built") in report
 
     assert len(run("compact", DAY)[1]) == 4
-    assert run("load", DAY, "--from-archive") == loaded
+    assert run("load", DAY, "--packed") == loaded
+    assert [n for _, n in run("restore", DAY, f"--bronze={capture}/restored")[1]] == [1, 1, 1, 1]
     assert (len(run("expired")[1]), len(run("expired", "--days=0")[1])) == (0, 4)
 
 

@@ -18,6 +18,7 @@ from reelmart.plans.lineage import dataset_events, run_events
 from reelmart.plans.load import MissingSnapshot, SilverLoad
 from reelmart.plans.outcome import DataError
 from reelmart.quality.rules import Rule
+from reelmart.sources.archive import PageArchive
 from reelmart.sources.bronze import BronzeStore
 from reelmart.sources.capture import RUN_DATE, Capture
 from reelmart.sources.feeds import PagedFeeds
@@ -149,6 +150,24 @@ def test_a_failed_page_is_reported_and_the_others_are_stored(spark, tmp_path):
     assert recorded(run) == [("ingest", "failed")]
 
 
+@pytest.mark.parametrize("store_type", [BronzeStore, PageArchive])
+def test_a_rerun_replaces_its_pages_and_leaves_the_others(spark, tmp_path, store_type):
+    store = store_type(spark, str(tmp_path / "bronze"))
+    morning = made_up.one_page_per_feed() + made_up.one_page_per_feed(NEXT_DAY, first_id=11)
+    source = run_on(spark, tmp_path / "morning", morning).source
+    assert ingest(source, store, RUN_DATE).ok and ingest(source, store, NEXT_DAY).ok
+
+    evening = [
+        made_up.response(21, FEEDS[0].endpoint, made_up.page(made_up.title(21))),
+        made_up.response(22, FEEDS[1].endpoint, None, http_status=503),
+    ]
+    rerun = replace(run_on(spark, tmp_path / "evening", evening), store=store)
+    rerun.run()
+    assert ranked_ids(rerun) == {21, 2, 3, 4}
+    [untouched] = store.read_pages([FEEDS[0].folder(NEXT_DAY)]).collect()
+    assert untouched.body == morning[4]["body"]
+
+
 def test_a_silent_feed_stops_everything_before_silver_is_touched(spark, tmp_path):
     run = run_on(spark, tmp_path, made_up.one_page_per_feed()[:-1])
     silver = run.warehouse.silver

@@ -15,12 +15,12 @@ from reelmart.models.silver import clean_days
 from reelmart.named_queries import plain_sql, with_shared_steps
 from reelmart.plans import queries
 from reelmart.plans.backfill import SilverHistory
-from reelmart.plans.housekeeping import PageArchive, Retention
+from reelmart.plans.housekeeping import Retention, compact, manifest, verify
 from reelmart.plans.load import SilverLoad
 from reelmart.plans.outcome import DataError
 from reelmart.plans.quarantine import sort_records
 from reelmart.plans.upsert import action_counts, upsert_silver
-from reelmart.sources.bronze import ObjectTable
+from reelmart.sources.archive import PageArchive
 from reelmart.sources.capture import RUN_DATE, Capture
 from reelmart.sources.partitioned import DailyTable
 from reelmart.sources.warehouse import Warehouse
@@ -104,9 +104,10 @@ def test_retention_expires_raw_objects_on_the_ninetieth_day(spark, tmp_path):
         for key, age in ages.items()
     ]
     objects = Capture(spark, made_up.write_capture(tmp_path, bronze_pages=rows)).objects()
-    assert Retention(RUN_DATE).expired_keys(objects).collect() == [("raw/due",)]
-    assert Retention(RUN_DATE).kept(objects).count() == 3
-    assert Retention(RUN_DATE, prefix="raw", days=1).kept(objects).count() == 1
+    expiry = Retention(RUN_DATE).apply(objects)
+    assert expiry.expired_keys.collect() == [("raw/due",)]
+    assert expiry.kept.count() == 3
+    assert Retention(RUN_DATE, prefix="raw", days=1).apply(objects).kept.count() == 1
 
 
 class TestArchive:
@@ -117,29 +118,28 @@ class TestArchive:
     )
 
     def test_every_page_is_archived_in_a_file_of_its_day(self, spark, data_dir):
-        manifest = queries.bronze_compaction(spark, data_dir)
-        assert_same_rows(manifest.drop("archive_file"), run_sql(data_dir, self.MANIFEST))
-        files = manifest.select("archive_file", "ingest_date").distinct().collect()
+        listed = queries.bronze_compaction(spark, data_dir)
+        assert_same_rows(listed.drop("archive_file"), run_sql(data_dir, self.MANIFEST))
+        files = listed.select("archive_file", "ingest_date").distinct().collect()
         assert len(files) == len(dict(files)) == len({day for _, day in files})
 
     def test_compacting_again_keeps_pages_that_have_expired(self, spark, awkward_dir, tmp_path):
         objects, archive = Capture(spark, awkward_dir).objects(), PageArchive(spark, str(tmp_path))
-        archive.compact(objects)
-        archive.compact(objects.filter(F.col("object_key").contains("page_2")))
-        manifest = archive.manifest().drop("archive_file")
-        assert_same_rows(manifest, run_sql(awkward_dir, self.MANIFEST))
+        compact(objects, archive)
+        compact(objects.filter(F.col("object_key").contains("page_2")), archive)
+        listed = manifest(archive).drop("archive_file")
+        assert_same_rows(listed, run_sql(awkward_dir, self.MANIFEST))
 
     def test_damage_is_noticed(self, spark, awkward_dir):
         pages = select_pages(Capture(spark, awkward_dir).objects())
         altered = pages.withColumn("body", F.trim("body"))
         for damaged in (pages.filter("page > 1"), pages.union(pages), altered):
             with pytest.raises(DataError):
-                PageArchive.verify(pages, damaged)
+                verify(pages, damaged)
 
     def test_silver_loads_straight_from_the_archive(self, spark, awkward_dir, tmp_path):
         archive = PageArchive(spark, str(tmp_path))
-        archive.compact(Capture(spark, awkward_dir).objects())
-        pages = ObjectTable(archive.table.read())
-        load = SilverLoad(pages, Warehouse.scratch(spark).silver, RUN_DATE)
+        compact(Capture(spark, awkward_dir).objects(), archive)
+        load = SilverLoad(archive, Warehouse.scratch(spark).silver, RUN_DATE)
         expected = run_sql(awkward_dir, plain_sql(queries.silver_load))
         assert_same_rows(load.report(load.run()), expected)

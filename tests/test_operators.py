@@ -36,9 +36,9 @@ def by_group(rows: list[tuple]) -> dict:
 
 def test_numbers_run_on_across_slices(spark, grouped_values):
     rows = small_frame(spark, grouped_values, "g string, v int")
-    numbered = number_rows(rows, ["g"], [F.desc("v")], "n", ties=True, size_name="size")
+    numbered = number_rows(rows, ["g"], [F.desc("v")], "n", ties=True)
     assert Counter(map(tuple, numbered.collect())) == Counter(
-        (group, value, number, len(members))
+        (group, value, number)
         for group, members in by_group(grouped_values).items()
         for number, value in enumerate(sorted(members, reverse=True), start=1)
     )
