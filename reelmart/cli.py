@@ -22,6 +22,7 @@ from reelmart.plans.lineage import run_events
 from reelmart.plans.load import SilverLoad
 from reelmart.plans.outcome import DataError, Outcome
 from reelmart.plans.upsert import action_counts, upsert_silver
+from reelmart.quality.rules import SILVER_RULES
 from reelmart.session import build_session, small_frame
 from reelmart.sources.archive import PageArchive
 from reelmart.sources.bronze import Bronze, BronzeStore
@@ -120,6 +121,11 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
     return of_day.select("stage", "attempt", "status", "detail")
 
 
+def _check(spark: SparkSession, args: Arguments) -> Outcome:
+    """Evaluate quality rules on silver: the six declared ones, or those given."""
+    return modelling.check_silver(_warehouse(spark, args), args.rule or SILVER_RULES)
+
+
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a SQL statement on the schemas silver, staging and mart."""
     warehouse = _warehouse(spark, args)
@@ -254,6 +260,8 @@ def _parser() -> argparse.ArgumentParser:
     load = add(_load, stores, layout, day, rules, database)
     load.add_argument("--jdbc-url", help="load into this database instead of the warehouse")
     add(_models, stores, rules)
+    rule = {"metavar": ("TABLE", "COLUMN", "KIND"), "help": "KIND is not_null or unique"}
+    add(_check, stores).add_argument("--rule", nargs=3, action="append", **rule)
     add(_sql, stores, rules).add_argument("statement")
     add(_export, stores, database).add_argument("--jdbc-url", required=True)
     add(_upsert, stores, capture, rules)

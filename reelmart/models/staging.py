@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmart.catalogue import CONTENT_TYPES, MIN_VOTES, ContentType
 from reelmart.models.silver import TITLE, is_usable, usable_condition
+from reelmart.operators.rows import repeated_keys
 from reelmart.operators.skew import lookup_join
 
 # A view has its key and the other columns that every silver table has.
@@ -60,5 +61,4 @@ def unambiguous(catalogue: DataFrame) -> DataFrame:
     the rows themselves are not shuffled, and later filters still reach the scan.
     """
     identified = catalogue.filter(F.col("id").isNotNull())
-    repeated = identified.groupBy(*TITLE).count().filter(F.col("count") > 1).select(*TITLE)
-    return lookup_join(identified, repeated, TITLE, "anti")
+    return lookup_join(identified, repeated_keys(catalogue, TITLE), TITLE, "anti")

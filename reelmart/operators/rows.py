@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +48,13 @@ def first_by(order: Sequence[Column | str], *columns: Column | str) -> Column:
     return F.min_by(F.struct(*columns), F.struct(*order))
 
 
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key that is on more than one row, once. A key with a null in it repeats nothing."""
+    filled = reduce(and_, (F.col(column).isNotNull() for column in key))
+    sizes = rows.filter(filled).groupBy(*key).agg(F.count("*").alias("_n_rows"))
+    return sizes.filter(F.col("_n_rows") > 1).drop("_n_rows")
+
+
 def truncate_texts(rows: DataFrame, max_chars: int) -> DataFrame:
     """Cut every text column to its first ``max_chars`` code points."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, T.StringType)]

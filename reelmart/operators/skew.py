@@ -21,14 +21,14 @@ Job = Callable[[DataFrame], DataFrame]
 class HotKeys:
     """The keys of a table that have more than about ``min_rows`` rows.
 
-    They are estimated from a sample, so finding them shuffles next to nothing. Only the heaviest
-    ``MAX_HOT_KEYS`` are listed, which bounds the broadcast. The list only ever decides which way a
-    row takes through a job, never what the job returns.
+    They are estimated from a sample, so finding them shuffles next to nothing. The list holds the
+    hashes of the heaviest ``MAX_HOT_KEYS``, which bounds its broadcast. It only ever decides which
+    way a row takes through a job, never what the job returns.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> None:
-        # As one struct, null keys match each other, so a flood of them is found as well.
-        self._key = F.struct(*keys)
+        # Null keys have a hash too, so a flood of them is found as well.
+        self._key = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
         fraction = min(1.0, _SIGHTINGS / min_rows)
         heaviest = (
             rows.sample(fraction, seed=0)

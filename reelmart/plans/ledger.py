@@ -73,4 +73,4 @@ class Ledger:
         )
 
     def _entry_paths(self, run_date: date) -> list[str]:
-        return files.matches(self.spark, f"{self.path}/{run_date}/*.json")
+        return list(files.matches(self.spark, f"{self.path}/{run_date}/*.json"))

@@ -32,7 +32,12 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids on several rows of a silver table, and whether those rows conflict."""
-    return _per_table(Capture(spark, data_dir), rules.repeated_ids)
+    movies, series = (
+        table.withColumn("table_name", F.lit(name))
+        for name, table in Capture(spark, data_dir).silver_tables().items()
+    )
+    both = movies.unionByName(series, allowMissingColumns=True)
+    return rules.repeated_ids(both, ["table_name", "id"])
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.catalogue import CONTENT_TYPES
-from reelmart.operators.rows import stack
+from reelmart.operators.rows import repeated_keys, stack
+from reelmart.operators.skew import lookup_join
 
 NOT_NULL, UNIQUE = "not_null", "unique"
 
@@ -42,13 +43,12 @@ def evaluate(rules: Sequence[Rule], read_table: Callable[[str], DataFrame]) -> D
     null_counts: dict[str, list[Column]] = {}
     results = []
     for rule in rules:
-        value = F.col(rule.column)
         if rule.kind == NOT_NULL:
-            null_counts.setdefault(rule.table, []).append(_result(rule, F.count_if(value.isNull())))
+            n_null = F.count_if(F.col(rule.column).isNull())
+            null_counts.setdefault(rule.table, []).append(_result(rule, n_null))
         else:
-            filled = read_table(rule.table).filter(value.isNotNull())
-            sizes = filled.groupBy(value).agg(F.count("*").alias("_n_rows"))
-            results.append(_as_rows(sizes, [_result(rule, F.count_if(F.col("_n_rows") > 1))]))
+            repeated = repeated_keys(read_table(rule.table), [rule.column])
+            results.append(_as_rows(repeated, [_result(rule, F.count("*"))]))
     results += [_as_rows(read_table(table), counts) for table, counts in null_counts.items()]
     return stack(results).withColumn("passed", F.col("failures") == 0)
 
@@ -73,16 +73,20 @@ def null_violations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return table.filter(any_null).withColumn("column_name", F.explode(lacking))
 
 
-def repeated_ids(table: DataFrame) -> DataFrame:
-    """The ids on several rows of a silver table; one variant means plain repeated inserts."""
-    variants = table.filter(F.col("id").isNotNull()).groupBy(*table.columns).count()
+def repeated_ids(rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+    """The keys on several silver rows; one variant means plain repeated inserts.
+
+    They are found from the key columns alone. Only their rows are then compared in full.
+    """
+    suspects = lookup_join(rows, repeated_keys(rows, key), key, "semi")
     return (
-        variants.groupBy("id")
+        suspects.groupBy(*rows.columns)
+        .count()
+        .groupBy(*key)
         .agg(
             F.sum("count").alias("n_records"),
             F.count("*").alias("n_variants"),
             F.min("ingested_at").alias("first_ingested_at"),
             F.max("ingested_at").alias("last_ingested_at"),
         )
-        .filter(F.col("n_records") > 1)
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -22,10 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
-def matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
+def matches(spark: SparkSession, pattern: str, descending: bool = False) -> Iterator[str]:
+    """The paths that match a glob pattern, sorted. Each is fetched from the JVM only if needed."""
     file_system, hadoop_path = _locate(spark, pattern)
-    return sorted(item.getPath().toString() for item in file_system.globStatus(hadoop_path) or ())
+    found = file_system.globStatus(hadoop_path) or ()
+    return (item.getPath().toString() for item in (reversed(found) if descending else found))
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:

@@ -25,22 +25,26 @@ class Versions:
     spark: SparkSession
     path: str
 
-    def committed(self) -> dict[int, str]:
-        """The folder of each complete version, by ascending number."""
+    def committed(self, among: Iterable[int] | None = None) -> dict[int, str]:
+        """The folder of each complete version, or of each ``among`` some, by ascending number."""
+        numbers = "*" if among is None else "{" + ",".join(f"{n:09d}" for n in among) + "}"
         folders: dict[int, str] = {}
-        for marker in files.matches(self.spark, f"{self.path}/v*-*/_SUCCESS"):
+        for marker in files.matches(self.spark, f"{self.path}/v{numbers}-*/_SUCCESS"):
             folder = posixpath.dirname(marker)
             folders.setdefault(_number(folder), folder)
         return folders
 
     def latest(self, before: int | None = None) -> int | None:
         """The highest complete version, or the highest below ``before``."""
-        return max((n for n in self.committed() if before is None or n < before), default=None)
+        for folder in files.matches(self.spark, f"{self.path}/v*-*", descending=True):
+            in_range = before is None or _number(folder) < before
+            if in_range and files.exists(self.spark, f"{folder}/_SUCCESS"):
+                return _number(folder)
+        return None
 
     def superseded(self) -> list[str]:
         """The folders, complete or not, with a lower number than the latest complete version."""
-        latest = self.latest() or 0
-        attempts = files.matches(self.spark, f"{self.path}/v*-*")
+        latest, attempts = self.latest() or 0, files.matches(self.spark, f"{self.path}/v*-*")
         return [folder for folder in attempts if _number(folder) < latest]
 
     def write(self, number: int, rows: DataFrame, **options: object) -> str:
@@ -54,10 +58,9 @@ class Versions:
         """Write the next version and return its folder."""
         return self.write((self.latest() or 0) + 1, rows, **options)
 
-    def read(self, numbers: Iterable[int], schema: T.StructType) -> DataFrame:
-        """The rows of some complete versions; no rows for no version."""
-        committed = self.committed()
-        return self.spark.read.schema(schema).parquet(*(committed[number] for number in numbers))
+    def read(self, schema: T.StructType, among: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all complete versions, or of those ``among`` some; none for no version."""
+        return self.spark.read.schema(schema).parquet(*self.committed(among).values())
 
 
 def _number(folder: str) -> int:

@@ -48,8 +48,7 @@ class Namespace:
         """
         if not self.spark.catalog.databaseExists(self.name):
             self._run(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION :path", self.location)
-            for folder in files.matches(self.spark, f"{self.location}/*"):
-                table = posixpath.basename(folder)
+            for table in self._written_tables():
                 if current := self.current_folder(table):
                     self.attach(table, current, self.spark.read.parquet(current).schema)
         return self
@@ -64,18 +63,23 @@ class Namespace:
 
     def snapshot(self, table: str) -> DataFrame:
         """The rows that a table holds now. Unlike :meth:`read`, they outlast a replacement."""
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").first()
-        location = json.loads(details[0])["location"]
-        return self.spark.read.schema(self.read(table).schema).parquet(location)
+        return self.spark.read.schema(self.read(table).schema).parquet(self._attached_path(table))
 
     def current_folder(self, table: str) -> str | None:
         """Where the last complete write of a table lies."""
-        return max(self._versions(table).committed().values(), default=None)
+        versions = self._versions(table)
+        latest = versions.latest()
+        return None if latest is None else versions.committed([latest])[latest]
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier and of failed writes, which no table reads any more."""
-        tables = files.matches(self.spark, f"{self.location}/*")
-        return [folder for path in tables for folder in Versions(self.spark, path).superseded()]
+        return [
+            folder
+            for table in self._written_tables()
+            for folder in self._versions(table).superseded()
+            # A load that stopped right after its write has left the table on an earlier folder.
+            if folder != self._attached_path(table)
+        ]
 
     def replace(self, table: str, rows: DataFrame) -> int:
         """Write ``rows`` beside the table's files, then point the table at them.
@@ -115,6 +119,13 @@ class Namespace:
         """Create or replace a view. It holds no data and so follows the tables it reads."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
 
+    def _written_tables(self) -> list[str]:
+        return [posixpath.basename(p) for p in files.matches(self.spark, f"{self.location}/*")]
+
+    def _attached_path(self, table: str) -> str:
+        [details] = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").first()
+        return files.qualified(self.spark, json.loads(details)["location"])
+
     def _versions(self, table: str) -> Versions:
         return Versions(self.spark, f"{self.location}/{table}")
 

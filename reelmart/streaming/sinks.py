@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,21 +20,21 @@ class BatchTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is stored already, and return its rows as stored."""
-        if batch_id in self.versions.committed():
+        if self.versions.committed([batch_id]):
             # A replayed batch must still be computed, or the stream's state would miss it.
             rows.write.save(format="noop", mode="append")
         else:
             self.versions.write(batch_id, rows.select(*self.schema.names))
-        return self.versions.read([batch_id], self.schema)
+        return self.read([batch_id])
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self.versions.read(self.versions.committed(), self.schema)
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows of all batches, or of some."""
+        return self.versions.read(self.schema, batch_ids)
 
     def last(self, before: int | None = None) -> DataFrame:
         """The rows of the latest batch, or the latest before a given one; none if there is none."""
         latest = self.versions.latest(before)
-        return self.versions.read([] if latest is None else [latest], self.schema)
+        return self.read([] if latest is None else [latest])
 
 
 class UpsertTable:
@@ -83,15 +83,11 @@ class UpsertTable:
         return self._current(before, only).select(*self.columns)
 
     def _current(self, before: int | None, only: DataFrame | None) -> DataFrame:
-        base = self._folded.versions.latest(before)
-        later = [
-            number
-            for number in self._changes.versions.committed()
-            if (base is None or number > base) and (before is None or number < before)
-        ]
-        rows = self._changes.versions.read(later, self._changes.schema)
+        base, last = self._folded.versions.latest(before), self._changes.versions.latest(before)
+        later = range(0 if base is None else base + 1, 0 if last is None else last + 1)
+        rows = self._changes.read(later)
         if base is not None:
-            rows = rows.unionByName(self._folded.versions.read([base], self._folded.schema))
+            rows = rows.unionByName(self._folded.read([base]))
         if only is not None:
             rows = rows.join(only, only.columns, "semi")
         if len(later) + (base is not None) > 1:

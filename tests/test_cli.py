@@ -55,6 +55,8 @@ def test_stage_by_stage(spark, run, capture):
     assert run("upsert", f"--data={capture}") == (0, [("movie", 1, 0, 2), ("series", 0, 0, 2)])
     status, report = run("models", "--min-rating=8")
     assert status == 0 and ("fct_top_content", "table", 5, "built") in report
+    broken = ("stg_movies", "original_language", "unique")
+    assert run("check", "--rule", *broken) == (1, [(*broken, 1, False)])
 
     assert len(run("compact", DAY)[1]) == 4
     assert run("load", DAY, "--packed") == loaded

@@ -25,6 +25,7 @@ from reelmart.sources.bronze import BronzeStore
 from reelmart.sources.capture import RUN_DATE, Capture
 from reelmart.sources.feeds import PagedFeeds
 from reelmart.sources.jdbc import JdbcSchema, LoadMismatch
+from reelmart.sources.versions import Versions
 from reelmart.sources.warehouse import SILVER_SORT_KEYS, Namespace
 from tests import made_up
 from tests.comparing import assert_same_rows, run_sql, step
@@ -154,6 +155,14 @@ class TestWarehouse:
         assert namespace.replace("t", namespace.read("t").union(spark.range(3))) == 5
         assert (namespace.read("v").count(), before.count()) == (5, 2)
 
+    def test_the_folder_that_a_table_reads_is_never_called_superseded(self, spark, tmp_path):
+        namespace = Namespace(spark, new_name(), str(tmp_path)).open()
+        namespace.replace("t", spark.range(1))
+        first = namespace.current_folder("t")
+        namespace.replace("t", spark.range(2))
+        Versions(spark, f"{tmp_path}/t").append(spark.range(3))
+        assert (namespace.read("t").count(), namespace.superseded_folders()) == (2, [first])
+
     def test_a_missing_table_is_an_error_and_not_an_empty_table(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError, match="stg_movies"):
             Capture(spark, str(tmp_path)).warehouse()
