@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelmart.functions.values import look_up
 from reelmart.history.snapshots import title_days, with_calendar
 from reelmart.models.silver import TITLE
 from reelmart.session import cut_lineage
@@ -60,14 +61,15 @@ def versions(clean: DataFrame, stored: DataFrame | None = None) -> DataFrame:
 def update_versions(namespace: Namespace, clean: DataFrame, rebuild: bool = False) -> DataFrame:
     """Add the days of ``clean`` that follow the stored versions, and return the stored table.
 
-    Days that the table already covers are not read, so a repeated call changes nothing. After a
-    correction to such a day, pass all days and ``rebuild``.
+    Days that the table already covers for a type are not read, so a repeated call changes nothing.
+    After a correction to such a day, pass all days and ``rebuild``.
     """
     stored = None
     if not rebuild and namespace.current_folder(VERSIONS_TABLE):
         stored = namespace.read(VERSIONS_TABLE)
-        if covered := stored.agg(F.max("last_seen")).first()[0]:
-            clean = clean.filter(F.col("ingest_date") > covered)
+        if covered := dict(stored.groupBy("content_type").agg(F.max("last_seen")).collect()):
+            last_day = look_up(F.col("content_type"), covered)
+            clean = clean.filter(last_day.isNull() | (F.col("ingest_date") > last_day))
     namespace.replace(VERSIONS_TABLE, versions(clean, stored))
     return namespace.read(VERSIONS_TABLE)
 

@@ -1,4 +1,4 @@
-"""How each title's figures move: against its last week, after its release, and impossibly."""
+"""How each title's figures move from day to day and after its release."""
 
 from __future__ import annotations
 

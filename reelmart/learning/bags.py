@@ -27,7 +27,7 @@ class Bags(NamedTuple):
     def scores(self, weights: np.ndarray) -> np.ndarray:
         """Per row and class, the sum over the row's tokens of ``weights[class, token]``."""
         sums = [np.bincount(self.rows, of_class[self.tokens], self.n_rows) for of_class in weights]
-        return np.column_stack(sums)
+        return np.stack(sums, axis=1, dtype=float)
 
 
 def known_words(lists: pa.ListArray, vocabulary: Sequence[str]) -> Bags:

@@ -7,6 +7,8 @@ settle them.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,14 @@ _AXES = ("rating", "votes", "attention")
 _CELL_WIDTH, _OUTER_CELL = 0.5, 8
 
 
+class _Step(NamedTuple):
+    """The next centres after a step of k-means, and how the segments before it have held up."""
+
+    centres: np.ndarray
+    share_moved: float
+    all_used: bool
+
+
 def segment(
     titles: DataFrame, k: int = 8, seed: int = 1, tolerance: float = 0.015, max_steps: int = 100
 ) -> DataFrame:
@@ -41,14 +51,15 @@ def segment(
             F.log1p("popularity").alias("attention"),
         )
     )
-    centres = earlier = _first_centres(points, k, np.random.default_rng(seed))
-    for step in range(max_steps):
-        following, moved, complete = _step(points, centres, earlier, k)
-        if step and complete and moved <= tolerance:
+    centres = _first_centres(points, k, np.random.default_rng(seed))
+    step = _step(points, centres, centres, k)
+    for _ in range(max_steps):
+        following = _step(points, step.centres, centres, k)
+        if following.all_used and following.share_moved <= tolerance:
             break
-        earlier, centres = centres, following
-    numbers = (np.argsort(np.argsort(-earlier[:, 0])) + 1).tolist()
-    number = F.get(F.lit(numbers), _nearest(earlier)["centre"])
+        centres, step = step.centres, following
+    numbers = (np.argsort(np.argsort(-centres[:, 0])) + 1).tolist()
+    number = F.get(F.lit(numbers), _nearest(centres)["centre"])
     return points.select("content_type", "content_id", number.alias("segment"))
 
 
@@ -112,13 +123,11 @@ def _weighted_k_means(
     return sizes @ distances(centres).min(axis=1), centres
 
 
-def _step(
-    points: DataFrame, centres: np.ndarray, earlier: np.ndarray, k: int
-) -> tuple[np.ndarray, float, bool]:
-    """One exact step: the next centres, and how the segments around ``earlier`` have held up.
+def _step(points: DataFrame, centres: np.ndarray, earlier: np.ndarray, k: int) -> _Step:
+    """Place every title by ``centres``, and compare that with its place by ``earlier`` ones.
 
-    That is the share of the titles that ``centres`` places elsewhere, and whether all segments
-    that can be used are. While one is unused, the farthest title becomes a centre.
+    With few distinct titles a segment can stay unused. The title farthest from its centre then
+    becomes a new centre, for as long as there is a segment that can be divided.
     """
     placed = points.withColumns({"now": _nearest(centres), "before": _nearest(earlier)["centre"]})
     groups = sorted(
@@ -138,6 +147,10 @@ def _step(
         widest = max(divisible, key=lambda group: group.radius)
         members = placed.filter(F.col("now.centre") == widest.centre)
         following.append(members.orderBy(F.desc("now.distance"), *_AXES).select(*_AXES).first())
-    moved = sum(group.n_moved for group in groups) / max(sum(group.n for group in groups), 1)
-    were_used = all(group.n_moved < group.n for group in groups)
-    return np.array(following), moved, were_used and (len(groups) == k or not divisible)
+    n_titles = max(sum(group.n for group in groups), 1)
+    none_is_new = all(group.n_moved < group.n for group in groups)
+    return _Step(
+        centres=np.array(following),
+        share_moved=sum(group.n_moved for group in groups) / n_titles,
+        all_used=none_is_new and (len(groups) == k or not divisible),
+    )

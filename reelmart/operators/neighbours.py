@@ -16,11 +16,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.operators.ordering import range_sort
-from reelmart.session import cut_lineage, send_with_tasks
+from reelmart.session import cut_and_measure, send_with_tasks, task_count
 
 send_with_tasks(__name__)
 
+# Keeps the share of the rows that lie near the border of a partition small.
+_MIN_ROWS_PER_TASK = 5000
+
 
 def nearest_sets(
     sets: DataFrame, scope: Sequence[str], k: int, orderings: int = 5, reach: int = 40
@@ -32,35 +34,47 @@ def nearest_sets(
     ``similar_id``, its exact ``similarity`` and its ``place``. Sets are not compared across the
     borders of the sort's partitions, so a few lists may differ from one run to the next.
     """
-    hashed = sets.select(*scope, "id", F.transform("members", lambda m: F.xxhash64(m)).alias("all"))
+    pair = sets.selectExpr(*scope, "id", "id AS similar_id", "0D AS similarity").schema
+    # A pair can be met in several orders. Its repeats share a dense rank and are dropped last.
+    best_first = Window.partitionBy("id", *scope).orderBy(F.desc("similarity"), "similar_id")
+    return (
+        _line_up(sets, scope, orderings)
+        .mapInArrow(partial(_best_nearby, k=k, reach=reach), pair)
+        .withColumn("place", F.dense_rank().over(best_first))
+        .filter(F.col("place") <= k)
+        .select(*scope, "id", "place", "similar_id", "similarity")
+        .distinct()
+    )
+
+
+def _line_up(sets: DataFrame, scope: Sequence[str], orderings: int) -> DataFrame:
+    """Each set once per ordering, sorted by ``signature``, the sorted hashes of its members.
+
+    Every ordering of every scope is a lane with hashes of its own, so sets of different lanes have
+    nothing in common even where they end up side by side.
+    """
+    hashes = F.transform("members", lambda member: F.xxhash64(member)).alias("hashes")
+    stored, n_sets = cut_and_measure(sets.select(*scope, "id", hashes), F.count("*"))
+    signature = F.sort_array(F.transform("hashes", lambda member: F.xxhash64("lane", member)))
     entries = (
-        cut_lineage(hashed)
-        .filter(F.size("all") > 0)
+        stored.filter(F.size("hashes") > 0)
         .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
-        # Every order and scope has hashes of its own, so sets of different lanes share nothing.
         .withColumn("lane", F.xxhash64("ordering", *scope))
-        .withColumn("signature", F.sort_array(F.transform("all", lambda m: F.xxhash64("lane", m))))
+        .withColumn("signature", signature)
         .select(
             *scope,
             "id",
             "signature",
             # The lane and the first hash in one number, which settles most of the sort at once.
             F.expr("(lane << 32) + (signature[0] >>> 32)").alias("head"),
-            # Equal sets queue differently in every order, so each meets enough of the others.
+            # Equal sets queue differently in every lane, so each meets enough of the others.
             F.xxhash64("lane", "id").alias("turn"),
         )
     )
-    lined_up = range_sort(entries, ["head", "signature", "turn"]).select(*scope, "id", "signature")
-    pair = sets.selectExpr(*scope, "id", "id AS similar_id", "0D AS similarity").schema
-    # A pair can be met in several orders. Its repeats share a dense rank and are dropped last.
-    best_first = Window.partitionBy("id", *scope).orderBy(F.desc("similarity"), "similar_id")
-    return (
-        lined_up.mapInArrow(partial(_best_nearby, k=k, reach=reach), pair)
-        .withColumn("place", F.dense_rank().over(best_first))
-        .filter(F.col("place") <= k)
-        .select(*scope, "id", "place", "similar_id", "similarity")
-        .distinct()
-    )
+    order = ("head", "signature", "turn")
+    n_tasks = min(task_count(sets.sparkSession), 1 + n_sets * orderings // _MIN_ROWS_PER_TASK)
+    lined_up = entries.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    return lined_up.drop("head", "turn")
 
 
 def _best_nearby(batches: Iterator[pa.RecordBatch], k: int, reach: int) -> Iterator[pa.RecordBatch]:

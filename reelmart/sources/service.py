@@ -31,7 +31,8 @@ RESPONSE_SCHEMA = (
 )
 ACCESS_KEY_VARIABLE = "REELMART_ACCESS_KEY"
 
-_WORTH_RETRYING = {None, 408, 429, 500, 502, 503, 504}
+# No answer at all, and the statuses by which a service says that it is busy or briefly down.
+_PASSING_FAULTS = {None, 408, 429, 500, 502, 503, 504}
 
 
 @dataclass
@@ -93,7 +94,7 @@ class _FeedServiceReader(DataSourceReader):
                 status, body = self._get(endpoint, page)
                 request = (first_id + attempt, endpoint, self.locale, self.run_date, page)
                 yield (*request, datetime.now(timezone.utc), status, body)
-                if status not in _WORTH_RETRYING:
+                if not _is_worth_retrying(status, body):
                     break
 
     def _get(self, endpoint: str, page: int) -> tuple[int | None, str | None]:
@@ -109,6 +110,16 @@ class _FeedServiceReader(DataSourceReader):
             return None, None
 
 
+def _is_worth_retrying(status: int | None, body: str | None) -> bool:
+    """Whether a fault may pass. A page can also arrive cut short, or as HTML, with status 200."""
+    if status != 200:
+        return status in _PASSING_FAULTS
+    try:
+        return not isinstance(json.loads(body), dict)
+    except ValueError:
+        return True
+
+
 def fetch_responses(
     spark: SparkSession,
     url: str,

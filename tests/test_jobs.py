@@ -84,8 +84,9 @@ def test_adding_days_to_versions_equals_building_them_anew(spark, awkward_dir):
     mart = Warehouse.scratch(spark).mart
     for last_day in (RUN_DATE - timedelta(days=7), RUN_DATE - timedelta(days=1)):
         update_versions(mart, clean.filter(F.col("ingest_date") <= last_day))
-    for _ in range(2):
-        stored = update_versions(mart, clean.filter(F.col("ingest_date") == RUN_DATE))
+    today = clean.filter(F.col("ingest_date") == RUN_DATE)
+    for added in (today.filter("content_type = 'movie'"), today, today):
+        stored = update_versions(mart, added)
     assert Counter(stored.collect()) == Counter(versions(clean).collect())
 
 

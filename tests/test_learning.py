@@ -198,3 +198,9 @@ def test_planted_themes_are_found(spark):
     assert [row[2:] for row in tagged[300:]] == [(None, None, None)] * 3
     for row in tagged[:300]:
         assert row.topic_words.split(", ")[0] in themes[row.content_id % 3]
+
+
+def test_without_a_telling_word_nothing_is_tagged(spark, awkward_dir):
+    tagged = queries.overview_topics(spark, awkward_dir)
+    rows = beside_truth(tagged, awkward_dir)
+    assert rows[["topic", "topic_words", "weight"]].isna().all(axis=None)

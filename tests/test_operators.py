@@ -114,7 +114,6 @@ def test_a_flood_of_equal_sets_gets_full_lists(spark):
 
 
 def test_within_reach_the_nearest_sets_are_the_exact_ones(spark, setting):
-    setting("spark.sql.shuffle.partitions", "1")
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     rng = random.Random(3)
     members = {id: set(rng.sample(range(30), rng.randrange(6))) for id in range(40)}

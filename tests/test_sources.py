@@ -47,15 +47,18 @@ class TestFeeds:
     def test_pages_are_fetched_by_url(self, spark, tmp_path):
         folder = tmp_path / "movie" / "popular"
         folder.mkdir(parents=True)
-        bodies = {1: made_up.page(made_up.title(1, title="Été")), 3: made_up.page(), 4: "{}"}
+        bodies = {1: made_up.page(made_up.title(1, title="Été")), 3: made_up.page(), 5: "{}"}
+        # A page that is cut short, made up for the test.
+        bodies[4] = bodies[1][:-1]
         for number, body in bodies.items():
             (folder / f"fr-FR-{number}").write_text(body, "utf-8")
         url = tmp_path.as_uri() + "{endpoint}/{locale}-{page}"
-        pages = PagedFeeds(spark, url, FEEDS[:1]).pages(RUN_DATE)
+        pages = PagedFeeds(spark, url, FEEDS[:1], max_pages=4).pages(RUN_DATE)
         assert sorted(pages.select("page", "n_attempts", "body").collect()) == [
             (1, 1, bodies[1]),
             (2, 3, None),
             (3, 1, bodies[3]),
+            (4, 3, None),
         ]
 
     def test_the_access_key_is_sent_but_never_logged(self, monkeypatch):

@@ -129,6 +129,7 @@ def test_page_files_are_picked_up_as_they_land(spark, tmp_path):
     body = made_up.page(made_up.title(1), None)
     assert taken_after() == []
     assert taken_after((f"{FEEDS[0].folder(DAY_2)}/page_1.json", body)) == [(DAY_2, 1, 0, 2, 1)]
+    # A late page that is cut short, made up for the test.
     late = (f"{FEEDS[0].folder(DAY_1)}/page_1.json", body[:-1])
     assert taken_after(late) == [(DAY_1, 1, 1, 0, 0), (DAY_2, 1, 0, 2, 1)]
 
