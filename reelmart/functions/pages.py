@@ -17,6 +17,8 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "rejected",
+    # By default one text of 20 million characters would cost the page all its records.
+    "maxStringLen": str(2**31 - 1),
 }
 
 

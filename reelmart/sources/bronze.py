@@ -6,6 +6,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from typing import Protocol
 from urllib.parse import quote
 
@@ -128,6 +129,7 @@ def _object_writer(uri: str) -> _Task:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = arrow_fs.FileSystem.from_uri(uri)
         uploads_whole = file_system.type_name in ("s3", "gcs")
+        make_folder = cache(file_system.create_dir)
         for batch in batches:
             for key, body in zip(batch["object_key"].to_pylist(), batch["body"], strict=True):
                 if not body.is_valid:
@@ -137,7 +139,7 @@ def _object_writer(uri: str) -> _Task:
                 path = draft = f"{base}/{key}"
                 if not uploads_whole:
                     folder = posixpath.dirname(path)
-                    file_system.create_dir(folder)
+                    make_folder(folder)
                     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
                 with file_system.open_output_stream(draft, compression=None) as stream:
                     stream.write(body.as_buffer())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime, timezone
 
 import pyarrow as pa
@@ -77,3 +78,32 @@ def test_an_odd_element_does_not_cost_its_page(spark):
     body = '{"results": [{"id": 1}, 5, null, [2], "{\\"id\\": 3}", {"ID": 4}, {"id": "6"}]}'
     [parsed] = parse_bodies(small_frame(spark, [[body]], "body string"), ["id"]).collect()
     assert parsed.results == [("1",), None, None, None, None, (None,), ("6",)]
+
+
+def test_an_enormous_text_is_read_whole(spark):
+    text = F.repeat(F.lit("mot "), F.col("id").cast("int") + 5_100_000)
+    body = F.concat(F.lit('{"results": [{"overview": "'), text, F.lit('"}]}'))
+    parsed = parse_bodies(spark.range(1).select(body.alias("body")), ["overview"])
+    assert parsed.select(F.length(F.col("results")[0].overview)).first() == (20_400_000,)
+
+
+def test_damaged_pages_are_judged_as_a_strict_parser_judges_them(spark):
+    sound = '{"page":1,"results":[{"id":-1.5e2,"a":[true,{}]},null,{"id":"\\u00e9"}],"z":"é\\n"}'
+    bodies = {
+        damaged
+        for at in range(len(sound) + 1)
+        for mark in ["", *'{}[],:"\\ 0.e-x/\t']
+        for damaged in (sound[:at] + mark + sound[rest:] for rest in (at, at + 1, len(sound)))
+    }
+
+    def judged(body: str) -> tuple[str, bool, int | None]:
+        try:
+            page = json.loads(body)
+        except ValueError:
+            page = None
+        results = page.get("results") if isinstance(page, dict) else None
+        return body, isinstance(page, dict), len(results) if isinstance(results, list) else None
+
+    parsed = parse_bodies(small_frame(spark, [[body] for body in bodies], "body string"), ["id"])
+    found = parsed.select("body", "is_object", F.array_size("results")).collect()
+    assert set(found) == set(map(judged, bodies))
