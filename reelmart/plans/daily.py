@@ -78,6 +78,7 @@ class DailyRun:
         end = names.index(stop_after) + 1 if stop_after else len(names)
         finished = self._finished() if resume else set()
         due = [name for name in names[:end] if name not in finished]
+        # Opened here, so that the two loads do not both try to.
         self.warehouse.silver.open()
         for _, together in groupby(due, STEPS.get):
             self._attempt(list(together))

@@ -39,7 +39,9 @@ class PageArchive:
         self.spark = spark
         self.root = root
         self.feeds = feeds
-        self.table = DailyTable(spark, root, ARCHIVE_SCHEMA)
+        # Pages compress well and are costly to parse, so even a small row group is a task's work.
+        layout = {"sort_keys": ["object_key"], "row_group_bytes": 4 * 2**20}
+        self.table = DailyTable(spark, root, ARCHIVE_SCHEMA, **layout)
 
     def add(self, objects: DataFrame) -> list[date]:
         """Add the pages among ``objects``, replacing what their keys held; returns their days.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -16,12 +16,18 @@ from reelmart.sources import files
 
 @dataclass(frozen=True)
 class DailyTable:
-    """The rows of ``schema`` under ``path``, partitioned by the date in ``day_column``."""
+    """The rows of ``schema`` under ``path``, partitioned by the date in ``day_column``.
+
+    Each file is sorted by ``sort_keys``. A row group is the least that a scan can skip or give to
+    one task.
+    """
 
     spark: SparkSession
     path: str
     schema: T.StructType
     day_column: str = "ingest_date"
+    sort_keys: Sequence[str] = ()
+    row_group_bytes: int = 128 * 2**20
 
     def read(self) -> DataFrame:
         """All days, or no rows before the first write. A filter on the day prunes folders."""
@@ -39,7 +45,9 @@ class DailyTable:
             conform(rows, self.schema)
             .hint("rebalance", self.day_column)
             .observe(seen, F.collect_set(self.day_column).cast("string").alias("days"))
+            .sortWithinPartitions(self.day_column, *self.sort_keys)
             .write.option("partitionOverwriteMode", "dynamic")
+            .option("parquet.block.size", self.row_group_bytes)
             .parquet(self.path, mode="overwrite", partitionBy=self.day_column)
         )
         listed = seen.get["days"].strip("[]")

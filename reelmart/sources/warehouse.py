@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -46,11 +47,15 @@ class Namespace:
 
         That lets a new process go on where the last one ended, even without a lasting metastore.
         """
-        if not self.spark.catalog.databaseExists(self.name):
-            self._run(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION :path", self.location)
-            for table in self._written_tables():
-                if current := self.current_folder(table):
-                    self.attach(table, current, self.spark.read.parquet(current).schema)
+        if self.spark.catalog.databaseExists(self.name):
+            held = unquote(self.spark.catalog.getDatabase(self.name).locationUri)
+            if files.qualified(self.spark, held) != files.qualified(self.spark, self.location):
+                raise ValueError(f"the schema {self.name} already belongs to {held}; use a prefix")
+            return self
+        self._run(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION :path", self.location)
+        for table in self._written_tables():
+            if current := self.current_folder(table):
+                self.attach(table, current, self.spark.read.parquet(current).schema)
         return self
 
     def qualified(self, table: str) -> str:

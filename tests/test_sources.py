@@ -166,6 +166,12 @@ class TestWarehouse:
         Versions(spark, f"{tmp_path}/t").append(spark.range(3))
         assert (namespace.read("t").count(), namespace.superseded_folders()) == (2, [first])
 
+    def test_the_schema_of_another_warehouse_is_not_taken_over(self, spark, tmp_path):
+        name = new_name()
+        Namespace(spark, name, str(tmp_path / "a b%20c")).open().open()
+        with pytest.raises(ValueError, match="already belongs"):
+            Namespace(spark, name, str(tmp_path / "other")).open()
+
     def test_a_missing_table_is_an_error_and_not_an_empty_table(self, spark, tmp_path):
         with pytest.raises(FileNotFoundError, match="stg_movies"):
             Capture(spark, str(tmp_path)).warehouse()
