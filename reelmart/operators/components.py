@@ -52,10 +52,16 @@ def _shorten(batches: Iterator[pd.DataFrame], scope: Sequence[str]) -> Iterator[
     while held := list(islice(batches, _BATCHES_AT_ONCE)):
         links = pd.concat(held)
         for values, part in links.groupby(list(scope)) if scope else [((), links)]:
-            nodes, ends = np.unique(np.r_[part["node"], part["other"]], return_inverse=True)
-            lowest = nodes[_lowest_connected(len(nodes), *ends.reshape(2, -1))]
+            nodes, lowest = star_links(part["node"].to_numpy(), part["other"].to_numpy())
             stars = {**dict(zip(scope, values, strict=True)), "node": nodes, "other": lowest}
-            yield pd.DataFrame(stars)[nodes != lowest]
+            yield pd.DataFrame(stars)
+
+
+def star_links(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fewer links than nodes that connect what the links from ``one`` to ``other`` connect."""
+    nodes, ends = np.unique(np.r_[one, other], return_inverse=True)
+    lowest = nodes[_lowest_connected(len(nodes), *ends.reshape(2, -1))]
+    return nodes[nodes != lowest], lowest[nodes != lowest]
 
 
 def _lowest_connected(n_nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

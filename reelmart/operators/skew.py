@@ -81,13 +81,28 @@ def lookup_join(
     """Join ``rows`` to a table with one row per key; ``how`` is inner, left, semi or anti.
 
     ``lookup`` is stored and weighed first. If it is small it is broadcast, and ``rows`` is not
-    shuffled at all. Otherwise both are, with the rows of each hot key spread over many tasks and
-    its lookup row repeated for each. The result is always that of ``rows.join(lookup, keys, how)``.
+    shuffled at all. Otherwise both are, by :func:`salted_join`. The result is always that of
+    ``rows.join(lookup, keys, how)``.
     """
-    keys = list(keys)
     lookup, n_bytes = cut_and_weigh(lookup)
     if n_bytes <= max_broadcast_bytes:
-        return rows.join(F.broadcast(lookup), keys, how)
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how, hot_key_rows)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """A shuffled join that spreads the ``rows`` of each hot key over many tasks.
+
+    The key's ``lookup`` rows, which must be few, are repeated for each of them. ``rows`` is read
+    twice, first to find the hot keys.
+    """
+    keys = list(keys)
     hot = HotKeys(rows, keys, hot_key_rows)
     if not hot:
         return rows.join(lookup, keys, how)

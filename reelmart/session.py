@@ -69,6 +69,16 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table is compressed and later steps read only the columns they need.
+    """
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def cut_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like :func:`cut_lineage`, and take an aggregate of the rows in the same pass."""
     observation = Observation()
