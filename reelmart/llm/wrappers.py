@@ -11,11 +11,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
+from typing import NamedTuple
 
 from reelmart.llm.dom import Element, Text, parse
 
 _CONSTANT_SHARE = 0.9
 _MAX_LINK_SHARE = 0.6
+_MIN_PAGES = 2
 
 # Two articles may share a line by chance, so it takes this many pages to make one template.
 _MIN_PAGES_IN_ARTICLE = 5
@@ -23,6 +26,9 @@ _MIN_PAGES_IN_ARTICLE = 5
 # Very many different siblings are aligned in strips of this width, which keeps the cost linear.
 _STRIP = 64
 
+# The parts of running prose, as opposed to the boxes of a layout. The page itself is no box.
+_PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 li ol p page pre ul".split())
+
 
 @dataclass(frozen=True, slots=True, eq=False)
 class Shape:
@@ -87,32 +93,49 @@ def match_children(
     return n_matched, pairs
 
 
+class _Block(NamedTuple):
+    """A page's text with its slot, the element that holds its prose, and its declared zone."""
+
+    text: Text
+    slot: Slot
+    box: Element | None
+    zone: str
+
+    def is_link(self) -> bool:
+        mostly_link = self.text.link_chars > _MAX_LINK_SHARE * len(self.text.content)
+        in_menu = self.slot.n_link_chars > _MAX_LINK_SHARE * self.slot.n_chars
+        return in_menu or (mostly_link and not self.zone)
+
+
 def main_texts(pages: Sequence[str]) -> list[str]:
     """The content of each of some pages of one site, its blocks joined by single spaces."""
     wrapper = _Wrapper()
     aligned = [wrapper.add(parse(page)) for page in pages]
+    marked = [_mark_article([b for b in blocks if not b.is_link()]) for blocks in aligned]
 
     # Where most of the articles' text is constant, the pages are copies of one article.
     sizes: Counter[bool] = Counter()
-    for blocks, declared in aligned:
-        for slot, text in blocks if declared else ():
-            sizes[slot.is_constant(text, _MIN_PAGES_IN_ARTICLE)] += len(text.content)
-    are_copies = sizes[True] > sizes[False]
-
-    def is_content(slot: Slot, text: Text, declared: bool) -> bool:
-        if slot.n_link_chars > _MAX_LINK_SHARE * slot.n_chars:
-            return False
-        if declared:
-            return are_copies or not slot.is_constant(text, _MIN_PAGES_IN_ARTICLE)
-        is_link = text.link_chars > _MAX_LINK_SHARE * len(text.content)
-        return not is_link and not slot.is_constant(text, 2)
+    for (text, slot, *_), in_article in chain.from_iterable(marked):
+        sizes[slot.is_constant(text, _MIN_PAGES_IN_ARTICLE)] += in_article * len(text.content)
+    are_copies = sizes[True] > 2 * sizes[False]
+
+    def is_template(block: _Block, in_article: bool) -> bool:
+        if in_article:
+            return not are_copies and block.slot.is_constant(block.text, _MIN_PAGES_IN_ARTICLE)
+        return block.slot.is_constant(block.text, _MIN_PAGES)
 
     return [
-        " ".join(text.content for slot, text in blocks if is_content(slot, text, declared))
-        for blocks, declared in aligned
+        " ".join(block.text.content for block, inside in page if not is_template(block, inside))
+        for page in marked
     ]
 
 
+def _mark_article(blocks: list[_Block]) -> list[tuple[_Block, bool]]:
+    """Whether each block is in the article: by declaration, or as prose beside varying prose."""
+    boxes = {b.box for b in blocks if b.box and not b.slot.is_constant(b.text, _MIN_PAGES)}
+    return [(block, block.zone == "article" or block.box in boxes) for block in blocks]
+
+
 class _Wrapper:
     """The merged tree of the pages added so far."""
 
@@ -121,30 +144,30 @@ class _Wrapper:
         self._shapes: dict[tuple, Shape] = {}
         self._seen: set[tuple[str, ...]] = set()
 
-    def add(self, page: Element) -> tuple[list[tuple[Slot, Text]], bool]:
-        """Align a page. Returns its possible content, and whether the markup declares it as such.
+    def add(self, page: Element) -> list[_Block]:
+        """Align a page and return its possible content.
 
         That is the text in its articles, or else in its main part, or else anywhere outside the
         furniture. A page with the same content as an earlier one adds no evidence.
         """
         shapes: dict[Element, Shape] = {}
         self._measure(page, shapes)
-        found = list(self._place(page, self._root, shapes, ""))
-        zones = {zone for zone, _, _ in found}
+        found = list(self._place(page, self._root, shapes, None, ""))
+        zones = {block.zone for block in found}
         chosen = next((zone for zone in ("article", "main") if zone in zones), "")
-        blocks = [(slot, text) for zone, slot, text in found if zone in (chosen, "headline")]
+        blocks = [block for block in found if block.zone in (chosen, "headline")]
 
-        contents = tuple(text.content for _, text in blocks)
+        contents = tuple(block.text.content for block in blocks)
         if contents not in self._seen:
             self._seen.add(contents)
-            for slot, text in blocks:
+            for text, slot, *_ in blocks:
                 slot.n_chars += len(text.content)
                 slot.n_link_chars += text.link_chars
-            for slot, content in {(slot, text.content) for slot, text in blocks}:
+            for slot, content in {(block.slot, block.text.content) for block in blocks}:
                 slot.pages_by_text[content] += 1
-            for slot in {slot for slot, _ in blocks}:
+            for slot in {block.slot for block in blocks}:
                 slot.n_pages += 1
-        return blocks, bool(chosen)
+        return blocks
 
     def _measure(self, element: Element, shapes: dict[Element, Shape]) -> set[str]:
         """Note the shape of each element of a tree, and return the roles that occur in it."""
@@ -164,18 +187,25 @@ class _Wrapper:
         return roles
 
     def _place(
-        self, element: Element, slot: Slot, shapes: dict[Element, Shape], zone: str
-    ) -> Iterator[tuple[str, Slot, Text]]:
-        """The texts outside the furniture in page order, each with its zone and its slot."""
+        self,
+        element: Element,
+        slot: Slot,
+        shapes: dict[Element, Shape],
+        box: Element | None,
+        zone: str,
+    ) -> Iterator[_Block]:
+        """The texts of a tree that lie outside the furniture, in page order."""
         if element.role == "furniture" or (element.role == "header" and not zone):
             return
+        tag = element.label.partition(" ")[0]
+        box = box if tag in _PROSE_TAGS else element
         if element.role in ("article", "main") and zone != "article":
             zone = element.role
-        elif zone == "main" and element.label.partition(" ")[0] == "h1":
+        elif zone == "main" and tag == "h1":
             zone = "headline"
         slots = slot.slots_for(shapes[element])
         for child in element.children:
             if isinstance(child, Text):
-                yield zone, slots[self._text_shape], child
+                yield _Block(child, slots[self._text_shape], box, zone)
             else:
-                yield from self._place(child, slots[shapes[child]], shapes, zone)
+                yield from self._place(child, slots[shapes[child]], shapes, box, zone)
