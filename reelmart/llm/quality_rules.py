@@ -17,7 +17,7 @@ from reelmart.operators.skew import lookup_join
 from reelmart.session import store
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_SYMBOL = r"[#*$%&|<>]"
+_SYMBOLS = "#*$%&|<>"
 _WINDOW_WORDS = 3
 
 # The statistics, transformed to be roughly normal, and the least spread that each is given.
@@ -54,26 +54,28 @@ def text_statistics(texts: DataFrame) -> DataFrame:
 
     Words lie between ASCII white space. ``n_lines`` counts lines with a word and ``n_dup_lines``
     those equal to an earlier one. ``n_repeat_words`` counts the words inside any run of three that
-    occurs twice or more, compared by a 64-bit hash. A null text has 0 of everything.
+    occurs twice or more, compared by a 64-bit hash. ``n_capitals`` counts A to Z. A null text has 0
+    of everything.
     """
     text = F.coalesce("text", F.lit(""))
     parts = texts.withColumns(
         {
             "words": F.regexp_extract_all(text, F.lit(_WORD), 0),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)),
+            "marks": F.regexp_replace(text, rf"[^{_SYMBOLS}A-Z]+", ""),
         }
     )
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+        "n_symbols": F.length(F.regexp_replace("marks", "[A-Z]+", "")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _repeated_words(F.col("words")),
         "n_lines": F.size("lines"),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
+        "n_capitals": F.length(F.regexp_replace("marks", "[^A-Z]+", "")),
     }
     counted = parts.withColumns({name: count.cast("long") for name, count in counts.items()})
-    return counted.drop("text", "words", "lines")
+    return counted.drop("text", "words", "lines", "marks")
 
 
 def judge_quality(
