@@ -28,9 +28,9 @@ def uniform(*values: Column | str) -> Column:
 
 
 def free_name(rows: DataFrame) -> str:
-    """A name for a working column that ``rows`` does not have."""
-    taken = {name.lower() for name in rows.columns}
-    return next(name for number in count() if (name := f"_work{number}") not in taken)
+    """A name, or a prefix of names, for working columns that no column of ``rows`` begins with."""
+    names = (f"_work{number}" for number in count())
+    return next(name for name in names if not any(c.lower().startswith(name) for c in rows.columns))
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
