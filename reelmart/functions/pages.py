@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -13,6 +14,9 @@ from pyspark.sql import types as T
 # The end of a page's key, with the page number as its one group.
 PAGE_NAME = r"page_([1-9]\d{0,8})\.json\z"
 
+# A field name that no page can know.
+_SECRET = f"end_{secrets.token_hex(8)}"
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -36,7 +40,8 @@ def page_key(prefix: Column, day: Column, page: Column) -> Column:
 
 def in_folders(folders: Iterable[str]) -> Column:
     """Whether ``object_key`` lies under one of some folders. Parquet can skip data on this."""
-    return reduce(or_, (F.col("object_key").startswith(f"{folder}/") for folder in folders))
+    inside = (F.col("object_key").startswith(f"{folder}/") for folder in folders)
+    return reduce(or_, inside, F.lit(False))
 
 
 def results_type(fields: Iterable[str]) -> T.ArrayType:
@@ -52,19 +57,17 @@ def strict_object(body: Column, schema: T.StructType) -> Column:
     """``body`` as a struct, or null unless it is exactly one JSON object that fits ``schema``.
 
     ``from_json`` stops after the first value and so accepts trailing garbage. Parsing the body
-    inside an envelope makes it read to the end.
+    inside an envelope makes it read to the end. The envelope's array and the mark that must follow
+    the body in it have a secret name, so a body can neither close the array nor open it again.
     """
-    envelope = (
-        T.StructType()
-        .add("values", T.ArrayType(schema))
-        .add("closed", T.BooleanType())
-        .add("rejected", T.StringType())
-    )
-    wrapped = F.concat(F.lit('{"values":['), body, F.lit('],"closed":true}'))
+    marked = T.StructType([*schema]).add(_SECRET, T.BooleanType())
+    envelope = T.StructType().add(_SECRET, T.ArrayType(marked)).add("rejected", T.StringType())
+    wrapped = F.concat(F.lit(f'{{"{_SECRET}":['), body, F.lit(f',{{"{_SECRET}":true}}]}}'))
 
     def only_value(parsed: Column) -> Column:
-        whole = parsed["closed"] & parsed["rejected"].isNull() & (F.size(parsed["values"]) == 1)
-        return F.when(whole, F.get(parsed["values"], 0))
+        values = parsed[_SECRET]
+        whole = F.get(values, 1)[_SECRET] & parsed["rejected"].isNull()
+        return F.when(whole, F.get(values, 0))
 
     # The lambda names the parsed value, so the body is parsed once however often it is used.
     return F.get(F.transform(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)), only_value), 0)

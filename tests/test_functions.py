@@ -107,3 +107,9 @@ def test_damaged_pages_are_judged_as_a_strict_parser_judges_them(spark):
     parsed = parse_bodies(small_frame(spark, [[body] for body in bodies], "body string"), ["id"])
     found = parsed.select("body", "is_object", F.array_size("results")).collect()
     assert set(found) == set(map(judged, bodies))
+
+
+def test_a_body_cannot_close_the_envelope_that_it_is_parsed_in(check):
+    page = '{"results":[{"id":1}]}'
+    tails = ['],"x":[1', '],"closed":true} junk', ",{}]} junk", '],"values":[{}', ",{}"]
+    check(pages.is_json_object, {page: True} | {page + tail: False for tail in tails})
