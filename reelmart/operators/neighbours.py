@@ -8,20 +8,21 @@ have to be listed: a common member or a flood of equal sets is only a longer str
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.session import cut_and_measure, send_with_tasks, task_count
+from reelmart.operators.ordering import number_rows
+from reelmart.session import cut_lineage, send_with_tasks
 
 send_with_tasks(__name__)
 
-# Keeps the share of the rows that lie near the border of a partition small.
-_MIN_ROWS_PER_TASK = 5000
+# The sorted sets are compared in blocks of this many, which bounds the memory of a task.
+_BLOCK_ROWS = 4000
 
 
 def nearest_sets(
@@ -31,15 +32,20 @@ def nearest_sets(
 
     Each set is compared in full with the ``reach`` sets on either side of it in each of
     ``orderings`` independent orders; more of either finds better neighbours. The result has
-    ``similar_id``, its exact ``similarity`` and its ``place``. Sets are not compared across the
-    borders of the sort's partitions, so a few lists may differ from one run to the next.
+    ``similar_id``, its exact ``similarity`` and its ``place``. Ties go to the lower id. The result
+    depends on the sets alone, not on their order or on the number of partitions.
     """
     pair = sets.selectExpr(*scope, "id", "id AS similar_id", "0D AS similarity").schema
     # A pair can be met in several orders. Its repeats share a dense rank and are dropped last.
     best_first = Window.partitionBy("id", *scope).orderBy(F.desc("similarity"), "similar_id")
+    # A block also gets the first rows of the next one, so no pair is lost at a border.
+    size = max(_BLOCK_ROWS, reach)
+    blocks = F.expr(f"sequence(greatest(number - {reach:d}, 0) div {size}, number div {size})")
     return (
         _line_up(sets, scope, orderings)
-        .mapInArrow(partial(_best_nearby, k=k, reach=reach), pair)
+        .withColumn("block", F.explode(blocks))
+        .groupBy("lane", "block")
+        .applyInArrow(lambda block: _best_nearby(block, k, reach), pair)
         .withColumn("place", F.dense_rank().over(best_first))
         .filter(F.col("place") <= k)
         .select(*scope, "id", "place", "similar_id", "similarity")
@@ -48,58 +54,41 @@ def nearest_sets(
 
 
 def _line_up(sets: DataFrame, scope: Sequence[str], orderings: int) -> DataFrame:
-    """Each set once per ordering, sorted by ``signature``, the sorted hashes of its members.
+    """Each set once per ordering, with its ``signature``, the sorted hashes of its members.
 
-    Every ordering of every scope is a lane with hashes of its own, so sets of different lanes have
-    nothing in common even where they end up side by side.
+    Every ordering of every scope is a ``lane`` with hashes of its own, in which the sets get their
+    ``number`` in the order of their signatures.
     """
     hashes = F.transform("members", lambda member: F.xxhash64(member)).alias("hashes")
-    stored, n_sets = cut_and_measure(sets.select(*scope, "id", hashes), F.count("*"))
+    stored = cut_lineage(sets.select(*scope, "id", hashes))
     signature = F.sort_array(F.transform("hashes", lambda member: F.xxhash64("lane", member)))
     entries = (
         stored.filter(F.size("hashes") > 0)
         .withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
         .withColumn("lane", F.xxhash64("ordering", *scope))
         .withColumn("signature", signature)
-        .select(
-            *scope,
-            "id",
-            "signature",
-            # The lane and the first hash in one number, which settles most of the sort at once.
-            F.expr("(lane << 32) + (signature[0] >>> 32)").alias("head"),
-            # Equal sets queue differently in every lane, so each meets enough of the others.
-            F.xxhash64("lane", "id").alias("turn"),
-        )
+        .drop("hashes", "ordering")
     )
-    order = ("head", "signature", "turn")
-    n_tasks = min(task_count(sets.sparkSession), 1 + n_sets * orderings // _MIN_ROWS_PER_TASK)
-    lined_up = entries.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
-    return lined_up.drop("head", "turn")
+    # Equal sets queue differently in every lane, so each meets enough of the others.
+    return number_rows(entries, ["lane"], ["signature", F.xxhash64("lane", "id")], "number")
 
 
-def _best_nearby(batches: Iterator[pa.RecordBatch], k: int, reach: int) -> Iterator[pa.RecordBatch]:
-    """For each sorted row, the ``k`` most similar of the ``reach`` rows before and after it."""
+def _best_nearby(block: pa.Table, k: int, reach: int) -> pa.Table:
+    """For each row, the ``k`` most similar of the ``reach`` rows before and after it."""
+    block = block.sort_by("number")
+    similarity = _similarities(block["signature"].combine_chunks(), reach)
     steps = np.r_[-reach:0, 1 : reach + 1]
-    for batch in _overlapping(batches, reach):
-        similarity = _similarities(batch["signature"], reach)
-        best = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
-        scores = np.take_along_axis(similarity, best, axis=1)
-        rows, places = np.nonzero(scores)
-        yield (
-            batch.drop_columns("signature")
-            .take(rows)
-            .append_column("similar_id", batch["id"].take(rows + steps[best[rows, places]]))
-            .append_column("similarity", pa.array(scores[rows, places]))
-        )
-
-
-def _overlapping(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
-    """Each batch with the last ``n_rows`` rows before it."""
-    tail = []
-    for batch in batches:
-        extended = pa.concat_batches([*tail, batch])
-        tail = [extended[-n_rows:]]
-        yield extended
+    others = (np.arange(len(block))[:, None] + steps).clip(0, len(block) - 1)
+    id_ranks = pc.rank(block["id"]).to_numpy()
+    best = np.lexsort((id_ranks[others], -similarity))[:, :k]
+    scores = np.take_along_axis(similarity, best, axis=1)
+    rows, places = np.nonzero(scores)
+    return (
+        block.drop_columns(["signature", "lane", "number", "block"])
+        .take(rows)
+        .append_column("similar_id", block["id"].take(others[rows, best[rows, places]]))
+        .append_column("similarity", pa.array(scores[rows, places]))
+    )
 
 
 def _similarities(signatures: pa.ListArray, reach: int) -> np.ndarray:

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelmart.session import broadcast_if_small, cut_lineage
 
@@ -18,15 +19,16 @@ from reelmart.session import broadcast_if_small, cut_lineage
 def range_sort(rows: DataFrame, order: Sequence[Column | str], ties: bool = False) -> DataFrame:
     """Sort ``rows`` across partitions: no row sorts before a row of an earlier partition.
 
-    Pass ``ties`` if many rows may be equal in ``order``. They are then told apart by a serial
-    number, so that they can spread over neighbouring partitions. The number is given after a local
-    sort, which makes a repeated task send the same rows to the same places.
+    Pass ``ties`` if many rows may be equal in ``order``. They are then told apart by a hash of
+    their numbers and of the partition that they come from, so that they can spread over several
+    partitions. It does not depend on the order of arrival, so a repeated task sends the same rows
+    to the same places.
     """
     if not ties:
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbers = [field.name for field in rows.schema if isinstance(field.dataType, T.NumericType)]
     return (
-        rows.sortWithinPartitions(*order, *rows.columns)
-        .withColumn("_tie", F.monotonically_increasing_id())
+        rows.withColumn("_tie", F.xxhash64(F.spark_partition_id(), *numbers))
         .repartitionByRange(*order, "_tie")
         .drop("_tie")
         .sortWithinPartitions(*order)

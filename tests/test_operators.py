@@ -124,3 +124,38 @@ def test_within_reach_the_nearest_sets_are_the_exact_ones(spark, setting):
         others = (members[other] for other in range(id % 2, 40, 2) if other != id)
         exact = sorted(len(own & other) / len(own | other) for other in others if own & other)
         assert sorted(found[id]) == exact[-3:]
+
+
+def made_up_sets(n_sets: int) -> list[set[int]]:
+    """Sets like synopses: common members, members of one of some themes, and rare members."""
+    rng = random.Random(n_sets)
+    return [
+        {
+            *rng.sample(range(12), 3),
+            *rng.sample(range(100 * (1 + n % 20), 100 * (1 + n % 20) + 25), 7),
+            *rng.sample(range(10_000, 60_000), 2),
+        }
+        for n in range(n_sets)
+    ]
+
+
+def nearest(spark, members: list[set[int]]):
+    rows = [(id, sorted(own)) for id, own in enumerate(members)]
+    return nearest_sets(small_frame(spark, rows, "id int, members array<int>"), [], k=5)
+
+
+def test_the_nearest_sets_do_not_depend_on_the_partitions(spark, setting):
+    members, results = made_up_sets(9000), []
+    for n_partitions in ("2", "8", "8", "64"):
+        setting("spark.sql.shuffle.partitions", n_partitions)
+        results.append(sorted(nearest(spark, members).collect()))
+    assert len(results[0]) == 5 * 9000 and results == results[:1] * 4
+
+
+def test_the_nearest_of_many_sets_are_nearly_the_best(spark):
+    members = made_up_sets(50_000)
+    [found] = nearest(spark, members).filter("id % 1001 = 0").agg(F.sum("similarity")).first()
+    best = 0.0
+    for own in members[::1001]:
+        best += sum(sorted(len(own & other) / len(own | other) for other in members)[-6:-1])
+    assert found > 0.85 * best
