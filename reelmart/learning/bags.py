@@ -30,13 +30,6 @@ class Bags(NamedTuple):
         return np.stack(sums, axis=1, dtype=float)
 
 
-def known_words(lists: pa.ListArray, vocabulary: Sequence[str]) -> Bags:
-    """The words of each list that ``vocabulary`` has, in their order, by their place in it."""
-    places = pc.index_in(lists.flatten(), pa.array(vocabulary)).fill_null(-1).to_numpy()
-    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
-    return Bags(rows[places >= 0], places[places >= 0], len(lists))
-
-
 def spellings(texts: pa.StringArray, bits: int, longest: int = 3) -> Iterator[Bags]:
     """The script of each character, then all runs of 1 to ``longest`` characters, hashed."""
     texts = texts.fill_null("")

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,15 +29,6 @@ def train_label(value: Column) -> Column:
     return F.when(F.col("role") == TRAIN, value).alias("label")
 
 
-def commonest_tokens(
-    rows: DataFrame, size: int, min_rows: int = 3, max_rows: float = float("inf")
-) -> dict[str, int]:
-    """Up to ``size`` of the distinct ``tokens`` that most rows have, with their numbers of rows."""
-    counts = rows.select(F.explode("tokens").alias("token")).groupBy("token").count()
-    kept = counts.filter(F.col("count").between(min_rows, max_rows))
-    return dict(kept.orderBy(F.desc("count"), "token").limit(size).collect())
-
-
 def as_matrix(cells: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     """A model's table of a known ``shape``, from the ``row``, ``column`` and ``value`` of cells."""
     matrix = np.zeros(shape)
@@ -49,24 +38,28 @@ def as_matrix(cells: DataFrame, shape: tuple[int, int]) -> np.ndarray:
     return matrix
 
 
-def with_token_vector(rows: DataFrame, vocabulary: Iterable[str], name: str) -> DataFrame:
-    """Add a sparse vector that says which tokens of ``vocabulary`` a row has."""
-    # Spark ML refuses an empty vocabulary; no token is empty, so this one is never seen.
-    encoder = CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], "tokens", name)
-    return encoder.transform(rows)
+def with_hashed(rows: DataFrame, tokens: str, name: str, width: int) -> DataFrame:
+    """Add a sparse vector of a fixed ``width`` in which each of a row's ``tokens`` sets a place."""
+    hasher = HashingTF(inputCol=tokens, outputCol=name, numFeatures=width, binary=True)
+    return hasher.transform(rows)
 
 
-def with_estimate(rows: DataFrame, n_labelled: int, shrinkage: float, default: float) -> DataFrame:
-    """Add ``estimate``: a ridge regression of ``label`` on ``features``, solved in one pass.
+def with_estimate(
+    rows: DataFrame, n_labelled: int, shrinkage: float, default: float, solver: str = "normal"
+) -> DataFrame:
+    """Add ``estimate``: a ridge regression of ``label`` on ``features``.
 
     ``shrinkage`` is about the number of rows that it takes to trust a feature halfway. Without
-    labelled rows the estimate is ``default``.
+    labelled rows the estimate is ``default``. The ``normal`` solver needs one pass but suits few
+    features only; ``l-bfgs`` takes any number and runs until it has converged.
     """
     if n_labelled == 0:
         return rows.withColumn("estimate", F.lit(default))
     learner = LinearRegression(
         predictionCol="estimate",
-        solver="normal",
+        solver=solver,
+        maxIter=2**31 - 1,
+        tol=1e-3,
         regParam=shrinkage / n_labelled,
         standardization=False,
     )

@@ -13,15 +13,22 @@ from reelmart.functions.dates import decade_of
 from reelmart.functions.values import words
 from reelmart.learning import features
 from reelmart.models.silver import has_votes
+from reelmart.operators.skew import lookup_join
 from reelmart.session import cut_and_measure
 
+_FACT_PLACES = 2**12
+
 
 def _story_words() -> Column:
     return words(F.concat_ws(" ", "title", "overview"))
 
 
-def predict_ratings(titles: DataFrame, vocabulary_size: int = 600) -> DataFrame:
-    """A rating for every title, from its words, type, language, decade and popularity."""
+def predict_ratings(titles: DataFrame, word_places: int = 2**15) -> DataFrame:
+    """A rating for every title, from its words, type, language, decade and popularity.
+
+    Every word counts: all are hashed into ``word_places`` features. The other facts have features
+    of their own, which no word can crowd out.
+    """
     lowest, highest = RATING_SCALE
     rated = F.expr(has_votes()) & F.col("vote_average").between(lowest, highest)
     facts = F.array(
@@ -33,26 +40,24 @@ def predict_ratings(titles: DataFrame, vocabulary_size: int = 600) -> DataFrame:
         features.with_role(titles, rated, "unrated").select(
             *features.KEY,
             features.train_label(F.col("vote_average")),
-            F.concat(facts, _story_words()).alias("tokens"),
+            facts.alias("facts"),
+            _story_words().alias("words"),
             F.log1p(F.greatest("popularity", F.lit(0))).alias("attention"),
             F.col("popularity").isNull().alias("attention_unknown"),
         ),
         F.count("label"),
     )
-    vocabulary = features.commonest_tokens(rows.dropna(subset="label"), vocabulary_size)
-    assembler = VectorAssembler(
-        inputCols=["known_tokens", "attention", "attention_unknown"], outputCol="features"
-    )
-    encoded = assembler.transform(features.with_token_vector(rows, vocabulary, "known_tokens"))
-    estimated = features.with_estimate(encoded, n_labelled, 20, (lowest + highest) / 2)
+    hashed = features.with_hashed(rows, "words", "word_vector", word_places)
+    hashed = features.with_hashed(hashed, "facts", "fact_vector", _FACT_PLACES)
+    parts = ["word_vector", "fact_vector", "attention", "attention_unknown"]
+    encoded = VectorAssembler(inputCols=parts, outputCol="features").transform(hashed)
+    estimated = features.with_estimate(encoded, n_labelled, 20, (lowest + highest) / 2, "l-bfgs")
     # Ratings have three decimals; rounding also hides the order in which tasks were summed.
     on_scale = F.round(F.least(F.greatest("estimate", F.lit(lowest)), F.lit(highest)), 3)
     return estimated.select(*features.KEY, on_scale.alias("predicted_rating"))
 
 
-def score_adult(
-    titles: DataFrame, vocabulary_size: int = 100_000, min_titles: int = 5, shrinkage: float = 10
-) -> DataFrame:
+def score_adult(titles: DataFrame, min_titles: int = 5, shrinkage: float = 10) -> DataFrame:
     """How likely each title is for adults, from its words alone; only films carry the flag.
 
     This is naive Bayes, which needs one pass. A word's evidence is how far it moves the log odds,
@@ -75,12 +80,11 @@ def score_adult(
         .groupBy("word")
         .agg(F.count("*").alias("n_titles"), evidence.alias("evidence"))
         .filter(F.col("n_titles") >= min_titles)
-        .orderBy(F.desc("n_titles"), "word")
-        .limit(vocabulary_size)
+        .drop("n_titles")
     )
     odds = usual_odds + F.zeroifnull(F.try_divide(F.sum("evidence"), F.sqrt(F.count("evidence"))))
     return (
-        uses.join(F.broadcast(vocabulary), "word", "left")
+        lookup_join(uses, vocabulary, ["word"], "left")
         .groupBy(*features.KEY)
         .agg((1 / (1 + F.exp(-odds))).alias("adult_score"))
     )

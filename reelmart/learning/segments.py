@@ -38,6 +38,7 @@ def segment(
 
     Votes and popularity are taken as logarithms, and all three axes are scaled to equal spread.
     The segments are settled once a further step would move at most ``tolerance`` of the titles.
+    If that takes over ``max_steps`` steps, an error is raised instead of a poor result.
     """
     scored = titles.filter(has_votes()).filter(
         F.col("vote_average").between(*RATING_SCALE) & (F.col("popularity") >= 0)
@@ -58,6 +59,8 @@ def segment(
         if following.all_used and following.share_moved <= tolerance:
             break
         centres, step = step.centres, following
+    else:
+        raise RuntimeError(f"the segments have not settled after {max_steps} steps")
     numbers = (np.argsort(np.argsort(-centres[:, 0])) + 1).tolist()
     number = F.get(F.lit(numbers), _nearest(centres)["centre"])
     return points.select("content_type", "content_id", number.alias("segment"))

@@ -2,37 +2,31 @@
 
 Synopses are too short for topic models that learn from each text's word counts. Themes are taken
 from which words occur near each other instead (Yan et al., "Learning Topics in Short Texts by
-Non-negative Matrix Factorization on Term Correlation Matrix", 2013). Spark reads the texts three
-times: for the vocabulary, for the word associations and to tag them. Only the associations, whose
-size depends on the vocabulary and not on the catalogue, are factorised outside Spark.
+Non-negative Matrix Factorization on Term Correlation Matrix", 2013). The vocabulary, the sparse
+associations and their factors are all tables, so none of them has to be cut short or collected.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.values import words
-from reelmart.learning import features
-from reelmart.learning.bags import known_words, tallies
 from reelmart.operators.rows import spread, top_per_key
-from reelmart.session import cut_and_measure
+from reelmart.operators.skew import lookup_join
+from reelmart.session import cut_and_measure, cut_lineage
 
 _NEARBY_WORDS = 8
-_ASSOCIATES_PER_WORD = 30
 _LEADING_WORDS = 6
+_PAIRS_PER_BLOCK = 2_000_000
+
+# One sighting of a word, or of two words together, says nothing about a theme.
+_MIN_SYNOPSES = 2
 
 
 def tag_topics(
-    titles: DataFrame,
-    n_topics: int = 12,
-    vocabulary_size: int = 2000,
-    max_share: float = 0.08,
-    seed: int = 1,
+    titles: DataFrame, n_topics: int = 12, max_share: float = 0.08, seed: int = 1
 ) -> DataFrame:
     """Each title's main theme, with the theme's leading words.
 
@@ -46,60 +40,68 @@ def tag_topics(
         named.select(*key, words(F.col("overview")).alias("tokens")),
         F.count_if(F.size("tokens") > 0),
     )
-    min_rows, max_rows = max(2, n_synopses // 500), n_synopses * max_share
-    frequencies = features.commonest_tokens(rows, vocabulary_size, min_rows, max_rows) or {"": 1}
-    vocabulary = list(frequencies)
-    themes = _factorise(_associations(rows, frequencies), n_topics, seed)
-
-    @F.arrow_udf("array<double>")
-    def theme_scores(tokens: pa.Array) -> pa.Array:
-        scores = known_words(tokens, vocabulary).scores(themes)
-        return pa.FixedSizeListArray.from_arrays(scores.ravel(), n_topics)
-
-    leading = np.argsort(-themes, axis=1, kind="stable")[:, :_LEADING_WORDS]
-    names = [", ".join(vocabulary[place] for place in places) for places in leading]
+    uses = rows.select(*key, F.explode_outer("tokens").alias("word"))
+    frequencies = uses.dropna(subset="word").groupBy("word").agg(F.count("*").alias("n"))
+    vocabulary = cut_lineage(
+        frequencies.filter(F.col("n").between(_MIN_SYNOPSES, n_synopses * max_share))
+    )
+    themes = _factorise(_associations(rows, vocabulary), vocabulary, n_topics, seed)
+
+    scores = F.array(*(F.sum(F.col("weights")[topic]) for topic in range(n_topics)))
+    scored = lookup_join(uses, themes, ["word"], "left").groupBy(*key).agg(scores.alias("scores"))
     highest = F.nullif(F.array_max("scores"), F.lit(0.0))
     topic = F.array_position("scores", highest).cast("int")
-    return rows.withColumn("scores", theme_scores("tokens")).select(
+    return scored.select(
         *key,
         topic.alias("topic"),
-        F.get(F.lit(names), topic - 1).alias("topic_words"),
+        F.get(F.lit(_theme_names(themes, n_topics)), topic - 1).alias("topic_words"),
         (highest / F.aggregate("scores", F.lit(0.0), lambda sofar, x: sofar + x)).alias("weight"),
     )
 
 
-def _associations(rows: DataFrame, frequencies: Mapping[str, int]) -> np.ndarray:
-    """How often each word is near its closest associates, against how common the two are."""
-    vocabulary = list(frequencies)
-    shape = (len(vocabulary), len(vocabulary))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape, dtype=np.int64)
-        for batch in batches:
-            texts, tokens, _ = known_words(batch["tokens"], vocabulary)
-            for gap in range(1, _NEARBY_WORDS + 1):
-                same_text = texts[gap:] == texts[:-gap]
-                np.add.at(counts, (tokens[:-gap][same_text], tokens[gap:][same_text]), 1)
-        yield tallies(counts + counts.T, ["row", "column", "n"])
-
-    frequency = F.expr(f"array({', '.join(f'{n}D' for n in frequencies.values())})")
-    expected = F.sqrt(F.get(frequency, "row") * F.get(frequency, "column"))
-    strengths = (
-        rows.select("tokens")
-        .mapInArrow(count, "row bigint, column bigint, n bigint")
-        .groupBy("row", "column")
-        .agg((F.sum("n") / expected).alias("value"))
+def _associations(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """How often two telling words are near each other, against how common the two are."""
+    hashed = rows.select(F.transform("tokens", lambda word: F.hash(word)).alias("numbers"))
+    following = F.slice("numbers", F.col("place") + 2, _NEARBY_WORDS)
+    pairs = (
+        hashed.select("numbers", F.posexplode("numbers").alias("place", "first"))
+        .select("first", F.explode(following).alias("next"))
+        .groupBy(F.least("first", "next").alias("one"), F.greatest("first", "next").alias("other"))
+        .agg(F.count("*").alias("together"))
+        .filter(F.col("together") >= _MIN_SYNOPSES)
     )
-    strongest_first = [F.desc("value"), "column"]
-    closest = top_per_key(strengths, ["row"], strongest_first, _ASSOCIATES_PER_WORD, "place")
-    matrix = features.as_matrix(closest, shape)
-    return np.maximum(matrix, matrix.T)
-
-
-def _factorise(associations: np.ndarray, n_topics: int, seed: int, steps: int = 200) -> np.ndarray:
-    """Non-negative word weights per theme, with ``themes.T @ themes`` near the associations."""
-    themes = np.random.default_rng(seed).random((n_topics, len(associations)))
-    for _ in range(steps):
-        fitted = themes @ themes.T @ themes
-        themes *= 0.5 + 0.5 * (themes @ associations) / np.maximum(fitted, 1e-12)
-    return themes.round(6)
+    by_number = vocabulary.groupBy(F.hash("word")).agg(F.sum("n"))
+    for side in ("one", "other"):
+        pairs = lookup_join(pairs, by_number.toDF(side, f"n_{side}"), [side])
+    strength = F.col("together") / F.sqrt("n_one") / F.sqrt("n_other")
+    return pairs.select("one", "other", strength.alias("strength"))
+
+
+def _factorise(pairs: DataFrame, vocabulary: DataFrame, n_topics: int, seed: int) -> DataFrame:
+    """Each associated ``word`` with its non-negative ``weights`` in the themes."""
+    pairs, n_pairs = cut_and_measure(pairs, F.count("*"))
+    if not n_pairs:
+        return vocabulary.select("word", F.lit([0.0] * n_topics).alias("weights"))
+    learner = ALS(
+        rank=n_topics,
+        userCol="one",
+        itemCol="other",
+        ratingCol="strength",
+        implicitPrefs=True,
+        alpha=40,
+        nonnegative=True,
+        maxIter=6,
+        seed=seed,
+    ).setNumBlocks(1 + n_pairs // _PAIRS_PER_BLOCK)
+    factors = learner.fit(pairs.union(pairs.select("other", "one", "strength"))).itemFactors
+    weights = F.col("features").cast("array<double>").alias("weights")
+    spelled = vocabulary.join(factors, F.hash("word") == factors.id)
+    return cut_lineage(spelled.select("word", weights))
+
+
+def _theme_names(themes: DataFrame, n_topics: int) -> list[str]:
+    cells = themes.select("word", F.posexplode("weights").alias("topic", "weight"))
+    heaviest_first = [F.desc("weight"), "word"]
+    leading = top_per_key(cells, ["topic"], heaviest_first, _LEADING_WORDS, "place")
+    found = sorted(leading.filter(F.col("weight") > 0).select("topic", "place", "word").collect())
+    return [", ".join(row.word for row in found if row.topic == n) for n in range(n_topics)]

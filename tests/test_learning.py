@@ -204,3 +204,44 @@ def test_without_a_telling_word_nothing_is_tagged(spark, awkward_dir):
     tagged = queries.overview_topics(spark, awkward_dir)
     rows = beside_truth(tagged, awkward_dir)
     assert rows[["topic", "topic_words", "weight"]].isna().all(axis=None)
+
+
+def test_the_sample_falls_into_themes_that_its_synopses_show(spark, sample_dir):
+    tagged = queries.overview_topics(spark, sample_dir)
+    statement = "SELECT content_type, id AS content_id, lower(overview) AS overview FROM titles"
+    rows = beside_truth(tagged, sample_dir, statement)
+    told = rows[rows.overview.str.len() > 40]
+    assert told.topic.notna().mean() > 0.99
+    shares = told.topic.value_counts(normalize=True)
+    assert len(shares) >= 8 and shares.max() < 0.3
+    named = told.dropna()
+    pairs = zip(named.topic_words.str.split(", "), named.overview, strict=True)
+    assert np.mean([any(word in text for word in words) for words, text in pairs]) > 0.7
+
+
+def test_a_rare_word_moves_a_prediction(spark):
+    rng = np.random.default_rng(1)
+    common = ["".join(rng.choice(list("abcdefgh"), 7)) for _ in range(1500)]
+    usual = [(n, " ".join(rng.choice(common, 20)), 5.0, 0) for n in range(3000)]
+    marked = [(5 * n + 3001, "zanzibar", 10.0, 1) for n in range(6)]
+    asked = [(5000, "zanzibar", 5.0, 0), (5005, "unheard", 5.0, 0)]
+    titles = small_frame(
+        spark, usual + marked + asked, "id long, overview string, vote_average double, adult int"
+    ).selectExpr(
+        "*",
+        "'movie' content_type",
+        "'' title",
+        "50 vote_count",
+        "1F popularity",
+        "'fr' original_language",
+        "DATE '2020-01-01' release_date",
+    )
+    for model, margin in ((gaps.predict_ratings, 0.5), (gaps.score_adult, 0.2)):
+        knowing, other = sorted(model(titles).filter("content_id >= 5000").collect())
+        assert knowing[-1] > other[-1] + margin
+
+
+def test_unsettled_segments_are_refused(spark, awkward_dir):
+    titles = unambiguous(Capture(spark, awkward_dir).catalogue())
+    with pytest.raises(RuntimeError, match="not settled"):
+        segments.segment(titles, tolerance=-1, max_steps=1)
