@@ -57,6 +57,8 @@ def as_if_large(setting: Callable[[str, str], None]) -> None:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A capture of some thousand titles."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample capture sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
