@@ -66,8 +66,16 @@ class ReachSummaries:
         self.table = DailyTable(spark, path, _REACH_SCHEMA)
 
     def summarize(self, records: DataFrame) -> None:
-        """Store the sketches of the days in ``records``, replacing earlier ones of these days."""
+        """Merge ``records`` into the stored sketches of their feeds and days.
+
+        They may be any part of a day, such as one type or late deliveries, and may come twice.
+        """
         daily = _identified(records).groupBy(*_FEED, "ingest_date").agg(_id_sketch())
+        if self.table.exists():
+            daily = cut_lineage(daily)
+            days = [day for (day,) in daily.select("ingest_date").distinct().collect()]
+            both = daily.unionByName(self.table.read().filter(F.col("ingest_date").isin(days)))
+            daily = both.groupBy(*_FEED, "ingest_date").agg(_merged().alias("sketch"))
         self.table.replace_days(daily)
 
     def reach(self) -> DataFrame:

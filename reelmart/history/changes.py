@@ -7,33 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.values import look_up
 from reelmart.history.snapshots import title_days, with_calendar
 from reelmart.models.silver import TITLE
 from reelmart.session import cut_lineage
+from reelmart.sources.partitioned import DailyTable
 from reelmart.sources.warehouse import Namespace
 
 VERSIONS_TABLE = "title_versions"
 VERSIONED_COLUMNS = ("title", "release_date", "original_language")
 WATCHED_COLUMNS = ("title", "vote_average", "vote_count", "original_language")
 
+_DAILY_FOLDER = "title_days"
 
-def versions(clean: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+
+def versions(clean: DataFrame) -> DataFrame:
     """One row per stretch of days over which a title's name, date and language stayed the same.
 
-    ``stored`` holds the versions of earlier days, which ``clean`` then continues: a day is a
-    version of length one, and neighbouring versions with equal values are merged. Days on which a
-    title was absent end nothing. ``last_seen`` is a version's latest day.
+    Days on which a title was absent end nothing. ``last_seen`` is a version's latest day.
     """
-    spans = clean.select(
-        *TITLE,
-        *VERSIONED_COLUMNS,
-        F.col("ingest_date").alias("valid_from"),
-        F.col("ingest_date").alias("last_seen"),
-        F.lit(1).alias("n_days"),
-    )
-    if stored is not None:
-        spans = spans.unionByName(stored.select(*spans.columns))
+    spans = clean.select(*TITLE, *VERSIONED_COLUMNS, F.col("ingest_date").alias("valid_from"))
     in_order = Window.partitionBy(*TITLE).orderBy("valid_from")
     values = F.struct(*VERSIONED_COLUMNS)
     return (
@@ -42,8 +34,8 @@ def versions(clean: DataFrame, stored: DataFrame | None = None) -> DataFrame:
         .groupBy(*TITLE, "version", *VERSIONED_COLUMNS)
         .agg(
             F.min("valid_from").alias("valid_from"),
-            F.sum("n_days").alias("n_days"),
-            F.max("last_seen").alias("last_seen"),
+            F.count("*").alias("n_days"),
+            F.max("valid_from").alias("last_seen"),
         )
         .select(
             "content_type",
@@ -58,19 +50,30 @@ def versions(clean: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     )
 
 
-def update_versions(namespace: Namespace, clean: DataFrame, rebuild: bool = False) -> DataFrame:
-    """Add the days of ``clean`` that follow the stored versions, and return the stored table.
+def update_versions(namespace: Namespace, clean: DataFrame) -> DataFrame:
+    """Add the days of ``clean`` to the stored versions, in any order, and return the stored table.
 
-    Days that the table already covers for a type are not read, so a repeated call changes nothing.
-    After a correction to such a day, pass all days and ``rebuild``.
+    Each title's daily values are kept beside the versions. A type's day in ``clean`` takes the
+    place of the stored one, and the titles on either are rebuilt from all their days. So a late or
+    corrected day gives what a build from scratch gives, and a repeated call changes nothing.
     """
-    stored = None
-    if not rebuild and namespace.current_folder(VERSIONS_TABLE):
-        stored = namespace.read(VERSIONS_TABLE)
-        if covered := dict(stored.groupBy("content_type").agg(F.max("last_seen")).collect()):
-            last_day = look_up(F.col("content_type"), covered)
-            clean = clean.filter(last_day.isNull() | (F.col("ingest_date") > last_day))
-    namespace.replace(VERSIONS_TABLE, versions(clean, stored))
+    added = cut_lineage(clean.select(*TITLE, *VERSIONED_COLUMNS, "ingest_date"))
+    daily = DailyTable(namespace.spark, f"{namespace.location}/{_DAILY_FOLDER}", added.schema)
+    days = [day for (day,) in added.select("ingest_date").distinct().collect()]
+    slices = added.select("content_type", "ingest_date").distinct()
+    of_days = daily.read().filter(F.col("ingest_date").isin(days))
+    daily.replace_days(added.unionByName(of_days.join(F.broadcast(slices), slices.columns, "anti")))
+
+    if not namespace.current_folder(VERSIONS_TABLE):
+        namespace.replace(VERSIONS_TABLE, versions(daily.read()))
+    elif days:
+        # A title that a corrected day no longer has is found by the versions that span the day.
+        stored = namespace.snapshot(VERSIONS_TABLE)
+        spanning = (F.col("valid_from") <= max(days)) & (F.col("last_seen") >= min(days))
+        touched = added.select(*TITLE).union(stored.filter(spanning).select(*TITLE)).distinct()
+        rebuilt = versions(daily.read().join(touched, list(TITLE), "semi"))
+        untouched = stored.join(touched, list(TITLE), "anti")
+        namespace.replace(VERSIONS_TABLE, rebuilt.unionByName(untouched))
     return namespace.read(VERSIONS_TABLE)
 
 

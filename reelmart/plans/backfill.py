@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -39,11 +39,13 @@ class SilverHistory:
         """The history itself."""
         return DailyTable(self.spark, f"{self.root}/days", HISTORY_SCHEMA, "ingested_at")
 
-    def finished_days(self) -> set[date]:
-        """The days that a backfill has completed. Each of its Spark jobs leaves one note."""
-        paths = files.matches(self.spark, f"{self.root}/finished/*.txt")
-        notes = (files.read_note(self.spark, path) for path in paths)
-        return {date.fromisoformat(day) for note in notes for day in note.split()}
+    def finished_days(self) -> dict[date, str]:
+        """The days that a backfill has completed, each with a summary of the records it had then.
+
+        Each of a backfill's Spark jobs leaves one note, and a later note overrides an earlier one.
+        """
+        notes = (json.loads(files.read_note(self.spark, path)) for path in self._note_paths())
+        return {date.fromisoformat(day): seen for note in notes for day, seen in note.items()}
 
     def backfill(
         self,
@@ -54,23 +56,31 @@ class SilverHistory:
         redo: bool = False,
         days_per_job: int = 31,
     ) -> list[date]:
-        """Clean the days of a range that have records and are not finished; returns those days.
+        """Clean the days of a range that are new or whose records changed; returns those days.
 
-        Many days are cleaned by one Spark job, and a stop loses at most that job's work. With
-        ``redo`` finished days are replaced too. Days outside the range are never touched.
+        ``records`` must have all records of each of its days. A finished day is done again if
+        their number or their latest landing differs from last time, as after late deliveries, and
+        with ``redo`` in any case. Many days are cleaned by one Spark job, and a stop loses at most
+        that job's work. Days outside the range are never touched.
         """
         day = F.col("ingest_date")
         in_range = records.filter(day.between(first_day or day, last_day or day))
-        days = {row.ingest_date for row in in_range.select("ingest_date").distinct().collect()}
-        due = sorted(days if redo else days - self.finished_days())
+        summary = F.concat_ws("@", F.count("*"), F.unix_micros(F.max("landed_at")))
+        now = dict(in_range.groupBy("ingest_date").agg(summary).collect())
+        before = {} if redo else self.finished_days()
+        due = sorted(day for day in now if now[day] != before.get(day))
         for start in range(0, len(due), days_per_job):
-            self._replace_days(records, due[start : start + days_per_job])
+            days = due[start : start + days_per_job]
+            self._replace_days(records, days)
+            path = f"{self.root}/finished/{len(self._note_paths()):09d}.json"
+            files.write_note(self.spark, path, json.dumps({str(day): now[day] for day in days}))
         return due
 
+    def _note_paths(self) -> list[str]:
+        return list(files.matches(self.spark, f"{self.root}/finished/*.json"))
+
     def _replace_days(self, records: DataFrame, days: Sequence[date]) -> None:
         of_days = records.filter(F.col("ingest_date").isin(*days))
         clean = clean_days(of_days, self.thresholds.min_votes)
         cut = truncate_texts(clean, self.thresholds.max_chars)
         self.table.replace_days(cut.withColumnRenamed("ingest_date", "ingested_at"), days)
-        note = "".join(f"{day}\n" for day in days)
-        files.write_note(self.spark, f"{self.root}/finished/{uuid.uuid4().hex}.txt", note)

@@ -29,9 +29,13 @@ class DailyTable:
     sort_keys: Sequence[str] = ()
     row_group_bytes: int = 128 * 2**20
 
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+        return files.exists(self.spark, self.path)
+
     def read(self) -> DataFrame:
         """All days, or no rows before the first write. A filter on the day prunes folders."""
-        paths = [self.path] if files.exists(self.spark, self.path) else []
+        paths = [self.path] if self.exists() else []
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
     def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> set[date]:
