@@ -10,7 +10,6 @@ from pyspark.sql import types as T
 
 # Defaults of the business rules.
 LOCALE = "fr-FR"
-PAGES_PER_FEED = 3
 MIN_VOTES = 10
 MIN_RATING = 7.0
 MAX_TEXT_CHARS = 2000

@@ -9,10 +9,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.catalogue import FEEDS, LOCALE, PAGES_PER_FEED, Feed
+from reelmart.catalogue import FEEDS, LOCALE, Feed
 from reelmart.functions.pages import is_json_object, page_key, page_request, page_size
 from reelmart.functions.values import look_up
 from reelmart.models.pages import parse_bodies
+from reelmart.operators.rows import first_per_key, stack
 from reelmart.session import cut_lineage
 from reelmart.sources.service import RESPONSE_SCHEMA, fetch_responses
 
@@ -27,8 +28,8 @@ class PagedFeeds:
     """The pages of some feeds in one locale.
 
     ``location`` is either a URL template with ``{page}`` (see ``service.FeedServiceSource``) or the
-    path of a response log in Parquet. Without ``max_pages`` a log is read whole, and the service is
-    asked for the usual number of pages per feed.
+    path of a response log in Parquet. Without ``max_pages`` there is no limit: a log is read whole,
+    and the service is asked for as many pages as it announces in ``total_pages``.
     """
 
     spark: SparkSession
@@ -43,10 +44,7 @@ class PagedFeeds:
         if "{page}" in self.location:
             if run_date is None:
                 raise ValueError("a live crawl needs a run date")
-            pages = PAGES_PER_FEED if self.max_pages is None else self.max_pages
-            return cut_lineage(
-                fetch_responses(self.spark, self.location, endpoints, run_date, self.locale, pages)
-            )
+            return self._crawl(endpoints, run_date)
         wanted = F.col("endpoint").isin(endpoints) & (F.col("locale") == self.locale)
         if run_date is not None:
             wanted &= F.col("run_date") == run_date
@@ -62,19 +60,21 @@ class PagedFeeds:
         count responses.
         """
         responses, page = self.responses(run_date), ["page", "run_date", "endpoint"]
-        usable = (F.col("http_status") == 200) & F.col("is_object")
+        usable = F.col("http_status").eqNullSafe(200) & F.col("is_object")
         n_results = page_size(F.col("results")).alias("n_results")
-        answer = F.struct("fetched_at", "response_id", n_results, "body")
-        # Attempts are counted apart, so that the bodies go through one shuffle instead of two.
-        attempts = responses.groupBy(*page).agg(F.count_distinct("response_id").alias("n_attempts"))
-        return (
-            parse_bodies(responses)
+        answer = F.when(usable, F.struct("fetched_at", "response_id", n_results, "body"))
+        answers = parse_bodies(responses).select(*page, answer.alias("latest"))
+        newest_first = [F.desc_nulls_last(f"latest.{key}") for key in ("fetched_at", "response_id")]
+        # Counted on narrow rows, so that the bodies go through one shuffle, a page's best only.
+        counts = (
+            responses.groupBy(*page, "response_id")
+            .agg(F.bool_or(is_usable_response()).alias("usable"))
             .groupBy(*page)
-            .agg(
-                F.count_distinct(F.when(usable, F.col("response_id"))).alias("n_usable"),
-                F.max(F.when(usable, answer)).alias("latest"),
-            )
-            .join(attempts, page, "left")
+            .agg(F.count("*").alias("n_attempts"), F.count_if("usable").alias("n_usable"))
+        )
+        return (
+            first_per_key(answers, page, newest_first)
+            .join(counts, page, "left")
             .select(
                 self._setting("feed_key"),
                 self._setting("content_type"),
@@ -93,6 +93,29 @@ class PagedFeeds:
             )
         )
 
+    def _crawl(self, endpoints: Sequence[str], run_date: date) -> DataFrame:
+        """Fetch the first pages, then all that they announce, until no total grows any more."""
+        first = range(1, 2 if self.max_pages is None else self.max_pages + 1)
+        due, logs = dict.fromkeys(endpoints, first), []
+        while not logs or any(due.values()):
+            log = fetch_responses(self.spark, self.location, due, run_date, self.locale)
+            logs.append(cut_lineage(log))
+            totals = _announced_pages(logs[-1]) if self.max_pages is None else {}
+            if len(logs) == 1 and None in totals.values():
+                raise ValueError(f"a feed does not say how long it is; set max_pages: {totals}")
+            due = {
+                endpoint: range(done.stop, max(done.stop, (totals.get(endpoint) or 0) + 1))
+                for endpoint, done in due.items()
+            }
+        return stack(logs)
+
     def _setting(self, name: str) -> Column:
         by_endpoint = {feed.endpoint: getattr(feed, name) for feed in self.feeds}
         return look_up(F.col("endpoint"), by_endpoint).alias(name)
+
+
+def _announced_pages(responses: DataFrame) -> dict[str, int | None]:
+    """The highest ``total_pages`` of each endpoint that gave a usable response."""
+    total = F.get_json_object("body", "$.total_pages").try_cast("int")
+    usable = responses.filter(is_usable_response())
+    return dict(usable.groupBy("endpoint").agg(F.max(total)).collect())

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import os
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from http.client import HTTPException
@@ -42,13 +42,15 @@ class _PageRange(InputPartition):
 
 
 class FeedServiceSource(DataSource):
-    """The format ``feed_service``: one row per request for pages 1 to ``max_pages``.
+    """The format ``feed_service``: one row per request for a page.
 
     Options:
 
     - ``url``: a template with ``{endpoint}`` and ``{page}``, and if needed ``{locale}`` and
       ``{access_key}``;
     - ``endpoints`` (a JSON list), ``locale``, ``run_date`` and ``max_pages``: what to fetch;
+    - ``after_pages`` (0): how many pages to skip. Like ``max_pages`` it is a number, or a JSON list
+      with a number for each endpoint;
     - ``pages_per_task`` (50), ``attempts`` (3), ``backoff_seconds`` (1, doubling after each try)
       and ``timeout_seconds`` (30).
     """
@@ -70,24 +72,29 @@ class _FeedServiceReader(DataSourceReader):
         self.endpoints = json.loads(options["endpoints"])
         self.locale = options["locale"]
         self.run_date = date.fromisoformat(options["run_date"])
-        self.max_pages = int(options["max_pages"])
+        self.max_pages = self._per_endpoint(options["max_pages"])
+        self.after_pages = self._per_endpoint(options.get("after_pages", "0"))
         self.pages_per_task = int(options.get("pages_per_task", 50))
         self.attempts = int(options.get("attempts", 3))
         self.backoff_seconds = float(options.get("backoff_seconds", 1))
         self.timeout_seconds = float(options.get("timeout_seconds", 30))
 
+    def _per_endpoint(self, option: str) -> list[int]:
+        numbers = json.loads(option)
+        return numbers if isinstance(numbers, list) else [numbers] * len(self.endpoints)
+
     def partitions(self) -> list[_PageRange]:
-        pages = range(1, self.max_pages + 1)
+        limits = zip(self.after_pages, self.max_pages, strict=True)
         return [
-            _PageRange(endpoint_no, pages[start : start + self.pages_per_task])
-            for endpoint_no in range(len(self.endpoints))
-            for start in range(0, self.max_pages, self.pages_per_task)
+            _PageRange(endpoint_no, range(start + 1, min(start + self.pages_per_task, last) + 1))
+            for endpoint_no, (skipped, last) in enumerate(limits)
+            for start in range(skipped, last, self.pages_per_task)
         ]
 
     def read(self, partition: _PageRange) -> Iterator[tuple]:
         endpoint = self.endpoints[partition.endpoint_no]
         for page in partition.pages:
-            first_id = (partition.endpoint_no * self.max_pages + page) * self.attempts
+            first_id = (page * len(self.endpoints) + partition.endpoint_no) * self.attempts
             for attempt in range(self.attempts):
                 if attempt:
                     time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
@@ -123,22 +130,22 @@ def _is_worth_retrying(status: int | None, body: str | None) -> bool:
 def fetch_responses(
     spark: SparkSession,
     url: str,
-    endpoints: Sequence[str],
+    pages: Mapping[str, range],
     run_date: date,
     locale: str,
-    max_pages: int,
     **options: float,
 ) -> DataFrame:
-    """The response log of one crawl. Every action on the result crawls again."""
-    if max_pages < 1:
-        raise ValueError("max_pages must be at least 1")
+    """The response log for some ``pages`` of each endpoint. Every action on it crawls again."""
+    if not any(pages.values()):
+        raise ValueError("a crawl needs at least one page")
     spark.dataSource.register(FeedServiceSource)
     return spark.read.load(
         format=FeedServiceSource.name(),
         url=url,
-        endpoints=json.dumps(list(endpoints)),
+        endpoints=json.dumps(list(pages)),
         run_date=run_date.isoformat(),
         locale=locale,
-        max_pages=max_pages,
+        after_pages=json.dumps([numbers.start - 1 for numbers in pages.values()]),
+        max_pages=json.dumps([numbers.stop - 1 for numbers in pages.values()]),
         **options,
     )
