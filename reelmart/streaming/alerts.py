@@ -10,6 +10,7 @@ from reelmart.history.snapshots import title_days
 from reelmart.models.marts import is_well_rated
 from reelmart.models.silver import COPY_ORDER, TITLE, TITLE_DAY, is_usable
 from reelmart.operators.rows import first_by
+from reelmart.session import cut_lineage
 from reelmart.streaming.job import UpsertJob
 from reelmart.streaming.sinks import UpsertTable
 
@@ -39,7 +40,8 @@ class FeedMatch(UpsertJob):
 class NewTitles(UpsertJob):
     """Keeps the list of usable titles whose id the silver rows in ``catalogue`` do not have.
 
-    The ids are looked up after the aggregation, once per title and batch instead of per record.
+    The known ids are stored once, at the first batch, in a table made for lookups. They are looked
+    up after the aggregation, once per title and batch instead of per record.
     """
 
     def __init__(
@@ -55,10 +57,15 @@ class NewTitles(UpsertJob):
             .select("content_type", "id", "first.*", "last_seen_at")
         )
         super().__init__(sightings, root, TITLE)
-        self.known = catalogue.select(*TITLE).distinct()
+        self.known_ids = catalogue.select(*TITLE).dropna().distinct()
+        self.known = UpsertTable(self.spark, f"{root}/known", self.known_ids.schema, TITLE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch_id, batch.join(self.known, list(TITLE), "anti"))
+        if not self.known.has_batches():
+            self.known.upsert(0, self.known_ids)
+        seen = cut_lineage(batch)
+        known = self.known.read(only=seen.select(*TITLE))
+        self.table.upsert(batch_id, seen.join(known, list(TITLE), "anti"))
 
 
 class RatingCrossings(UpsertJob):
@@ -77,7 +84,7 @@ class RatingCrossings(UpsertJob):
             .groupBy(*TITLE_DAY)
             .agg(F.min_by(rating, F.struct(*COPY_ORDER)).alias("vote_average"))
         )
-        super().__init__(days, root, TITLE_DAY)
+        super().__init__(days, root, TITLE_DAY, lookup_keys=TITLE)
         self.well_rated = is_well_rated(thresholds.min_rating)
         schema = self._crossings(days).schema
         self.crossings = UpsertTable(self.spark, f"{root}/crossings", schema, TITLE)

@@ -38,8 +38,8 @@ class SilverUpsert(UpsertJob):
         self, records: DataFrame, root: str, thresholds: Thresholds = Thresholds()
     ) -> None:
         columns = [*(name for name in TITLE_COLUMNS if name != "id"), "ingest_date"]
-        current = current_records(records, columns, thresholds.min_votes)
-        rows = truncate_texts(type_delivered(current), thresholds.max_chars)
+        cut = truncate_texts(type_delivered(records), thresholds.max_chars)
+        rows = current_records(cut, columns, thresholds.min_votes)
         super().__init__(rows.withColumnRenamed("ingest_date", "ingested_at"), root, TITLE)
 
     def result(self) -> DataFrame:

@@ -61,9 +61,9 @@ class StreamJob(ABC):
 class UpsertJob(StreamJob):
     """A job whose updates are the new rows of one keyed table."""
 
-    def __init__(self, updates: DataFrame, root: str, keys: Sequence[str]) -> None:
+    def __init__(self, updates: DataFrame, root: str, keys: Sequence[str], **layout) -> None:
         super().__init__(updates, root)
-        self.table = UpsertTable(self.spark, f"{root}/table", updates.schema, keys)
+        self.table = UpsertTable(self.spark, f"{root}/table", updates.schema, keys, **layout)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch_id, batch)

@@ -2,21 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelmart.operators.ordering import range_sort
 from reelmart.sources.versions import Versions
 
+_MARKS = "_batch bigint, _gone boolean, _part int"
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
+_MAX_SOUGHT_KEYS = 20_000
+
 
 class BatchTable:
     """One set of rows per batch: read them all for an append table, or the last for a snapshot."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType, options: Mapping | None = None
+    ) -> None:
         self.versions = Versions(spark, path)
         self.schema = schema
+        self.options = options or {}
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is stored already, and return its rows as stored."""
@@ -24,7 +33,7 @@ class BatchTable:
             # A replayed batch must still be computed, or the stream's state would miss it.
             rows.write.save(format="noop", mode="append")
         else:
-            self.versions.write(batch_id, rows.select(*self.schema.names))
+            self.versions.write(batch_id, rows.select(*self.schema.names), **self.options)
         return self.read([batch_id])
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
@@ -40,9 +49,12 @@ class BatchTable:
 class UpsertTable:
     """A keyed table in which a batch replaces the rows of the keys that it names.
 
-    A batch writes only its own rows, so its cost does not grow with the table. Reading takes each
-    key's latest batch. Every ``fold_every`` batches the table is written out whole, and reading
-    starts from there.
+    A batch writes only its own rows, and reading takes each key's latest batch. Every
+    ``fold_every`` batches the changes are merged into one set of files. The whole table is written
+    anew only once they have grown to half its size.
+
+    Files are sorted by a hash of ``lookup_keys``, by default all keys, and have small pages. So
+    looking a few keys up reads a few pages, however large the table is.
     """
 
     def __init__(
@@ -52,13 +64,17 @@ class UpsertTable:
         schema: T.StructType,
         keys: Sequence[str],
         fold_every: int = 20,
+        lookup_keys: Sequence[str] = (),
     ) -> None:
         self.columns = schema.names
         self.keys = list(keys)
+        self.lookup_keys = list(lookup_keys or keys)
         self.fold_every = fold_every
-        stored = T.StructType([*schema]).add("_batch", T.LongType()).add("_gone", T.BooleanType())
-        self._changes = BatchTable(spark, f"{path}/changes", stored)
-        self._folded = BatchTable(spark, f"{path}/folded", stored)
+        stored = T.StructType([*schema, *T.StructType.fromDDL(_MARKS)])
+        self._changes, self._merged, self._folded = (
+            BatchTable(spark, f"{path}/{name}", stored, _SMALL_PAGES)
+            for name in ("changes", "merged", "folded")
+        )
 
     def upsert(self, batch_id: int, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
         """Apply a batch and return its ``rows`` as stored.
@@ -69,28 +85,67 @@ class UpsertTable:
         if cleared is not None:
             marks = cleared.select(*self.keys, F.lit(True).alias("_gone"))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        stamped = changes.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-        stored = self._changes.write(batch_id, stamped)
+        stamps = {"_batch": F.lit(batch_id).cast("bigint"), "_part": self._part()}
+        ordered = changes.withColumns(stamps).sortWithinPartitions("_part")
+        stored = self._changes.write(batch_id, ordered)
         if (batch_id + 1) % self.fold_every == 0:
-            self._folded.write(batch_id, self._current(batch_id + 1, None))
+            self._fold(batch_id)
         return stored.filter(~F.col("_gone")).select(*self.columns)
 
+    def has_batches(self) -> bool:
+        """Whether any batch has been applied."""
+        return self._changes.versions.latest() is not None
+
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table, or the table as it was ``before`` a batch.
 
-        ``only`` has some of the key columns and restricts the read to the rows that match it.
+        ``only`` has the lookup keys and restricts the read to the rows that match it.
         """
-        return self._current(before, only).select(*self.columns)
-
-    def _current(self, before: int | None, only: DataFrame | None) -> DataFrame:
-        base, last = self._folded.versions.latest(before), self._changes.versions.latest(before)
-        later = range(0 if base is None else base + 1, 0 if last is None else last + 1)
-        rows = self._changes.read(later)
-        if base is not None:
-            rows = rows.unionByName(self._folded.read([base]))
-        if only is not None:
-            rows = rows.join(only, only.columns, "semi")
-        if len(later) + (base is not None) > 1:
-            age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
-            rows = rows.withColumn("_age", age).filter(F.col("_age") == 1)
-        return rows.filter(~F.col("_gone"))
+        layers = self._layers(before)
+        rows = layers.base.unionByName(layers.changes)
+        if only is not None and layers.n_sets:
+            rows = rows.filter(self._may_hold(only)).join(only, self.lookup_keys, "semi")
+        current = self._newest(rows) if layers.n_sets > 1 else rows
+        return current.filter(~F.col("_gone")).select(*self.columns)
+
+    def _part(self) -> Column:
+        return F.xxhash64(*self.lookup_keys).bitwiseAND(2**31 - 1).cast("int")
+
+    def _may_hold(self, wanted: DataFrame) -> Column:
+        """A condition on which the scan can skip pages; true for more keys than are worth it."""
+        parts = wanted.select(self._part()).limit(_MAX_SOUGHT_KEYS + 1).collect()
+        if len(parts) > _MAX_SOUGHT_KEYS:
+            return F.lit(True)
+        return F.expr(f"_part IN ({', '.join(str(part) for (part,) in parts) or 'NULL'})")
+
+    def _layers(self, before: int | None) -> _Layers:
+        base, merged, last = (
+            -1 if (number := table.versions.latest(before)) is None else number
+            for table in (self._folded, self._merged, self._changes)
+        )
+        later = range(max(base, merged) + 1, last + 1)
+        changes = self._changes.read(later)
+        if merged > base:
+            changes = changes.unionByName(self._merged.read([merged]))
+        whole = self._folded.read([base]) if base >= 0 else changes.limit(0)
+        return _Layers(whole, changes, len(later) + (merged > base) + (base >= 0))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
+        return rows.withColumn("_age", age).filter(F.col("_age") == 1)
+
+    def _fold(self, batch_id: int) -> None:
+        base, changes, _ = self._layers(batch_id + 1)
+        if 2 * changes.count() < base.count():
+            self._merged.write(batch_id, range_sort(self._newest(changes), ["_part"]))
+        else:
+            whole = self._newest(base.unionByName(changes)).filter(~F.col("_gone"))
+            self._folded.write(batch_id, range_sort(whole, ["_part"]))
+
+
+class _Layers(NamedTuple):
+    """A table as last written whole, the changes since, and how many sets of files that makes."""
+
+    base: DataFrame
+    changes: DataFrame
+    n_sets: int
