@@ -15,12 +15,15 @@ from reelmart.catalogue import FEEDS, LOCALE, MIN_RATING, MIN_VOTES, RETENTION_D
 from reelmart.named_queries import all_queries
 from reelmart.plans import modelling, tables
 from reelmart.plans.backfill import SilverHistory
-from reelmart.plans.daily import DailyRun, run_ledger
+from reelmart.plans.daily import DailyRun, lineage_entries
+from reelmart.plans.dictionary import column_dictionary
 from reelmart.plans.housekeeping import Expiry, Retention, compact
 from reelmart.plans.ingest import ingest
-from reelmart.plans.lineage import run_events
+from reelmart.plans.lineage import run_events, upstream_datasets
 from reelmart.plans.load import SilverLoad
 from reelmart.plans.outcome import DataError, Outcome
+from reelmart.plans.repair import SilverRepair
+from reelmart.plans.restatement import RestatedHistory
 from reelmart.plans.upsert import action_counts, upsert_silver
 from reelmart.quality.rules import SILVER_RULES
 from reelmart.session import build_session, small_frame
@@ -30,7 +33,7 @@ from reelmart.sources.capture import Capture
 from reelmart.sources.feeds import PagedFeeds
 from reelmart.sources.jdbc import WAREHOUSE_COLUMN_TYPES, JdbcSchema
 from reelmart.sources.warehouse import Warehouse
-from reelmart.streaming.intake import PageIngest
+from reelmart.streaming.intake import PageFollower
 from reelmart.streaming.job import StreamJob
 from reelmart.streaming.wiring import STREAM_JOBS
 
@@ -59,6 +62,15 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, f"{args.root}/warehouse", args.prefix)
 
 
+def _opened_warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+    warehouse = _warehouse(spark, args)
+    warehouse.mart.open()
+    # Without a lasting metastore, the views are gone in a new process.
+    if not spark.catalog.tableExists(warehouse.staging.qualified(modelling.VIEWS[0])):
+        modelling.publish_views(warehouse, _thresholds(args))
+    return warehouse
+
+
 def _source(spark: SparkSession, args: Arguments) -> PagedFeeds:
     return PagedFeeds(spark, args.source, FEEDS, args.locale, args.max_pages)
 
@@ -102,7 +114,15 @@ def _load(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _models(spark: SparkSession, args: Arguments) -> Outcome:
     """Publish the staging views, rebuild the marts and test silver."""
-    return modelling.build_and_test(_warehouse(spark, args), thresholds=_thresholds(args))
+    warehouse = _warehouse(spark, args)
+    if args.jdbc_url:
+        modelling.mirror_silver(_database(spark, args), warehouse)
+    return modelling.build_and_test(warehouse, thresholds=_thresholds(args))
+
+
+def _repair(spark: SparkSession, args: Arguments) -> Outcome:
+    """Leave one row per title in silver, quarantine the others, rebuild the marts and check."""
+    return SilverRepair(_warehouse(spark, args), _thresholds(args)).run()
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -114,6 +134,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> DataFrame:
         args.date,
         _thresholds(args),
         require_all_pages=args.require_all_pages,
+        database=_database(spark, args) if args.jdbc_url else None,
     )
     run.run(args.stop_after, resume=not args.from_start)
     entries = run.ledger.table()
@@ -128,14 +149,15 @@ def _check(spark: SparkSession, args: Arguments) -> Outcome:
 
 def _sql(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a SQL statement on the schemas silver, staging and mart."""
-    warehouse = _warehouse(spark, args)
-    warehouse.mart.open()
-    # Without a lasting metastore, the views are gone in a new process.
-    if not spark.catalog.tableExists(warehouse.staging.qualified(modelling.VIEWS[0])):
-        modelling.publish_views(warehouse, _thresholds(args))
+    _opened_warehouse(spark, args)
     return spark.sql(args.statement)
 
 
+def _dictionary(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the columns of all tables and views, with their descriptions and rules."""
+    return column_dictionary(_opened_warehouse(spark, args))
+
+
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Replace both marts in an outside database, for tools that cannot read Parquet."""
     mart, database = _warehouse(spark, args).mart, _database(spark, args)
@@ -157,6 +179,15 @@ def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     return small_frame(spark, [[day] for day in days], "cleaned date")
 
 
+def _restate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish a capture's new days, restate those with late records, and list all corrections."""
+    history = RestatedHistory(spark, f"{args.root}/restated", _thresholds(args))
+    records = Capture(spark, args.data).records()
+    history.publish(records)
+    history.restate(records)
+    return history.corrections()
+
+
 def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
     """Pack the day's page files into the archive."""
     archive = _archive(spark, args)
@@ -168,7 +199,7 @@ def _restore(spark: SparkSession, args: Arguments) -> DataFrame:
     """Put the day's pages back as files, from the archive."""
     store, folders = _store(spark, args), [feed.folder(args.date) for feed in FEEDS]
     store.restore(_archive(spark, args).read_days([args.date]), folders)
-    counts = [(folder, store.count_pages(folder)) for folder in folders]
+    counts = store.snapshot(folders).n_pages.items()
     return small_frame(spark, counts, "folder string, n_pages bigint")
 
 
@@ -187,8 +218,11 @@ def _superseded(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _lineage(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Give the lineage events of all recorded runs."""
-    return run_events(run_ledger(_warehouse(spark, args)).table()).orderBy("run_date", "entry_no")
+    """Give the lineage events of all recorded runs and model builds."""
+    warehouse = _warehouse(spark, args)
+    if args.upstream:
+        return upstream_datasets(modelling.model_ledger(warehouse).table())
+    return run_events(lineage_entries(warehouse).orderBy("recorded_at"))
 
 
 def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -199,8 +233,8 @@ def _stream(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _follow(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append the records of new bronze page files to a flat table, or keep doing so."""
-    pages = _store(spark, args).follow_pages([feed.prefix for feed in FEEDS])
-    return _keep_current(PageIngest(pages, f"{args.root}/streams/page_files"), args)
+    follower = PageFollower(_store(spark, args), f"{args.root}/streams/page_files")
+    return _keep_current(follower, args)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -228,7 +262,7 @@ def _parser() -> argparse.ArgumentParser:
     feeds = options()
     feeds.add_argument("--source", required=True, help="a URL template or a response log")
     feeds.add_argument("--locale", default=LOCALE)
-    feeds.add_argument("--max-pages", type=int, help="pages per feed")
+    feeds.add_argument("--max-pages", type=int, help="pages per feed (default: all)")
     rules = options()
     rules.add_argument("--min-votes", type=int, default=MIN_VOTES)
     rules.add_argument("--min-rating", type=float, default=MIN_RATING)
@@ -255,11 +289,15 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--stop-after", metavar="STAGE")
     refresh.add_argument("--from-start", action="store_true", help="repeat finished stages")
     refresh.add_argument("--require-all-pages", action="store_true")
+    refresh.add_argument("--jdbc-url", help="keep silver in this database")
     add(_setup, stores)
     add(_ingest, stores, layout, day, feeds)
     load = add(_load, stores, layout, day, rules, database)
     load.add_argument("--jdbc-url", help="load into this database instead of the warehouse")
-    add(_models, stores, rules)
+    models = add(_models, stores, rules, database)
+    models.add_argument("--jdbc-url", help="take silver from this database")
+    add(_repair, stores, rules)
+    add(_dictionary, stores, rules)
     rule = {"metavar": ("TABLE", "COLUMN", "KIND"), "help": "KIND is not_null or unique"}
     add(_check, stores).add_argument("--rule", nargs=3, action="append", **rule)
     add(_sql, stores, rules).add_argument("statement")
@@ -269,6 +307,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--first-day", type=date.fromisoformat)
     backfill.add_argument("--last-day", type=date.fromisoformat)
     backfill.add_argument("--redo", action="store_true", help="replace finished days too")
+    add(_restate, stores, capture, rules)
     add(_compact, stores, day)
     add(_restore, stores, day)
     expired = add(_expired, stores, day)
@@ -276,7 +315,8 @@ def _parser() -> argparse.ArgumentParser:
     expired.add_argument("--under", default="raw", help="the folder whose objects expire")
     expired.add_argument("--show", choices=Expiry._fields, default="expired_keys")
     add(_superseded, stores)
-    add(_lineage, stores)
+    lineage = add(_lineage, stores)
+    lineage.add_argument("--upstream", action="store_true", help="list what each model depends on")
     add(_stream, stores, capture, trigger).add_argument("job", choices=STREAM_JOBS)
     add(_follow, stores, trigger)
     query = add(_query, capture)

@@ -45,7 +45,8 @@ def select_pages(objects: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame
         name: look_up(prefix, {feed.prefix: getattr(feed, name) for feed in feeds})
         for name in ("feed_key", "content_type", "feed")
     }
-    return objects.withColumns(
+    of_feeds = objects.filter(in_folders(feed.prefix for feed in feeds))
+    return of_feeds.withColumns(
         {**described, "ingest_date": to_iso_date(day), "page": page.try_cast("int")}
     ).filter(F.col("ingest_date").isNotNull())
 

@@ -33,7 +33,8 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _film_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _pages(spark, data_dir).filter(F.col("content_type") == MOVIE.name)
+    feeds = [feed for feed in FEEDS if feed.content_type == MOVIE.name]
+    return pages.select_pages(Capture(spark, data_dir).objects(), feeds)
 
 
 def _content(spark: SparkSession, data_dir: str, content: ContentType) -> DataFrame:

@@ -10,17 +10,20 @@ from datetime import date
 from functools import partial
 from itertools import groupby
 
+from pyspark.sql import DataFrame
+
 from reelmart.catalogue import CONTENT_TYPES, ContentType, Thresholds
 from reelmart.models.staging import VIEW_COLUMNS
 from reelmart.plans import modelling
 from reelmart.plans.ingest import ingest
-from reelmart.plans.ledger import FAILED, STOPPED, SUCCEEDED, Dataset, Effect, Ledger
+from reelmart.plans.ledger import FAILED, STOPPED, SUCCEEDED, Dataset, Effect, Ledger, ending_of
 from reelmart.plans.load import SilverLoad
 from reelmart.plans.outcome import DataError
 from reelmart.quality.rules import SILVER_RULES, Rule
 from reelmart.session import side_by_side
 from reelmart.sources.bronze import Bronze
 from reelmart.sources.feeds import PagedFeeds
+from reelmart.sources.jdbc import JdbcSchema
 from reelmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,6 +39,11 @@ def run_ledger(warehouse: Warehouse) -> Ledger:
     return Ledger(warehouse.spark, f"{warehouse.root}/runs")
 
 
+def lineage_entries(warehouse: Warehouse) -> DataFrame:
+    """The entries of all stages of a warehouse's runs, and of each model that they built."""
+    return run_ledger(warehouse).table().unionByName(modelling.model_ledger(warehouse).table())
+
+
 @dataclass(frozen=True)
 class DailyRun:
     """All stages for one ``run_date``, so that a run across midnight stays on one day.
@@ -43,6 +51,9 @@ class DailyRun:
     A stage that breaks is tried ``retries`` more times. Pages that could not be fetched are noted
     in the ledger and stop the run only with ``require_all_pages``; a feed without any page always
     stops it before silver is touched.
+
+    With a ``database``, silver lives there: the loads write to it, and the models are built from
+    what it then holds.
     """
 
     source: PagedFeeds
@@ -54,6 +65,7 @@ class DailyRun:
     require_all_pages: bool = False
     retries: int = 1
     retry_delay_seconds: float = 300
+    database: JdbcSchema | None = None
 
     @property
     def ledger(self) -> Ledger:
@@ -102,15 +114,14 @@ class DailyRun:
         if len(done) == len(STEPS):
             return set()
         for stage, content in _LOADS.items():
-            current = self.warehouse.silver.current_folder(content.table)
-            if stage in done and done[stage]["outputs"][0]["location"] != current:
+            if stage in done and done[stage]["outputs"][0]["location"] != self._location(content):
                 undo(stage)
         return set(done)
 
     def _attempt(self, names: list[str]) -> None:
         """Run some stages at once, record how each ended, and retry those that broke."""
         for retries_left in range(self.retries, -1, -1):
-            endings = side_by_side(self.warehouse.spark, self._ending, names)
+            endings = side_by_side(self.warehouse.spark, ending_of, [self.stages[n] for n in names])
             errors: dict[str, Exception] = {}
             for name, (effect, error) in zip(names, endings, strict=True):
                 status = FAILED if error else SUCCEEDED
@@ -127,16 +138,14 @@ class DailyRun:
             log.warning("%s: retrying %s in %s s", self.run_date, names, self.retry_delay_seconds)
             time.sleep(self.retry_delay_seconds)
 
-    def _ending(self, name: str) -> tuple[Effect, Exception | None]:
-        try:
-            return self.stages[name](), None
-        except Exception as error:
-            return Effect(detail=f"{type(error).__name__}: {error}".partition("\n")[0]), error
-
     def _silver_load(self) -> SilverLoad:
-        return SilverLoad(
-            self.store, self.warehouse.silver, self.run_date, self.source.feeds, self.thresholds
-        )
+        target = self.database or self.warehouse.silver
+        return SilverLoad(self.store, target, self.run_date, self.source.feeds, self.thresholds)
+
+    def _location(self, content: ContentType) -> str | None:
+        if self.database:
+            return f"jdbc:{self.database.schema}.{content.table}"
+        return self.warehouse.silver.current_folder(content.table)
 
     def _bronze(self, folder: str, columns: Sequence[str], n_rows: int | None = None) -> Dataset:
         return Dataset(f"bronze:{folder}", columns, n_rows, f"{self.store.root}/{folder}")
@@ -164,10 +173,10 @@ class DailyRun:
         )
 
     def _load(self, content: ContentType) -> Effect:
-        load, silver, table = self._silver_load(), self.warehouse.silver, content.table
+        load, table = self._silver_load(), content.table
         [counts] = load.run([content])
         fields = [f"body.results.{field}" for field in content.fields.values()]
-        columns, folder = silver.read(table).columns, silver.current_folder(table)
+        columns, folder = content.silver_schema.names, self._location(content)
         return Effect(
             inputs=[self._bronze(snapshot, fields) for snapshot in load.folders(content)],
             outputs=[Dataset(f"silver:{table}", columns, counts.nb_lignes, folder)],
@@ -175,17 +184,13 @@ class DailyRun:
         )
 
     def _model(self) -> Effect:
-        counts = modelling.build_models(self.warehouse, thresholds=self.thresholds)
-        staging, mart = self.warehouse.staging, self.warehouse.mart
-        views = [Dataset(f"staging:{name}", staging.read(name).columns) for name in modelling.VIEWS]
-        tables = [
-            Dataset(f"mart:{name}", mart.read(name).columns, n_rows, mart.current_folder(name))
-            for name, n_rows in counts.items()
-        ]
+        if self.database:
+            modelling.mirror_silver(self.database, self.warehouse)
+        built = modelling.build_with_lineage(self.warehouse, self.run_date, self.thresholds)
         return Effect(
             inputs=[Dataset(f"silver:{c.table}", ["id", *VIEW_COLUMNS]) for c in CONTENT_TYPES],
-            outputs=[*views, *tables],
-            detail="; ".join(f"{name}: {n_rows} rows" for name, n_rows in counts.items()),
+            outputs=built,
+            detail="; ".join(f"{model.name}: {model.n_rows} rows" for model in built),
         )
 
     def _check(self) -> Effect:

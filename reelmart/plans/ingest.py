@@ -13,7 +13,8 @@ from reelmart.functions.pages import page_size
 from reelmart.models.pages import parse_bodies
 from reelmart.plans.outcome import Outcome
 from reelmart.session import small_frame
-from reelmart.sources.bronze import Bronze, BronzeStore
+from reelmart.sources.archive import PageArchive
+from reelmart.sources.bronze import Bronze
 from reelmart.sources.feeds import PagedFeeds
 
 
@@ -52,7 +53,7 @@ def ingest(source: PagedFeeds, store: Bronze, run_date: date) -> Outcome:
     return Outcome(feed_totals(receipt, source.feeds), F.col("n_failed_pages") > 0)
 
 
-def land_history(source: PagedFeeds, store: BronzeStore) -> DataFrame:
+def land_history(source: PagedFeeds, store: PageArchive) -> DataFrame:
     """Land all runs of a response log and list the pages as the store then holds them.
 
     Landing the runs one after another would leave each key with its latest usable response, so
@@ -62,5 +63,5 @@ def land_history(source: PagedFeeds, store: BronzeStore) -> DataFrame:
     receipt = store.put(
         landed.select("object_key", "response_id", F.col("n_usable").alias("n_writes"), "body")
     )
-    held = with_page_size(store.read_pages([f"{feed.prefix}/*" for feed in source.feeds]))
+    held = with_page_size(store.table.read())
     return receipt.join(held.select("object_key", "n_results"), "object_key")

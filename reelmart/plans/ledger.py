@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date, datetime, timezone
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.sources import files
 
-SUCCEEDED, FAILED, STOPPED = "succeeded", "failed", "stopped"
+STARTED, SUCCEEDED, FAILED, STOPPED = "started", "succeeded", "failed", "stopped"
 
 _DATASETS = "array<struct<name string, columns array<string>, n_rows bigint, location string>>"
 ENTRY_SCHEMA = (
@@ -40,6 +40,14 @@ class Effect:
     detail: str | None = None
 
 
+def ending_of(stage: Callable[[], Effect]) -> tuple[Effect, Exception | None]:
+    """Run a stage. Returns what to record about it, and its error if it broke."""
+    try:
+        return stage(), None
+    except Exception as error:
+        return Effect(detail=f"{type(error).__name__}: {error}".partition("\n")[0]), error
+
+
 @dataclass(frozen=True)
 class Ledger:
     """One small JSON file per attempt at a stage, in a folder per run date. It only ever grows."""
@@ -48,13 +56,15 @@ class Ledger:
     path: str
 
     def record(self, run_date: date, stage: str, status: str, effect: Effect = Effect()) -> None:
-        """Add an entry."""
+        """Add an entry. One that follows a stage's start belongs to the same attempt."""
         earlier = self._entry_paths(run_date)
+        names = (posixpath.basename(path).split(".") for path in earlier)
+        statuses = [*(name[2] for name in names if name[1] == stage), status]
         entry = {
             "run_date": run_date.isoformat(),
             "entry_no": len(earlier) + 1,
             "stage": stage,
-            "attempt": 1 + sum(posixpath.basename(p).split(".")[1] == stage for p in earlier),
+            "attempt": statuses.count(STARTED) or len(statuses),
             "status": status,
             "recorded_at": datetime.now(timezone.utc).isoformat(),
             **asdict(effect),
@@ -68,8 +78,9 @@ class Ledger:
 
     def table(self) -> DataFrame:
         """The entries of all run dates."""
+        paths = [self.path] if files.exists(self.spark, self.path) else []
         return self.spark.read.json(
-            self.path, ENTRY_SCHEMA, recursiveFileLookup=True, pathGlobFilter="*.json"
+            paths, ENTRY_SCHEMA, recursiveFileLookup=True, pathGlobFilter="*.json"
         )
 
     def _entry_paths(self, run_date: date) -> list[str]:

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.values import look_up
-from reelmart.plans.ledger import FAILED, STOPPED, SUCCEEDED
+from reelmart.operators.rows import first_per_key, stack
+from reelmart.plans.ledger import FAILED, STARTED, STOPPED, SUCCEEDED
+from reelmart.session import cut_and_measure
 
-_EVENT_TYPES = {SUCCEEDED: "COMPLETE", FAILED: "FAIL", STOPPED: "ABORT"}
+_EVENT_TYPES = {STARTED: "START", SUCCEEDED: "COMPLETE", FAILED: "FAIL", STOPPED: "ABORT"}
 
 
 def _run_id() -> Column:
@@ -24,7 +26,7 @@ def _touched(datasets: str, direction: str) -> Column:
 def dataset_events(entries: DataFrame) -> DataFrame:
     """One row per attempt at a stage and data set that it read or wrote, with the columns.
 
-    An attempt that did not complete has a single row without a data set.
+    A start, and an attempt that did not complete, have a single row without a data set.
     """
     touched = F.concat(_touched("inputs", "read"), _touched("outputs", "write"))
     return entries.withColumn("touched", F.explode_outer(touched)).select(
@@ -41,6 +43,39 @@ def dataset_events(entries: DataFrame) -> DataFrame:
     )
 
 
+def upstream_datasets(entries: DataFrame) -> DataFrame:
+    """Every data set that a model depends on, by the latest completed build of each model.
+
+    ``distance`` is 1 for what a model reads itself, 2 for what that was built from, and so on.
+    """
+
+    def dotted(dataset: Column) -> Column:
+        return F.translate(dataset["name"], ":", ".")
+
+    completed = entries.filter(F.col("status") == SUCCEEDED)
+    latest = first_per_key(completed, ["stage"], [F.desc("recorded_at"), F.desc("entry_no")])
+    output, source = F.col("outputs")[0], F.col("source")
+    direct = latest.withColumn("source", F.explode("inputs")).select(
+        dotted(output).alias("model"),
+        dotted(source).alias("upstream"),
+        F.lit(1).alias("distance"),
+        output["n_rows"].alias("model_rows"),
+        source["n_rows"].alias("upstream_rows"),
+        _run_id().alias("run_id"),
+    )
+    direct, n_found = cut_and_measure(direct, F.count("*"))
+    reads = direct.select(F.col("model").alias("via"), "upstream", "upstream_rows")
+    levels = [direct]
+    while n_found:
+        reached = levels[-1].withColumnRenamed("upstream", "via").drop("upstream_rows")
+        further = reached.join(reads, "via").withColumn("distance", F.col("distance") + 1)
+        unseen = further.join(stack(levels), ["model", "upstream"], "anti")
+        once = first_per_key(unseen, ["model", "upstream"], ["via"]).select(*direct.columns)
+        level, n_found = cut_and_measure(once, F.count("*"))
+        levels.append(level)
+    return stack(levels)
+
+
 def run_events(entries: DataFrame, namespace: str = "reelmart") -> DataFrame:
     """One JSON document per attempt at a stage, as ``event``, to send to a lineage catalogue."""
 

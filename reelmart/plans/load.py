@@ -7,15 +7,15 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmart.catalogue import CONTENT_TYPES, FEEDS, ContentType, Feed, Thresholds
 from reelmart.models.pages import decode, select_pages
 from reelmart.models.silver import merge_copies, silver_rows
 from reelmart.plans.outcome import DataError
-from reelmart.session import cut_and_measure, side_by_side, small_frame
-from reelmart.sources.bronze import Bronze
+from reelmart.session import cut_lineage, side_by_side, small_frame
+from reelmart.sources.bronze import Bronze, Snapshot
 from reelmart.sources.warehouse import Target
 
 
@@ -44,10 +44,9 @@ class SilverLoad:
 
     def run(self, contents: Sequence[ContentType] = CONTENT_TYPES) -> list[LoadCounts]:
         """Load the tables of ``contents``, or none of them if one of their feeds has no page."""
-        n_pages = {content: self.require_pages(content) for content in contents}
-        return side_by_side(
-            self.store.spark, lambda content: self._load(content, n_pages[content]), contents
-        )
+        spark = self.store.spark
+        found = dict(zip(contents, side_by_side(spark, self.require_pages, contents), strict=True))
+        return side_by_side(spark, lambda content: self._load(content, found[content]), contents)
 
     def report(self, counts: Sequence[LoadCounts]) -> DataFrame:
         """The counts of :meth:`run` as a table."""
@@ -58,21 +57,20 @@ class SilverLoad:
         """The bronze folders that a table is loaded from."""
         return [f.folder(self.run_date) for f in self.feeds if f.content_type == content.name]
 
-    def require_pages(self, content: ContentType) -> int:
-        """The number of a type's pages; raises :class:`MissingSnapshot` if a feed has none."""
-        counts = {folder: self.store.count_pages(folder) for folder in self.folders(content)}
-        empty = [folder for folder, n_pages in counts.items() if n_pages == 0]
-        if empty or not counts:
+    def require_pages(self, content: ContentType) -> Snapshot:
+        """A type's pages; raises :class:`MissingSnapshot` if a feed has none."""
+        snapshot = self.store.snapshot(self.folders(content))
+        empty = [folder for folder, n_pages in snapshot.n_pages.items() if n_pages == 0]
+        if empty or not snapshot.n_pages:
             raise MissingSnapshot(f"no pages for {content.table} in {empty}")
-        return sum(counts.values())
+        return snapshot
 
-    def _load(self, content: ContentType, n_pages: int) -> LoadCounts:
-        pages = select_pages(self.store.read_pages(self.folders(content)), self.feeds)
-        columns = list(content.fields)
+    def _load(self, content: ContentType, snapshot: Snapshot) -> LoadCounts:
+        pages, columns = select_pages(snapshot.pages, self.feeds), list(content.fields)
+        merged, seen = merge_copies(decode(pages, columns, [content]), columns), Observation()
+        counted = merged.observe(seen, F.sum("n_copies").alias("n_records"))
         # Stored once, so that the target can sample and count without parsing the pages again.
-        merged, n_records = cut_and_measure(
-            merge_copies(decode(pages, columns, [content]), columns), F.sum("n_copies")
-        )
-        rows = silver_rows(merged, content, self.run_date, self.thresholds)
+        rows = cut_lineage(silver_rows(counted, content, self.run_date, self.thresholds))
         n_rows = self.target.replace(content.table, rows)
-        return LoadCounts(content.table, n_pages, n_records or 0, n_rows)
+        n_pages = sum(snapshot.n_pages.values())
+        return LoadCounts(content.table, n_pages, seen.get["n_records"] or 0, n_rows)

@@ -2,30 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.catalogue import CONTENT_TYPES, Thresholds
+from reelmart.catalogue import CONTENT_TYPES, ContentType, Thresholds
 from reelmart.models import marts
-from reelmart.models.staging import as_content, view_query
+from reelmart.models.staging import VIEW_COLUMNS, as_content, view_query
 from reelmart.operators.rows import stack
+from reelmart.plans.ledger import FAILED, STARTED, SUCCEEDED, Dataset, Effect, Ledger, ending_of
 from reelmart.plans.outcome import Outcome
-from reelmart.plans.tables import row_counts
+from reelmart.plans.tables import SILVER_TABLES, fill_tables
 from reelmart.quality.rules import SILVER_RULES, Rule, evaluate
-from reelmart.session import side_by_side
+from reelmart.session import cut_lineage, side_by_side, small_frame
+from reelmart.sources.jdbc import JdbcSchema
 from reelmart.sources.warehouse import Warehouse
 
 VIEWS = tuple(content.table for content in CONTENT_TYPES)
 MARTS = (marts.RANKING_TABLE, marts.LANGUAGE_TABLE)
 
 
+def mirror_silver(database: JdbcSchema, warehouse: Warehouse) -> None:
+    """Copy the silver tables of an outside database into the warehouse, for the models to read.
+
+    The database is then read once, in parallel ranges, instead of by every mart and every rule.
+    """
+    fetched = {table: cut_lineage(database.read(table)) for table in SILVER_TABLES}
+    fill_tables(warehouse.silver, fetched)
+
+
 def publish_views(warehouse: Warehouse, thresholds: Thresholds = Thresholds()) -> None:
     """Create or replace the staging view of each silver table."""
     for content in CONTENT_TYPES:
-        query = view_query(content, warehouse.silver.qualified(content.table), thresholds.min_votes)
-        warehouse.staging.publish_view(content.table, query)
+        _publish_view(warehouse, content, thresholds)
 
 
 def staged_content(warehouse: Warehouse) -> DataFrame:
@@ -38,13 +50,66 @@ def build_models(
 ) -> dict[str, int]:
     """Publish the views and rebuild the marts named in ``tables``; returns their row counts."""
     publish_views(warehouse, thresholds)
-    content, mart = staged_content(warehouse), warehouse.mart
+    warehouse.mart.open()
+    build = partial(_build_mart, warehouse, thresholds=thresholds)
+    return dict(zip(tables, side_by_side(warehouse.spark, build, tables), strict=True))
+
+
+def model_ledger(warehouse: Warehouse) -> Ledger:
+    """The record of every build of each of a warehouse's models."""
+    return Ledger(warehouse.spark, f"{warehouse.root}/builds")
+
+
+def build_with_lineage(
+    warehouse: Warehouse, run_date: date | None = None, thresholds: Thresholds = Thresholds()
+) -> list[Dataset]:
+    """Build all models and return what they wrote. ``run_date`` is by default today.
+
+    The :func:`model_ledger` gets each model's start and its end. A completed model's entry names
+    the data sets that it read and wrote, with their columns and rows.
+    """
+    run_date = run_date or datetime.now(timezone.utc).date()
+    silver, staging, mart = warehouse.silver, warehouse.staging, warehouse.mart
+    ledger = model_ledger(warehouse)
+
+    def recorded(models: dict[str, Callable[[], Effect]]) -> list[Dataset]:
+        for name in models:
+            ledger.record(run_date, name, STARTED)
+        endings = side_by_side(warehouse.spark, ending_of, list(models.values()))
+        for name, (effect, error) in zip(models, endings, strict=True):
+            ledger.record(run_date, name, FAILED if error else SUCCEEDED, effect)
+        if errors := [error for _, error in endings if error]:
+            raise errors[0]
+        return [effect.outputs[0] for effect, _ in endings]
+
+    def view(content: ContentType) -> Effect:
+        _publish_view(warehouse, content, thresholds)
+        name = content.table
+        table, shown = silver.read(name), staging.read(name)
+        n_read, n_shown = side_by_side(warehouse.spark, lambda rows: rows.count(), [table, shown])
+        read = Dataset(f"silver:{name}", ["id", *VIEW_COLUMNS], n_read)
+        return Effect([read], [Dataset(f"staging:{name}", shown.columns, n_shown)])
+
+    def table(name: str) -> Effect:
+        n_rows = _build_mart(warehouse, name, thresholds)
+        columns, folder = mart.read(name).columns, mart.current_folder(name)
+        return Effect(views, [Dataset(f"mart:{name}", columns, n_rows, folder)])
+
+    views = recorded({content.table: partial(view, content) for content in CONTENT_TYPES})
+    return views + recorded({name: partial(table, name) for name in MARTS})
+
+
+def _publish_view(warehouse: Warehouse, content: ContentType, thresholds: Thresholds) -> None:
+    query = view_query(content, warehouse.silver.qualified(content.table), thresholds.min_votes)
+    warehouse.staging.publish_view(content.table, query)
+
+
+def _build_mart(warehouse: Warehouse, name: str, thresholds: Thresholds) -> int:
     models = {
-        marts.RANKING_TABLE: lambda: marts.ranking(content, thresholds.min_rating),
-        marts.LANGUAGE_TABLE: lambda: marts.languages(content),
+        marts.RANKING_TABLE: lambda content: marts.ranking(content, thresholds.min_rating),
+        marts.LANGUAGE_TABLE: marts.languages,
     }
-    counts = side_by_side(warehouse.spark, lambda name: mart.replace(name, models[name]()), tables)
-    return dict(zip(tables, counts, strict=True))
+    return warehouse.mart.replace(name, models[name](staged_content(warehouse)))
 
 
 def read_ranking(warehouse: Warehouse) -> DataFrame:
@@ -71,18 +136,12 @@ def build_and_test(
 
     A failing rule makes the outcome a failure but leaves the marts published.
     """
-    build_models(warehouse, MARTS, thresholds)
-    built = (
-        row_counts(namespace, names).select(
-            F.col("table_name").alias("node"),
-            F.lit(kind).alias("kind"),
-            F.col("nb_lignes").alias("n_rows"),
-            F.lit("built").alias("status"),
-        )
-        for kind, namespace, names in (
-            ("view", warehouse.staging, VIEWS),
-            ("table", warehouse.mart, MARTS),
-        )
+    written = build_with_lineage(warehouse, thresholds=thresholds)
+    kinds = dict.fromkeys(VIEWS, "view") | dict.fromkeys(MARTS, "table")
+    built = small_frame(
+        warehouse.spark,
+        [(*node, data.n_rows, "built") for node, data in zip(kinds.items(), written, strict=True)],
+        "node string, kind string, n_rows bigint, status string",
     )
     tested = check_silver(warehouse, rules).report.select(
         F.concat_ws("_", "rule", "table_name", "column_name").alias("node"),
@@ -90,4 +149,4 @@ def build_and_test(
         F.col("failures").alias("n_rows"),
         F.when(F.col("passed"), "pass").otherwise("fail").alias("status"),
     )
-    return Outcome(stack([*built, tested]), F.col("status") == "fail")
+    return Outcome(stack([built, tested]), F.col("status") == "fail")

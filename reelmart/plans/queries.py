@@ -16,11 +16,14 @@ from reelmart.models.staging import VIEW_COLUMNS
 from reelmart.operators.rows import stack, truncate_texts
 from reelmart.plans import ingest, modelling, tables, upsert
 from reelmart.plans.backfill import SilverHistory
-from reelmart.plans.daily import DailyRun
+from reelmart.plans.daily import DailyRun, lineage_entries
+from reelmart.plans.dictionary import column_dictionary
 from reelmart.plans.housekeeping import Retention, compact, manifest
-from reelmart.plans.lineage import dataset_events
+from reelmart.plans.lineage import dataset_events, upstream_datasets
 from reelmart.plans.load import SilverLoad
 from reelmart.plans.quarantine import sort_records
+from reelmart.plans.repair import SilverRepair
+from reelmart.plans.restatement import RestatedHistory
 from reelmart.session import cut_lineage, scratch_path, small_frame
 from reelmart.sources.archive import PageArchive
 from reelmart.sources.bronze import BronzeStore
@@ -55,9 +58,13 @@ def _loaded(spark: SparkSession, data_dir: str, run_date: date, content: Content
     return silver.read(content.table)
 
 
+def _new_archive(source: PagedFeeds) -> PageArchive:
+    return PageArchive(source.spark, scratch_path(source.spark, "archive"), source.feeds)
+
+
 def _daily_run(spark: SparkSession, data_dir: str, run_date: date) -> DailyRun:
     source = _logged_feeds(spark, data_dir)
-    store, warehouse = BronzeStore.scratch(spark), Warehouse.scratch(spark)
+    store, warehouse = _new_archive(source), Warehouse.scratch(spark)
     return DailyRun(source, store, warehouse, run_date, retry_delay_seconds=0)
 
 
@@ -75,7 +82,8 @@ def feed_ingest(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -
 
 def bronze_land(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all logged runs, reruns included; what each key of the store then holds."""
-    return ingest.land_history(_logged_feeds(spark, data_dir), BronzeStore.scratch(spark))
+    source = _logged_feeds(spark, data_dir)
+    return ingest.land_history(source, _new_archive(source))
 
 
 def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,9 +95,9 @@ def ingest_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_page_scan(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Read the run date's multi-line JSON files: one row per non-empty file, with what it holds."""
+    """Read the run date's multi-line JSON files: one row per file, with what it holds."""
     store = _restored_store(spark, data_dir, run_date, CONTENT_TYPES)
-    parsed = parse_bodies(store.read_pages([feed.folder(run_date) for feed in FEEDS]))
+    parsed = parse_bodies(store.snapshot([feed.folder(run_date) for feed in FEEDS]).pages)
     return parsed.select("object_key", "is_object", F.array_size("results").alias("n_results"))
 
 
@@ -246,10 +254,41 @@ def daily_refresh_restart(
 
 
 def run_lineage(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """A daily run's lineage: the data sets and columns that each stage read and wrote."""
+    """A daily run's lineage: the data sets and columns that each stage and model read and wrote."""
     run = _daily_run(spark, data_dir, run_date)
     run.run()
-    return dataset_events(run.ledger.table())
+    return dataset_events(lineage_entries(run.warehouse))
+
+
+def model_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the views and marts; from their stored events, every data set that each depends on."""
+    warehouse = Capture(spark, data_dir).warehouse()
+    modelling.build_with_lineage(warehouse)
+    return upstream_datasets(modelling.model_ledger(warehouse).table())
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish silver, views and marts; all their columns as the catalog describes them."""
+    warehouse = Capture(spark, data_dir).warehouse()
+    modelling.build_models(warehouse)
+    return column_dictionary(warehouse)
+
+
+def silver_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave one row per title in copies of the silver tables; what became of every row."""
+    repair = SilverRepair(Capture(spark, data_dir).warehouse())
+    repair.run().raise_on_failure()
+    values = ("title", "vote_average", "vote_count", "popularity", "ingested_at")
+    return repair.accounts().select("content_type", "id", *values, "outcome")
+
+
+def silver_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each day's punctual records, then take in the late ones; the corrections."""
+    records = Capture(spark, data_dir).records()
+    history = RestatedHistory(spark, scratch_path(spark, "history"))
+    history.publish(records)
+    history.restate(records)
+    return history.corrections()
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

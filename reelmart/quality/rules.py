@@ -8,11 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.catalogue import CONTENT_TYPES
 from reelmart.operators.rows import repeated_keys, stack
 from reelmart.operators.skew import lookup_join
-
-NOT_NULL, UNIQUE = "not_null", "unique"
+from reelmart.sources.declared import NOT_NULL, SILVER, UNIQUE
 
 
 class Rule(NamedTuple):
@@ -24,9 +22,10 @@ class Rule(NamedTuple):
 
 
 SILVER_RULES = tuple(
-    Rule(content.table, column, kind)
-    for content in CONTENT_TYPES
-    for column, kind in (("id", NOT_NULL), ("id", UNIQUE), ("title", NOT_NULL))
+    Rule(table, column, kind)
+    for table in SILVER.tables
+    for column, declared in SILVER.columns(table).items()
+    for kind in declared.rules
 )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from reelmart.catalogue import FEEDS, Feed
 from reelmart.models.pages import select_pages
 from reelmart.session import cut_lineage
-from reelmart.sources.bronze import pages_in
+from reelmart.sources.bronze import Snapshot, count_by_folder, pages_in
 from reelmart.sources.partitioned import DailyTable
 
 ARCHIVE_SCHEMA = (
@@ -49,6 +49,8 @@ class PageArchive:
         Only these days are rewritten, and their other pages are carried over.
         """
         pages = select_pages(objects, self.feeds).select(*ARCHIVE_SCHEMA.names)
+        if not self.table.exists():
+            return sorted(self.table.replace_days(pages))
         days = [row.ingest_date for row in pages.select("ingest_date").distinct().collect()]
         carried = self.read_days(days).join(pages, "object_key", "anti")
         self.table.replace_days(pages.unionByName(carried))
@@ -64,11 +66,9 @@ class PageArchive:
         """The pages of some days. The files of other days are not opened."""
         return self.table.read().filter(F.col("ingest_date").isin(list(days)))
 
-    def count_pages(self, folder: str) -> int:
-        """How many pages a snapshot folder has. No body is read."""
-        return self.read_pages([folder]).count()
-
-    def read_pages(self, folders: Sequence[str]) -> DataFrame:
-        """The pages of some snapshot folders."""
+    def snapshot(self, folders: Sequence[str]) -> Snapshot:
+        """The pages of some snapshot folders. Counting them reads no body."""
         days = {date.fromisoformat(posixpath.basename(folder)) for folder in folders}
-        return pages_in(self.read_days(days), folders)
+        pages = pages_in(self.read_days(days), folders)
+        [counts] = pages.agg(F.array(*count_by_folder(folders))).first()
+        return Snapshot(pages, dict(zip(folders, counts, strict=True)))

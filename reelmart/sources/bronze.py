@@ -2,30 +2,31 @@
 
 from __future__ import annotations
 
-import posixpath
+import json
 import re
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from functools import cache
-from typing import Protocol
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from typing import NamedTuple, Protocol
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.pages import PAGE_NAME, in_folders
-from reelmart.session import cut_lineage, scratch_path, small_frame, task_count
+from reelmart.operators.rows import stack
+from reelmart.session import cut_and_measure, cut_lineage, scratch_path, small_frame, task_count
 from reelmart.sources import files
+from reelmart.sources.objects import ENTRY_SCHEMA, ObjectTasks
 
 OBJECT_SCHEMA = "object_key string, written_at timestamp, body string"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# page_N.json, where N has one to nine digits and does not start with 0.
-_PAGE_GLOB = "page_{" + ",".join("[1-9]" + "[0-9]" * more for more in range(9)) + "}.json"
+# A task reads at most the first number of bytes, and fewer than the second are not worth a task.
+_MAX_TASK_BYTES, _MIN_TASK_BYTES = 64 * 2**20, 2**20
+
+
+class Snapshot(NamedTuple):
+    """The pages of some snapshot folders as objects, empty ones included, and how many each has."""
 
-_Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    pages: DataFrame
+    n_pages: dict[str, int]
 
 
 class Bronze(Protocol):
@@ -37,11 +38,8 @@ class Bronze(Protocol):
     def put(self, objects: DataFrame) -> DataFrame:
         """Store each non-null ``body`` under its ``object_key``; returns the other columns."""
 
-    def count_pages(self, folder: str) -> int:
-        """How many pages a snapshot folder has, empty ones included."""
-
-    def read_pages(self, folders: Sequence[str]) -> DataFrame:
-        """The pages of some snapshot folders as objects. Empty pages may be left out."""
+    def snapshot(self, folders: Sequence[str]) -> Snapshot:
+        """Find and count the pages of some snapshot folders. No body is read yet."""
 
 
 def pages_in(objects: DataFrame, folders: Sequence[str]) -> DataFrame:
@@ -50,13 +48,22 @@ def pages_in(objects: DataFrame, folders: Sequence[str]) -> DataFrame:
     return objects.filter(in_folders(folders) & is_page)
 
 
+def count_by_folder(folders: Sequence[str]) -> list[Column]:
+    """For each folder, an aggregate that counts its objects."""
+    return [F.count_if(in_folders([folder])) for folder in folders]
+
+
 class BronzeStore:
-    """One file per object under ``root``: a shared disk, HDFS or an object store."""
+    """One file per object under ``root``: a shared disk, HDFS or an object store.
+
+    Tasks list, read and write the files, through PyArrow and with the credentials that it finds on
+    the executors. A root that PyArrow cannot open is refused here, before any task starts.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = files.qualified(spark, root)
-        self._arrow_uri = quote(re.sub(r"^s3[an]:", "s3:", self.root), safe="/:@")
+        self.root = root.rstrip("/") if re.match(r"\w+://\w", root) else files.qualified(spark, root)
+        self._tasks = ObjectTasks.at(self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> BronzeStore:
@@ -66,103 +73,60 @@ class BronzeStore:
     def put(self, objects: DataFrame) -> DataFrame:
         """Store each ``body`` under its unique ``object_key``, replacing what that key held.
 
-        Executors write the objects themselves, and each appears whole or not at all, so a task can
-        be lost or repeated at any point. A null body stores nothing. Returns the rows without their
-        bodies, as a receipt.
+        Each object appears whole or not at all, so a task can be lost or repeated at any point. A
+        null body stores nothing. Returns the rows without their bodies, as a receipt.
         """
-        receipt_schema = objects.drop("body").schema
-        return cut_lineage(objects.mapInArrow(_object_writer(self._arrow_uri), receipt_schema))
+        return cut_lineage(objects.mapInArrow(self._tasks.write, objects.drop("body").schema))
 
     def restore(self, objects: DataFrame, folders: Sequence[str]) -> None:
         """Put the pages of some snapshot folders back as files, unchanged, from a table of them."""
         self.put(pages_in(objects, folders).select("object_key", "body"))
 
-    def count_pages(self, folder: str) -> int:
-        """How many page files a snapshot folder has, empty files included."""
-        return files.count_matches(self.spark, f"{self.root}/{folder}/{_PAGE_GLOB}")
-
-    def read_pages(self, folders: Sequence[str]) -> DataFrame:
-        """The non-empty page files of some snapshot folders, which may be glob patterns.
+    def snapshot(self, folders: Sequence[str]) -> Snapshot:
+        """List the page files of some snapshot folders, a task for each, and count them meanwhile.
 
         Each multi-line file is one row, with its whole text as ``body``; ``models.pages`` then
         parses that with the declared schema. Nothing outside the folders is listed or opened.
         """
-        return self._read(folders, pathGlobFilter=_PAGE_GLOB)
+        figures = F.array(F.zeroifnull(F.sum("n_bytes")), *count_by_folder(folders))
+        found = pages_in(self._inside(self._as_entries(folders)), folders)
+        listed, measured = cut_and_measure(found, F.to_json(figures))
+        n_bytes, *counts = json.loads(measured)
+        return Snapshot(self._read(listed, n_bytes), dict(zip(folders, counts, strict=True)))
 
-    def follow_pages(self, prefixes: Sequence[str], pages_per_batch: int = 100_000) -> DataFrame:
-        """The non-empty page files of some feeds as a stream, whatever date they land under.
+    def list_objects(self, folders: Sequence[str]) -> DataFrame:
+        """``object_key``, ``written_at`` and ``n_bytes`` of every object in or below some folders.
 
-        A key is taken once: a page that a rerun replaces later does not come again.
+        The tree is walked level by level, with each level's folders spread over the tasks.
         """
-        options = {"pathGlobFilter": _PAGE_GLOB, "maxFilesPerTrigger": pages_per_batch}
-        days = f"{self.root}/{{{','.join(prefixes)}}}/*"
-        found = self.spark.readStream.load(days, "binaryFile", _FILE_SCHEMA, **options)
-        return self._as_objects(found)
+        is_folder, levels = F.col("n_bytes").isNull(), []
+        pending, n_pending = self._as_entries(folders), 1
+        while n_pending:
+            level, n_pending = cut_and_measure(self._inside(pending), F.count_if(is_folder))
+            levels.append(level.filter(~is_folder))
+            n_tasks = min(n_pending + 1, task_count(self.spark))
+            pending = level.filter(is_folder).repartition(n_tasks, "object_key")
+        return stack(levels)
+
+    def read_listed(self, listed: DataFrame) -> DataFrame:
+        """The objects that some stored rows of :meth:`list_objects` name."""
+        return self._read(listed, listed.agg(F.sum("n_bytes")).first()[0] or 0)
 
     def read_objects(self, folders: Sequence[str]) -> DataFrame:
         """Every object in or below some folders, pages or not, empty or not."""
-        # Spark's file sources skip empty files, so tasks look for those, a folder each.
-        names = small_frame(self.spark, [[folder] for folder in folders], "folder string")
-        empty = names.mapInArrow(_empty_object_finder(self._arrow_uri), OBJECT_SCHEMA)
-        return self._read(folders, recursiveFileLookup=True).unionByName(empty)
-
-    def _read(self, folders: Sequence[str], **options: object) -> DataFrame:
-        patterns = [f"{self.root}/{folder}" for folder in folders]
-        present = [pattern for pattern in patterns if files.count_matches(self.spark, pattern)]
-        if not present:
-            return small_frame(self.spark, [], OBJECT_SCHEMA)
-        return self._as_objects(self.spark.read.load(present, format="binaryFile", **options))
-
-    def _as_objects(self, found: DataFrame) -> DataFrame:
-        # Spark would give a task only a few dozen small files, and starting it would cost more
-        # than reading them.
-        return found.coalesce(task_count(self.spark)).select(
-            F.substr("path", F.lit(len(self.root) + 2)).alias("object_key"),
-            F.col("modificationTime").alias("written_at"),
-            F.col("content").cast("string").alias("body"),
-        )
+        return self.read_listed(self.list_objects(folders))
 
+    def _as_entries(self, folders: Sequence[str]) -> DataFrame:
+        return small_frame(self.spark, [[folder] for folder in folders], "object_key string")
 
-def _object_writer(uri: str) -> _Task:
-    """The task that writes objects. Spark's own writers cannot choose the name of a file."""
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = arrow_fs.FileSystem.from_uri(uri)
-        uploads_whole = file_system.type_name in ("s3", "gcs")
-        make_folder = cache(file_system.create_dir)
-        for batch in batches:
-            for key, body in zip(batch["object_key"].to_pylist(), batch["body"], strict=True):
-                if not body.is_valid:
-                    continue
-                if {"", ".", ".."} & set(key.split("/")):
-                    raise ValueError(f"not a key inside the store: {key!r}")
-                path = draft = f"{base}/{key}"
-                if not uploads_whole:
-                    folder = posixpath.dirname(path)
-                    make_folder(folder)
-                    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-                with file_system.open_output_stream(draft, compression=None) as stream:
-                    stream.write(body.as_buffer())
-                if draft != path:
-                    file_system.move(draft, path)
-            yield batch.drop_columns("body")
-
-    return write
-
-
-def _empty_object_finder(uri: str) -> _Task:
-    instant = pa.timestamp("us", "UTC")
-    schema = pa.schema({"object_key": pa.string(), "written_at": instant, "body": pa.string()})
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = arrow_fs.FileSystem.from_uri(uri)
-        for folder in (name for batch in batches for name in batch["folder"].to_pylist()):
-            below = arrow_fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=True)
-            found = [
-                {"object_key": file.path[len(base) + 1 :], "written_at": file.mtime, "body": ""}
-                for file in file_system.get_file_info(below)
-                if file.size == 0 and not file.base_name.startswith((".", "_"))
-            ]
-            yield pa.RecordBatch.from_pylist(found, schema)
-
-    return find
+    def _inside(self, folders: DataFrame) -> DataFrame:
+        return folders.mapInArrow(self._tasks.list_folders, ENTRY_SCHEMA)
+
+    def _read(self, listed: DataFrame, n_bytes: int) -> DataFrame:
+        worthwhile = min(task_count(self.spark), n_bytes // _MIN_TASK_BYTES)
+        return (
+            listed.select("object_key", "written_at")
+            .repartition(max(worthwhile, n_bytes // _MAX_TASK_BYTES + 1), "object_key")
+            .mapInArrow(self._tasks.read, "object_key string, written_at timestamp, body binary")
+            .withColumn("body", F.col("body").cast("string"))
+        )

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from reelmart.operators.ordering import range_sort
 from reelmart.session import scratch_path
 from reelmart.sources import files
+from reelmart.sources.declared import SILVER, Declaration
 from reelmart.sources.versions import Versions
 
 # Silver is laid out in this order, so that filters on these columns can skip files.
@@ -34,13 +35,17 @@ class Target(Protocol):
 
 @dataclass(frozen=True)
 class Namespace:
-    """A catalog schema whose tables are Parquet folders under ``location``."""
+    """A catalog schema whose tables are Parquet folders under ``location``.
+
+    The descriptions in ``declared`` go into the catalog with the schema and with each table.
+    """
 
     spark: SparkSession
     name: str
     location: str
     sort_keys: Sequence[str] = ()
     rows_per_file: int = ROWS_PER_FILE
+    declared: Declaration = Declaration()
 
     def open(self) -> Namespace:
         """Create the schema if it is missing, with the tables that ``location`` already holds.
@@ -52,7 +57,8 @@ class Namespace:
             if files.qualified(self.spark, held) != files.qualified(self.spark, self.location):
                 raise ValueError(f"the schema {self.name} already belongs to {held}; use a prefix")
             return self
-        self._run(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION :path", self.location)
+        creation = f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION :path"
+        self._run(creation, self.location, self.declared.description)
         for table in self._written_tables():
             if current := self.current_folder(table):
                 self.attach(table, current, self.spark.read.parquet(current).schema)
@@ -76,6 +82,15 @@ class Namespace:
         latest = versions.latest()
         return None if latest is None else versions.committed([latest])[latest]
 
+    def version(self, table: str) -> int:
+        """The number of the write that a table shows; 0 for data that was attached from outside."""
+        numbers = {folder: number for number, folder in self._versions(table).committed().items()}
+        return numbers.get(self._attached_path(table), 0)
+
+    def description(self, table: str) -> str | None:
+        """What the catalog says about a table or view."""
+        return self._details(table).get("comment")
+
     def superseded_folders(self) -> list[str]:
         """The folders of earlier and of failed writes, which no table reads any more."""
         return [
@@ -113,8 +128,12 @@ class Namespace:
                 self._run(f"ALTER TABLE {name} SET LOCATION :path", path)
                 return
             self.drop(table)
-        columns = schema.toNullable().toDDL()
-        self._run(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION :path", path)
+        described, declared = T.StructType(), self.declared.columns(table)
+        for field in schema.toNullable():
+            notes = {"comment": declared[field.name].description} if field.name in declared else {}
+            described.add(field.name, field.dataType, metadata=notes)
+        creation = f"CREATE TABLE {name} ({described.toDDL()}) USING parquet LOCATION :path"
+        self._run(creation, path, self.declared.tables[table].description if declared else "")
 
     def drop(self, table: str) -> None:
         """Take a table out of the catalog, if it is there."""
@@ -127,15 +146,19 @@ class Namespace:
     def _written_tables(self) -> list[str]:
         return [posixpath.basename(p) for p in files.matches(self.spark, f"{self.location}/*")]
 
-    def _attached_path(self, table: str) -> str:
+    def _details(self, table: str) -> dict:
         [details] = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)} AS JSON").first()
-        return files.qualified(self.spark, json.loads(details)["location"])
+        return json.loads(details)
+
+    def _attached_path(self, table: str) -> str:
+        return files.qualified(self.spark, self._details(table)["location"])
 
     def _versions(self, table: str) -> Versions:
         return Versions(self.spark, f"{self.location}/{table}")
 
-    def _run(self, statement: str, path: str) -> None:
-        self.spark.sql(statement, args={"path": files.qualified(self.spark, path)})
+    def _run(self, statement: str, path: str, comment: str = "") -> None:
+        arguments = {"path": files.qualified(self.spark, path), "comment": comment}
+        self.spark.sql(f"{statement} COMMENT :comment" if comment else statement, args=arguments)
 
 
 @dataclass(frozen=True)
@@ -154,7 +177,7 @@ class Warehouse:
     @cached_property
     def silver(self) -> Namespace:
         """The clean tables of films and series."""
-        return self._layer("silver", SILVER_SORT_KEYS)
+        return self._layer("silver", sort_keys=SILVER_SORT_KEYS, declared=SILVER)
 
     @cached_property
     def staging(self) -> Namespace:
@@ -166,5 +189,5 @@ class Warehouse:
         """The tables that dashboards read."""
         return self._layer("mart")
 
-    def _layer(self, name: str, sort_keys: Sequence[str] = ()) -> Namespace:
-        return Namespace(self.spark, self.prefix + name, f"{self.root}/{name}", sort_keys).open()
+    def _layer(self, name: str, **settings) -> Namespace:
+        return Namespace(self.spark, self.prefix + name, f"{self.root}/{name}", **settings).open()

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from reelmart.catalogue import TITLE_COLUMNS
+from reelmart.catalogue import FEEDS, TITLE_COLUMNS
 from reelmart.functions.dates import days_late
 from reelmart.models import pages
+from reelmart.session import small_frame
+from reelmart.sources.bronze import OBJECT_SCHEMA, BronzeStore
+from reelmart.sources.objects import ENTRY_SCHEMA
 from reelmart.streaming.job import StreamJob, first_deliveries
 from reelmart.streaming.sinks import BatchTable
 
@@ -20,12 +24,17 @@ class PageIngest(StreamJob):
     """
 
     def __init__(self, objects: DataFrame, root: str) -> None:
+        super().__init__(self.parse(objects), root)
+        self.records = BatchTable(self.spark, f"{root}/records", self._flat(self.updates).schema)
+        self.log = BatchTable(self.spark, f"{root}/pages", self._logged(self.updates).schema)
+
+    @staticmethod
+    def parse(objects: DataFrame) -> DataFrame:
+        """The pages among some objects, as :meth:`apply` takes them."""
         parsed = pages.parse_bodies(pages.select_pages(objects), pages.feed_fields())
         unreadable = F.col("results").isNull()
         flagged = {"quarantined": unreadable, "body": F.when(unreadable, F.col("body"))}
-        super().__init__(parsed.withColumns(flagged), root)
-        self.records = BatchTable(self.spark, f"{root}/records", self._flat(self.updates).schema)
-        self.log = BatchTable(self.spark, f"{root}/pages", self._logged(self.updates).schema)
+        return parsed.withColumns(flagged)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -67,6 +76,48 @@ class PageIngest(StreamJob):
         return parsed.select("object_key", *pages.SNAPSHOT, "written_at", "quarantined", "body")
 
 
+class PageFollower(StreamJob):
+    """Runs a :class:`PageIngest` on the page files of a store, whatever date they land under.
+
+    Spark's file stream would list the store on one machine and skip empty files. So this stream is
+    only a clock: at each tick, tasks list the store and the pages not yet taken are read. A key is
+    taken once; a page that a rerun replaces later does not come again.
+    """
+
+    def __init__(self, store: BronzeStore, root: str) -> None:
+        clock = store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        super().__init__(clock, root)
+        self.store = store
+        self.ingest = PageIngest(small_frame(self.spark, [], OBJECT_SCHEMA), root)
+        self.claims = BatchTable(self.spark, f"{root}/claims", T.StructType.fromDDL(ENTRY_SCHEMA))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self._take_new_pages()
+
+    def catch_up(self) -> DataFrame:
+        self._take_new_pages()
+        return self.result()
+
+    def result(self) -> DataFrame:
+        return self.ingest.result()
+
+    def _take_new_pages(self) -> None:
+        """Claim the new keys before reading them, so that a stopped batch is redone alike."""
+        last = self.claims.versions.latest()
+        if last != self.ingest.log.versions.latest():
+            self._take(last)
+        listed = pages.select_pages(self.store.list_objects([feed.prefix for feed in FEEDS]))
+        new = listed.join(self.claims.read(), "object_key", "anti")
+        if not new.isEmpty():
+            number = 0 if last is None else last + 1
+            self.claims.write(number, new)
+            self._take(number)
+
+    def _take(self, number: int) -> None:
+        objects = self.store.read_listed(self.claims.read([number]))
+        self.ingest.apply(PageIngest.parse(objects), number)
+
+
 class RecordDedup(StreamJob):
     """Appends each record once, however often it is delivered, and says how late it came.
 

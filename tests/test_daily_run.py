@@ -12,7 +12,7 @@ import pytest
 from reelmart.catalogue import FEEDS, MOVIE, SERIES
 from reelmart.models.marts import LANGUAGE_TABLE
 from reelmart.plans import modelling
-from reelmart.plans.daily import DailyRun
+from reelmart.plans.daily import DailyRun, lineage_entries
 from reelmart.plans.ingest import ingest
 from reelmart.plans.lineage import dataset_events, run_events
 from reelmart.plans.load import MissingSnapshot, SilverLoad
@@ -22,6 +22,7 @@ from reelmart.sources.archive import PageArchive
 from reelmart.sources.bronze import BronzeStore
 from reelmart.sources.capture import RUN_DATE, Capture
 from reelmart.sources.feeds import PagedFeeds
+from reelmart.sources.jdbc import JdbcSchema
 from reelmart.sources.warehouse import Namespace, Warehouse
 from tests import made_up
 
@@ -138,13 +139,31 @@ def test_example_lineage_leads_from_the_feeds_to_the_marts(example):
     assert len({uuid.UUID(document["run"]["runId"]) for document in documents}) == 5
 
 
+def test_example_lineage_shows_each_mart_reading_both_views(example):
+    events = dataset_events(lineage_entries(example.warehouse)).filter("direction = 'read'")
+    reads = set(events.select("stage", "dataset").collect())
+    assert {(m, f"staging:{v}") for m in modelling.MARTS for v in modelling.VIEWS} <= reads
+
+
+def test_silver_in_a_database_gives_the_same_marts(spark, example):
+    database = JdbcSchema.embedded(spark, f"test_{uuid.uuid4().hex}")
+    run = replace(example, warehouse=Warehouse.scratch(spark), database=database)
+    run.run(stop_after="load_movies")
+    assert database.read(MOVIE.table).count() == 5
+    assert run.warehouse.silver.current_folder(MOVIE.table) is None
+    assert run.run() == ALL_STAGES[2:]
+    for read in (modelling.read_ranking, modelling.read_languages):
+        assert read(run.warehouse).collect() == read(example.warehouse).collect()
+
+
 def test_a_failed_page_is_reported_and_the_others_are_stored(spark, tmp_path):
     failed = made_up.response(9, FEEDS[0].endpoint, None, page=2, http_status=503)
     run = run_on(spark, tmp_path, [*made_up.one_page_per_feed(), failed], require_all_pages=True)
     outcome = ingest(run.source, run.store, RUN_DATE)
     assert not outcome.ok
     assert ("total", 4, 4, 1) in outcome.report.collect()
-    assert [run.store.count_pages(feed.folder(RUN_DATE)) for feed in FEEDS] == [1, 1, 1, 1]
+    folders = [feed.folder(RUN_DATE) for feed in FEEDS]
+    assert run.store.snapshot(folders).n_pages == dict.fromkeys(folders, 1)
     with pytest.raises(DataError):
         run.run()
     assert recorded(run) == [("ingest", "failed")]

@@ -8,22 +8,29 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.analytics.sketches import ReachSummaries
 from reelmart.catalogue import MOVIE
+from reelmart.functions.dates import days_late
 from reelmart.history.changes import update_versions, versions
+from reelmart.models import marts
 from reelmart.models.pages import select_pages
 from reelmart.models.silver import clean_days
 from reelmart.named_queries import plain_sql, with_shared_steps
-from reelmart.plans import queries
+from reelmart.plans import modelling, queries, tables
 from reelmart.plans.backfill import SilverHistory
+from reelmart.plans.dictionary import column_dictionary
 from reelmart.plans.housekeeping import Retention, compact, manifest, verify
+from reelmart.plans.lineage import dataset_events, upstream_datasets
 from reelmart.plans.load import SilverLoad
 from reelmart.plans.outcome import DataError
 from reelmart.plans.quarantine import sort_records
+from reelmart.plans.repair import SilverRepair
+from reelmart.plans.restatement import RestatedHistory
 from reelmart.plans.upsert import action_counts, upsert_silver
 from reelmart.sources.archive import PageArchive
 from reelmart.sources.capture import RUN_DATE, Capture
 from reelmart.sources.partitioned import DailyTable
-from reelmart.sources.warehouse import Warehouse
+from reelmart.sources.warehouse import Namespace, Warehouse
 from tests import made_up
 from tests.comparing import assert_same_rows, run_sql, step
 
@@ -66,6 +73,108 @@ def test_backfill_goes_on_after_a_stop_and_redoes_days_alone(spark, tmp_path, mo
     assert held() == [(DAYS[0], 0), (DAYS[1], 71)]
 
 
+def test_backfill_reopens_the_days_that_late_records_touch(spark, tmp_path):
+    punctual = [made_up.record(n, n, day, page=2) for n, day in enumerate(DAYS)]
+    late = [made_up.record(8, 8, DAYS[0]), made_up.record(9, 2, DAYS[2], vote_count=0)]
+    history = SilverHistory(spark, str(tmp_path / "history"))
+    history.backfill(records_of(spark, tmp_path / "first", *punctual))
+    everything = records_of(spark, tmp_path / "second", *punctual, *late)
+    assert history.backfill(everything) == [DAYS[0], DAYS[2]]
+    assert history.backfill(everything) == []
+    assert sorted(row.id for row in history.table.read().collect()) == [0, 1, 8]
+
+
+def test_a_restated_history_equals_a_backfill_even_after_a_stop(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    records = Capture(spark, awkward_dir).records()
+    is_late = days_late(F.col("landed_at"), F.col("ingest_date")) > 0
+    restated = RestatedHistory(spark, str(tmp_path / "restated"))
+    restated.publish(records)
+    assert restated.corrections().isEmpty()
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(DailyTable, "replace_days")
+        restated.restate(records.filter(is_late))
+    assert restated.restate(records.filter(is_late)) != []
+    assert restated.restate(records.filter(is_late)) == []
+
+    expected = run_sql(awkward_dir, plain_sql(queries.silver_restatement))
+    assert_same_rows(restated.corrections(), expected)
+    whole = queries.silver_backfill(spark, awkward_dir)
+    assert Counter(restated.history().collect()) == Counter(whole.collect())
+
+
+def test_a_day_with_late_records_only_is_corrected_too(spark, tmp_path):
+    late = made_up.record(1, 5, DAYS[0], landed_at=made_up.at(DAYS[1]))
+    folder = made_up.write_capture(tmp_path, movie_records=[late])
+    corrections = queries.silver_restatement(spark, folder)
+    assert corrections.collect() == [("movie", DAYS[0], 5, "added", None, 1, None, 8.0)]
+
+
+def test_a_stopped_and_repeated_repair_keeps_every_row_once(spark, awkward_dir, monkeypatch):
+    capture = Capture(spark, awkward_dir)
+    repair = SilverRepair(capture.warehouse())
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(Namespace, "replace")
+        repair.run()
+    assert repair.run().ok
+    folder = repair.warehouse.silver.current_folder(MOVIE.table)
+    assert repair.run().ok and repair.warehouse.silver.current_folder(MOVIE.table) == folder
+    kept, removed = repair.warehouse.silver.read(MOVIE.table), repair.quarantine(MOVIE)
+    both = kept.unionByName(removed.drop("outcome"))
+    assert Counter(both.collect()) == Counter(capture.silver(MOVIE).collect())
+
+
+def test_the_dictionary_keeps_its_descriptions_through_a_reload(spark, awkward_dir):
+    capture = Capture(spark, awkward_dir)
+    warehouse = capture.warehouse()
+    modelling.build_models(warehouse)
+    entries = column_dictionary(warehouse).collect()
+    tables.fill_tables(warehouse.silver, capture.silver_tables())
+    assert column_dictionary(warehouse).collect() == entries and len(entries) == 59
+    assert spark.catalog.getDatabase(warehouse.silver.name).description
+
+    films = {row.column_name: row for row in entries if row[:2] == ("silver", MOVIE.table)}
+    assert [(row.position, name) for name, row in films.items()] == [
+        *enumerate(MOVIE.silver_schema.names, start=1)
+    ]
+    assert {row.n_rows for row in films.values()} == {capture.silver(MOVIE).count()}
+    assert [row.rules for row in entries if row.rules] == ["not_null,unique", "not_null"] * 2
+    described = [films[name] for name in ("id", "title", "vote_average", "ingested_at")]
+    texts = {films["id"].relation_description, *(row.column_description for row in described)}
+    assert len(texts) == 5 and all(texts) and "0 to 10" in films["vote_average"].column_description
+
+
+def test_lineage_follows_each_models_latest_completed_build(spark, awkward_dir, monkeypatch):
+    warehouse = Capture(spark, awkward_dir).warehouse()
+    modelling.build_with_lineage(warehouse, RUN_DATE)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(marts, "ranking")
+        modelling.build_with_lineage(warehouse, RUN_DATE)
+    entries = modelling.model_ledger(warehouse).table()
+    events = set(dataset_events(entries)["stage", "attempt", "event_type", "run_id"].collect())
+    assert Counter(event.event_type for event in events) == {"START": 8, "COMPLETE": 7, "FAIL": 1}
+
+    attempts = {event.run_id: event.attempt for event in events if event.event_type == "START"}
+    found = upstream_datasets(entries).collect()
+    assert Counter(row.distance for row in found) == {1: 6, 2: 4}
+    names = {name for row in found for name in row[:2]}
+    sizes = {name: spark.table(warehouse.prefix + name).count() for name in names}
+    for row in found:
+        assert attempts[row.run_id] == (1 if row.model == "mart.fct_top_content" else 2)
+        assert (row.model_rows, row.upstream_rows) == (sizes[row.model], sizes[row.upstream])
+
+
+def test_summaries_made_in_parts_equal_those_made_at_once(spark, awkward_dir, tmp_path):
+    records = Capture(spark, awkward_dir).records()
+    whole, parts = (ReachSummaries(spark, str(tmp_path / name)) for name in ("whole", "parts"))
+    whole.summarize(records)
+    late, is_film = F.col("record_id") % 3 == 0, F.col("content_type") == MOVIE.name
+    for part in (~late & is_film, ~late & ~is_film, late, late):
+        parts.summarize(records.filter(part))
+    assert sorted(parts.reach().collect()) == sorted(whole.reach().collect())
+
+
 def test_merging_again_changes_no_row(spark, awkward_dir):
     capture = Capture(spark, awkward_dir)
     silver = capture.warehouse().silver
@@ -90,6 +199,18 @@ def test_adding_days_to_versions_equals_building_them_anew(spark, awkward_dir):
     assert Counter(stored.collect()) == Counter(versions(clean).collect())
 
 
+def test_a_late_or_corrected_middle_day_equals_building_versions_anew(spark, awkward_dir):
+    clean = clean_days(Capture(spark, awkward_dir).records())
+    days = sorted(day for (day,) in clean.select("ingest_date").distinct().collect())
+    in_middle, mart = F.col("ingest_date") == days[len(days) // 2], Warehouse.scratch(spark).mart
+    update_versions(mart, clean.filter(~in_middle))
+    stored = update_versions(mart, clean.filter(in_middle))
+    assert Counter(stored.collect()) == Counter(versions(clean).collect())
+    corrected = clean.filter(~in_middle | (F.col("id") % 2 == 0))
+    stored = update_versions(mart, corrected.filter(in_middle))
+    assert Counter(stored.collect()) == Counter(versions(corrected).collect())
+
+
 def test_every_record_is_either_clean_or_quarantined(spark, awkward_dir, tmp_path):
     records = Capture(spark, awkward_dir).records()
     stored = sort_records(records, str(tmp_path))

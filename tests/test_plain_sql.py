@@ -21,7 +21,12 @@ NEED_PAGES = {
     "daily_refresh_restart",
     "run_lineage",
 }
-ONE_ROW_PER_COLUMN = {"column_profile", "create_silver_tables"}
+FIXED_SIZES = {
+    "column_profile": 23,
+    "create_silver_tables": 23,
+    "data_dictionary": 59,
+    "model_lineage": 10,
+}
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -36,8 +41,8 @@ def test_query_copes_with_empty_tables(spark, empty_dir, name):
     if name in NEED_PAGES:
         with pytest.raises(MissingSnapshot):
             query(spark, empty_dir)
-    elif name in ONE_ROW_PER_COLUMN:
-        assert len(query(spark, empty_dir).collect()) == 23
+    elif name in FIXED_SIZES:
+        assert len(query(spark, empty_dir).collect()) == FIXED_SIZES[name]
     elif name in STATED:
         assert_same_rows(query(spark, empty_dir), run_sql(empty_dir, plain_sql(query)))
     else:

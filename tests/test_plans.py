@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from types import SimpleNamespace
 
 import pytest
 
+from reelmart.catalogue import FEEDS, MOVIE
 from reelmart.models.silver import clean_days
 from reelmart.named_queries import all_queries
+from reelmart.operators.ordering import range_sort
+from reelmart.plans import load
 from reelmart.plans.backfill import SilverHistory
-from reelmart.session import shared_folder
+from reelmart.session import cut_lineage, shared_folder, small_frame
+from reelmart.sources.bronze import BronzeStore
 from reelmart.sources.capture import RUN_DATE, Capture
+from reelmart.sources.warehouse import Warehouse
+from tests import made_up
 from tests.comparing import plan_of
 
 
@@ -46,6 +53,41 @@ def test_filters_reach_the_scan(plan):
     assert "popular/2026-05-06/" in lines_with(plan("ranking_provenance"), "PushedFilters")
 
 
+@pytest.mark.parametrize("name", ["project_schema", "union_feeds"])
+def test_only_the_film_folders_are_scanned(plan, name):
+    pushed = lines_with(plan(name), "PushedFilters").splitlines()
+    assert all("StringStartsWith(object_key,raw/movies/" in line for line in pushed)
+    assert pushed and not any("raw/series" in line for line in pushed)
+
+
+def test_only_each_pages_best_body_is_shuffled_and_only_once(plan):
+    text = plan("paged_feed_scan")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert sum("latest" in columns or "body" in columns for columns in shuffled) == 1
+    assert "row_number(), 1, Partial" in text
+
+
+def test_a_range_sort_with_ties_sorts_once(spark, awkward_dir):
+    rows = range_sort(Capture(spark, awkward_dir).silver(MOVIE), ["release_date"], ties=True)
+    assert plan_of(rows).count(") Sort") == 1
+
+
+def test_a_load_stores_only_the_rows_and_texts_that_it_keeps(spark, monkeypatch):
+    body = made_up.page(made_up.title(1, overview="x" * 5000), made_up.title(2, vote_count=0))
+    pages = [(f"{feed.folder(RUN_DATE)}/page_1.json", body) for feed in FEEDS]
+    store, stored = BronzeStore.scratch(spark), []
+    store.put(small_frame(spark, pages, "object_key string, body string"))
+
+    def remember(rows):
+        stored.append(cut_lineage(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(load, "cut_lineage", remember)
+    counts = load.SilverLoad(store, Warehouse.scratch(spark).silver, RUN_DATE).run([MOVIE])
+    assert counts == [(MOVIE.table, 2, 4, 1)]
+    assert [len(row.overview) for rows in stored for row in rows.collect()] == [2000]
+
+
 def test_completeness_reads_no_body(plan):
     assert "body" not in lines_with(plan("snapshot_completeness"), "ReadSchema")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from dataclasses import replace
 from datetime import timedelta
 from email.message import Message
 from pathlib import Path
@@ -20,7 +21,7 @@ from reelmart.named_queries import with_shared_steps
 from reelmart.plans import tables
 from reelmart.plans.queries import create_silver_tables, sorted_write
 from reelmart.session import small_frame
-from reelmart.sources import service
+from reelmart.sources import files, service
 from reelmart.sources.bronze import BronzeStore
 from reelmart.sources.capture import RUN_DATE, Capture
 from reelmart.sources.feeds import PagedFeeds
@@ -61,6 +62,34 @@ class TestFeeds:
             (4, 3, None),
         ]
 
+    @pytest.mark.parametrize("max_pages, lengths", [(None, (10, 1)), (3, (3, 1))])
+    def test_a_crawl_goes_as_far_as_announced_like_its_log(
+        self, spark, tmp_path, max_pages, lengths
+    ):
+        # The first feed grows from eight pages to ten during the crawl.
+        totals = {FEEDS[0]: [8] * 5 + [10] * 5, FEEDS[2]: [1]}
+        for feed, announced in totals.items():
+            Path(f"{tmp_path}{feed.endpoint}").mkdir(parents=True)
+            for number, total in enumerate(announced, start=1):
+                body = json.dumps({"page": number, "results": [], "total_pages": total})
+                Path(f"{tmp_path}{feed.endpoint}/{number}").write_text(body)
+        url = tmp_path.as_uri() + "{endpoint}/{page}"
+        live = PagedFeeds(spark, url, list(totals), max_pages=max_pages)
+        log = live.responses(RUN_DATE)
+        assert log.select("response_id").distinct().count() == log.count()
+        log.write.parquet(str(tmp_path / "log"))
+        pages = replace(live, location=str(tmp_path / "log")).pages(RUN_DATE).dropna(subset="body")
+        assert sorted(pages.select("feed_key", "page").collect()) == [
+            (feed.feed_key, number + 1)
+            for feed, length in zip(totals, lengths, strict=True)
+            for number in range(length)
+        ]
+
+    def test_a_feed_of_unknown_length_needs_a_page_limit(self, spark, tmp_path):
+        (tmp_path / "1").write_text(made_up.page())
+        with pytest.raises(ValueError, match="set max_pages"):
+            PagedFeeds(spark, tmp_path.as_uri() + "/{page}", FEEDS[:1]).pages(RUN_DATE)
+
     def test_the_access_key_is_sent_but_never_logged(self, monkeypatch):
         asked = []
 
@@ -114,8 +143,22 @@ class TestBronze:
         on_disk = {f"d/{file.name}": file.read_bytes().decode() for file in (root / "d").iterdir()}
         assert on_disk == held
         assert dict(store.read_objects(["d", "none"])["object_key", "body"].collect()) == held
-        assert {row.body for row in store.read_pages(["d"]).collect()} == {"new", 'é🎬\r\n"'}
-        assert (store.count_pages("d"), store.count_pages("none")) == (3, 0)
+        snapshot = store.snapshot(["d", "none"])
+        assert sorted(row.body for row in snapshot.pages.collect()) == ["", "new", 'é🎬\r\n"']
+        assert snapshot.n_pages == {"d": 3, "none": 0}
+
+    def test_only_tasks_list_the_store(self, spark, tmp_path, monkeypatch):
+        store = BronzeStore(spark, str(tmp_path))
+        held = {f"raw/{n % 3}/{n % 5}/page_{n}.json": "x" * n for n in range(1, 40)}
+        store.put(small_frame(spark, held.items(), self.SCHEMA))
+        monkeypatch.delattr(files, "_locate")
+        objects, pages = store.read_objects(["raw"]), store.snapshot(["raw/1/1"]).pages
+        assert dict(objects["object_key", "body"].collect()) == held and pages.count() == 3
+        assert objects.inputFiles() == pages.inputFiles() == []
+
+    def test_a_root_that_tasks_cannot_reach_is_refused_at_once(self, spark):
+        with pytest.raises(ValueError, match="not supported"):
+            BronzeStore(spark, "oss://made-up-bucket/bronze")
 
     def test_a_key_cannot_leave_the_store(self, spark, tmp_path):
         store = BronzeStore(spark, str(tmp_path / "store"))

@@ -16,7 +16,7 @@ from reelmart.sources.capture import RUN_DATE, Capture
 from reelmart.streaming import queries
 from reelmart.streaming.alerts import RatingCrossings
 from reelmart.streaming.catalogue import LanguageShare, TopContent
-from reelmart.streaming.intake import PageIngest, RecordDedup
+from reelmart.streaming.intake import PageFollower, RecordDedup
 from reelmart.streaming.monitoring import FetchSessions
 from reelmart.streaming.sinks import UpsertTable
 from reelmart.streaming.wiring import STREAM_JOBS
@@ -123,7 +123,7 @@ def test_page_files_are_picked_up_as_they_land(spark, tmp_path):
 
     def taken_after(*objects: tuple[str, str]) -> list[tuple]:
         store.put(small_frame(spark, objects, "object_key string, body string"))
-        job = PageIngest(store.follow_pages([f.prefix for f in FEEDS]), str(tmp_path / "out"))
+        job = PageFollower(store, str(tmp_path / "out"))
         return [row[2:] for row in sorted(job.catch_up().collect())]
 
     body = made_up.page(made_up.title(1), None)
@@ -132,6 +132,69 @@ def test_page_files_are_picked_up_as_they_land(spark, tmp_path):
     # A late page that is cut short, made up for the test.
     late = (f"{FEEDS[0].folder(DAY_1)}/page_1.json", body[:-1])
     assert taken_after(late) == [(DAY_1, 1, 1, 0, 0), (DAY_2, 1, 0, 2, 1)]
+    empty = (f"{FEEDS[0].folder(DAY_2)}/page_2.json", "")
+    assert taken_after(empty)[1] == (DAY_2, 2, 1, 2, 1)
+
+
+def test_a_follower_that_stopped_halfway_takes_each_page_once(spark, tmp_path):
+    store, root = BronzeStore(spark, str(tmp_path / "bronze")), str(tmp_path / "out")
+
+    def land(number: int) -> None:
+        page = (f"{FEEDS[0].folder(DAY_1)}/page_{number}.json", made_up.page(made_up.title(number)))
+        store.put(small_frame(spark, [page], "object_key string, body string"))
+
+    def stop(batch_id, rows):
+        raise OSError("stopped after the records, before the log")
+
+    land(1)
+    crashing = PageFollower(store, root)
+    crashing.ingest.log.write = stop
+    with pytest.raises(StreamingQueryException, match="stopped after the records"):
+        crashing.start(processingTime="1 second").awaitTermination(120)
+    land(2)
+    assert [row[3:] for row in PageFollower(store, root).catch_up().collect()] == [(2, 0, 2, 2)]
+
+
+def rows_read(spark) -> dict[int, int]:
+    """How many rows each of the session's latest stages has read from files."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, quantiles, None)
+    latest = (stages.apply(n) for n in range(min(stages.size(), 200)))
+    return {stage.stageId(): stage.inputRecords() for stage in latest}
+
+
+@pytest.mark.parametrize("name", ["language_share", "rating_crossings", "new_titles"])
+def test_a_batch_of_one_record_reads_little_of_a_large_table(spark, capture, tmp_path, name):
+    n_titles = 100_000
+    made_up.add_file(capture.folder, "warehouse_movies", [{"id": n} for n in range(n_titles)])
+    made_up.add_file(capture.folder, "movie_records", [record(n, n) for n in range(n_titles)])
+    job = STREAM_JOBS[name](capture, str(tmp_path / "out"))
+    job.catch_up()
+    before = rows_read(spark)
+    changed = record(n_titles, 7, DAY_2, vote_average=1.0, original_language="xx")
+    made_up.add_file(capture.folder, "movie_records", [changed])
+    result = job.catch_up()
+    n_read = sum(n for stage, n in rows_read(spark).items() if stage > max(before))
+    assert 0 < n_read < n_titles / 20
+    assert result.count() == {"language_share": 2, "rating_crossings": 1, "new_titles": 0}[name]
+
+
+def test_small_changes_are_merged_without_rewriting_the_table(spark, tmp_path):
+    def rows(keys, value):
+        return small_frame(spark, [(key, value) for key in keys], "k int, v int")
+
+    table = UpsertTable(spark, str(tmp_path), rows([], 0).schema, ["k"], fold_every=1)
+    table.upsert(0, rows(range(20), 0))
+    table.upsert(1, rows([1], 1), cleared=rows([2], 1))
+    table.upsert(2, rows([3], 2))
+    assert len(list((tmp_path / "folded").iterdir())) == 1
+    sought = rows(range(5), 0).select("k")
+    assert dict(table.read(only=sought).collect()) == {0: 0, 1: 1, 3: 2, 4: 0}
+    table.upsert(3, rows(range(10, 20), 3))
+    assert len(list((tmp_path / "folded").iterdir())) == 2
+    assert table.read().count() == 19
 
 
 def test_an_upsert_table_reads_the_same_across_folds(spark, tmp_path):
