@@ -34,6 +34,8 @@ def all_queries() -> dict[str, Query]:
 def plain_sql(query: Query) -> str | None:
     """The statement for a query over a capture's tables, or None if it has none."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return with_shared_steps(statement.read_text("utf-8")) if statement.is_file() else None
 

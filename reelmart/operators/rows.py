@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import count
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,6 +17,12 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def free_name(rows: DataFrame, stem: str = "_work") -> str:
+    """A name, or a prefix of names, for working columns that no column of ``rows`` begins with."""
+    names = (f"{stem}{number}" for number in count())
+    return next(name for name in names if not any(c.lower().startswith(name) for c in rows.columns))
+
+
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Deal rows out evenly, ahead of work that costs far more per row than a shuffle does.
 
@@ -40,7 +47,8 @@ def top_per_key(
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Copies are dropped before the shuffle, see :func:`top_per_key`."""
-    return top_per_key(rows, keys, order, 1, "_place").drop("_place")
+    place = free_name(rows, "_place")
+    return top_per_key(rows, keys, order, 1, place).drop(place)
 
 
 def first_by(order: Sequence[Column | str], *columns: Column | str) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.rows import free_name
 from reelmart.session import MAX_BROADCAST_BYTES, cut_and_measure, cut_and_weigh, task_count
 
 HOT_KEY_ROWS = 10_000
@@ -45,8 +46,10 @@ class HotKeys:
 
     def mark(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a column that says whether a row's key is hot. Nothing is shuffled for it."""
-        marked = rows.join(F.broadcast(self._listed), self._key == F.col("_hot_key"), "left")
-        return marked.withColumn(name, F.col("_hot_key").isNotNull()).drop("_hot_key")
+        listed = free_name(rows, "_listed")
+        hot_keys = F.broadcast(self._listed.toDF(listed))
+        marked = rows.join(hot_keys, self._key == F.col(listed), "left")
+        return marked.withColumn(name, F.col(listed).isNotNull()).drop(listed)
 
 
 def per_key(
@@ -107,8 +110,9 @@ def salted_join(
     if not hot:
         return rows.join(lookup, keys, how)
 
-    n_salts = F.when(F.col("_hot"), 4 * task_count(rows.sparkSession)).otherwise(1)
-    salted = hot.mark(rows, "_hot").withColumn("_salt", F.spark_partition_id() % n_salts)
+    is_hot, salt = free_name(rows, "_hot"), free_name(rows, "_salt")
+    n_salts = F.when(F.col(is_hot), 4 * task_count(rows.sparkSession)).otherwise(1)
+    salted = hot.mark(rows, is_hot).withColumn(salt, F.spark_partition_id() % n_salts)
     every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    repeated = hot.mark(lookup, "_hot").withColumn("_salt", every_salt)
-    return salted.drop("_hot").join(repeated.drop("_hot"), [*keys, "_salt"], how).drop("_salt")
+    repeated = hot.mark(lookup, is_hot).withColumn(salt, every_salt)
+    return salted.drop(is_hot).join(repeated.drop(is_hot), [*keys, salt], how).drop(salt)
