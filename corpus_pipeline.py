@@ -19,6 +19,9 @@ from reelmart.session import store
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+# Fifty short words. A passage of more words than that should not be trained on twice.
+MIN_REPEAT_BYTES = 250
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are null, have no letter or are in none of the labelled languages.
@@ -38,7 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Other rows stay, those with a null or empty text too. ``n_chars`` is counted anew.
     """
-    rest = remove_repeats(docs.select(*COLUMNS))
+    rest = remove_repeats(docs.select(*COLUMNS), MIN_REPEAT_BYTES)
     return rest.withColumn("n_chars", F.length("text").cast("long"))
 
 
