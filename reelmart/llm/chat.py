@@ -12,12 +12,19 @@ are ignored, and texts of any length stay whole.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_PREFIX = ("n_turns", "hash_a", "hash_b")
+from reelmart.operators.ordering import number_rows
+from reelmart.operators.skew import lookup_join, per_key
+
+PART_TURNS = 10_000
+
+_LANES = ("hash_a", "hash_b")
+_PART = ("conv_id", "part")
 
 
 @dataclass(frozen=True)
@@ -33,57 +40,62 @@ class ChatTemplate:
 CHATML = ChatTemplate()
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
+def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """``conv_id``, ``n_turns`` and ``n_copies`` of the conversations that begin no longer one.
 
     Of equal conversations the lowest id stays. Only hashes are shuffled, and equal ones are merged
     before they are, so an opening that most conversations share is no hot key.
     """
-    hashed = _tidy(turns).select("conv_id", "turn", "content_a", "content_b")
-    so_far = _turns_so_far()
-    once = hashed.repartition("conv_id").distinct()
-    numbered = once.withColumn("n_turns", F.count("*").over(so_far))
-
     # The 128-bit hash of a prefix rolls on by one term per turn, which binds content to position.
-    prefixes = numbered.select(
-        "conv_id",
-        "n_turns",
-        F.bit_xor(F.xxhash64("n_turns", "content_a")).over(so_far).alias("hash_a"),
-        F.bit_xor(F.xxhash64("n_turns", "content_b")).over(so_far).alias("hash_b"),
-        (F.col("n_turns") == F.count("*").over(Window.partitionBy("conv_id"))).alias("is_whole"),
+    terms = _numbered(_tidy(turns).drop("role", "text"), part_turns).withColumns(
+        {lane: F.xxhash64("n_before", lane) for lane in _LANES}
+    )
+    folded = [F.bit_xor(lane).alias(lane) for lane in _LANES]
+    earlier_parts = _earlier(["conv_id"], "part")
+    carries = [F.bit_xor(lane).over(earlier_parts).alias(f"carried_{lane}") for lane in _LANES]
+    parts = terms.groupBy(*_PART).agg(*folded).select(*_PART, *carries)
+
+    def rolled(lane: str) -> Column:
+        in_part = F.bit_xor(lane).over(_earlier(_PART, "n_before"))
+        return F.zeroifnull(in_part).bitwiseXOR(F.zeroifnull(f"carried_{lane}")).alias(lane)
+
+    continued = lookup_join(terms, parts.filter(F.col("part") > 0), _PART, "left").select(
+        F.col("n_before").alias("n_turns"), *map(rolled, _LANES)
     )
-    continued = prefixes.filter(~F.col("is_whole")).select(*_PREFIX).distinct()
     return (
-        prefixes.filter("is_whole")
-        .groupBy(*_PREFIX)
+        terms.groupBy("conv_id")
+        .agg(F.count("*").alias("n_turns"), *folded)
+        .groupBy("n_turns", *_LANES)
         .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-        .join(continued, list(_PREFIX), "left_anti")
+        .join(continued.distinct(), ["n_turns", *_LANES], "left_anti")
         .select("conv_id", "n_turns", "n_copies")
     )
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame:
+def format_chats(
+    turns: DataFrame, template: ChatTemplate = CHATML, part_turns: int = PART_TURNS
+) -> DataFrame:
     """The :func:`maximal_conversations`, each rendered as one ``text``.
 
-    ``trained_spans`` has the code points to train on, from 0 and with the end left out: each reply
-    of the trained role with its closing mark. ``has_markers`` warns of a role or message that holds
-    one of the template's marks and could pass for a turn of its own.
+    A conversation of over ``part_turns`` turns, which might not fit into a row, comes whole in
+    several, numbered by ``part`` from 0. ``trained_spans`` has the code points of a text to train
+    on, from 0 and with the end left out: each reply of the trained role with its closing mark.
+    ``has_markers`` warns of a role or message that holds one of the template's marks and could pass
+    for a turn of its own.
     """
-    kept = _tidy(turns).repartition("conv_id").join(maximal_conversations(turns), "conv_id")
+    kept = lookup_join(_tidy(turns), maximal_conversations(turns, part_turns), ["conv_id"])
     head = F.concat(F.lit(template.opening), "role", F.lit(template.separator))
     rendered = F.concat(head, "text", F.lit(template.closing + template.separator))
-    turn_end = F.sum(F.length(rendered)).over(_turns_so_far())
-    placed = kept.distinct().withColumn("turn_end", turn_end)
-
-    end = F.col("turn_end") - len(template.separator)
-    start = end - F.length("text") - len(template.closing)
-    span = F.struct(start.alias("start"), end.alias("end"))
-    parts = F.sort_array(F.collect_list(F.struct("turn_end", rendered.alias("rendered"))))
-    trained = F.when(F.col("role") == template.trained_role, span)
+    chars_before = F.zeroifnull(F.sum(F.length(rendered)).over(_earlier(_PART, "n_before")))
+    placed = _numbered(kept, part_turns).withColumn("start", chars_before + F.length(head))
+
+    end = F.col("start") + F.length("text") + len(template.closing)
+    trained = F.when(F.col("role") == template.trained_role, F.struct("start", end.alias("end")))
+    in_order = F.sort_array(F.collect_list(F.struct("n_before", rendered.alias("rendered"))))
     content = F.concat_ws(" ", "role", "text")
     has_marker = content.contains(template.opening) | content.contains(template.closing)
-    return placed.groupBy("conv_id", "n_turns", "n_copies").agg(
-        F.array_join(parts["rendered"], "").alias("text"),
+    return placed.groupBy(*_PART, "n_turns", "n_copies").agg(
+        F.array_join(in_order["rendered"], "").alias("text"),
         F.sort_array(F.collect_list(trained)).alias("trained_spans"),
         F.bool_or(has_marker).alias("has_markers"),
     )
@@ -91,17 +103,27 @@ def format_chats(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
 
 def _tidy(turns: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    return turns.filter(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        "turn",
-        role.alias("role"),
-        text.alias("text"),
-        F.xxhash64(F.lit("a"), role, text).alias("content_a"),
-        F.xxhash64(F.lit("b"), role, text).alias("content_b"),
+    hashes = (F.xxhash64(F.lit(lane), role, text).alias(lane) for lane in _LANES)
+    identified = turns.filter(F.col("conv_id").isNotNull())
+    return identified.select("conv_id", "turn", role.alias("role"), text.alias("text"), *hashes)
+
+
+def _numbered(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Each different turn with ``n_before``, the number of turns before it, and its ``part``."""
+    order = [F.asc_nulls_last("turn"), *_LANES]
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
+        return rows.distinct().withColumn("number", number.cast("long"))
+
+    def over_many_tasks(rows: DataFrame) -> DataFrame:
+        return number_rows(rows.distinct(), ["conv_id"], order, "number")
+
+    numbered = per_key(turns, ["conv_id"], in_one_task, over_many_tasks, part_turns)
+    return numbered.selectExpr(
+        "* EXCEPT (number)", "number - 1 AS n_before", f"(number - 1) div {part_turns:d} AS part"
     )
 
 
-def _turns_so_far() -> WindowSpec:
-    order = (F.asc_nulls_last("turn"), "content_a", "content_b")
-    ordered = Window.partitionBy("conv_id").orderBy(*order)
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _earlier(keys: Sequence[str], order: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
