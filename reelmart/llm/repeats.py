@@ -30,7 +30,7 @@ from reelmart.llm.columns import free_name, let, row_key, utf8
 from reelmart.llm.deep_shallow import sort_suffixes
 from reelmart.llm.spans import SPANS, merge_spans, text_outside
 from reelmart.llm.texts import Texts, over_shards
-from reelmart.operators.rows import first_per_key
+from reelmart.operators.rows import first_per_key, stack
 from reelmart.operators.skew import lookup_join, salted_join
 from reelmart.session import cut_and_measure, store
 
@@ -112,17 +112,14 @@ def _repeated_spans(
     too_large = sizes.filter(F.col("count") > max_bucket_pieces).select("bucket")
     crowded, n_crowded = cut_and_measure(too_large, F.count("*"))
 
+    found = []
     if n_crowded and key_bytes < min_bytes:
-        filled = store(_with_bytes(distinct, sources), "piece-bytes")
-        as_texts = lookup_join(filled, crowded, ["bucket"], "left_semi").select(
-            F.struct(*_PIECE_KEY).alias("key"), "text", "weight"
-        )
+        as_texts = _as_texts(lookup_join(distinct, crowded, ["bucket"], "left_semi"), texts)
         longer = min_bytes - (min_bytes - key_bytes) // 8
         split = _repeated_spans(as_texts, as_texts, min_bytes, longer, max_bucket_pieces)
-        repeats = _sort_buckets(lookup_join(filled, crowded, ["bucket"], "left_anti"), min_bytes)
-        repeats = repeats.unionByName(split.select("key.*", "start", "end"))
-    else:
-        repeats = _sort_buckets(_with_bytes(distinct, sources), min_bytes)
+        found.append(split.select("key.*", "start", "end"))
+        distinct = lookup_join(distinct, crowded, ["bucket"], "left_anti")
+    repeats = stack([*found, _sort_buckets(_with_bytes(distinct, sources), min_bytes)])
 
     offsets = places.select(*_PIECE_KEY, "key", F.col("start").alias("offset"))
     shifted = [(F.col(edge) + F.col("offset")).alias(edge) for edge in ("start", "end")]
@@ -145,6 +142,13 @@ def _with_bytes(distinct: DataFrame, sources: DataFrame) -> DataFrame:
     return sources.join(wanted, "key").select(F.inline(fetched))
 
 
+def _as_texts(distinct: DataFrame, texts: DataFrame) -> DataFrame:
+    """Some pieces as stored ``key, text, weight`` rows. Only the texts that hold them are moved."""
+    holders = lookup_join(texts, distinct.select("place.key").distinct(), ["key"], "left_semi")
+    filled = _with_bytes(distinct, first_per_key(holders, ["key"], ["key"]))
+    return store(filled.select(F.struct(*_PIECE_KEY).alias("key"), "text", "weight"), "piece-bytes")
+
+
 def _sort_buckets(pieces: DataFrame, min_bytes: int) -> DataFrame:
     """For each piece with repeated windows, the ``start`` and ``end`` of what they cover in it."""
 
