@@ -13,11 +13,14 @@ from reelmart.models.silver import PLACE_ORDER, TITLE, is_usable
 from reelmart.operators.rows import first_per_key
 
 
-def genre_mix(pages: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def genre_mix(
+    pages: DataFrame, names: DataFrame, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Per type and genre, the titles that one day's ``pages`` load into silver, and their ratings.
 
     A title counts once in each of its genres, so the percentages can add up to more than 100.
-    Titles without a readable genre come under a null ``genre_id``.
+    Titles without a readable genre come under a null ``genre_id``. ``genre`` is the ``name`` that
+    ``names`` has for the id, or null.
     """
     columns = ("id", "title", "vote_count", "vote_average")
     sent = F.from_json("record.genre_ids", "array<string>")
@@ -28,6 +31,7 @@ def genre_mix(pages: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFr
 
     # Each title is also counted under its first genre alone, which gives the type's total.
     type_total = F.sum("n_first").over(Window.partitionBy("content_type"))
+    figures = ("n_titles", "n_well_rated", "mean_rating", "pct_du_catalogue")
     return (
         titles.select("*", F.posexplode_outer("genres").alias("place", "genre_id"))
         .groupBy("content_type", "genre_id")
@@ -38,5 +42,6 @@ def genre_mix(pages: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFr
             F.count_if(F.zeroifnull("place") == 0).alias("n_first"),
         )
         .withColumn("pct_du_catalogue", percent_of(F.col("n_titles"), type_total))
-        .drop("n_first")
+        .join(names.select("genre_id", F.col("name").alias("genre")), "genre_id", "left")
+        .select("content_type", "genre_id", "genre", *figures)
     )

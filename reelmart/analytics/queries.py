@@ -41,8 +41,9 @@ def catalogue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_share(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Number, percentage and ratings of the run date's titles per genre and type."""
-    of_day = Capture(spark, data_dir).objects().filter(in_snapshots(FEEDS, run_date))
-    return genre_mix(select_pages(of_day))
+    capture = Capture(spark, data_dir)
+    of_day = capture.objects().filter(in_snapshots(FEEDS, run_date))
+    return genre_mix(select_pages(of_day), capture.genres())
 
 
 def page_limit_yield(spark: SparkSession, data_dir: str) -> DataFrame:

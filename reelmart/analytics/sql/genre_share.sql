@@ -8,8 +8,9 @@ WITH tagged AS (
     FROM loaded l JOIN elements USING (origin, object_key, pos)
     WHERE origin = 'stored'
 )
-SELECT content_type, genre_id, count(*) AS n_titles,
+SELECT content_type, genre_id, name AS genre, count(*) AS n_titles,
        count(*) FILTER (vote_average >= 7) AS n_well_rated, avg(vote_average) AS mean_rating,
        ((count(*) * 20000 + type_total) // (2 * type_total)) / 100 AS pct_du_catalogue
 FROM (SELECT *, unnest(if(len(genres) > 0, genres, [NULL])) AS genre_id FROM tagged)
-GROUP BY content_type, genre_id, type_total
+LEFT JOIN genres USING (genre_id)
+GROUP BY content_type, genre_id, name, type_total

@@ -8,7 +8,7 @@ regard for scale. The tests hold each query to its statement.
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +18,9 @@ Query = Callable[[SparkSession, str], DataFrame]
 PACKAGES = ("plans", "models", "quality", "history", "analytics", "learning", "streaming")
 
 
-def all_queries() -> dict[str, Query]:
-    """Every query by its name."""
-    modules = [import_module(f"reelmart.{package}.queries") for package in PACKAGES]
+def all_queries(packages: Sequence[str] = PACKAGES) -> dict[str, Query]:
+    """Every query of some packages by its name."""
+    modules = [import_module(f"reelmart.{package}.queries") for package in packages]
     return {
         name: function
         for module in modules

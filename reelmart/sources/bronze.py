@@ -62,7 +62,8 @@ class BronzeStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root.rstrip("/") if re.match(r"\w+://\w", root) else files.qualified(spark, root)
+        is_remote = re.match(r"\w+://\w", root)
+        self.root = root.rstrip("/") if is_remote else files.qualified(spark, root)
         self._tasks = ObjectTasks.at(self.root)
 
     @classmethod

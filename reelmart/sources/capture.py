@@ -3,6 +3,7 @@
 The named queries all read a capture. Its tables are
 
 - ``feeds``: the feed configuration;
+- ``genres``: the names of the genres;
 - ``feed_responses``: the log of what the service answered;
 - ``bronze_pages``: the bronze store, one row per object;
 - ``movie_records``, ``series_records``: records as delivered, typed but not cleaned;
@@ -67,6 +68,10 @@ class Capture:
         schema = ", ".join(f"{field.name} string" for field in fields(Feed))
         return [Feed(*row) for row in sorted(self._read("feeds", schema).collect())]
 
+    def genres(self) -> DataFrame:
+        """The name of each genre that the service lists."""
+        return self._read("genres", "genre_id bigint, name string")
+
     def responses(self, stream: bool = False) -> DataFrame:
         """One row per logged request."""
         return self._read("feed_responses", RESPONSE_SCHEMA, stream)

@@ -17,6 +17,7 @@ from reelmart.named_queries import with_shared_steps
 
 TABLES = (
     "feeds",
+    "genres",
     "feed_responses",
     "bronze_pages",
     "movie_records",

@@ -18,6 +18,7 @@ from reelmart.sources.capture import RUN_DATE, record_schema
 _INSTANT = pa.timestamp("us", "UTC")
 SCHEMAS = {
     "feeds": pa.schema(dict.fromkeys(asdict(FEEDS[0]), pa.string())),
+    "genres": pa.schema({"genre_id": pa.int64(), "name": pa.string()}),
     "feed_responses": pa.schema(
         {
             "response_id": pa.int64(),
