@@ -7,6 +7,8 @@ stage reads whole texts, takes nulls in any column and returns no rows for none.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from reelmart.llm.languages import keep_known_languages, learn_languages
 from reelmart.llm.repeats import remove_repeats
 from reelmart.llm.simhash import drop_near_duplicates
 from reelmart.llm.tables import read_table, training_mix
-from reelmart.session import store
+from reelmart.session import build_session, store
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -78,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training corpus.")
+    parser.add_argument("corpus", help="the folder of the input tables")
+    parser.add_argument("output", help="a new folder for the result")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
