@@ -16,14 +16,14 @@ from reelmart.models.silver import has_votes
 from reelmart.operators.skew import lookup_join
 from reelmart.session import cut_and_measure
 
-_FACT_PLACES = 2**12
+_FACT_PLACES = 2**11
 
 
 def _story_words() -> Column:
     return words(F.concat_ws(" ", "title", "overview"))
 
 
-def predict_ratings(titles: DataFrame, word_places: int = 2**15) -> DataFrame:
+def predict_ratings(titles: DataFrame, word_places: int = 2**14) -> DataFrame:
     """A rating for every title, from its words, type, language, decade and popularity.
 
     Every word counts: all are hashed into ``word_places`` features. The other facts have features
@@ -36,21 +36,23 @@ def predict_ratings(titles: DataFrame, word_places: int = 2**15) -> DataFrame:
         F.concat_ws("=", F.lit("#language"), "original_language"),
         F.concat_ws("=", F.lit("#decade"), decade_of(F.col("release_date"))),
     )
-    rows, n_labelled = cut_and_measure(
-        features.with_role(titles, rated, "unrated").select(
-            *features.KEY,
-            features.train_label(F.col("vote_average")),
-            facts.alias("facts"),
-            _story_words().alias("words"),
-            F.log1p(F.greatest("popularity", F.lit(0))).alias("attention"),
-            F.col("popularity").isNull().alias("attention_unknown"),
-        ),
-        F.count("label"),
+    rows = features.with_role(titles, rated, "unrated").select(
+        *features.KEY,
+        features.train_label(F.col("vote_average")),
+        facts.alias("facts"),
+        _story_words().alias("words"),
+        F.log1p(F.greatest("popularity", F.lit(0))).alias("attention"),
+        F.col("popularity").isNull().alias("attention_unknown"),
     )
     hashed = features.with_hashed(rows, "words", "word_vector", word_places)
     hashed = features.with_hashed(hashed, "facts", "fact_vector", _FACT_PLACES)
     parts = ["word_vector", "fact_vector", "attention", "attention_unknown"]
-    encoded = VectorAssembler(inputCols=parts, outputCol="features").transform(hashed)
+    assembled = VectorAssembler(inputCols=parts, outputCol="named").transform(hashed)
+    # The assembler names every feature, and those names would travel with each task of each step.
+    unnamed = F.col("named").alias("features", metadata={})
+    encoded, n_labelled = cut_and_measure(
+        assembled.select(*features.KEY, "label", unnamed), F.count("label")
+    )
     estimated = features.with_estimate(encoded, n_labelled, 20, (lowest + highest) / 2, "l-bfgs")
     # Ratings have three decimals; rounding also hides the order in which tasks were summed.
     on_scale = F.round(F.least(F.greatest("estimate", F.lit(lowest)), F.lit(highest)), 3)
