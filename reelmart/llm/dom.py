@@ -120,11 +120,12 @@ class _TreeBuilder:
         self._parts: list[str] = []
         self._link_chars, self._in_link = 0, False
         self._muting_tag, self._muting_depth = "", 0
+        self._has_headline = False
 
     def text(self, raw: str) -> None:
         if not self._muting_depth:
             self._parts.append(html.unescape(raw))
-            if self._in_link:
+            if self._in_link and not self._n_open["h1"]:
                 self._link_chars += len(self._parts[-1].strip())
 
     def end_text(self) -> None:
@@ -166,6 +167,19 @@ class _TreeBuilder:
         self._open.append((tag, element))
         self._n_open[tag] += 1
 
+        # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
+        is_headline = tag == "h1" and self._n_open["article"] > 0 and not self._has_headline
+        self._has_headline |= is_headline
+        if is_headline or element.role == "main":
+            self._acquit(("div", "section", "form", "article"))
+        elif element.role == "article":
+            self._acquit(("form",))
+
+    def _acquit(self, tags: tuple[str, ...]) -> None:
+        for tag, element in self._open[:MAX_DEPTH]:
+            if tag in tags and element.role in ("furniture", "header"):
+                element.role = "article" if tag == "article" else ""
+
     def _pop(self) -> str:
         tag, _ = self._open.pop()
         self._n_open[tag] -= 1

@@ -169,22 +169,16 @@ class _Wrapper:
                 slot.n_pages += 1
         return blocks
 
-    def _measure(self, element: Element, shapes: dict[Element, Shape]) -> set[str]:
-        """Note the shape of each element of a tree, and return the roles that occur in it."""
-        roles = {element.role}
+    def _measure(self, element: Element, shapes: dict[Element, Shape]) -> None:
+        """Note the shape of each element of a tree."""
         for child in element.children:
             if isinstance(child, Element):
-                roles |= self._measure(child, shapes)
-        # Some sites wrap the whole page in a form, or in a box that is named after its sidebar.
-        wraps_page = "main" in roles or ("article" in roles and element.label.startswith("form"))
-        if wraps_page and element.role in ("furniture", "header"):
-            element.role = ""
+                self._measure(child, shapes)
         children = (shapes.get(child, self._text_shape) for child in element.children)
         key = (element.label, tuple(dict.fromkeys(children)))
         if key not in self._shapes:
             self._shapes[key] = Shape(*key)
         shapes[element] = self._shapes[key]
-        return roles
 
     def _place(
         self,

@@ -82,8 +82,9 @@ def test_copies_and_shared_lines_stay_whole(tag):
         ("<p>see <a href=x>this</a> for more</p></div></p>end<p", "see this for more end"),
         ("<div>" * 5000 + "deep" + "</div>" * 5000 + "after", "deep after"),
         ("<p>kept<script>never closed", "kept"),
+        ("<div id=sidebar-wrap><article class=comments-open><h1><a href=/>A</a></h1>b", "A b"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_markup_is_read_as_a_browser_reads_it(page, text):
     assert main_texts([page]) == [text]
