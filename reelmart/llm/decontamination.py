@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import lists, records, unroll
-from reelmart.llm.columns import free_name, row_key, utf8, with_fields
+from reelmart.llm.columns import row_key, utf8, with_fields
 from reelmart.llm.fm_index import FMIndex
 from reelmart.llm.spans import SPANS, covered, merge_spans, text_outside
 from reelmart.llm.texts import Texts, Words, byte_classes, over_shards
-from reelmart.operators.rows import stack
+from reelmart.operators.rows import free_name, stack
 from reelmart.operators.skew import lookup_join
 from reelmart.session import store
 

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import GOLDEN, records, scramble
-from reelmart.llm.columns import free_name, uniform, utf8, with_fields
+from reelmart.llm.columns import uniform, utf8, with_fields
 from reelmart.llm.texts import Texts, over_shards, shards
+from reelmart.operators.rows import free_name
 from reelmart.operators.skew import lookup_join
 from reelmart.session import cut_lineage
 
@@ -41,6 +43,7 @@ _MAX_RATIO = 4
 _LETTERS_ONLY = re.sub(rb"[^a-z\x80-\xFF]", b" ", bytes(range(256)))
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 _PREDICTION_SHARD_BYTES = 2**16
+_PORTION = 2**20
 
 
 @dataclass(frozen=True)
@@ -54,13 +57,12 @@ class LanguageFilters:
     def coverage(self, texts: Texts) -> np.ndarray:
         """For each text and language, the share of the text's n-grams that the language has."""
         hits, n_ngrams = np.zeros((len(texts), len(self.masks), 8)), np.zeros(len(texts))
-        for ngrams, sizes in _ngrams(texts):
-            n_ngrams += sizes
+        for ngrams, owners in _ngrams(texts):
+            n_ngrams += np.bincount(owners, minlength=len(texts))
             slots = list(_slots(ngrams, self.masks.shape[1].bit_length() - 1))
-            rows = np.repeat(np.arange(len(texts)) * 256, sizes)
             for plane, masks in enumerate(self.masks):
                 holders = np.bitwise_and.reduce([masks.take(slot) for slot in slots])
-                histogram = np.bincount(rows + holders, minlength=256 * len(texts))
+                histogram = np.bincount(256 * owners + holders, minlength=256 * len(texts))
                 hits[:, plane] += histogram.reshape(-1, 256) @ _BITS_OF_BYTE
         seen = hits.reshape(len(texts), -1)[:, : len(self.languages)] / n_ngrams.clip(1)[:, None]
         return (seen - self.false_positive_rates) / (1 - self.false_positive_rates)
@@ -157,16 +159,21 @@ def _best_language(filters: LanguageFilters, text: str) -> Column:
 
 
 def _ngrams(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the n-grams of all texts as numbers, and how many of them each text has.
+    """The n-grams of all texts as numbers, with the text of each, in portions of a bounded size.
 
     A text is lower-cased, and digits, ASCII punctuation and both its ends become single spaces.
     """
     lowered = (text.decode(errors="replace").lower().encode() for text in texts)
     plain = Texts.of(b" %b " % b" ".join(text.translate(_LETTERS_ONLY).split()) for text in lowered)
-    lengths, octets = np.diff(plain.offsets), plain.octets().copy()
-    room = np.repeat(plain.offsets[1:], lengths) - np.arange(len(octets))
-    for order in _ORDERS:
-        yield octets[room >= order] & np.uint64(256**order - 1), (lengths - order + 1).clip(0)
+    octets = plain.octets()
+    for first in range(0, len(octets), _PORTION):
+        portion = octets[first : first + _PORTION].copy()
+        sizes = np.diff(plain.offsets.clip(first, first + _PORTION))
+        owners = np.repeat(np.arange(len(texts)), sizes)
+        room = np.repeat(plain.offsets[1:] - first, sizes) - np.arange(len(portion))
+        for order in _ORDERS:
+            fits = room >= order
+            yield portion[fits] & np.uint64(256**order - 1), owners[fits]
 
 
 def _slots(ngrams: np.ndarray, slot_bits: int) -> Iterator[np.ndarray]:
@@ -179,8 +186,8 @@ def _slots(ngrams: np.ndarray, slot_bits: int) -> Iterator[np.ndarray]:
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language in batch["language"].unique():
-            for shard in shards(batch["text"].filter(pc.equal(batch["language"], language))):
-                found = np.concatenate([ngrams for ngrams, _ in _ngrams(shard)])
+            own = shards(batch["text"].filter(pc.equal(batch["language"], language)))
+            for found, _ in chain.from_iterable(map(_ngrams, own)):
                 ngrams, counts = np.unique(found.view(np.int64), return_counts=True)
                 names = pa.repeat(language, len(ngrams))
                 yield pa.record_batch({"language": names, "ngram": ngrams, "n": counts})

@@ -26,11 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import GOLDEN, lists, records, scramble
-from reelmart.llm.columns import free_name, let, row_key, utf8
+from reelmart.llm.columns import let, row_key, utf8
 from reelmart.llm.deep_shallow import sort_suffixes
 from reelmart.llm.spans import SPANS, merge_spans, text_outside
 from reelmart.llm.texts import Texts, over_shards
-from reelmart.operators.rows import first_per_key, stack
+from reelmart.operators.rows import first_per_key, free_name, stack
 from reelmart.operators.skew import lookup_join, salted_join
 from reelmart.session import cut_and_measure, store
 

@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.llm.arrays import lists
-from reelmart.llm.columns import free_name, row_key, uniform
+from reelmart.llm.columns import row_key, uniform
 from reelmart.llm.gray_index import GrayIndex, gray_rank
 from reelmart.llm.texts import Texts, over_shards
 from reelmart.operators.components import connected_components, star_links
-from reelmart.operators.rows import first_per_key
+from reelmart.operators.rows import first_per_key, free_name
 from reelmart.operators.skew import lookup_join
 from reelmart.session import cut_and_measure, cut_lineage, store, task_count
 

@@ -45,6 +45,12 @@ def test_texts_without_letters_are_undetermined(spark, filters):
             assert (row.lang_pred, row.score) == ("und", 0)
 
 
+def test_the_end_of_a_very_long_text_counts_like_its_start(filters):
+    one, other = (prose(1, 200_000, name).encode() for name in ("aa", "dd"))
+    forwards, backwards = filters.coverage(Texts.of([one + b" " + other, other + b" " + one]))
+    assert forwards == pytest.approx(backwards, abs=1e-5) and forwards[[0, 3]].min() > 0.3
+
+
 def test_chance_hits_of_crowded_filters_are_taken_off(labelled):
     crowded = learn_languages(labelled, slot_bits=13)
     assert crowded.false_positive_rates.max() > 0.3

@@ -12,6 +12,7 @@ import corpus_pipeline
 from reelmart.llm import queries
 from reelmart.llm.__main__ import main
 from reelmart.llm.tables import read_table
+from reelmart.named_queries import all_queries
 from reelmart.session import small_frame, store
 from tests.llm.corpus import DOCUMENTS, bag, documents, odd_rows, prose, with_clashes
 from tests.llm.test_decontamination import plain_findings
@@ -26,19 +27,7 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
 }
-QUERIES = [
-    queries.source_mix,
-    queries.benchmark_contamination,
-    queries.token_counts,
-    queries.chat_texts,
-    queries.language_id,
-    queries.page_texts,
-    queries.quality_scores,
-    queries.quality_verdicts,
-    queries.near_duplicates,
-    queries.repeated_passages,
-    corpus_pipeline.run,
-]
+QUERIES = [*all_queries(["llm"]).values(), corpus_pipeline.run]
 
 
 def write_folder(spark, folder, **tables) -> str:
@@ -58,13 +47,28 @@ def sample(spark, sample_dir) -> list[tuple]:
     return read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
 
 
-@pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_empty_tables_give_no_rows(spark, empty_corpus, query):
-    if query is queries.token_counts and "TOKENIZER_DIR" not in os.environ:
+@pytest.fixture(scope="module")
+def null_corpus(spark, tmp_path_factory) -> str:
+    tables = {name: [[None] * len(schema.split(","))] * 2 for name, schema in SCHEMAS.items()}
+    return write_folder(spark, tmp_path_factory.mktemp("corpus"), **tables)
+
+
+@pytest.fixture(params=QUERIES, ids=lambda query: query.__name__)
+def query(request):
+    if request.param is queries.token_counts and "TOKENIZER_DIR" not in os.environ:
         pytest.skip("needs TOKENIZER_DIR")
+    return request.param
+
+
+def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
 
+def test_rows_of_nothing_but_nulls_get_a_result(spark, null_corpus, query):
+    drops_them = query in (queries.chat_texts, corpus_pipeline.run)
+    assert len(query(spark, null_corpus).collect()) == (0 if drops_them else 2)
+
+
 def test_the_command_line_writes_a_result(spark, tmp_path):
     folder = write_folder(spark, tmp_path, pages=[(1, None, "<p>Made up")])
     main(["page_texts", folder, f"{tmp_path}/out"], spark)
