@@ -68,7 +68,10 @@ def test_refresh_and_what_can_be_asked_after_it(spark, run, prefix, capture):
     run("setup")
     status, stages = run("refresh", DAY, f"--source={capture}/feed_responses.parquet")
     assert status == 0 and [stage[2] for stage in stages] == ["succeeded"] * 5
-    assert len(run("lineage")[1]) == 5
+    # Five stages, and the start and end of four models.
+    assert len(run("lineage")[1]) == 13
+    assert len(run("lineage", "--upstream")[1]) == 10
+    assert len(run("dictionary")[1]) == 59
     assert len(run("follow")[1]) == 4
     assert [folder.split("/")[-1][:10] for [folder] in run("superseded")[1]] == ["v000000001"] * 2
 
@@ -77,6 +80,8 @@ def test_refresh_and_what_can_be_asked_after_it(spark, run, prefix, capture):
     assert run("sql", statement) == (0, [(1, 1), (2, 2)])
     exported = run("export", f"--jdbc-url={JdbcSchema.embedded(spark, 'cli').url}")
     assert exported == (0, [("dim_languages", 2), ("fct_top_content", 4)])
+    assert run("repair")[0] == 0
+    assert run("restate", f"--data={capture}") == (0, [])
 
 
 def test_a_failed_page_gives_status_one_and_still_a_report(run, awkward_dir):

@@ -222,7 +222,7 @@ def test_the_sample_falls_into_themes_that_its_synopses_show(spark, sample_dir):
 def test_a_rare_word_moves_a_prediction(spark):
     rng = np.random.default_rng(1)
     common = ["".join(rng.choice(list("abcdefgh"), 7)) for _ in range(1500)]
-    usual = [(n, " ".join(rng.choice(common, 20)), 5.0, 0) for n in range(3000)]
+    usual = [(n, " ".join(rng.choice(common, 20)), rng.normal(5), 0) for n in range(3000)]
     marked = [(5 * n + 3001, "zanzibar", 10.0, 1) for n in range(6)]
     asked = [(5000, "zanzibar", 5.0, 0), (5005, "unheard", 5.0, 0)]
     titles = small_frame(
