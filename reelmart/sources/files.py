@@ -31,12 +31,6 @@ def matches(spark: SparkSession, pattern: str, descending: bool = False) -> Iter
     return (item.getPath().toString() for item in (reversed(found) if descending else found))
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many paths match a glob pattern."""
-    file_system, hadoop_path = _locate(spark, pattern)
-    return len(file_system.globStatus(hadoop_path) or ())
-
-
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
     file_system, final = _locate(spark, path)

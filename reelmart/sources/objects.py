@@ -10,8 +10,9 @@ import os
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cache
 from itertools import islice
@@ -70,11 +71,11 @@ class ObjectTasks:
             with file_system.open_input_stream(f"{base}/{key}", compression=None) as stream:
                 return stream.read()
 
-        with _pool(file_system) as pool:
+        with _requests(file_system) as for_each:
             for batch in batches:
                 for start in range(0, len(batch), _BODIES_AT_ONCE):
                     some = batch[start : start + _BODIES_AT_ONCE]
-                    bodies = pool.map(fetch, some["object_key"].to_pylist())
+                    bodies = for_each(fetch, some["object_key"].to_pylist())
                     yield some.append_column("body", pa.array(bodies, pa.binary()))
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,10 +97,10 @@ class ObjectTasks:
             if draft != path:
                 file_system.move(draft, path)
 
-        with _pool(file_system) as pool:
+        with _requests(file_system) as for_each:
             for batch in batches:
                 filled = batch.filter(batch["body"].is_valid())
-                list(pool.map(upload, filled["object_key"].to_pylist(), filled["body"]))
+                list(for_each(upload, filled["object_key"].to_pylist(), filled["body"]))
                 yield batch.drop_columns("body")
 
     def _entries(self, folder: str) -> Iterator[tuple[str, int, int | None]]:
@@ -117,6 +118,8 @@ class ObjectTasks:
                     yield entry.name, status.st_mtime_ns, size
 
 
-def _pool(file_system: arrow_fs.FileSystem) -> ThreadPoolExecutor:
-    """Requests to a remote store mostly wait, so a task keeps many of them open."""
-    return ThreadPoolExecutor(2 if file_system.type_name == "local" else _REMOTE_REQUESTS)
+@contextmanager
+def _requests(file_system: arrow_fs.FileSystem) -> Iterator[Callable]:
+    """A ``map`` for requests. Those to a remote store mostly wait, so many are kept open."""
+    with ThreadPoolExecutor(_REMOTE_REQUESTS) as pool:
+        yield map if file_system.type_name == "local" else pool.map

@@ -183,7 +183,7 @@ def test_a_rerun_replaces_its_pages_and_leaves_the_others(spark, tmp_path, store
     rerun = replace(run_on(spark, tmp_path / "evening", evening), store=store)
     rerun.run()
     assert ranked_ids(rerun) == {21, 2, 3, 4}
-    [untouched] = store.read_pages([FEEDS[0].folder(NEXT_DAY)]).collect()
+    [untouched] = store.snapshot([FEEDS[0].folder(NEXT_DAY)]).pages.collect()
     assert untouched.body == morning[4]["body"]
 
 
