@@ -50,7 +50,7 @@ def odd_rows() -> list[tuple]:
         (901, None),
         (902, ""),
         (903, " \t\n\x0b\x0c\r"),
-        (904, "Ünï 🎬 cödé\x00\x1c 𝒳"),
+        (904, "Ünï 🎬\u00a0cödé\x00\x1c 𝒳"),
         (905, prose(905)),
         (905, prose(905)),
         (906, prose(906)),

@@ -30,7 +30,7 @@ def plain_counts(text: str | None) -> tuple[int, ...]:
 
 def test_statistics_match_brute_force(spark):
     chance = random.Random(0)
-    parts = ["a", "b", "A", "é#", "🎬<", " ", " ", " ", "\n", "\n", "\r", "\x0b", " "]
+    parts = ["a", "b", "A", "é#", "🎬<", " ", " ", " ", "\n", "\n", "\r", "\x0b", "\u2028"]
     rows = [(n, "".join(chance.choices(parts, k=n))) for n in range(300)]
     rows += [(400 + n, "x " * n) for n in range(7)] + odd_rows()
     found = text_statistics(documents(spark, rows))

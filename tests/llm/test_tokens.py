@@ -47,7 +47,7 @@ def test_counts_match_however_much_is_broadcast(spark, path, library, common_byt
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.text(st.sampled_from("as't re1²!  \n\t\x1c\x85\xa0᠎ ") | st.characters(codec="utf-8")))
+@given(st.text(st.sampled_from("as't re1²!  \n\t\x1c\x85\xa0\u180e\u2028") | st.characters(codec="utf-8")))
 def test_any_text_is_cut_as_the_library_cuts_it(library, cutter, text):
     assert cutter.cut(text) == library_cut(library, text)
 
