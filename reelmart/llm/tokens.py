@@ -11,8 +11,10 @@ import json
 import os
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Iterator, Mapping
+from functools import partial
+from itertools import chain, compress, repeat
+from operator import mul, not_
 from pathlib import Path
 
 import numpy as np
@@ -24,7 +26,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from reelmart.llm.arrays import records
 from reelmart.llm.columns import utf8
-from reelmart.llm.texts import Texts, over_shards
+from reelmart.llm.texts import Texts, over_shards, shards
 from reelmart.operators.skew import salted_join
 from reelmart.session import store
 
@@ -33,8 +35,9 @@ COMMON_BYTES = 2**24
 # The pattern by which byte-level BPE tokenizers cut pre-tokens.
 _PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_FREQUENCIES = "array<struct<pre_token: string, frequency: long>>"
-_ROW = ("id", "text_hash", "n_bytes")
+_RARE = "array<struct<pre_token: string, frequency: long>>"
+_USES = pa.schema({"pre_token": pa.string(), "n_uses": pa.int64()})
+_TALLY_SHARD_BYTES = 2**22
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -55,43 +58,28 @@ def count_tokens(
     token. Null and empty texts have 0 of each. Repeated rows are returned as often as they came,
     and rows with a shared or null id are each counted on their own.
 
-    The commonest pre-tokens, up to ``common_bytes`` in all, are joined by broadcast, so most
-    frequencies are summed in the task that read the text. The rest are joined by a shuffle. Only
-    this process needs the tokenizer file.
+    The commonest pre-tokens, up to ``common_bytes`` in all, are broadcast and joined in the task
+    that reads a text. The frequencies of the others are joined by a shuffle. Only this process
+    needs the tokenizer file.
     """
     definition = Path(tokenizer_path).read_text("utf-8")
-    listed = docs.select(
+    cutter = PreTokenizer(definition)
+    uses = docs.select(utf8(text)).mapInArrow(cutter.tally, "pre_token string, n_uses long")
+    distinct = uses.groupBy("pre_token").agg(F.sum("n_uses").alias("n_uses"))
+    vocabulary = store(distinct.withColumn("n_pieces", _n_pieces(definition)), "pre-tokens")
+
+    join_common = partial(_join_common, cutter=cutter, common=_commonest(vocabulary, common_bytes))
+    joined = docs.select(
+        F.monotonically_increasing_id().alias("row"),
         F.col(id_column).alias("id"),
-        F.xxhash64(text).alias("text_hash"),
-        F.length(utf8(text)).cast("long").alias("n_bytes"),
-        over_shards(PreTokenizer(definition).frequencies, text, _FREQUENCIES).alias("entries"),
+        over_shards(join_common, text, f"n_bytes long, n_common long, rare {_RARE}").alias("sums"),
     )
-    frequencies = listed.select(*_ROW, F.posexplode_outer("entries")).select(*_ROW, "pos", "col.*")
-    used = listed.select(F.explode("entries.pre_token").alias("pre_token"))
-    n_texts = used.groupBy("pre_token").agg(F.count("*").alias("n_texts"))
-    vocabulary = store(n_texts.withColumn("n_pieces", _n_pieces(definition)), "pre-tokens")
-
-    # Common pre-tokens turn into pieces here and collapse into one row, whose pre_token is null.
-    still_open = F.when(F.col("n_pieces").isNull(), F.col("pre_token")).alias("pre_token")
-    partial_sums = store(
-        frequencies.join(F.broadcast(_commonest(vocabulary, common_bytes)), "pre_token", "left")
-        .groupBy(*_ROW, still_open)
-        .agg(
-            F.sum(F.col("frequency") * F.coalesce("n_pieces", F.lit(1))).alias("n"),
-            F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_rows"),
-        ),
-        "token-sums",
-    )
-    is_open = F.col("pre_token").isNotNull()
-    rare = salted_join(partial_sums.filter(is_open), vocabulary, ["pre_token"])
-    totals = (
-        rare.select(*_ROW, (F.col("n") * F.col("n_pieces")).alias("n"), "n_rows")
-        .unionByName(partial_sums.filter(~is_open).drop("pre_token"))
-        .groupBy(*_ROW)
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.sum("n_rows").alias("n_rows"))
-    )
-    return totals.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows"))).select(
-        F.col("id").alias(id_column), "n_bytes", F.expr("n div n_rows").alias("n_tokens")
+    rows = store(joined.select("row", "id", "sums.*"), "token-sums")
+    rare = salted_join(rows.select("row", F.inline("rare")), vocabulary, ["pre_token"])
+    rare_sums = rare.groupBy("row").agg(F.expr("sum(frequency * n_pieces) AS n_rare"))
+    n_tokens = F.col("n_common") + F.zeroifnull("n_rare")
+    return rows.join(rare_sums, "row", "left").select(
+        F.col("id").alias(id_column), "n_bytes", n_tokens.alias("n_tokens")
     )
 
 
@@ -121,15 +109,13 @@ class PreTokenizer:
             found += [part] if place % 2 else self._cut_ordinary(part)
         return found
 
-    def frequencies(self, texts: Texts) -> pa.ListArray:
-        """For each text, its different pre-tokens and how often each occurs."""
-        counters = [Counter(self.cut(text.decode(errors="replace"))) for text in texts]
-        entries = records(
-            pre_token=pa.array(list(chain.from_iterable(counters)), pa.string()),
-            frequency=np.fromiter(chain.from_iterable(map(Counter.values, counters)), np.int64),
-        )
-        offsets = np.cumsum([0, *map(len, counters)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, entries)
+    def tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each shard of the texts in the first column, its pre-tokens and their frequencies."""
+        for batch in batches:
+            for shard in shards(batch[0], _TALLY_SHARD_BYTES):
+                texts = (text.decode(errors="replace") for text in shard)
+                uses = Counter(chain.from_iterable(map(self.cut, texts)))
+                yield pa.record_batch([list(uses), list(uses.values())], schema=_USES)
 
     def _cut_ordinary(self, text: str) -> list[str]:
         # Regex engines disagree on the newest characters, so the tokenizer's own decides on those.
@@ -139,6 +125,21 @@ class PreTokenizer:
         return self._pre_token.findall(text)
 
 
+def _join_common(texts: Texts, cutter: PreTokenizer, common: Mapping[str, int]) -> pa.StructArray:
+    """For each text, the tokens of its common pre-tokens, and the frequencies of all others."""
+    n_common, rare = [], []
+    for text in texts:
+        frequencies = Counter(cutter.cut(text.decode(errors="replace")))
+        n_pieces = list(map(common.get, frequencies, repeat(0)))
+        n_common.append(sum(map(mul, frequencies.values(), n_pieces)))
+        rare.append(list(compress(frequencies.items(), map(not_, n_pieces))))
+    return records(
+        n_bytes=np.diff(texts.offsets),
+        n_common=pa.array(n_common, pa.int64()),
+        rare=pa.array(rare, pa.list_(pa.struct({"pre_token": "string", "frequency": "int64"}))),
+    )
+
+
 def _n_pieces(definition: str) -> Column:
     def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = Tokenizer.from_str(definition)
@@ -152,9 +153,10 @@ def _n_pieces(definition: str) -> Column:
     return F.arrow_udf(count_pieces, "long")("pre_token")
 
 
-def _commonest(vocabulary: DataFrame, max_bytes: int) -> DataFrame:
-    """The pre-tokens of the most texts, as many octaves of frequency as fit into ``max_bytes``."""
-    octave = F.floor(F.log2("n_texts"))
+def _commonest(vocabulary: DataFrame, max_bytes: int) -> dict[str, int]:
+    """The pieces of the most used pre-tokens: as many octaves of use as fit into ``max_bytes``."""
+    octave = F.floor(F.log2("n_uses"))
     sizes = vocabulary.groupBy(octave).agg(F.sum(F.octet_length("pre_token") + 32)).collect()
     fitting = [low for low, _ in sizes if sum(n for high, n in sizes if high >= low) <= max_bytes]
-    return vocabulary.filter(octave >= min(fitting, default=64)).select("pre_token", "n_pieces")
+    common = vocabulary.filter(octave >= min(fitting, default=64)).toArrow()
+    return dict(zip(common["pre_token"].to_pylist(), common["n_pieces"].to_pylist(), strict=True))
