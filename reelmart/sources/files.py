@@ -24,6 +24,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def sizes(spark: SparkSession, path: str) -> Iterator[int]:
+    """The bytes of each file at or below ``path``. Files are listed only as far as needed."""
+    file_system, hadoop_path = _locate(spark, path)
+    listing = file_system.listFiles(hadoop_path, True)
+    while listing.hasNext():
+        yield listing.next().getLen()
+
+
 def matches(spark: SparkSession, pattern: str, descending: bool = False) -> Iterator[str]:
     """The paths that match a glob pattern, sorted. Each is fetched from the JVM only if needed."""
     file_system, hadoop_path = _locate(spark, pattern)
