@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.llm.columns import free_name, row_key
-from reelmart.operators.rows import first_per_key
+from reelmart.llm.columns import row_key
+from reelmart.operators.rows import first_per_key, free_name
 from reelmart.session import store
 
 MAX_EXAMPLES = 20_000

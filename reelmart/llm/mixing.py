@@ -6,7 +6,8 @@ Projected gradient descent finds nonnegative rates whose totals are nearest to t
 least-squares sense, each error weighed by the inverse of the tokens that the corpus has to offer.
 
 A step is one Spark aggregation. A text's gradient is its memberships times the step's errors, so no
-rate is stored: any task gets a text's rate back by replaying the short list of errors.
+rate is stored: any task gets a text's rate back by replaying the short list of errors. Those of the
+sources stay in a table that is joined to the texts, so there may be any number of sources.
 """
 
 from __future__ import annotations
@@ -21,17 +22,17 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.columns import uniform, with_fields
 from reelmart.llm.domains import DomainClassifier
-from reelmart.session import store
+from reelmart.operators.rows import free_name
+from reelmart.operators.skew import lookup_join
+from reelmart.session import cut_and_measure, small_frame, store
 
-MAX_SOURCES = 64
-
-# Weights by name, or a function that derives them from the tokens that each name has.
-Weights = Mapping[str, float] | Callable[[Mapping[str, float]], Mapping[str, float]]
+# Weights by name, or a function of two columns: a name and the tokens that it has.
+Weights = Mapping[str, float] | Callable[[Column, Column], Column]
 
 
 def tempered(exponent: float, without: Sequence[str] = ()) -> Weights:
     """Weights in proportion to a power of the tokens at hand: 1 keeps the mix, 0 evens it out."""
-    return lambda supply: {name: n**exponent * (name not in without) for name, n in supply.items()}
+    return lambda name, supply: F.when(name.isin(list(without)), 0).otherwise(supply**exponent)
 
 
 @dataclass(frozen=True)
@@ -39,10 +40,10 @@ class MixTargets:
     """What the mix should hold.
 
     ``domains`` shares out all tokens; a domain without a weight should get none. ``sources`` shares
-    out the tokens of the sources that it names and leaves the others free; as a function it sees
-    the ``MAX_SOURCES`` largest. Weights are relative, and those of names without tokens are
-    ignored. ``total_tokens`` is by default what the corpus has. No text is taken more than
-    ``max_rate`` times. The descent ends when the relative error falls by under ``tolerance``.
+    out the tokens of the sources that it gives a weight and leaves the others free. Weights are
+    relative, and those of names without tokens are ignored. ``total_tokens`` is by default what the
+    corpus has. No text is taken more than ``max_rate`` times. The descent ends when the relative
+    error falls by under ``tolerance``.
     """
 
     domains: Weights
@@ -54,37 +55,54 @@ class MixTargets:
 
 @dataclass(frozen=True)
 class Rates:
-    """A descent from one rate for all; each row of ``moves`` is a step's errors times its size."""
+    """A descent from one rate for all. A *move* is an error times the size of its step.
+
+    ``domain_moves`` has a row for each step. ``source_moves`` has each steered source's ``name``
+    and its ``moves``, and is None until a source has moved.
+    """
 
     initial: float
     highest: float
-    moves: np.ndarray
-
-    def of(self, memberships: Column) -> Column:
-        """The rate of a text with the given array of memberships."""
-
-        def replay(column: pa.Array) -> pa.Array:
-            members = column.flatten().to_numpy().reshape(len(column), self.moves.shape[1])
-            rates = np.full(len(column), self.initial)
-            for move in self.moves:
-                rates = (rates - (members * move).sum(axis=1)).clip(0, self.highest)
+    domain_moves: np.ndarray
+    source_moves: DataFrame | None = None
+
+    def with_moves(self, rows: DataFrame, source: str, name: str) -> DataFrame:
+        """Add the moves of each row's source as the column ``name``; a free source has zeros."""
+        zeros = F.array_repeat(F.lit(0.0), len(self.domain_moves))
+        if self.source_moves is None:
+            return rows.withColumn(name, zeros)
+        key = f"{name}_source"
+        keyed = rows.withColumn(key, F.col(source).cast("string"))
+        joined = lookup_join(keyed, self.source_moves.toDF(key, name), [key], "left")
+        return joined.withColumn(name, F.coalesce(name, zeros)).drop(key)
+
+    def of(self, posteriors: str, moves: str) -> Column:
+        """The rate of a text, from its posteriors and the moves of its source."""
+        initial, highest, domain_moves = self.initial, self.highest, self.domain_moves
+
+        def replay(posteriors: pa.Array, moves: pa.Array) -> pa.Array:
+            n_rows, (n_steps, n_domains) = len(posteriors), domain_moves.shape
+            members = posteriors.flatten().to_numpy().reshape(n_rows, n_domains)
+            source_moves = moves.flatten().to_numpy().reshape(n_rows, n_steps).T
+            rates = np.full(n_rows, initial)
+            for of_domains, of_source in zip(domain_moves, source_moves, strict=True):
+                rates = (rates - (members * of_domains).sum(axis=1) - of_source).clip(0, highest)
             return pa.array(rates)
 
-        return F.arrow_udf(replay, "double")(memberships)
+        return F.arrow_udf(replay, "double")(posteriors, moves)
 
 
 @dataclass(frozen=True)
 class Mix:
-    """Fitted rates. ``totals`` has the target and expected tokens by ``(kind, name)``.
+    """Fitted rates. ``totals`` has the ``target`` and ``expected`` tokens by ``kind`` and ``name``.
 
     Where the targets cannot be met, for lack of texts or because the classifier cannot tell the
-    domains apart, the two differ.
+    domains apart, the two differ. A free source has a null target.
     """
 
     classifier: DomainClassifier
-    sources: tuple[str, ...]
     rates: Rates
-    totals: dict[tuple[str, str], tuple[float, float]]
+    totals: DataFrame
     text: str = "text"
     source: str = "source"
 
@@ -98,37 +116,10 @@ class Mix:
         source: str = "source",
     ) -> Mix:
         """Fit rates to all rows of ``docs``, repeated ones included."""
-        origin = F.col(source).cast("string").alias("source")
+        origin = F.col(source).cast("string").alias("name")
         classified = docs.select(origin, classifier.classify(text).alias("found"))
-        profiles = store(classified.select("source", "found.*"), "memberships")
-        sources = _steered_sources(profiles, targets.sources)
-        members = profiles.select("n_tokens", _memberships("source", sources).alias("memberships"))
-
-        n_domains, width = len(classifier.domains), len(classifier.domains) + len(sources)
-        n_tokens, supply = _totals(members, F.lit(1.0), width)
-        scale = 1.0 if targets.total_tokens is None else targets.total_tokens / max(n_tokens, 1)
-        wanted = scale * np.r_[
-            _share_out(targets.domains, classifier.domains, supply[:n_domains]),
-            _share_out(targets.sources or {}, sources, supply[n_domains:]),
-        ]
-
-        # The loss curves by at most 1 for domains and 1 for sources, so these sizes descend.
-        step_size = 2 / 3 if sources else 1.0
-        rates = Rates(float(min(scale, targets.max_rate)), targets.max_rate, np.empty((0, width)))
-        expected, error_before = supply * rates.initial, np.inf
-        while True:
-            errors = (expected - wanted) / supply.clip(1)
-            error = np.sqrt(errors**2 @ supply / max(n_tokens, 1)) / max(scale, 1e-12)
-            if error < targets.tolerance or error_before - error < targets.tolerance:
-                break
-            rates = replace(rates, moves=np.vstack([rates.moves, step_size * errors]))
-            _, expected = _totals(members, rates.of(F.col("memberships")), width)
-            error_before = error
-
-        names = [("domain", name) for name in classifier.domains]
-        names += [("source", name) for name in sources]
-        pairs = zip(wanted.tolist(), expected.tolist(), strict=True)
-        return cls(classifier, sources, rates, dict(zip(names, pairs, strict=True)), text, source)
+        profiles = store(classified.select("name", "found.*"), "memberships")
+        return cls(classifier, *_descend(profiles, classifier.domains, targets), text, source)
 
     def assign(self, docs: DataFrame, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
         """Add ``posteriors``, ``n_tokens``, the likeliest ``domain``, ``rate`` and ``n_copies``.
@@ -138,13 +129,15 @@ class Mix:
         Null and empty texts have the rate 0. A row with a null source is steered by its domains
         alone. Of tied domains the first is named; if none was learned, ``domain`` is null.
         """
-        classified = with_fields(docs, self.classifier.classify(self.text))
+        moves = free_name(docs)
+        steered = self.rates.with_moves(docs, self.source, moves)
+        classified = with_fields(steered, self.classifier.classify(self.text))
         names = F.lit(list(self.classifier.domains)).cast("array<string>")
         likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1
-        rate = self.rates.of(_memberships(self.source, self.sources)) * F.sign("n_tokens")
+        rate = self.rates.of("posteriors", moves) * F.sign("n_tokens")
         rated = classified.withColumns({"domain": F.get(names, likeliest), "rate": rate})
         draw = uniform(F.lit(seed), id_column, self.text)
-        return rated.withColumn("n_copies", F.floor(F.col("rate") + draw))
+        return rated.withColumn("n_copies", F.floor(F.col("rate") + draw)).drop(moves)
 
     def sample(self, docs: DataFrame, id_column: str = "doc_id", seed: int = 0) -> DataFrame:
         """The mixed corpus: each row of :meth:`assign` ``n_copies`` times, numbered by ``copy``."""
@@ -152,31 +145,84 @@ class Mix:
         return self.assign(docs, id_column, seed).withColumn("copy", F.explode(copies))
 
 
-def _steered_sources(profiles: DataFrame, weights: Weights | None) -> tuple[str, ...]:
-    if not callable(weights):
-        return tuple(sorted(weights or ()))
-    sizes = profiles.dropna(subset="source").groupBy("source").agg(F.sum("n_tokens").alias("n"))
-    largest = sizes.orderBy(F.desc("n"), "source").limit(MAX_SOURCES).collect()
-    return tuple(sorted(name for name, _ in largest))
-
-
-def _memberships(source: str, sources: Sequence[str]) -> Column:
-    origin = F.col(source).cast("string")
-    return F.concat("posteriors", F.array(*(origin.eqNullSafe(s).cast("double") for s in sources)))
-
-
-def _totals(members: DataFrame, rate: Column, width: int) -> tuple[float, np.ndarray]:
-    """The tokens expected at some rates: in all, and for each membership."""
-    taken = members.select("memberships", (rate * F.col("n_tokens")).alias("n"))
-    sums = taken.selectExpr("sum(n)", *(f"sum(n * memberships[{i}])" for i in range(width))).first()
-    return sums[0] or 0.0, np.array([total or 0.0 for total in sums[1:]])
-
-
-def _share_out(weights: Weights, names: Sequence[str], supply: np.ndarray) -> np.ndarray:
-    """Divide the tokens of some names among them by weight; without any weight, as they are."""
-    at_hand = {name: n for name, n in zip(names, supply.tolist(), strict=True) if n >= 1}
-    given = weights(at_hand) if callable(weights) else weights
-    if any(weight < 0 for weight in given.values()):
-        raise ValueError("weights must not be negative")
-    shares = np.array([given.get(name, 0.0) * (name in at_hand) for name in names])
-    return supply.sum() * shares / shares.sum() if shares.any() else supply
+def _descend(
+    profiles: DataFrame, domains: Sequence[str], targets: MixTargets
+) -> tuple[Rates, DataFrame]:
+    """The rates and the totals for texts given by source ``name``, ``posteriors, n_tokens``."""
+    spark = profiles.sparkSession
+    by_domain = [f"in_domain[{i}]" for i in range(len(domains))]
+    offered, (n_tokens, *supply) = _cut_and_sum(
+        _tokens_by_source(profiles, F.lit(1.0), len(domains)), "expected", *by_domain
+    )
+    scale = 1.0 if targets.total_tokens is None else targets.total_tokens / max(n_tokens, 1)
+
+    of_domains = small_frame(spark, zip(domains, supply, strict=True), "name string, supply double")
+    weighed = _with_weight(of_domains, targets.domains).withColumn("weight", F.zeroifnull("weight"))
+    domain_targets = dict(_share_out(weighed, scale).select("name", "target").collect())
+    wanted = np.array([domain_targets[name] for name in domains])
+
+    of_sources = offered.dropna(subset="name").select("name", F.col("expected").alias("supply"))
+    weighed = _with_weight(of_sources, targets.sources or {}).filter(F.col("weight").isNotNull())
+    steered = _share_out(weighed, scale).withColumn("moves", F.array().cast("array<double>"))
+    has_sources = not steered.isEmpty()
+
+    # The loss curves by at most 1 for domains and 1 for sources, so these sizes descend.
+    step_size = 2 / 3 if has_sources else 1.0
+    source_error = "(expected - target) / greatest(supply, 1)"
+    moved = F.array_append("moves", step_size * F.expr(source_error)).alias("moves")
+    initial = float(min(scale, targets.max_rate))
+    rates = Rates(initial, targets.max_rate, np.empty((0, len(domains))))
+    taken, error_before = _tokens_by_source(profiles, F.lit(initial), len(domains)), np.inf
+    while True:
+        sources, (source_loss, *expected) = _cut_and_sum(
+            taken.join(steered, "name", "left"), f"pow({source_error}, 2) * supply", *by_domain
+        )
+        errors = (expected - wanted) / np.maximum(supply, 1)
+        error = np.sqrt((errors**2 @ supply + source_loss) / max(n_tokens, 1)) / max(scale, 1e-12)
+        if error < targets.tolerance or error_before - error < targets.tolerance:
+            break
+        steered = sources.dropna(subset="target").select("name", "supply", "target", moved)
+        rates = replace(
+            rates,
+            domain_moves=np.vstack([rates.domain_moves, step_size * errors]),
+            source_moves=steered.select("name", "moves") if has_sources else None,
+        )
+        members = rates.with_moves(profiles, "name", "moves")
+        taken = _tokens_by_source(members, rates.of("posteriors", "moves"), len(domains))
+        error_before = error
+
+    reached = zip(["domain"] * len(domains), domains, wanted.tolist(), expected, strict=True)
+    totals = small_frame(spark, reached, "kind string, name string, target double, expected double")
+    return rates, totals.union(sources.select(F.lit("source"), "name", "target", "expected"))
+
+
+def _tokens_by_source(profiles: DataFrame, rate: Column, n_domains: int) -> DataFrame:
+    """For each source, the tokens ``expected`` at some rates, and how many are ``in_domain``."""
+    taken = profiles.select("name", "posteriors", (rate * F.col("n_tokens")).alias("n"))
+    sums = ", ".join(f"sum(n * posteriors[{i}])" for i in range(n_domains))
+    in_domain = F.expr(f"CAST(array({sums}) AS array<double>) AS in_domain")
+    return taken.groupBy("name").agg(F.sum("n").alias("expected"), in_domain)
+
+
+def _cut_and_sum(rows: DataFrame, *terms: str) -> tuple[DataFrame, list[float]]:
+    """Store some rows, and add up each of some SQL terms over them in the same pass."""
+    sums = ", ".join(f"coalesce(sum({term}), 0D)" for term in terms)
+    return cut_and_measure(rows, F.expr(f"array({sums})"))
+
+
+def _with_weight(names: DataFrame, weights: Weights) -> DataFrame:
+    """Add the ``weight`` of each ``name`` with its ``supply``; null where none is given."""
+    if callable(weights):
+        return names.withColumn("weight", weights(F.col("name"), F.col("supply")).cast("double"))
+    given = small_frame(names.sparkSession, weights.items(), "name string, weight double")
+    return names.join(given, "name", "left")
+
+
+def _share_out(names: DataFrame, scale: float) -> DataFrame:
+    """Give each name its ``target`` by weight; without any weight, in proportion to its tokens."""
+    weight = F.when(F.col("supply") >= 1, F.col("weight")).otherwise(0.0)
+    n_tokens, total, lowest = names.agg(F.sum("supply"), F.sum(weight), F.min(weight)).first()
+    if total is not None and (lowest < 0 or not np.isfinite(total)):
+        raise ValueError("weights must be finite and not negative")
+    target = weight * (n_tokens / total) if total else F.col("supply")
+    return names.select("name", "supply", (scale * target).alias("target"))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import partial
+
 import numpy as np
 import pytest
 
+from reelmart.llm import mixing
 from reelmart.llm.domains import DomainClassifier
 from reelmart.llm.mixing import Mix, MixTargets, tempered
+from reelmart.operators.skew import lookup_join
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashes
 
 
@@ -38,7 +43,8 @@ def test_domains_and_sources_meet_their_targets(classifier, docs):
     assert tokens_by_domain(rows, "rate") == pytest.approx([24_000, 24_000, 12_000], rel=0.01)
     assert tokens_by_domain(rows, "n_copies") == pytest.approx([24_000, 24_000, 12_000], rel=0.1)
     from_small = sum(row.rate * row.n_tokens for row in rows if row.source == "small")
-    assert mix.totals["source", "small"] == pytest.approx((30_000, from_small))
+    small = mix.totals.filter("kind = 'source' AND name = 'small'").first()
+    assert (small.target, small.expected) == pytest.approx((30_000, from_small))
     assert from_small == pytest.approx(30_000, rel=0.01)
     copies = mix.sample(docs.repartition(5)).select("doc_id", "copy")
     assert bag(copies) == bag((row.doc_id, n + 1) for row in rows for n in range(row.n_copies))
@@ -73,3 +79,25 @@ def test_without_labels_only_sources_are_steered(spark):
     rows = mix.assign(docs).orderBy("doc_id").collect()
     assert [row.rate for row in rows] == pytest.approx([2 / 3, 2], rel=0.01)
     assert {row.domain for row in rows} == {None}
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20])
+def test_each_of_many_sources_meets_its_target(spark, monkeypatch, max_broadcast_bytes):
+    join = partial(lookup_join, hot_key_rows=100, max_broadcast_bytes=max_broadcast_bytes)
+    monkeypatch.setattr(mixing, "lookup_join", join)
+    sources = ["hot" if n % 3 == 0 else f"site{n % 500}" for n in range(1500)]
+    docs = documents(spark, [(n, "a " * (1 + n % 4), None, name) for n, name in enumerate(sources)])
+    targets = MixTargets({}, tempered(0), tolerance=0.01)
+    mix = Mix.fit(docs, DomainClassifier.fit(docs, "lang"), targets)
+    rows, taken = mix.assign(docs).collect(), Counter()
+    for row in rows:
+        taken[row.source] += row.rate * row.n_tokens
+    even_share, from_hot = sum(row.n_tokens for row in rows) / 501, taken.pop("hot")
+    assert list(taken.values()) == pytest.approx([even_share] * 500, rel=0.01)
+    assert from_hot < 2 * even_share
+
+
+@pytest.mark.parametrize("weight", [-1, float("nan")])
+def test_unusable_weights_are_refused(classifier, docs, weight):
+    with pytest.raises(ValueError, match="weights"):
+        Mix.fit(docs, classifier, MixTargets({"aa": 1, "bb": weight}))
