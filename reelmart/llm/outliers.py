@@ -77,10 +77,10 @@ def robust_estimates(
     untried = F.transform(starts, lambda start: start.withField("log_det", F.lit(math.inf)))
     estimates = whole.filter(F.col("n") >= min_points).select("group", untried.alias("estimates"))
 
-    fall = math.inf
+    estimate, fall = _from_moments(floors, scale).alias("estimate"), math.inf
     while fall > _SETTLED:
         nearest = _nearest_moments(lookup_join(points, estimates, ["group"]), width, support)
-        stepped = nearest.select("group", "before", _from_moments(floors, scale).alias("estimate"))
+        stepped = nearest.select("group", "before", estimate)
         gathered = stepped.groupBy("group").agg(
             F.sort_array(F.collect_list(F.least("estimate", "before"))).alias("estimates"),
             F.max(F.col("before.log_det") - F.col("estimate.log_det")).alias("fall"),

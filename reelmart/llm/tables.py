@@ -7,22 +7,40 @@ role, text), each as ``NAME.parquet``.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.llm.domains import DomainClassifier
 from reelmart.llm.examples import labelled_examples
 from reelmart.llm.mixing import Mix, MixTargets, tempered
+from reelmart.sources import files
 
 LOW_QUALITY = "low_quality"
 
 # Square-root weights lift small languages and sources without repeating them endlessly.
 TRAINING_TARGETS = MixTargets(tempered(0.5, without=[LOW_QUALITY]), sources=tempered(0.5))
 
+# The tables whose rows cost far more to process than to shuffle, with their unique keys.
+_COSTLY_TABLES = {"documents": "doc_id", "pages": "page_id"}
+
+# The usual size of a Parquet row group, which no two tasks can share.
+_ROW_GROUP_BYTES = 2**27
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a corpus folder."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One table of a corpus folder.
+
+    Texts that lie in too few row groups to occupy half the cores are dealt out to all of them. A
+    larger table is read in place.
+    """
+    path, n_cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    table = spark.read.parquet(path)
+    row_groups = accumulate(-(-size // _ROW_GROUP_BYTES) for size in files.sizes(spark, path))
+    if name not in _COSTLY_TABLES or any(2 * so_far >= n_cores for so_far in row_groups):
+        return table
+    return table.repartition(n_cores, _COSTLY_TABLES[name])
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> Mix:

@@ -75,6 +75,17 @@ def test_the_command_line_writes_a_result(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").collect() == [(1, None, "Made up", 7)]
 
 
+def test_only_texts_in_too_few_files_are_dealt_out(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 6)
+    docs = documents(spark, [(n, prose(n, 5)) for n in range(60)])
+    for n_files, is_dealt in ((1, True), (3, False)):
+        docs.repartition(n_files).write.parquet(f"{tmp_path}/{n_files}/documents.parquet")
+        table = read_table(spark, f"{tmp_path}/{n_files}", "documents")
+        plain = spark.read.parquet(f"{tmp_path}/{n_files}/documents.parquet")
+        assert table.sameSemantics(plain) != is_dealt
+        assert bag(table) == bag(docs)
+
+
 def test_contamination_of_the_sample(spark, sample_dir, sample):
     items = read_table(spark, sample_dir, "benchmark").collect()
     expected = [
