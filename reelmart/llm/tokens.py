@@ -10,23 +10,22 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import chain, compress, repeat
-from operator import mul, not_
+from itertools import chain, repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from reelmart.llm.arrays import records
+from reelmart.llm.arrays import lists, records, unroll
 from reelmart.llm.columns import utf8
-from reelmart.llm.texts import Texts, over_shards, shards
+from reelmart.llm.texts import Texts, byte_classes, over_shards, shards
 from reelmart.operators.skew import salted_join
 from reelmart.session import store
 
@@ -35,9 +34,12 @@ COMMON_BYTES = 2**24
 # The pattern by which byte-level BPE tokenizers cut pre-tokens.
 _PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The bytes with which no white-space character begins in UTF-8.
+_NEVER_SPACE = byte_classes(rb"[^\x00-\x20\xC2\xE1-\xE3]")
+
 _RARE = "array<struct<pre_token: string, frequency: long>>"
 _USES = pa.schema({"pre_token": pa.string(), "n_uses": pa.int64()})
-_TALLY_SHARD_BYTES = 2**22
+_SHARD_BYTES = 2**23
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -69,10 +71,11 @@ def count_tokens(
     vocabulary = store(distinct.withColumn("n_pieces", _n_pieces(definition)), "pre-tokens")
 
     join_common = partial(_join_common, cutter=cutter, common=_commonest(vocabulary, common_bytes))
+    sums = f"n_bytes long, n_common long, rare {_RARE}"
     joined = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col(id_column).alias("id"),
-        over_shards(join_common, text, f"n_bytes long, n_common long, rare {_RARE}").alias("sums"),
+        over_shards(join_common, text, sums, _SHARD_BYTES).alias("sums"),
     )
     rows = store(joined.select("row", "id", "sums.*"), "token-sums")
     rare = salted_join(rows.select("row", F.inline("rare")), vocabulary, ["pre_token"])
@@ -101,6 +104,9 @@ class PreTokenizer:
         self._special = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
         self._pre_token = regex.compile(_PRE_TOKEN)
         self._beyond_latin = regex.compile(r"[^\x00-\u036F]")
+        opens_word = np.frombuffer(_NEVER_SPACE, bool) & all(" " not in s for s in specials)
+        opens_word[[special.encode()[0] for special in specials]] = False
+        self._opens_word = opens_word.tobytes()
 
     def cut(self, text: str) -> list[str]:
         """The pre-tokens of a text, in order."""
@@ -109,13 +115,48 @@ class PreTokenizer:
             found += [part] if place % 2 else self._cut_ordinary(part)
         return found
 
+    def number(self, texts: Texts) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The different pre-tokens of some texts, and for each use of one its number and its text.
+
+        The texts are first split into words, at borders that no context can move. Each different
+        word is then cut once, however often it occurs.
+        """
+        texts = Texts.of(text.decode(errors="replace").encode() for text in texts)
+        is_border = self._sure_borders(texts)
+        is_border[texts.offsets] = True
+        borders = np.flatnonzero(is_border)
+        buffers = [None, pa.py_buffer(borders), pa.py_buffer(texts.data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers)
+        encoded = words.dictionary_encode()
+        different = Texts.of(encoded.dictionary.to_numpy(zero_copy_only=False))
+
+        # Words that meet at a sure border are cut together, which saves a call for each.
+        seams = different.offsets[~self._sure_borders(different)[different.offsets]]
+        runs = (run.decode() for run in Texts(different.data, np.union1d(0, seams)))
+        cut = pa.array(list(chain.from_iterable(map(self.cut, runs))), pa.string())
+        ends = np.cumsum(pc.binary_length(cut).to_numpy())
+        firsts = np.searchsorted(ends, different.offsets, side="right")
+
+        used, pre_tokens = encoded.indices.to_numpy(), cut.dictionary_encode()
+        in_word, places = unroll(firsts[used], np.diff(firsts)[used])
+        owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(borders, texts.offsets)))
+        return pre_tokens.dictionary, pre_tokens.indices.to_numpy()[places], owners[in_word]
+
     def tally(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each shard of the texts in the first column, its pre-tokens and their frequencies."""
         for batch in batches:
-            for shard in shards(batch[0], _TALLY_SHARD_BYTES):
-                texts = (text.decode(errors="replace") for text in shard)
-                uses = Counter(chain.from_iterable(map(self.cut, texts)))
-                yield pa.record_batch([list(uses), list(uses.values())], schema=_USES)
+            for shard in shards(batch[0], _SHARD_BYTES):
+                pre_tokens, numbers, _ = self.number(shard)
+                yield pa.record_batch([pre_tokens, np.bincount(numbers)], schema=_USES)
+
+    def _sure_borders(self, texts: Texts) -> np.ndarray:
+        """For each position and the end, whether a space there opens a word of the same text."""
+        is_space = np.frombuffer(texts.data, np.uint8) == ord(" ")
+        opens_word = np.frombuffer(texts.data.translate(self._opens_word), bool)
+        is_border = np.zeros(len(texts.data) + 1, bool)
+        is_border[:-2] = is_space[:-1] & opens_word[1:]
+        is_border[texts.offsets - 1] = False
+        return is_border
 
     def _cut_ordinary(self, text: str) -> list[str]:
         # Regex engines disagree on the newest characters, so the tokenizer's own decides on those.
@@ -127,16 +168,17 @@ class PreTokenizer:
 
 def _join_common(texts: Texts, cutter: PreTokenizer, common: Mapping[str, int]) -> pa.StructArray:
     """For each text, the tokens of its common pre-tokens, and the frequencies of all others."""
-    n_common, rare = [], []
-    for text in texts:
-        frequencies = Counter(cutter.cut(text.decode(errors="replace")))
-        n_pieces = list(map(common.get, frequencies, repeat(0)))
-        n_common.append(sum(map(mul, frequencies.values(), n_pieces)))
-        rare.append(list(compress(frequencies.items(), map(not_, n_pieces))))
+    pre_tokens, numbers, owners = cutter.number(texts)
+    pairs, frequencies = np.unique(owners << 32 | numbers, return_counts=True)
+    owners, numbers = pairs >> 32, pairs & (2**32 - 1)
+    spellings = pre_tokens.to_numpy(zero_copy_only=False)
+    n_pieces = np.fromiter(map(common.get, spellings, repeat(0)), np.int64)[numbers]
+    is_rare = n_pieces == 0
+    rare = records(pre_token=pre_tokens.take(numbers[is_rare]), frequency=frequencies[is_rare])
     return records(
         n_bytes=np.diff(texts.offsets),
-        n_common=pa.array(n_common, pa.int64()),
-        rare=pa.array(rare, pa.list_(pa.struct({"pre_token": "string", "frequency": "int64"}))),
+        n_common=np.bincount(owners, frequencies * n_pieces, len(texts)).astype(np.int64),
+        rare=lists(rare, owners[is_rare], len(texts)),
     )
 
 

@@ -10,11 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from reelmart.llm.texts import Texts
 from reelmart.llm.tokens import PreTokenizer, count_tokens, tokenizer_file
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashes
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
 
+FRAGMENTS = [*"   \n\ta1.<'\x00\x1c\x85\xa0\u2003\u3000é«да🎬\U000e0080", "'s", "<|endoftext|>"]
+
 
 @pytest.fixture(scope="module")
 def path():
@@ -52,6 +55,14 @@ def test_any_text_is_cut_as_the_library_cuts_it(library, cutter, text):
     assert cutter.cut(text) == library_cut(library, text)
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+def test_cutting_each_different_word_once_changes_no_pre_token(cutter, texts):
+    pre_tokens, numbers, owners = cutter.number(Texts.of(text.encode() for text in texts))
+    found = list(zip(owners.tolist(), pre_tokens.take(numbers).to_pylist(), strict=True))
+    assert found == [(n, cut) for n, text in enumerate(texts) for cut in cutter.cut(text)]
+
+
 def test_every_character_of_the_first_two_planes_is_classed_alike(library, cutter):
     for code in (*range(0xD800), *range(0xE000, 0x20000)):
         text = "a{0}1{0}!{0}".format(chr(code))
