@@ -13,6 +13,9 @@ from reelmart.operators.rows import spread
 TRAIN, TEST = "train", "test"
 KEY = ("content_type", "content_id", "role")
 
+# Each step of a solver is a job, so its tasks need this many rows to be worth their start.
+_ROWS_PER_TASK = 50_000
+
 
 def with_role(titles: DataFrame, labelled: Column, otherwise: str) -> DataFrame:
     """Add ``role``: ``test`` for labelled titles with an id divisible by five, else ``train``.
@@ -63,7 +66,7 @@ def with_estimate(
         regParam=shrinkage / n_labelled,
         standardization=False,
     )
-    return learner.fit(rows.filter(F.col("label").isNotNull())).transform(rows)
+    return learner.fit(_labelled(rows, n_labelled)).transform(rows)
 
 
 def with_chance(rows: DataFrame, n_labelled: int, penalty: float) -> DataFrame:
@@ -76,4 +79,8 @@ def with_chance(rows: DataFrame, n_labelled: int, penalty: float) -> DataFrame:
     learner = GeneralizedLinearRegression(
         predictionCol="chance", family="binomial", regParam=penalty, maxIter=10, tol=0.01
     )
-    return learner.fit(rows.filter(F.col("label").isNotNull())).transform(rows)
+    return learner.fit(_labelled(rows, n_labelled)).transform(rows)
+
+
+def _labelled(rows: DataFrame, n_labelled: int) -> DataFrame:
+    return rows.filter(F.col("label").isNotNull()).coalesce(n_labelled // _ROWS_PER_TASK + 1)
