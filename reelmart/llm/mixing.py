@@ -12,11 +12,11 @@ sources stay in a table that is joined to the texts, so there may be any number
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,18 +78,16 @@ class Rates:
 
     def of(self, posteriors: str, moves: str) -> Column:
         """The rate of a text, from its posteriors and the moves of its source."""
-        initial, highest, domain_moves = self.initial, self.highest, self.domain_moves
-
-        def replay(posteriors: pa.Array, moves: pa.Array) -> pa.Array:
-            n_rows, (n_steps, n_domains) = len(posteriors), domain_moves.shape
-            members = posteriors.flatten().to_numpy().reshape(n_rows, n_domains)
-            source_moves = moves.flatten().to_numpy().reshape(n_rows, n_steps).T
-            rates = np.full(n_rows, initial)
-            for of_domains, of_source in zip(domain_moves, source_moves, strict=True):
-                rates = (rates - (members * of_domains).sum(axis=1) - of_source).clip(0, highest)
-            return pa.array(rates)
-
-        return F.arrow_udf(replay, "double")(posteriors, moves)
+        steps = F.from_json(F.lit(json.dumps(self.domain_moves.tolist())), "array<array<double>>")
+        domains = range(self.domain_moves.shape[1])
+
+        def own_move(of_domains: Column, of_source: Column) -> Column:
+            return sum((F.col(posteriors)[i] * of_domains[i] for i in domains), of_source)
+
+        def project(rate: Column, move: Column) -> Column:
+            return F.least(F.greatest(rate - move, F.lit(0.0)), F.lit(float(self.highest)))
+
+        return F.aggregate(F.zip_with(steps, moves, own_move), F.lit(self.initial), project)
 
 
 @dataclass(frozen=True)
