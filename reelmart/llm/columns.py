@@ -39,7 +39,9 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
 def row_key(rows: DataFrame, id_column: str) -> Column:
     """A join key that also tells rows with null or repeated ids apart, unless they are equal."""
     plain = [field.name for field in rows.schema if isinstance(field.dataType, _HASHABLE)]
-    content = F.xxhash64(*(F.col("`" + name.replace("`", "``") + "`") for name in plain))
+    values = [F.col("`" + name.replace("`", "``") + "`") for name in plain]
+    # The hash skips nulls, so it has to be told where they are.
+    content = F.xxhash64(*values, *(value.isNull() for value in values))
     # The fields are nullable, as after a trip through Parquet, so a join needs no cast on the key.
     fields = T.StructType().add("id", rows.schema[id_column].dataType).add("content", "long")
     return F.struct(id_column, content).cast(fields)
