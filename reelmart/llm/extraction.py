@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelmart.llm.columns import utf8
+from reelmart.llm.columns import row_key, utf8
 from reelmart.llm.wrappers import main_texts
-from reelmart.operators.skew import lookup_join
+from reelmart.operators.rows import first_per_key
+from reelmart.operators.skew import HotKeys, lookup_join, salted_join
 
 COHORT_PAGES = 32
 
+# Repeated rows share a cohort. Beyond about this many, they are merged before it is gathered.
+_MAX_REPEATS = 1000
+
 
 def host_of(url: Column) -> Column:
     """The lower-case host of an address, with or without a scheme; empty if there is none."""
@@ -35,7 +39,8 @@ def extract_main_text(
 
     A page that is alone on its host, or has none, is judged by its markup only. Null or empty HTML
     gives an empty text; broken or very long HTML is read to its end. Repeated rows and rows with a
-    null id are all returned, and copies of a page do not turn its article into template.
+    null id are all returned, and copies of a page do not turn its article into template. A flood
+    of one row is read once.
     """
     rows = pages.select(
         F.col(id_column).alias("id"),
@@ -43,6 +48,16 @@ def extract_main_text(
         utf8(html).alias("html"),
         host_of(F.col(url)).alias("host"),
     )
+    if not HotKeys(rows, ["id"], _MAX_REPEATS):
+        return _extract(rows, cohort_pages).toDF(id_column, url, "text")
+    keyed = rows.withColumn("id", row_key(rows, "id"))
+    texts = _extract(first_per_key(keyed, ["id"], ["id"]), cohort_pages).drop("url")
+    answered = salted_join(keyed.select("id", "url"), texts, ["id"])
+    return answered.select("id.id", "url", "text").toDF(id_column, url, "text")
+
+
+def _extract(rows: DataFrame, cohort_pages: int) -> DataFrame:
+    """``id, url, text`` for rows of ``id, url, html, host``."""
     sizes = rows.groupBy("host").agg(F.ceil(F.count("*") / cohort_pages).alias("n_cohorts"))
     sized = lookup_join(rows, sizes.filter(F.col("n_cohorts") > 1), ["host"], "left")
     draw = F.xxhash64("id", "url", "html")
@@ -50,7 +65,7 @@ def extract_main_text(
 
     schema = T.StructType([rows.schema["id"], rows.schema["url"]]).add("text", "string")
     cohorts = sized.select(*rows.columns, cohort.alias("cohort")).groupBy("host", "cohort")
-    return cohorts.applyInArrow(_extract_cohort, schema).toDF(id_column, url, "text")
+    return cohorts.applyInArrow(_extract_cohort, schema)
 
 
 def _extract_cohort(cohort: pa.Table) -> pa.Table:

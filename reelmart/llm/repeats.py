@@ -31,7 +31,7 @@ from reelmart.llm.deep_shallow import sort_suffixes
 from reelmart.llm.spans import SPANS, merge_spans, text_outside
 from reelmart.llm.texts import Texts, over_shards
 from reelmart.operators.rows import first_per_key, free_name, stack
-from reelmart.operators.skew import lookup_join, salted_join
+from reelmart.operators.skew import HotKeys, lookup_join, salted_join
 from reelmart.session import cut_and_measure, store
 
 MIN_BYTES = 400
@@ -57,7 +57,8 @@ def find_repeats(
     The other place may be in any row, the same one included, and may overlap; a match never runs
     from one text into the next. Every occurrence is marked, so equal texts and repeated rows are
     marked whole. Null, empty and shorter texts have no spans. Every row is returned, whether its
-    id is unique, repeated or null, and a text of any length is read whole.
+    id is unique, repeated or null, and a text of any length is read whole. A flood of one row is
+    spread over many tasks.
     ``max_bucket_pieces`` bounds a task's memory and never changes the result.
     """
     if min_bytes < 1:
@@ -65,8 +66,9 @@ def find_repeats(
     key, key_name = row_key(docs, id_column), free_name(docs)
     texts = docs.select(key.alias("key"), F.col(text).alias("text"), F.lit(1).alias("weight"))
 
-    # Both joins with the texts read this one shuffle.
-    placed = docs.repartition(key).withColumn(key_name, key)
+    # Both joins with the texts read one shuffle, unless that could gather a flood of one row.
+    flooded = bool(HotKeys(docs, [id_column]))
+    placed = (docs if flooded else docs.repartition(key)).withColumn(key_name, key)
     sources = placed.select(F.col(key_name).alias("key"), F.col(text).alias("text"))
     sources = first_per_key(sources, ["key"], ["key"])
 
@@ -74,7 +76,8 @@ def find_repeats(
     merged = spans.groupBy(F.col("key").alias(key_name)).agg(
         merge_spans(F.collect_set(F.struct("start", "end"))).alias(name)
     )
-    found = placed.drop(name).join(merged, key_name, "left").drop(key_name)
+    join = salted_join if flooded else type(docs).join
+    found = join(placed.drop(name), merged, [key_name], "left").drop(key_name)
     return found.withColumn(name, F.coalesce(name, F.array().cast(SPANS)))
 
 

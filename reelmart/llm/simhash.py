@@ -25,7 +25,7 @@ from reelmart.llm.gray_index import GrayIndex, gray_rank
 from reelmart.llm.texts import Texts, over_shards
 from reelmart.operators.components import connected_components, star_links
 from reelmart.operators.rows import first_per_key, free_name
-from reelmart.operators.skew import lookup_join
+from reelmart.operators.skew import HotKeys, lookup_join
 from reelmart.session import cut_and_measure, cut_lineage, store, task_count
 
 SHINGLE_WORDS = 3
@@ -90,13 +90,17 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the :func:`near_duplicate_groups`, unchanged.
 
-    It is the one with the lowest id; nulls come last, and a hash of the row breaks ties.
+    It is the one with the lowest id; nulls come last, and a hash of the row breaks ties. A flood
+    of one row is merged before the shuffle.
     """
     key = free_name(docs)
     marked = _with_keepers(docs, shingle_words, max_distance, text, id_column)
     keepers = marked.filter(F.col("key") == F.col("keeper")).select(F.col("key").alias(key))
-    kept = docs.withColumn(key, row_key(docs, id_column)).join(keepers, key, "left_semi")
-    return first_per_key(kept, [key], [key]).drop(key)
+    keyed = docs.withColumn(key, row_key(docs, id_column))
+    # Merging first costs one more sort of all texts, which only a flood repays.
+    if HotKeys(marked, ["key"]):
+        return first_per_key(keyed, [key], [key]).join(keepers.distinct(), key).drop(key)
+    return first_per_key(keyed.join(keepers, key, "left_semi"), [key], [key]).drop(key)
 
 
 def link_fingerprints(
