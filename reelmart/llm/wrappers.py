@@ -23,9 +23,6 @@ _MIN_PAGES = 2
 # Two articles may share a line by chance, so it takes this many pages to make one template.
 _MIN_PAGES_IN_ARTICLE = 5
 
-# Very many different siblings are aligned in strips of this width, which keeps the cost linear.
-_STRIP = 64
-
 # The parts of running prose, as opposed to the boxes of a layout. The page itself is no box.
 _PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 li ol p page pre ul".split())
 
@@ -70,26 +67,41 @@ class Slot:
 def match_children(
     slots: Sequence[Slot], shapes: Sequence[Shape]
 ) -> tuple[int, list[tuple[Shape, Slot]]]:
-    """Simple tree matching: the most nodes that two forests pair in order, and the top pairs."""
-    n_matched, pairs = 0, []
-    for first in range(0, min(len(slots), len(shapes)), _STRIP):
-        rows, columns = slots[first : first + _STRIP], shapes[first : first + _STRIP]
-        best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-        for i, slot in enumerate(rows):
-            for j, shape in enumerate(columns):
-                same = slot.label == shape.label
-                size = 1 + match_children(slot.children, shape.children)[0] if same else 0
-                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + size)
-        i, j = len(rows), len(columns)
-        n_matched += best[i][j]
-        while best[i][j]:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                pairs.append((columns[j], rows[i]))
+    """Simple tree matching: the most nodes that two forests pair in order, and the top pairs.
+
+    Only siblings with equal labels can pair, so only those are visited, however far apart they lie.
+    Of equally large matchings, that with the earliest slots wins.
+    """
+    if not slots or not shapes:
+        return 0, []
+    columns: dict[str, list[int]] = {}
+    for j, shape in enumerate(shapes):
+        columns.setdefault(shape.label, []).append(j)
+
+    # A matching is its size, the negated places of its last pair, and the matching before that.
+    # `best` is a Fenwick tree that gives the largest one within any number of leading shapes.
+    best: list[tuple] = [(0, 0, 0, None)] * (len(shapes) + 1)
+
+    def best_within(n_shapes: int) -> tuple:
+        found = best[0]
+        while n_shapes:
+            found, n_shapes = max(found, best[n_shapes]), n_shapes & (n_shapes - 1)
+        return found
+
+    for i, slot in enumerate(slots):
+        for j in reversed(columns.get(slot.label, ())):
+            before = best_within(j)
+            size = 1 + match_children(slot.children, shapes[j].children)[0]
+            matching, node = (before[0] + size, -i, -j, before), j + 1
+            while node < len(best) and matching > best[node]:
+                best[node] = matching
+                node += node & -node
+
+    matching = best_within(len(shapes))
+    n_matched, pairs = matching[0], []
+    while matching[0]:
+        _, i, j, matching = matching
+        pairs.append((shapes[-j], slots[-i]))
     return n_matched, pairs
 
 

@@ -39,6 +39,27 @@ def test_tree_matching_keeps_order_and_prefers_larger_subtrees():
     assert match_children([Slot("nav"), poor, rich], [shape, Shape("nav")]) == (3, [(shape, rich)])
 
 
+def test_tree_matching_pairs_siblings_at_any_distance():
+    slots = [Slot(f"div {n}") for n in range(5000)]
+    shapes = [Shape(slot.label) for slot in slots[100:]]
+    n_matched, pairs = match_children(slots, shapes)
+    assert n_matched == 4900 and dict(pairs) == dict(zip(shapes, slots[100:], strict=True))
+    rich, shape = Slot("div", [Slot("p")]), Shape("div", (Shape("p"),))
+    assert match_children([*(Slot("div") for _ in range(99)), rich], [shape])[1] == [(shape, rich)]
+
+
+def test_the_template_is_found_behind_hundreds_of_sibling_slots():
+    def slugs(n: int) -> list[str]:
+        return [f"{'a' * (n + 1)}-{letter}" for letter in "bcdefghijklmnopqrstu"]
+
+    def page(n: int) -> str:
+        headings = "".join(f"<h2 id={slug}>{slug}</h2>" for slug in slugs(n))
+        return f"<article>{article(n)}{headings}<div class=cta>Join our club</div></article>"
+
+    expected = [" ".join(blocks(n) + slugs(n)) for n in range(32)]
+    assert main_texts([page(n) for n in range(32)]) == expected
+
+
 def test_the_template_is_learned_from_the_pages_alone():
     assert main_texts([bare_page(n) for n in range(6)]) == [" ".join(blocks(n)) for n in range(6)]
     assert "Welcome" in main_texts([bare_page(0)])[0]
