@@ -4,6 +4,7 @@ Pages are merged into one tree of *slots* by simple tree matching (Yang, 1991; Z
 Siblings of the same shape, such as an article's paragraphs, share a slot. A text that nearly every
 page has in the same slot is template; what varies from page to page is content. Adverts and reader
 comments vary too, so whatever the markup itself declares as furniture is left out beforehand.
+A declared article or main part is only a hint, which the varying text has to bear out.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import chain
+from math import fsum
 from typing import NamedTuple
 
 from reelmart.llm.dom import Element, Text, parse
@@ -26,6 +28,9 @@ _MIN_PAGES_IN_ARTICLE = 5
 # The parts of running prose, as opposed to the boxes of a layout. The page itself is no box.
 _PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 li ol p page pre ul".split())
 
+# The declared zones that may hold all of a page's content, the narrowest first.
+_HINTS = ({"article"}, {"article", "main"})
+
 
 @dataclass(frozen=True, slots=True, eq=False)
 class Shape:
@@ -112,18 +117,24 @@ class _Block(NamedTuple):
     slot: Slot
     box: Element | None
     zone: str
+    is_headline: bool
 
     def is_link(self) -> bool:
         mostly_link = self.text.link_chars > _MAX_LINK_SHARE * len(self.text.content)
         in_menu = self.slot.n_link_chars > _MAX_LINK_SHARE * self.slot.n_chars
         return in_menu or (mostly_link and not self.zone)
 
+    def goes_with(self, zones: set[str]) -> bool:
+        return self.zone in zones or (self.is_headline and self.zone == "main")
+
 
 def main_texts(pages: Sequence[str]) -> list[str]:
     """The content of each of some pages of one site, its blocks joined by single spaces."""
     wrapper = _Wrapper()
     aligned = [wrapper.add(parse(page)) for page in pages]
-    marked = [_mark_article([b for b in blocks if not b.is_link()]) for blocks in aligned]
+    unlinked = [[block for block in blocks if not block.is_link()] for blocks in aligned]
+    weights = _varying_chars(unlinked)
+    marked = [_mark_article(_narrow(blocks, weights)) for blocks in unlinked]
 
     # Where most of the articles' text is constant, the pages are copies of one article.
     sizes: Counter[bool] = Counter()
@@ -142,12 +153,53 @@ def main_texts(pages: Sequence[str]) -> list[str]:
     ]
 
 
+def _varying_chars(pages: list[list[_Block]]) -> dict[Slot, float]:
+    """For each slot, the mean length of its varying texts on the pages that fill it."""
+    n_chars: Counter[Slot] = Counter()
+    for text, slot, *_ in chain.from_iterable(pages):
+        n_chars[slot] += 0 if slot.is_constant(text, _MIN_PAGES) else len(text.content)
+    n_pages = Counter(slot for blocks in pages for slot in {block.slot for block in blocks})
+    return {slot: n_chars[slot] / n for slot, n in n_pages.items()}
+
+
+def _narrow(blocks: list[_Block], weights: dict[Slot, float]) -> list[_Block]:
+    """The blocks of the narrowest hint that the varying text bears out, or else all of them.
+
+    A zone with the page's headline must outweigh what is seen to vary outside it. Any other may be
+    a teaser: nothing outside may be seen to vary, and it must outweigh what cannot be compared.
+    """
+    varying = [block for block in blocks if weights[block.slot]]
+    headlines = {block.zone for block in varying if block.is_headline}
+    for zones in _HINTS:
+        inside = fsum(map(weights.get, {block.slot for block in varying if block.zone in zones}))
+        outside = {block.slot for block in varying if not block.goes_with(zones)}
+        compared = fsum(weights[slot] for slot in outside if slot.n_pages >= _MIN_PAGES)
+        if headlines and headlines <= zones:
+            holds = inside >= compared
+        else:
+            holds = not compared and inside >= fsum(map(weights.get, outside))
+        if inside and holds:
+            return [block for block in blocks if block.goes_with(zones)]
+    return blocks
+
+
 def _mark_article(blocks: list[_Block]) -> list[tuple[_Block, bool]]:
     """Whether each block is in the article: by declaration, or as prose beside varying prose."""
     boxes = {b.box for b in blocks if b.box and not b.slot.is_constant(b.text, _MIN_PAGES)}
     return [(block, block.zone == "article" or block.box in boxes) for block in blocks]
 
 
+def _signature(blocks: list[_Block]) -> tuple[str, ...]:
+    """The texts that tell copies of a page: those of a headed zone with most text, or all."""
+    n_chars = sum(len(block.text.content) for block in blocks)
+    headlines = {block.zone for block in blocks if block.is_headline}
+    for zones in _HINTS:
+        texts = tuple(block.text.content for block in blocks if block.zone in zones)
+        if headlines and headlines <= zones and 2 * sum(map(len, texts)) > n_chars:
+            return texts
+    return tuple(block.text.content for block in blocks)
+
+
 class _Wrapper:
     """The merged tree of the pages added so far."""
 
@@ -157,19 +209,15 @@ class _Wrapper:
         self._seen: set[tuple[str, ...]] = set()
 
     def add(self, page: Element) -> list[_Block]:
-        """Align a page and return its possible content.
+        """Align a page and return its possible content: all text outside the furniture.
 
-        That is the text in its articles, or else in its main part, or else anywhere outside the
-        furniture. A page with the same content as an earlier one adds no evidence.
+        A copy of an earlier page adds no evidence.
         """
         shapes: dict[Element, Shape] = {}
         self._measure(page, shapes)
-        found = list(self._place(page, self._root, shapes, None, ""))
-        zones = {block.zone for block in found}
-        chosen = next((zone for zone in ("article", "main") if zone in zones), "")
-        blocks = [block for block in found if block.zone in (chosen, "headline")]
+        blocks = list(self._place(page, self._root, shapes, None, ""))
 
-        contents = tuple(block.text.content for block in blocks)
+        contents = _signature(blocks)
         if contents not in self._seen:
             self._seen.add(contents)
             for text, slot, *_ in blocks:
@@ -207,11 +255,9 @@ class _Wrapper:
         box = box if tag in _PROSE_TAGS else element
         if element.role in ("article", "main") and zone != "article":
             zone = element.role
-        elif zone == "main" and tag == "h1":
-            zone = "headline"
         slots = slot.slots_for(shapes[element])
         for child in element.children:
             if isinstance(child, Text):
-                yield _Block(child, slots[self._text_shape], box, zone)
+                yield _Block(child, slots[self._text_shape], box, zone, tag == "h1")
             else:
                 yield from self._place(child, slots[shapes[child]], shapes, box, zone)

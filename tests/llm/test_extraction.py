@@ -80,6 +80,26 @@ def test_declared_furniture_goes_even_where_it_varies():
     assert main_texts([page(n) for n in range(6)]) == [" ".join(blocks(n)) for n in range(6)]
 
 
+@pytest.mark.parametrize("tag", ["main", "div"])
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_a_teaser_does_not_displace_the_body(tag, heading):
+    def page(n: int, teaser: str) -> str:
+        card = f"<article class=card><{heading}>{teaser}</{heading}></article>"
+        return f"<{tag}>{article(n)}</{tag}>{card}"
+
+    bodies = [" ".join(blocks(n)) for n in range(6)]
+    assert main_texts([page(n, "Pick of the week") for n in range(6)]) == bodies
+    assert main_texts([page(0, "Pick of the week")])[0].startswith(bodies[0])
+    for n_words in (8, 300):
+        found = main_texts([page(n, prose(-n - 1, n_words)) for n in range(6)])
+        assert all(map(str.startswith, found, bodies))
+
+
+def test_copies_of_an_article_stay_whole_in_varying_surroundings():
+    pages = [f"<article>{article(3)}</article><div>{prose(-n, 70)}</div>" for n in range(7)]
+    assert main_texts(pages) == [" ".join(blocks(3))] * 7
+
+
 @pytest.mark.parametrize("tag", ["article", "div"])
 def test_copies_and_shared_lines_stay_whole(tag):
     def extracted(bodies: list[str]) -> list[str]:
