@@ -42,14 +42,14 @@ class MixTargets:
     ``domains`` shares out all tokens; a domain without a weight should get none. ``sources`` shares
     out the tokens of the sources that it gives a weight and leaves the others free. Weights are
     relative, and those of names without tokens are ignored. ``total_tokens`` is by default what the
-    corpus has. No text is taken more than ``max_rate`` times. The descent ends when the relative
-    error falls by under ``tolerance``.
+    corpus has. Rates have no upper bound unless ``max_rate`` sets one. The descent ends when the
+    relative error falls by under ``tolerance``.
     """
 
     domains: Weights
     sources: Weights | None = None
     total_tokens: float | None = None
-    max_rate: float = 4.0
+    max_rate: float = np.inf
     tolerance: float = 1e-3
 
 

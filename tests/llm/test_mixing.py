@@ -11,6 +11,7 @@ import pytest
 from reelmart.llm import mixing
 from reelmart.llm.domains import DomainClassifier
 from reelmart.llm.mixing import Mix, MixTargets, tempered
+from reelmart.llm.tables import TRAINING_TARGETS
 from reelmart.operators.skew import lookup_join
 from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashes
 
@@ -81,6 +82,17 @@ def test_without_labels_only_sources_are_steered(spark):
     assert {row.domain for row in rows} == {None}
 
 
+def test_a_tiny_source_meets_its_training_target(spark):
+    sizes = {"large": 6660, "tiny": 10} | {f"site{n}": 700 for n in range(19)}
+    rows = [(n, "a " * size, None, name) for n, (name, size) in enumerate(sizes.items())]
+    docs = documents(spark, rows)
+    mix = Mix.fit(docs, DomainClassifier.fit(docs, "lang"), TRAINING_TARGETS)
+    rates = dict(mix.assign(docs).select("source", "rate").collect())
+    scale = sum(sizes.values()) / sum(size**0.5 for size in sizes.values())
+    assert rates == pytest.approx({name: scale / n**0.5 for name, n in sizes.items()}, rel=0.01)
+    assert mix.sample(docs).filter("source = 'tiny'").count() in (10, 11)
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [0, 2**20])
 def test_each_of_many_sources_meets_its_target(spark, monkeypatch, max_broadcast_bytes):
     join = partial(lookup_join, hot_key_rows=100, max_broadcast_bytes=max_broadcast_bytes)
