@@ -21,7 +21,8 @@ from reelmart.session import build_session, store
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
-# Fifty short words. A passage of more words than that should not be trained on twice.
+# A passage of so many words, or of so many bytes, should not be trained on twice.
+MIN_REPEAT_WORDS = 51
 MIN_REPEAT_BYTES = 250
 
 
@@ -43,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Other rows stay, those with a null or empty text too. ``n_chars`` is counted anew.
     """
-    rest = remove_repeats(docs.select(*COLUMNS), MIN_REPEAT_BYTES)
+    rest = remove_repeats(docs.select(*COLUMNS), MIN_REPEAT_BYTES, min_words=MIN_REPEAT_WORDS)
     return rest.withColumn("n_chars", F.length("text").cast("long"))
 
 

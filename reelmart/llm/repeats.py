@@ -12,6 +12,9 @@ hundreds of times the corpus, so windows share suffixes:
    two common-prefix arrays say exactly which windows are equal.
 4. A bucket with too many different pieces is not given to one task. Its pieces go through the same
    steps as texts of their own, with longer keys, until at last a key is a whole window.
+
+A limit in words adds the passages that have enough words but are shorter than a window. Each is a
+whole window of its own length, so equal ones are merged like equal pieces and need no sorting.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from reelmart.llm.arrays import GOLDEN, lists, records, scramble
 from reelmart.llm.columns import let, row_key, utf8
 from reelmart.llm.deep_shallow import sort_suffixes
 from reelmart.llm.spans import SPANS, merge_spans, text_outside
-from reelmart.llm.texts import Texts, over_shards
+from reelmart.llm.texts import Texts, byte_classes, over_shards
 from reelmart.operators.rows import first_per_key, free_name, stack
 from reelmart.operators.skew import HotKeys, lookup_join, salted_join
 from reelmart.session import cut_and_measure, store
@@ -38,7 +41,9 @@ MIN_BYTES = 400
 MAX_BUCKET_PIECES = 8192
 
 _PIECES = "array<struct<start: int, length: int, anchor: int, bucket: long, digest: long>>"
+_PASSAGES = "array<struct<start: int, end: int, bucket: long, digest: long>>"
 _PIECE_KEY = ("bucket", "digest")
+_WORD_BYTES = byte_classes(rb"\S")
 
 # Windows are hashed so many at a time, which keeps the arrays in the processor's cache.
 _BLOCK = 2**15
@@ -51,6 +56,7 @@ def find_repeats(
     id_column: str = "doc_id",
     name: str = "repeated_spans",
     max_bucket_pieces: int = MAX_BUCKET_PIECES,
+    min_words: int | None = None,
 ) -> DataFrame:
     """Add the maximal byte spans covered by strings of ``min_bytes`` that also start elsewhere.
 
@@ -60,9 +66,14 @@ def find_repeats(
     id is unique, repeated or null, and a text of any length is read whole. A flood of one row is
     spread over many tasks.
     ``max_bucket_pieces`` bounds a task's memory and never changes the result.
+
+    With ``min_words``, a passage of so many whole words that occurs twice, byte for byte, is marked
+    too, however few bytes it has. Words lie between ASCII white space.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be positive")
     key, key_name = row_key(docs, id_column), free_name(docs)
     texts = docs.select(key.alias("key"), F.col(text).alias("text"), F.lit(1).alias("weight"))
 
@@ -73,6 +84,8 @@ def find_repeats(
     sources = first_per_key(sources, ["key"], ["key"])
 
     spans = _repeated_spans(texts, sources, min_bytes, -(-min_bytes // 3), max_bucket_pieces)
+    if min_words is not None:
+        spans = stack([spans, _repeated_short_passages(texts, min_words, min_bytes)])
     merged = spans.groupBy(F.col("key").alias(key_name)).agg(
         merge_spans(F.collect_set(F.struct("start", "end"))).alias(name)
     )
@@ -82,7 +95,11 @@ def find_repeats(
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = MIN_BYTES, text: str = "text", id_column: str = "doc_id"
+    docs: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    text: str = "text",
+    id_column: str = "doc_id",
+    min_words: int | None = None,
 ) -> DataFrame:
     """Cut what :func:`find_repeats` marks out of the texts.
 
@@ -90,7 +107,7 @@ def remove_repeats(
     those with a null or empty text included.
     """
     spans = f"{free_name(docs)}_spans"
-    found = find_repeats(docs, min_bytes, text, id_column, spans)
+    found = find_repeats(docs, min_bytes, text, id_column, spans, min_words=min_words)
     rest = found.withColumn(text, text_outside(F.col(text), F.col(spans)))
     return rest.filter((F.size(spans) == 0) | F.col(text).rlike(r"\S")).drop(spans)
 
@@ -129,6 +146,15 @@ def _repeated_spans(
     return salted_join(offsets, repeats, _PIECE_KEY).select("key", *shifted)
 
 
+def _repeated_short_passages(texts: DataFrame, min_words: int, min_bytes: int) -> DataFrame:
+    """Rows of ``key, start, end`` for the repeats of ``min_words`` words under ``min_bytes``."""
+    cut = partial(_cut_short_passages, min_words=min_words, min_bytes=min_bytes)
+    listed = texts.select("key", over_shards(cut, "text", _PASSAGES).alias("passages"))
+    passages = store(listed.select("key", F.inline("passages")), "short-passages")
+    shared = passages.groupBy(*_PIECE_KEY).count().filter(F.col("count") > 1).drop("count")
+    return salted_join(passages, shared, _PIECE_KEY, "left_semi").select("key", "start", "end")
+
+
 def _with_bytes(distinct: DataFrame, sources: DataFrame) -> DataFrame:
     """Fetch each piece's bytes, as ``text``, from the one text that its ``place`` names."""
 
@@ -224,6 +250,25 @@ def _cut_pieces(texts: Texts, min_bytes: int, key_bytes: int) -> pa.ListArray:
     return lists(pieces, owners, len(texts))
 
 
+def _cut_short_passages(texts: Texts, min_words: int, min_bytes: int) -> pa.ListArray:
+    """For each text, every run of ``min_words`` words that takes under ``min_bytes``."""
+    words = texts.words(_WORD_BYTES)
+    ends = words.ends[min_words - 1 :]
+    starts, owners = words.starts[: len(ends)], words.owners()[: len(ends)]
+    short = (ends - starts < min_bytes) & (ends <= texts.offsets[owners + 1])
+    owners, starts, ends = owners[short], starts[short], ends[short]
+
+    contents = map(texts.data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents)), "<i8")
+    passages = records(
+        start=(starts - texts.offsets[owners]).astype(np.int32),
+        end=(ends - texts.offsets[owners]).astype(np.int32),
+        bucket=hashes[::2],
+        digest=hashes[1::2],
+    )
+    return lists(passages, owners, len(texts))
+
+
 def _anchors(data: np.ndarray, min_bytes: int, key_bytes: int) -> np.ndarray:
     """Three rows: the windows at which the anchor moves, the new anchors and their buckets."""
     found = [np.empty((3, 0), np.int64)]

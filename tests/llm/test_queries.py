@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from hashlib import sha256
+from string import ascii_letters
 
 import pytest
 
@@ -135,6 +136,15 @@ def test_quality_scores_of_the_held_out_sample(spark, sample_dir):
     assert sum(right) > 0.93 * len(right)
 
 
+def test_a_repeat_of_over_fifty_words_is_cut_however_short_they_are(spark):
+    # Made-up passages: 51 words in 101 bytes, and 50 words in 149.
+    long, short = " ".join(ascii_letters[:51]), " ".join(map(str, range(10, 60)))
+    untouched = [(4, f"one {short} two"), (5, f"three {short} four"), (6, None)]
+    rows = [(1, f"five {long} six"), (2, f"sept é\n{long}"), (3, long), *untouched]
+    rest = corpus_pipeline.cut_repeated_passages(spark, documents(spark, rows), "")
+    assert bag(rest["doc_id", "text"]) == bag([(1, "five  six"), (2, "sept é\n"), *untouched])
+
+
 def test_each_stage_takes_out_what_it_should_and_nothing_else(spark, tmp_path):
     passage, question = prose(500, 90), prose(501, 40)
     clean = [(n, prose(n, 150, name), name) for n, name in enumerate(["aa"] * 45 + ["bb"] * 15)]

@@ -79,6 +79,21 @@ def test_two_letters_give_every_kind_of_overlap(spark, as_if_large, width, max_b
     assert_exact(docs, rows, width, max_bucket_pieces=max_bucket_pieces)
 
 
+def test_a_word_limit_adds_exactly_the_repeats_of_that_many_words(spark, as_if_large):
+    chance, words = random.Random(0), ["a", "b", "é", "cd", "efghijk"]
+    texts = [" ".join(chance.choices(words, k=chance.randrange(60))) for _ in range(120)]
+    passage = re.compile(rb"(?<!\S)(?=(\S+(?:\s+\S+){5}))")
+    matches = [list(passage.finditer(text.encode())) for text in texts]
+    seen = Counter(match[1] for own in matches for match in own)
+    expected = []
+    for text, own, by_bytes in zip(texts, matches, brute_force_spans(texts, 30), strict=True):
+        spans = [*by_bytes, *(match.span(1) for match in own if seen[match[1]] > 1)]
+        places = range(len(text.encode()))
+        expected.append(runs([any(start <= i < end for start, end in spans) for i in places]))
+    found = find_repeats(with_clashes(documents(spark, enumerate(texts))), 30, min_words=6)
+    assert dict(found["doc_id", "repeated_spans"].collect()) == dict(enumerate(expected))
+
+
 def test_a_crowded_bucket_is_split_without_loss(spark):
     boilerplate, chance = prose(0, 100)[:385], random.Random(0)
     tails = ("".join(chance.choices("xy", k=12)) for _ in range(1000))
