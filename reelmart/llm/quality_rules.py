@@ -20,14 +20,16 @@ _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
 _WINDOW_WORDS = 3
 
-# The statistics, transformed to be roughly normal, and the least spread that each is given.
+# The statistics, transformed to be roughly normal, and the least spread that each is given. Most
+# texts repeat nothing, which leaves no spread to estimate. The last two floors are just wide enough
+# for a single repeat on its own: one line of three, or one run of three words among fifty.
 FEATURES = {
     "ln(n_words)": 0.5,
     "ln(word_chars / n_words)": 0.04,
     "sqrt(n_symbols / word_chars)": 0.03,
     "sqrt(n_capitals / word_chars)": 0.05,
-    "sqrt(n_dup_lines / n_lines)": 0.15,
-    "sqrt(n_repeat_words / n_words)": 0.15,
+    "sqrt(n_dup_lines / n_lines)": 0.1,
+    "sqrt(n_repeat_words / n_words)": 0.06,
 }
 
 

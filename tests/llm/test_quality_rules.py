@@ -61,6 +61,22 @@ def test_a_fifth_of_outliers_does_not_move_an_estimate(spark):
         assert estimate.log_det == pytest.approx(np.linalg.slogdet(found)[1])
 
 
+def test_repetition_alone_makes_an_outlier_where_it_is_unusual(spark):
+    def text(n: int, n_echoed: int = 0, n_refrains: int = 0) -> str:
+        """Made-up prose of 200 words in 11 lines, with words or lines repeated on purpose."""
+        words = prose(n, 200 - n_echoed).split()
+        ending = [words[0]] * n_refrains + list(dict.fromkeys(words))[: 10 - n_refrains]
+        return "\n".join([" ".join(words[10:] + words[10 : 10 + n_echoed]), *ending])
+
+    rows = [(n, text(n), "aa", "web") for n in range(200)]
+    rows += [(n, text(n, 10 + n % 38), "aa", "songs") for n in range(200, 300)]
+    rows += [(300, text(300, 45)), (301, text(300, 45), "aa", "songs"), (302, text(302, 3))]
+    rows += [(303, text(303, n_refrains=6))]
+    found = judge_quality(documents(spark, rows)).collect()
+    assert not any(row.base_failed for row in found)
+    assert {row.doc_id for row in found if not row.kept} == {300, 303}
+
+
 def test_a_text_is_judged_by_its_own_language_and_source(spark):
     def table(n: int) -> str:
         return prose(n).replace(" ", "|| ")
