@@ -62,7 +62,7 @@ def with_estimate(
         predictionCol="estimate",
         solver=solver,
         maxIter=2**31 - 1,
-        tol=0.03 if solver == "l-bfgs" else 1e-6,
+        tol=1e-6,
         regParam=shrinkage / n_labelled,
         standardization=False,
     )

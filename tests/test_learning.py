@@ -8,9 +8,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from reelmart.learning import forecasts, gaps, queries, segments, topics
+from reelmart.learning import features, forecasts, gaps, queries, segments, topics
 from reelmart.learning.bags import spellings
 from reelmart.learning.languages import impute_languages
 from reelmart.models.silver import clean_days
@@ -53,6 +54,21 @@ def test_ratings_beat_the_mean(spark, sample_dir):
     assert rms(test.predicted_rating - test.vote_average) < 0.8 * rms(mean - test.vote_average)
 
 
+def test_the_iterative_solver_reaches_the_ridge_optimum(spark):
+    chance = np.random.default_rng(0)
+    # A few common features and many rare ones, as with words.
+    points = (chance.random((400, 300)) < 1 / np.arange(2, 302)).astype(float)
+    labels = points @ chance.normal(size=300) + chance.normal(size=400)
+    pairs = zip(points.tolist(), labels.tolist(), strict=True)
+    rows = small_frame(spark, pairs, "point array<double>, label double")
+    rows = rows.withColumn("features", array_to_vector("point"))
+    exact, found = (
+        features.with_estimate(rows, 400, 20, 0.0, solver).select("estimate").toPandas().estimate
+        for solver in ("normal", "l-bfgs")
+    )
+    assert rms(found - exact) < 0.001
+
+
 def test_languages_beat_the_commonest(spark, sample_dir):
     rows = beside_truth(queries.language_imputation(spark, sample_dir), sample_dir)
     assert_roles(rows, rows.original_language.str.fullmatch("[a-z]{2}", na=False), "unknown")
