@@ -23,7 +23,7 @@ from reelmart.functions.pages import (
 )
 from reelmart.functions.values import look_up, read_as, to_flag
 from reelmart.operators.rows import first_per_key
-from reelmart.operators.skew import per_key
+from reelmart.operators.skew import TASK_BYTES, per_key
 
 SNAPSHOT = ("content_type", "feed", "ingest_date")
 
@@ -141,7 +141,7 @@ def encode(delivered: DataFrame, content: ContentType) -> DataFrame:
         in_order = F.sort_array(F.collect_list(placed))
         return latest.groupBy(*page).agg(in_order["record"].alias("results"))
 
-    return per_key(delivered, page, gather).select(
+    return per_key(delivered, page, gather, task_bytes=TASK_BYTES).select(
         F.lit(content.name).alias("content_type"),
         "feed",
         "ingest_date",

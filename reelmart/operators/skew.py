@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.rows import free_name
-from reelmart.session import MAX_BROADCAST_BYTES, cut_and_measure, cut_and_weigh, task_count
+from reelmart.session import (
+    MAX_BROADCAST_BYTES,
+    bytes_in_memory,
+    cut_and_measure,
+    cut_and_weigh,
+    task_count,
+)
 
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 10_000
+TASK_BYTES = 64 * 2**20
 
 # A key that is just hot shows about this many times in the sample that looks for hot keys.
 _SIGHTINGS = 20
@@ -58,19 +65,32 @@ def per_key(
     job: Job,
     hot_job: Job | None = None,
     hot_key_rows: int = HOT_KEY_ROWS,
+    task_bytes: int | None = None,
 ) -> DataFrame:
     """Apply a ``job`` that never combines rows of different keys, shuffling most rows only once.
 
     A job that is safe from hot keys shrinks its groups in several steps, with a shuffle for each.
     Ordinary keys do not need that: once their rows are together, all steps run in place. Only the
     rows of hot keys take the shuffles of ``job``, or go through ``hot_job`` if one is given.
+
+    Adaptive execution sizes tasks by compressed bytes, so it gives one task a great many rows if
+    they are much alike. With ``task_bytes``, the ordinary keys get so many tasks that each holds
+    about that much in memory. ``rows`` is then read once more, to weigh it.
     """
+
+    def together(part: DataFrame) -> DataFrame:
+        if task_bytes is None:
+            return part.repartition(*keys)
+        n_bytes = part.agg(bytes_in_memory(part)).first()[0] or 0
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        return part.repartition(max(n_cores, n_bytes // task_bytes + 1), *keys)
+
     hot = HotKeys(rows, keys, hot_key_rows)
     if not hot:
-        return job(rows.repartition(*keys))
+        return job(together(rows))
     marked = hot.mark(rows, "_hot")
     ordinary, heavy = (marked.filter(F.col("_hot") == side).drop("_hot") for side in (False, True))
-    return job(ordinary.repartition(*keys)).unionByName((hot_job or job)(heavy))
+    return job(together(ordinary)).unionByName((hot_job or job)(heavy))
 
 
 def lookup_join(

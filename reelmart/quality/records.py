@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from reelmart.functions.values import is_language_code, look_up
 from reelmart.models.marts import is_well_rated
 from reelmart.models.silver import COPY_ORDER, IS_IDENTIFIED, TITLE_DAY, is_usable
 from reelmart.operators.rows import first_by, first_per_key
-from reelmart.operators.skew import lookup_join, per_key
+from reelmart.operators.skew import TASK_BYTES, lookup_join, per_key
 from reelmart.session import small_frame
 
 # The widths, in bytes, that the outside warehouse declares for its text columns.
@@ -33,7 +34,9 @@ def with_reject_reason(records: DataFrame, min_votes: int = MIN_VOTES) -> DataFr
         .when(F.col("vote_count").isNull(), "null_votes")
         .when(F.col("vote_count") < min_votes, "few_votes")
     )
-    with_winner = per_key(records, TITLE_DAY, _winners_by_window, _winners_by_lookup)
+    with_winner = per_key(
+        records, TITLE_DAY, _winners_by_window, _winners_by_lookup, task_bytes=TASK_BYTES
+    )
     return with_winner.withColumns({"reason": reason, "winner_record_id": lost_to})
 
 
@@ -53,7 +56,9 @@ def _winners_by_lookup(records: DataFrame) -> DataFrame:
     winners = first_per_key(records, TITLE_DAY, COPY_ORDER).select(
         *TITLE_DAY, F.col("record_id").alias("winner_record_id")
     )
-    once = first_per_key(records, ["record_id", "content_type"], ["landed_at"])
+    record = ["record_id", "content_type"]
+    first_delivery = partial(first_per_key, keys=record, order=["landed_at"])
+    once = per_key(records, record, first_delivery, task_bytes=TASK_BYTES)
     return lookup_join(once, winners, TITLE_DAY, "left")
 
 

@@ -86,14 +86,19 @@ def cut_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     return kept, observation.get["value"]
 
 
-def cut_and_weigh(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`cut_lineage`, and measure about how many bytes the rows take in memory."""
+def bytes_in_memory(rows: DataFrame) -> Column:
+    """An aggregate: about how many bytes ``rows`` take in memory. Null if there are none."""
     texts = (
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
         for field in rows.schema
         if not isinstance(field.dataType, _FIXED_WIDTH)
     )
-    kept, n_bytes = cut_and_measure(rows, F.sum(sum(texts, F.lit(16 * len(rows.columns)))))
+    return F.sum(sum(texts, F.lit(16 * len(rows.columns))))
+
+
+def cut_and_weigh(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`cut_lineage`, and measure about how many bytes the rows take in memory."""
+    kept, n_bytes = cut_and_measure(rows, bytes_in_memory(rows))
     return kept, n_bytes or 0
 
 

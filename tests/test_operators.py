@@ -87,6 +87,13 @@ def test_only_hot_keys_take_the_shuffles_of_a_job(spark, grouped_values, hot_key
     assert Counter(result.collect()) == Counter(job(rows).collect())
 
 
+@pytest.mark.parametrize("n_rows, n_chars", [(2000, 1000), (8000, 1000), (2000, 4000)])
+def test_more_or_wider_rows_take_more_tasks_not_larger_ones(spark, n_rows, n_chars):
+    rows = spark.range(n_rows).withColumn("text", F.lit("x" * n_chars))
+    gathered = per_key(rows, ["id"], lambda part: part, task_bytes=200_000)
+    assert largest_share(gathered) * n_rows * n_chars < 2 * 200_000
+
+
 def test_only_a_table_weighed_as_small_is_broadcast(spark):
     def plan(text: str) -> str:
         table = spark.range(10).withColumn("text", F.lit(text))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmart.models.queries import encode_pages
 from reelmart.models.silver import TITLE_DAY
@@ -31,6 +32,16 @@ def test_a_flooded_title_is_judged_in_many_tasks(spark, flooded_dir):
     assert largest_share(with_reject_reason(Capture(spark, flooded_dir).records())) < 0.2
 
 
+@pytest.mark.parametrize("title_id", ["id", "record_id"], ids=["hot", "ordinary"])
+def test_records_that_compress_well_are_judged_in_many_tasks(spark, setting, flooded_dir, title_id):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    setting("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    # Made-up synopses that take hundreds of MB in memory and next to nothing in a shuffle.
+    alike = {"id": F.col(title_id), "overview": F.repeat("feed", 700)}
+    records = Capture(spark, flooded_dir).records().withColumns(alike)
+    assert largest_share(with_reject_reason(records)) < 0.25
+
+
 @pytest.mark.parametrize(
     "name",
     [
