@@ -14,13 +14,14 @@ from reelmart.llm.quality_model import QualityModel, score_quality
 from reelmart.llm.quality_rules import judge_quality
 from reelmart.llm.repeats import find_repeats
 from reelmart.llm.simhash import near_duplicate_groups
-from reelmart.llm.spans import bytes_outside, covered
+from reelmart.llm.spans import bytes_outside, covered, merge_spans
 from reelmart.llm.tables import read_table, training_mix
 from reelmart.llm.tokens import count_tokens, tokenizer_file
 
 TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 MIN_QUALITY_SCORE = 0.3
+REPORTED_REPEAT_WORDS = 51
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,14 +92,21 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages that occur twice, and a digest of the rest."""
+    """How much of each document lies in passages that occur twice, and a digest of the rest.
+
+    Only repeats of 400 bytes are removed. ``n_repeated``, in bytes, and ``has_repeat`` also count
+    the repeats of over 50 words that are too short for that.
+    """
     spans = F.col("repeated_spans")
-    return find_repeats(_documents(spark, data_dir)).select(
+    all_spans = F.concat(spans, "short_repeated_spans")
+    return find_repeats(_documents(spark, data_dir), report_words=REPORTED_REPEAT_WORDS).select(
         "doc_id",
         F.length(utf8("text")).cast("long").alias("n_bytes"),
         covered(spans).alias("n_removed"),
         F.size(spans).cast("long").alias("n_spans"),
         F.sha2(bytes_outside(utf8("text"), spans), 256).alias("kept_sha256"),
+        covered(merge_spans(all_spans)).alias("n_repeated"),
+        (F.size(all_spans) > 0).alias("has_repeat"),
     )
 
 

@@ -15,6 +15,8 @@ hundreds of times the corpus, so windows share suffixes:
 
 A limit in words adds the passages that have enough words but are shorter than a window. Each is a
 whole window of its own length, so equal ones are merged like equal pieces and need no sorting.
+A report of such passages may have one to compare for nearly every word, so they first share anchors
+and pieces as in steps 1 and 2, with words in place of bytes.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from reelmart.llm.arrays import GOLDEN, lists, records, scramble
 from reelmart.llm.columns import let, row_key, utf8
 from reelmart.llm.deep_shallow import sort_suffixes
 from reelmart.llm.spans import SPANS, merge_spans, text_outside
-from reelmart.llm.texts import Texts, byte_classes, over_shards
+from reelmart.llm.texts import Texts, Words, byte_classes, over_shards
 from reelmart.operators.rows import first_per_key, free_name, stack
 from reelmart.operators.skew import HotKeys, lookup_join, salted_join
 from reelmart.session import cut_and_measure, store
@@ -57,6 +59,7 @@ def find_repeats(
     name: str = "repeated_spans",
     max_bucket_pieces: int = MAX_BUCKET_PIECES,
     min_words: int | None = None,
+    report_words: int | None = None,
 ) -> DataFrame:
     """Add the maximal byte spans covered by strings of ``min_bytes`` that also start elsewhere.
 
@@ -69,11 +72,15 @@ def find_repeats(
 
     With ``min_words``, a passage of so many whole words that occurs twice, byte for byte, is marked
     too, however few bytes it has. Words lie between ASCII white space.
+    ``report_words`` marks nothing. It adds the column ``short_<name>``, with the spans covered by
+    repeated passages of so many words that take under ``min_bytes``.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     if min_words is not None and min_words < 1:
         raise ValueError("min_words must be positive")
+    if report_words is not None and report_words < 1:
+        raise ValueError("report_words must be positive")
     key, key_name = row_key(docs, id_column), free_name(docs)
     texts = docs.select(key.alias("key"), F.col(text).alias("text"), F.lit(1).alias("weight"))
 
@@ -86,12 +93,17 @@ def find_repeats(
     spans = _repeated_spans(texts, sources, min_bytes, -(-min_bytes // 3), max_bucket_pieces)
     if min_words is not None:
         spans = stack([spans, _repeated_short_passages(texts, min_words, min_bytes)])
-    merged = spans.groupBy(F.col("key").alias(key_name)).agg(
-        merge_spans(F.collect_set(F.struct("start", "end"))).alias(name)
-    )
+    owner, span = F.col("key").alias(key_name), F.struct("start", "end")
+    listed = spans.select(owner, span.alias(name))
+    if report_words is not None:
+        short = _anchored_short_passages(texts, sources, report_words, min_bytes, max_bucket_pieces)
+        reported = short.select(owner, span.alias(f"short_{name}"))
+        listed = listed.unionByName(reported, allowMissingColumns=True)
+    names = listed.columns[1:]
+    merged = listed.groupBy(key_name).agg(*(merge_spans(F.collect_set(n)).alias(n) for n in names))
     join = salted_join if flooded else type(docs).join
-    found = join(placed.drop(name), merged, [key_name], "left").drop(key_name)
-    return found.withColumn(name, F.coalesce(name, F.array().cast(SPANS)))
+    found = join(placed.drop(*names), merged, [key_name], "left").drop(key_name)
+    return found.withColumns({n: F.coalesce(n, F.array().cast(SPANS)) for n in names})
 
 
 def remove_repeats(
@@ -119,7 +131,39 @@ def _repeated_spans(
 
     ``sources`` has each key's text once.
     """
+
+    def with_longer_keys(pieces: DataFrame) -> DataFrame:
+        longer = min_bytes - (min_bytes - key_bytes) // 8
+        return _repeated_spans(pieces, pieces, min_bytes, longer, max_bucket_pieces)
+
     cut = partial(_cut_pieces, min_bytes=min_bytes, key_bytes=key_bytes)
+    compare = partial(_repeats_among, min_bytes=min_bytes)
+    split = with_longer_keys if key_bytes < min_bytes else None
+    return _search_pieces(texts, sources, cut, compare, split, max_bucket_pieces)
+
+
+def _anchored_short_passages(
+    texts: DataFrame, sources: DataFrame, min_words: int, min_bytes: int, max_bucket_pieces: int
+) -> DataFrame:
+    """Cover what :func:`_repeated_short_passages` does, without a row for every passage."""
+    limits = {"min_words": min_words, "min_bytes": min_bytes}
+    cut, compare = partial(_cut_word_pieces, **limits), partial(_short_repeats_among, **limits)
+    split = partial(_repeated_short_passages, **limits)
+    return _search_pieces(texts, sources, cut, compare, split, max_bucket_pieces)
+
+
+def _search_pieces(
+    texts: DataFrame,
+    sources: DataFrame,
+    cut: Callable[[Texts], pa.ListArray],
+    compare: Callable[[pa.RecordBatch], pa.RecordBatch],
+    split: Callable[[DataFrame], DataFrame] | None,
+    max_bucket_pieces: int,
+) -> DataFrame:
+    """Rows of ``key, start, end``: ``cut`` texts into pieces and ``compare`` those of a bucket.
+
+    The pieces of crowded buckets are searched by ``split`` instead, as texts of their own.
+    """
     listed = texts.select("key", "weight", over_shards(cut, "text", _PIECES).alias("pieces"))
     pieces = store(listed.select("key", "weight", F.inline("pieces")), "pieces")
     weight = F.sum("weight").alias("weight")
@@ -133,13 +177,11 @@ def _repeated_spans(
     crowded, n_crowded = cut_and_measure(too_large, F.count("*"))
 
     found = []
-    if n_crowded and key_bytes < min_bytes:
+    if n_crowded and split:
         as_texts = _as_texts(lookup_join(distinct, crowded, ["bucket"], "left_semi"), texts)
-        longer = min_bytes - (min_bytes - key_bytes) // 8
-        split = _repeated_spans(as_texts, as_texts, min_bytes, longer, max_bucket_pieces)
-        found.append(split.select("key.*", "start", "end"))
+        found.append(split(as_texts).select("key.*", "start", "end"))
         distinct = lookup_join(distinct, crowded, ["bucket"], "left_anti")
-    repeats = stack([*found, _sort_buckets(_with_bytes(distinct, sources), min_bytes)])
+    repeats = stack([*found, _sort_buckets(_with_bytes(distinct, sources), compare)])
 
     offsets = places.select(*_PIECE_KEY, "key", F.col("start").alias("offset"))
     shifted = [(F.col(edge) + F.col("offset")).alias(edge) for edge in ("start", "end")]
@@ -149,9 +191,10 @@ def _repeated_spans(
 def _repeated_short_passages(texts: DataFrame, min_words: int, min_bytes: int) -> DataFrame:
     """Rows of ``key, start, end`` for the repeats of ``min_words`` words under ``min_bytes``."""
     cut = partial(_cut_short_passages, min_words=min_words, min_bytes=min_bytes)
-    listed = texts.select("key", over_shards(cut, "text", _PASSAGES).alias("passages"))
-    passages = store(listed.select("key", F.inline("passages")), "short-passages")
-    shared = passages.groupBy(*_PIECE_KEY).count().filter(F.col("count") > 1).drop("count")
+    listed = texts.select("key", "weight", over_shards(cut, "text", _PASSAGES).alias("passages"))
+    passages = store(listed.select("key", "weight", F.inline("passages")), "short-passages")
+    counted = passages.groupBy(*_PIECE_KEY).agg(F.sum("weight").alias("weight"))
+    shared = counted.filter(F.col("weight") > 1).drop("weight")
     return salted_join(passages, shared, _PIECE_KEY, "left_semi").select("key", "start", "end")
 
 
@@ -178,11 +221,13 @@ def _as_texts(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     return store(filled.select(F.struct(*_PIECE_KEY).alias("key"), "text", "weight"), "piece-bytes")
 
 
-def _sort_buckets(pieces: DataFrame, min_bytes: int) -> DataFrame:
+def _sort_buckets(
+    pieces: DataFrame, compare: Callable[[pa.RecordBatch], pa.RecordBatch]
+) -> DataFrame:
     """For each piece with repeated windows, the ``start`` and ``end`` of what they cover in it."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_repeats_among(block, min_bytes) for block in _whole_buckets(batches))
+        return (compare(block) for block in _whole_buckets(batches))
 
     together = pieces.repartition("bucket").sortWithinPartitions("bucket")
     return together.mapInArrow(search, "bucket long, digest long, start int, end int")
@@ -228,6 +273,22 @@ def _repeats_among(pieces: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     return found.append_column("end", pa.array(last + min_bytes)).filter(first >= 0)
 
 
+def _short_repeats_among(pieces: pa.RecordBatch, min_words: int, min_bytes: int) -> pa.RecordBatch:
+    listed = _cut_short_passages(Texts.of(pieces["text"].to_pylist()), min_words, min_bytes)
+    owners = listed.value_parent_indices().to_numpy()
+    starts, ends, *halves = (field.to_numpy() for field in listed.values.flatten())
+    high, low = (np.unique(half, return_inverse=True)[1] for half in halves)
+    _, passages = np.unique(high << 32 | low, return_inverse=True)
+    repeated = np.bincount(passages, pieces["weight"].to_numpy()[owners])[passages] > 1
+
+    # All passages of a piece hold its anchor, so the repeated ones cover one stretch.
+    owners, starts, ends = owners[repeated], starts[repeated], ends[repeated]
+    first, last = _run_edges(owners)
+    found = pieces.select(_PIECE_KEY).take(owners[first])
+    found = found.append_column("start", pa.array(starts[first]))
+    return found.append_column("end", pa.array(ends[last]))
+
+
 def _cut_pieces(texts: Texts, min_bytes: int, key_bytes: int) -> pa.ListArray:
     """The pieces of each text. Every window of the text lies in exactly one of them."""
     moves, anchors, buckets = _anchors(np.frombuffer(texts.data, np.uint8), min_bytes, key_bytes)
@@ -239,12 +300,39 @@ def _cut_pieces(texts: Texts, min_bytes: int, key_bytes: int) -> pa.ListArray:
     owners, starts, ends = owners[inside], borders[:-1][inside], borders[1:][inside] + min_bytes - 1
 
     move = np.searchsorted(moves, starts, side="right") - 1
+    return _list_pieces(texts, owners, starts, ends, anchors[move], buckets[move])
+
+
+def _cut_word_pieces(texts: Texts, min_words: int, min_bytes: int) -> pa.ListArray:
+    """Pieces of whole words. Every short passage of a text lies in exactly one of them."""
+    words = texts.words(_WORD_BYTES)
+    # A word's first eight bytes are enough to pick anchors, as the passages are compared whole.
+    spare_bits = 8 * np.maximum(8 - (words.ends - words.starts), 0).astype(np.uint64)
+    heads = scramble(texts.octets()[words.starts] << spare_bits >> spare_bits)
+    moves, anchors, buckets = _anchors(heads, min_words, -(-min_words // 4))
+
+    openers = _short_openers(texts, words, min_words, min_bytes)
+    move = np.searchsorted(moves, openers, side="right") - 1
+    first, last = _run_edges(move)
+    owners, move = words.owners()[openers[first]], move[first]
+    starts, ends = words.starts[openers[first]], words.ends[openers[last] + min_words - 1]
+    return _list_pieces(texts, owners, starts, ends, words.starts[anchors[move]], buckets[move])
+
+
+def _list_pieces(
+    texts: Texts,
+    owners: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    anchors: np.ndarray,
+    buckets: np.ndarray,
+) -> pa.ListArray:
     contents = map(texts.data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
     pieces = records(
-        start=(starts - text_starts[owners]).astype(np.int32),
+        start=(starts - texts.offsets[owners]).astype(np.int32),
         length=(ends - starts).astype(np.int32),
-        anchor=(anchors[move] - starts).astype(np.int32),
-        bucket=buckets[move],
+        anchor=(anchors - starts).astype(np.int32),
+        bucket=buckets,
         digest=np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64),
     )
     return lists(pieces, owners, len(texts))
@@ -253,10 +341,9 @@ def _cut_pieces(texts: Texts, min_bytes: int, key_bytes: int) -> pa.ListArray:
 def _cut_short_passages(texts: Texts, min_words: int, min_bytes: int) -> pa.ListArray:
     """For each text, every run of ``min_words`` words that takes under ``min_bytes``."""
     words = texts.words(_WORD_BYTES)
-    ends = words.ends[min_words - 1 :]
-    starts, owners = words.starts[: len(ends)], words.owners()[: len(ends)]
-    short = (ends - starts < min_bytes) & (ends <= texts.offsets[owners + 1])
-    owners, starts, ends = owners[short], starts[short], ends[short]
+    openers = _short_openers(texts, words, min_words, min_bytes)
+    owners = words.owners()[openers]
+    starts, ends = words.starts[openers], words.ends[openers + min_words - 1]
 
     contents = map(texts.data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
     hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents)), "<i8")
@@ -269,6 +356,18 @@ def _cut_short_passages(texts: Texts, min_words: int, min_bytes: int) -> pa.List
     return lists(passages, owners, len(texts))
 
 
+def _short_openers(texts: Texts, words: Words, min_words: int, min_bytes: int) -> np.ndarray:
+    """The words that begin a run of ``min_words`` words of one text in under ``min_bytes``."""
+    ends = words.ends[min_words - 1 :]
+    starts, owners = words.starts[: len(ends)], words.owners()[: len(ends)]
+    return np.flatnonzero((ends - starts < min_bytes) & (ends <= texts.offsets[owners + 1]))
+
+
+def _run_edges(indices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Masks of the first and of the last place of each run of equal indices."""
+    return np.diff(indices, prepend=-1) != 0, np.diff(indices, append=-1) != 0
+
+
 def _anchors(data: np.ndarray, min_bytes: int, key_bytes: int) -> np.ndarray:
     """Three rows: the windows at which the anchor moves, the new anchors and their buckets."""
     found = [np.empty((3, 0), np.int64)]

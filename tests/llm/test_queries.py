@@ -18,7 +18,7 @@ from reelmart.session import small_frame, store
 from tests.llm.corpus import DOCUMENTS, bag, documents, odd_rows, prose, with_clashes
 from tests.llm.test_decontamination import plain_findings
 from tests.llm.test_quality_rules import COUNTS, plain_counts
-from tests.llm.test_repeats import brute_force_spans
+from tests.llm.test_repeats import brute_force_short_spans, brute_force_spans
 from tests.llm.test_simhash import plain_components
 
 SCHEMAS = {
@@ -104,15 +104,33 @@ def test_near_duplicates_of_the_sample(spark, sample_dir, sample):
 
 def test_repeated_passages_of_the_sample(spark, sample_dir, sample):
     expected, all_spans = [], brute_force_spans([text for _, text in sample], 400)
-    for (doc_id, text), spans in zip(sample, all_spans, strict=True):
+    all_short = brute_force_short_spans([text for _, text in sample], 51, 400)
+    for (doc_id, text), spans, short in zip(sample, all_spans, all_short, strict=True):
         kept = data = (text or "").encode()
         for start, end in reversed(spans):
             kept = kept[:start] + kept[end:]
         sizes = (len(data), len(data) - len(kept), len(spans))
-        expected.append((doc_id, *sizes, sha256(kept).hexdigest()))
+        repeated = {place for span in spans + short for place in range(*span)}
+        expected.append((doc_id, *sizes, sha256(kept).hexdigest(), len(repeated), bool(repeated)))
     assert bag(queries.repeated_passages(spark, sample_dir)) == bag(expected)
 
 
+def test_a_repeat_of_over_fifty_words_is_reported_even_if_too_short_to_remove(spark, tmp_path):
+    # Made-up passages: 51 words in 101 bytes, and 50 words in 149.
+    long, short = " ".join(ascii_letters[:51]), " ".join(map(str, range(10, 60)))
+    texts = [f"one {long} two", f"é\n{long}", f"six {short}", f"ten {short}", "z" * 401, None]
+    folder = write_folder(spark, tmp_path, documents=documents(spark, enumerate(texts)).collect())
+    found = queries.repeated_passages(spark, folder).orderBy("doc_id")
+    assert found["n_removed", "n_repeated", "has_repeat"].collect() == [
+        (0, 101, True),
+        (0, 101, True),
+        (0, 0, False),
+        (0, 0, False),
+        (401, 401, True),
+        (0, 0, False),
+    ]
+
+
 def test_quality_verdicts_of_the_sample(spark, sample_dir, sample):
     judged = queries.quality_verdicts(spark, sample_dir)
     assert bag(judged.select("doc_id", *COUNTS)) == bag((n, *plain_counts(t)) for n, t in sample)

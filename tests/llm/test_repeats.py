@@ -31,6 +31,24 @@ def brute_force_spans(texts: list[str | None], width: int) -> list[tuple]:
     return spans
 
 
+def brute_force_short_spans(texts: list[str | None], n_words: int, width: int) -> list[tuple]:
+    encoded = [(text or "").encode() for text in texts]
+    passages = []
+    for data in encoded:
+        words = [match.span() for match in re.finditer(rb"\S+", data)]
+        edges = zip(words, words[n_words - 1 :], strict=False)
+        passages.append([(start, end) for (start, _), (_, end) in edges if end - start < width])
+    seen = Counter(d[a:z] for d, own in zip(encoded, passages, strict=True) for a, z in own)
+    spans = []
+    for data, own in zip(encoded, passages, strict=True):
+        flags = [False] * len(data)
+        for start, end in own:
+            if seen[data[start:end]] > 1:
+                flags[start:end] = [True] * (end - start)
+        spans.append(tuple(runs(flags)))
+    return spans
+
+
 def assert_exact(docs, rows, width, **options):
     found = find_repeats(docs, width, **options).collect()
     expected = zip(rows, brute_force_spans([text for _, text in rows], width), strict=True)
@@ -94,6 +112,19 @@ def test_a_word_limit_adds_exactly_the_repeats_of_that_many_words(spark, as_if_l
     assert dict(found["doc_id", "repeated_spans"].collect()) == dict(enumerate(expected))
 
 
+@pytest.mark.parametrize("max_bucket_pieces", [10_000, 2])
+def test_short_repeats_are_reported_exactly_and_not_marked(spark, as_if_large, max_bucket_pieces):
+    chance, words = random.Random(0), ["a", "b", "é", "a\n", "efghijklm", "efghijkln"]
+    texts = [" ".join(chance.choices(words, k=chance.randrange(90))) for _ in range(120)]
+    rows = [*enumerate([*texts, *texts[:5], "ha " * 7, "ho " * 6]), *odd_rows()]
+    ids, texts = zip(*rows, strict=True)
+    docs = with_clashes(documents(spark, rows))
+    found = find_repeats(docs, 40, report_words=6, max_bucket_pieces=max_bucket_pieces)
+    spans = found["doc_id", "repeated_spans", "short_repeated_spans"].collect()
+    expected = (ids, brute_force_spans(texts, 40), brute_force_short_spans(texts, 6, 40))
+    assert bag((n, tuple(a), tuple(b)) for n, a, b in spans) == bag(zip(*expected, strict=True))
+
+
 def test_a_crowded_bucket_is_split_without_loss(spark):
     boilerplate, chance = prose(0, 100)[:385], random.Random(0)
     tails = ("".join(chance.choices("xy", k=12)) for _ in range(1000))
