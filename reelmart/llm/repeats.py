@@ -5,7 +5,8 @@ hundreds of times the corpus, so windows share suffixes:
 
 1. Each window picks an *anchor*, the start of its shorter *key* with the lowest hash. Equal windows
    pick the same key at the same offset. Neighbouring windows mostly pick the same anchor, and the
-   bytes that they cover together are a *piece*.
+   bytes that they cover together are a *piece*. A text lists each of its pieces once, with all
+   its starts, so a long run of one word takes a few rows through the joins, not one per word.
 2. A key's hash names a *bucket* of the suffix array. A bucket that occurs once has no repeats, so
    its bytes are never moved. Equal pieces are moved once, with their number as a weight.
 3. Tasks deep-shallow sort the suffixes at the anchors, and the reversed prefixes before them. The
@@ -42,8 +43,8 @@ from reelmart.session import cut_and_measure, store
 MIN_BYTES = 400
 MAX_BUCKET_PIECES = 8192
 
-_PIECES = "array<struct<start: int, length: int, anchor: int, bucket: long, digest: long>>"
-_PASSAGES = "array<struct<start: int, end: int, bucket: long, digest: long>>"
+_PIECES = "array<struct<starts: array<int>, length: int, anchor: int, bucket: long, digest: long>>"
+_PASSAGES = "array<struct<starts: array<int>, length: int, bucket: long, digest: long>>"
 _PIECE_KEY = ("bucket", "digest")
 _WORD_BYTES = byte_classes(rb"\S")
 
@@ -164,13 +165,13 @@ def _search_pieces(
 
     The pieces of crowded buckets are searched by ``split`` instead, as texts of their own.
     """
-    listed = texts.select("key", "weight", over_shards(cut, "text", _PIECES).alias("pieces"))
-    pieces = store(listed.select("key", "weight", F.inline("pieces")), "pieces")
+    pieces = store(_cut_texts(texts, cut, _PIECES), "pieces")
     weight = F.sum("weight").alias("weight")
     shared = pieces.groupBy("bucket").agg(weight).filter(F.col("weight") > 1).select("bucket")
     places = store(salted_join(pieces, shared, ["bucket"], "left_semi"), "shared-pieces")
 
-    first_place = F.min(F.struct("key", "start", "length", "anchor")).alias("place")
+    start = F.col("starts")[0].alias("start")
+    first_place = F.min(F.struct("key", start, "length", "anchor")).alias("place")
     distinct = store(places.groupBy(*_PIECE_KEY).agg(weight, first_place), "distinct-pieces")
     sizes = distinct.groupBy("bucket").count()
     too_large = sizes.filter(F.col("count") > max_bucket_pieces).select("bucket")
@@ -183,19 +184,32 @@ def _search_pieces(
         distinct = lookup_join(distinct, crowded, ["bucket"], "left_anti")
     repeats = stack([*found, _sort_buckets(_with_bytes(distinct, sources), compare)])
 
-    offsets = places.select(*_PIECE_KEY, "key", F.col("start").alias("offset"))
-    shifted = [(F.col(edge) + F.col("offset")).alias(edge) for edge in ("start", "end")]
-    return salted_join(offsets, repeats, _PIECE_KEY).select("key", *shifted)
+    repeated = salted_join(places.select(*_PIECE_KEY, "key", "starts"), repeats, _PIECE_KEY)
+    return _at_every_start(repeated, F.col("start"), F.col("end"))
 
 
 def _repeated_short_passages(texts: DataFrame, min_words: int, min_bytes: int) -> DataFrame:
     """Rows of ``key, start, end`` for the repeats of ``min_words`` words under ``min_bytes``."""
     cut = partial(_cut_short_passages, min_words=min_words, min_bytes=min_bytes)
-    listed = texts.select("key", "weight", over_shards(cut, "text", _PASSAGES).alias("passages"))
-    passages = store(listed.select("key", "weight", F.inline("passages")), "short-passages")
+    passages = store(_cut_texts(texts, cut, _PASSAGES), "short-passages")
     counted = passages.groupBy(*_PIECE_KEY).agg(F.sum("weight").alias("weight"))
     shared = counted.filter(F.col("weight") > 1).drop("weight")
-    return salted_join(passages, shared, _PIECE_KEY, "left_semi").select("key", "start", "end")
+    repeated = salted_join(passages, shared, _PIECE_KEY, "left_semi")
+    return _at_every_start(repeated, F.lit(0), F.col("length"))
+
+
+def _cut_texts(texts: DataFrame, cut: Callable[[Texts], pa.ListArray], returns: str) -> DataFrame:
+    """A row for each piece that ``cut`` lists for a text. Its ``weight`` counts every start."""
+    listed = texts.select("key", "weight", over_shards(cut, "text", returns).alias("pieces"))
+    pieces = listed.select("key", "weight", F.inline("pieces"))
+    return pieces.withColumn("weight", F.col("weight") * F.size("starts"))
+
+
+def _at_every_start(pieces: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Rows of ``key, start, end``: a stretch of each piece, wherever the piece lies in its text."""
+    offset = F.col("offset")
+    placed = pieces.withColumn("offset", F.explode("starts"))
+    return placed.select("key", (offset + start).alias("start"), (offset + end).alias("end"))
 
 
 def _with_bytes(distinct: DataFrame, sources: DataFrame) -> DataFrame:
@@ -274,9 +288,8 @@ def _repeats_among(pieces: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
 
 
 def _short_repeats_among(pieces: pa.RecordBatch, min_words: int, min_bytes: int) -> pa.RecordBatch:
-    listed = _cut_short_passages(Texts.of(pieces["text"].to_pylist()), min_words, min_bytes)
-    owners = listed.value_parent_indices().to_numpy()
-    starts, ends, *halves = (field.to_numpy() for field in listed.values.flatten())
+    texts = Texts.of(pieces["text"].to_pylist())
+    owners, starts, ends, *halves = _hash_short_passages(texts, min_words, min_bytes)
     high, low = (np.unique(half, return_inverse=True)[1] for half in halves)
     _, passages = np.unique(high << 32 | low, return_inverse=True)
     repeated = np.bincount(passages, pieces["weight"].to_numpy()[owners])[passages] > 1
@@ -328,18 +341,39 @@ def _list_pieces(
     buckets: np.ndarray,
 ) -> pa.ListArray:
     contents = map(texts.data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
-    pieces = records(
-        start=(starts - texts.offsets[owners]).astype(np.int32),
+    return _list_once(
+        texts,
+        owners,
+        (starts - texts.offsets[owners]).astype(np.int32),
         length=(ends - starts).astype(np.int32),
         anchor=(anchors - starts).astype(np.int32),
         bucket=buckets,
         digest=np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64).view(np.int64),
     )
-    return lists(pieces, owners, len(texts))
+
+
+def _list_once(
+    texts: Texts, owners: np.ndarray, starts: np.ndarray, **fields: np.ndarray
+) -> pa.ListArray:
+    """For each text its different pieces, each with all its ``starts`` and with its ``fields``."""
+    keys = [*(fields[name] for name in _PIECE_KEY), owners]
+    order = np.lexsort(keys)
+    is_first = np.ones(len(order), bool)
+    is_first[1:] = np.any([key[order[1:]] != key[order[:-1]] for key in keys], axis=0)
+    first = order[is_first]
+    all_starts = lists(pa.array(starts[order]), np.cumsum(is_first) - 1, len(first))
+    pieces = records(starts=all_starts, **{name: field[first] for name, field in fields.items()})
+    return lists(pieces, owners[first], len(texts))
 
 
 def _cut_short_passages(texts: Texts, min_words: int, min_bytes: int) -> pa.ListArray:
     """For each text, every run of ``min_words`` words that takes under ``min_bytes``."""
+    owners, starts, ends, high, low = _hash_short_passages(texts, min_words, min_bytes)
+    return _list_once(texts, owners, starts, length=ends - starts, bucket=high, digest=low)
+
+
+def _hash_short_passages(texts: Texts, min_words: int, min_bytes: int) -> tuple[np.ndarray, ...]:
+    """The short passages in order: their texts, starts and ends there, and two halves of a hash."""
     words = texts.words(_WORD_BYTES)
     openers = _short_openers(texts, words, min_words, min_bytes)
     owners = words.owners()[openers]
@@ -347,13 +381,8 @@ def _cut_short_passages(texts: Texts, min_words: int, min_bytes: int) -> pa.List
 
     contents = map(texts.data.__getitem__, map(slice, starts.tolist(), ends.tolist()))
     hashes = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents)), "<i8")
-    passages = records(
-        start=(starts - texts.offsets[owners]).astype(np.int32),
-        end=(ends - texts.offsets[owners]).astype(np.int32),
-        bucket=hashes[::2],
-        digest=hashes[1::2],
-    )
-    return lists(passages, owners, len(texts))
+    edges = ((edge - texts.offsets[owners]).astype(np.int32) for edge in (starts, ends))
+    return owners, *edges, hashes[::2], hashes[1::2]
 
 
 def _short_openers(texts: Texts, words: Words, min_words: int, min_bytes: int) -> np.ndarray:

@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 
 from reelmart.llm.deep_shallow import SHALLOW_DEPTH, sort_suffixes
 from reelmart.llm.repeats import find_repeats, remove_repeats
+from reelmart.operators.skew import salted_join
 from tests.llm.corpus import bag, documents, odd_rows, prose, runs, with_clashes
 
 
@@ -132,6 +133,29 @@ def test_a_crowded_bucket_is_split_without_loss(spark):
     assert_exact(documents(spark, rows), rows, 400, max_bucket_pieces=20)
 
 
+def test_a_passage_is_joined_once_per_text_however_often_it_occurs_there(spark, monkeypatch):
+    largest_groups = []
+
+    def counting_join(rows, lookup, keys, *options):
+        largest_groups.append(rows.groupBy(*keys).count().agg({"count": "max"}).first()[0])
+        return salted_join(rows, lookup, keys, *options)
+
+    monkeypatch.setattr("reelmart.llm.repeats.salted_join", counting_join)
+    # Junk made up for the test: two long runs of one word in each text.
+    texts = [f"{prose(n, 20)} {'ha ' * 2000}{prose(-n, 20)} {'ha ' * 500 * n}" for n in (1, 2, 3)]
+    by_bytes, by_words = brute_force_spans(texts, 40), brute_force_short_spans(texts, 6, 40)
+    expected = [
+        runs([any(start <= i < end for start, end in long + short) for i in range(len(text))])
+        for text, long, short in zip(texts, by_bytes, by_words, strict=True)
+    ]
+    found = find_repeats(documents(spark, enumerate(texts)), 40, min_words=6, report_words=6)
+    rows = found.orderBy("doc_id").collect()
+    assert [row.repeated_spans for row in rows] == expected
+    assert [tuple(row.short_repeated_spans) for row in rows] == by_words
+    # A bucket holds the piece inside the runs and those at their four ends.
+    assert max(largest_groups) <= 5 * len(texts)
+
+
 def test_removal_keeps_whole_characters_and_drops_emptied_rows(spark):
     passage = prose(1)
     untouched = [(4, None), (5, "")]
