@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmart.operators.rows import free_name
@@ -13,6 +13,7 @@ from reelmart.session import (
     bytes_in_memory,
     cut_and_measure,
     cut_and_weigh,
+    cut_lineage,
     task_count,
 )
 
@@ -75,22 +76,31 @@ def per_key(
 
     Adaptive execution sizes tasks by compressed bytes, so it gives one task a great many rows if
     they are much alike. With ``task_bytes``, the ordinary keys get so many tasks that each holds
-    about that much in memory. ``rows`` is then read once more, to weigh it.
+    at most about that much in memory. ``rows`` is weighed in the pass that looks for hot keys.
     """
-
-    def together(part: DataFrame) -> DataFrame:
-        if task_bytes is None:
-            return part.repartition(*keys)
-        n_bytes = part.agg(bytes_in_memory(part)).first()[0] or 0
+    if task_bytes is None:
+        hot, layout = HotKeys(rows, keys, hot_key_rows), keys
+    else:
+        hot, n_bytes = _hot_keys_and_weight(rows, keys, hot_key_rows)
         n_cores = rows.sparkSession.sparkContext.defaultParallelism
-        return part.repartition(max(n_cores, n_bytes // task_bytes + 1), *keys)
+        layout = [max(n_cores, n_bytes // task_bytes + 1), *keys]
 
-    hot = HotKeys(rows, keys, hot_key_rows)
     if not hot:
-        return job(together(rows))
+        return job(rows.repartition(*layout))
     marked = hot.mark(rows, "_hot")
     ordinary, heavy = (marked.filter(F.col("_hot") == side).drop("_hot") for side in (False, True))
-    return job(together(ordinary)).unionByName((hot_job or job)(heavy))
+    return job(ordinary.repartition(*layout)).unionByName((hot_job or job)(heavy))
+
+
+def _hot_keys_and_weight(
+    rows: DataFrame, keys: Sequence[str], hot_key_rows: int
+) -> tuple[HotKeys, int]:
+    """The hot keys of ``rows`` and the bytes that all its rows take in memory, from one pass."""
+    weight, sightings = Observation(), min(_SIGHTINGS, hot_key_rows)
+    weighed = rows.observe(weight, bytes_in_memory(rows).alias("n_bytes"))
+    # Stored before it is counted, because Spark drops what was observed ahead of an empty shuffle.
+    sample = cut_lineage(weighed.select(*keys).sample(sightings / hot_key_rows, seed=0))
+    return HotKeys(sample, keys, sightings), weight.get["n_bytes"] or 0
 
 
 def lookup_join(

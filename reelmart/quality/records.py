@@ -15,7 +15,7 @@ from reelmart.models.marts import is_well_rated
 from reelmart.models.silver import COPY_ORDER, IS_IDENTIFIED, TITLE_DAY, is_usable
 from reelmart.operators.rows import first_by, first_per_key
 from reelmart.operators.skew import TASK_BYTES, lookup_join, per_key
-from reelmart.session import small_frame
+from reelmart.session import cut_lineage, small_frame
 
 # The widths, in bytes, that the outside warehouse declares for its text columns.
 COLUMN_WIDTHS = {"title": 500, "original_title": 500, "overview": 5000, "original_language": 10}
@@ -53,6 +53,8 @@ def _winners_by_window(records: DataFrame) -> DataFrame:
 
 def _winners_by_lookup(records: DataFrame) -> DataFrame:
     """The same for titles with too many copies for one task."""
+    # Three steps read these records, and picking them out takes a scan of all the others.
+    records = cut_lineage(records)
     winners = first_per_key(records, TITLE_DAY, COPY_ORDER).select(
         *TITLE_DAY, F.col("record_id").alias("winner_record_id")
     )

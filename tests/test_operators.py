@@ -94,6 +94,14 @@ def test_more_or_wider_rows_take_more_tasks_not_larger_ones(spark, n_rows, n_cha
     assert largest_share(gathered) * n_rows * n_chars < 2 * 200_000
 
 
+@pytest.mark.parametrize("values", [[], [(None, None), (None, None), ("", 1)]])
+def test_a_table_too_small_to_sample_is_weighed_and_kept_whole(spark, values):
+    rows = small_frame(spark, values, "g string, v int")
+    for source in (rows, rows.repartition("v")):
+        gathered = per_key(source, ["g"], lambda part: part, task_bytes=200_000)
+        assert Counter(map(tuple, gathered.collect())) == Counter(values)
+
+
 def test_only_a_table_weighed_as_small_is_broadcast(spark):
     def plan(text: str) -> str:
         table = spark.range(10).withColumn("text", F.lit(text))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from reelmart.models.queries import encode_pages
 from reelmart.models.silver import TITLE_DAY
 from reelmart.named_queries import all_queries, plain_sql, with_shared_steps
 from reelmart.operators.skew import HotKeys
+from reelmart.plans.quarantine import sort_records
 from reelmart.quality.records import with_reject_reason
 from reelmart.sources.capture import Capture
 from tests import made_up
@@ -42,6 +45,29 @@ def test_records_that_compress_well_are_judged_in_many_tasks(spark, setting, flo
     assert largest_share(with_reject_reason(records)) < 0.25
 
 
+@pytest.mark.parametrize("capture, n_passes", [("awkward_dir", 2), ("flooded_dir", 3)])
+def test_judging_reads_the_records_twice_and_once_more_for_floods(
+    spark, request, tmp_path, capture, n_passes
+):
+    records = Capture(spark, request.getfixturevalue(capture)).records()
+    n_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    sort_records(records.mapInArrow(count_rows, records.schema), str(tmp_path))
+    assert n_read.value == n_passes * records.count()
+
+
+def test_floods_of_null_ids_and_repeated_records_are_stored_whole(spark, flooded_dir, tmp_path):
+    records = Capture(spark, flooded_dir).records()
+    stored = sort_records(records, str(tmp_path))
+    both = stored.clean.unionByName(stored.quarantine.select(*records.columns))
+    assert Counter(both.collect()) == Counter(records.distinct().collect())
+
+
 @pytest.mark.parametrize(
     "name",
     [
