dedup_conflicts: shuffle ordinary titles once

Symptom: Comparing the copies of each title shuffled 289 MB for 0.08 GB of input.
Evidence: Exchanges by record, by variant and by title wrote 114, 113 and 62 MB. They hardly shrank the data (1.76, 1.60 and 1.41 million rows), as most titles have few copies a day.
Fix: per_key brings an ordinary title's copies together once, and one sort finds its repeats and variants. Only hot titles are still reduced step by step, in tasks sized by the weight of their rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 444 -> 342 s, shuffle 2.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.66 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 1492 -> 1088 s, shuffle 18.37 -> 5.95 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 3.99 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 369 -> 201 MB; with hot keys, at 1 GB of input CPU 362 -> 416 s, shuffle 2.80 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.62 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ from reelmart.session import cut_lineage, small_frame
 # The widths, in bytes, that the outside warehouse declares for its text columns.
 COLUMN_WIDTHS = {"title": 500, "original_title": 500, "overview": 5000, "original_language": 10}
 
+# Copies of a title disagree if they differ in any of these.
+_VARIANT = ("title", "vote_average", "vote_count", "popularity")
+
+# A hot title's copies compress too well to be sized by their shuffle, and a task sorts them twice.
+_HOT_COPIES_TASK_BYTES = TASK_BYTES // 4
+
 
 def with_reject_reason(records: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     """Each record once, with the ``reason`` why cleaning drops it, or null if it is clean.
@@ -93,26 +100,51 @@ def funnel(records: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFra
 
 def conflicts(records: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame:
     """The titles whose copies disagree within a day; ``lost`` if only a dropped copy was usable."""
-    per_variant = (
-        records.filter(F.col("id").isNotNull())
-        .groupBy(*TITLE_DAY, "title", "vote_average", "vote_count", "popularity")
-        .agg(
-            F.count_distinct("record_id").alias("n_copies"),
-            F.min(F.struct(*COPY_ORDER)).alias("place"),
-        )
-    )
     usable = is_usable(min_votes)
-    return (
-        per_variant.groupBy("content_type", "ingest_date", "id")
-        .agg(
+
+    def sum_up(variants: DataFrame) -> DataFrame:
+        return variants.groupBy(*TITLE_DAY).agg(
             F.sum("n_copies").alias("n_copies"),
-            F.count("*").alias("n_variants"),
+            F.count_if("new_variant").alias("n_variants"),
             F.min("vote_count").alias("min_votes"),
             F.max("vote_count").alias("max_votes"),
             F.min("place")["record_id"].alias("kept_record_id"),
             (F.bool_or(usable) & ~F.min_by(usable, "place")).alias("lost"),
         )
-        .filter(F.col("n_variants") > 1)
+
+    titles = per_key(
+        records.filter(F.col("id").isNotNull()),
+        TITLE_DAY,
+        lambda ordinary: sum_up(_variants_by_window(ordinary)),
+        lambda hot: sum_up(_variants_by_grouping(hot)),
+    )
+    key = ("content_type", "ingest_date", "id")
+    return titles.filter(F.col("n_variants") > 1).select(*key, *titles.drop(*key).columns)
+
+
+def _variants_by_window(records: DataFrame) -> DataFrame:
+    """Each row with the copies that it adds and whether it opens a variant, from a single sort."""
+    copies = Window.partitionBy(*TITLE_DAY).orderBy(*_VARIANT, "record_id")
+
+    def changes(*columns: str) -> Column:
+        return reduce(or_, (~F.col(name).eqNullSafe(F.lag(name).over(copies)) for name in columns))
+
+    # The id tells a title's first row from no row at all, even if all its values are null.
+    new_variant = changes("id", *_VARIANT)
+    new_copy = (new_variant | changes("record_id")) & F.col("record_id").isNotNull()
+    marked = records.withColumns({"n_copies": new_copy.cast("long"), "new_variant": new_variant})
+    return marked.withColumn("place", F.struct(*COPY_ORDER))
+
+
+def _variants_by_grouping(records: DataFrame) -> DataFrame:
+    """The same, merged to one row per variant, for titles with too many copies for one task."""
+    copies = cut_lineage(records.select(*TITLE_DAY, *_VARIANT, *COPY_ORDER))
+    first_row = partial(first_per_key, keys=["record_id", *TITLE_DAY, *_VARIANT], order=COPY_ORDER)
+    once = per_key(copies, ["record_id"], first_row, task_bytes=_HOT_COPIES_TASK_BYTES)
+    return once.groupBy(*TITLE_DAY, *_VARIANT).agg(
+        F.count("record_id").alias("n_copies"),
+        F.min(F.struct(*COPY_ORDER)).alias("place"),
+        F.lit(True).alias("new_variant"),
     )
 
 

@@ -37,6 +37,12 @@ def test_copies_are_dropped_before_the_only_shuffle(spark, awkward_dir):
     assert "overview" not in lines_with(text, "ReadSchema")
 
 
+def test_conflicts_take_one_shuffle_and_one_sort(plan):
+    text = plan("dedup_conflicts")
+    assert text.count("hashpartitioning") == 1 and text.count(") Sort\n") == 1
+    assert "overview" not in lines_with(text, "ReadSchema")
+
+
 def test_a_top_ten_is_cut_before_the_shuffle(plan):
     text = plan("top_titles_per_language")
     assert "row_number(), 10, Partial" in text

@@ -12,8 +12,8 @@ from reelmart.models.silver import TITLE_DAY
 from reelmart.named_queries import all_queries, plain_sql, with_shared_steps
 from reelmart.operators.skew import HotKeys
 from reelmart.plans.quarantine import sort_records
-from reelmart.quality.records import with_reject_reason
-from reelmart.sources.capture import Capture
+from reelmart.quality.records import conflicts, with_reject_reason
+from reelmart.sources.capture import RUN_DATE, Capture
 from tests import made_up
 from tests.comparing import assert_same_rows, largest_share, run_sql
 
@@ -68,6 +68,24 @@ def test_floods_of_null_ids_and_repeated_records_are_stored_whole(spark, flooded
     assert Counter(both.collect()) == Counter(records.distinct().collect())
 
 
+@pytest.mark.parametrize("n_alike, n_hot", [(3, 0), (30_000, 1)], ids=["ordinary", "hot"])
+def test_conflicts_count_nulls_zeros_and_repeated_rows_once(spark, tmp_path, n_alike, n_hot):
+    blank = dict.fromkeys(["title", "vote_average", "vote_count", "popularity"])
+    copies = [
+        (1, {}),
+        (1, {"title": ""}),
+        (1, {"title": "Brume", "vote_count": 10}),
+        *((1, {"vote_average": value}) for value in (0.0, -0.0, 0.0, float("nan"), float("nan"))),
+        *[(1, {})] * n_alike,
+        *((2, {"popularity": value}) for value in (0.0, -0.0)),
+        *((None, {"vote_count": value}) for value in (1, 2)),
+    ]
+    rows = [made_up.record(n, id, **blank | values) for n, (id, values) in enumerate(copies)]
+    records = Capture(spark, made_up.write_capture(tmp_path, movie_records=rows * 2)).records()
+    assert len(HotKeys(records, TITLE_DAY)) == n_hot
+    assert conflicts(records).collect() == [("movie", RUN_DATE, 1, 8 + n_alike, 5, 10, 10, 0, True)]
+
+
 @pytest.mark.parametrize(
     "name",
     [
