@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,28 +27,37 @@ def versions(clean: DataFrame) -> DataFrame:
 
     Days on which a title was absent end nothing. ``last_seen`` is a version's latest day.
     """
-    spans = clean.select(*TITLE, *VERSIONED_COLUMNS, F.col("ingest_date").alias("valid_from"))
-    in_order = Window.partitionBy(*TITLE).orderBy("valid_from")
-    values = F.struct(*VERSIONED_COLUMNS)
-    return (
-        spans.withColumn("starts", ~values.eqNullSafe(F.lag(values).over(in_order)))
-        .withColumn("version", F.count_if("starts").over(in_order).cast("int"))
-        .groupBy(*TITLE, "version", *VERSIONED_COLUMNS)
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.count("*").alias("n_days"),
-            F.max("valid_from").alias("last_seen"),
-        )
-        .select(
-            "content_type",
-            "id",
-            "version",
-            *VERSIONED_COLUMNS,
-            "valid_from",
-            F.lead("valid_from").over(in_order).alias("valid_to"),
-            "n_days",
-            "last_seen",
-        )
+    in_order = title_days()
+    all_days = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # Compared one by one, because a struct of the values would be shuffled along with them.
+    differing = (~F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in VERSIONED_COLUMNS)
+    starts = clean.select(
+        *TITLE,
+        *VERSIONED_COLUMNS,
+        "ingest_date",
+        reduce(or_, differing).alias("differs"),
+        F.row_number().over(in_order).alias("day_no"),
+        F.lag("ingest_date").over(in_order).alias("previous_date"),
+        F.count("*").over(all_days).alias("last_day_no"),
+        F.min("ingest_date").over(all_days).alias("first_date"),
+        F.max("ingest_date").over(all_days).alias("last_date"),
+    ).filter((F.col("day_no") == 1) | F.col("differs"))
+
+    next_day_no = F.coalesce(F.lead("day_no").over(in_order), F.col("last_day_no") + 1)
+    n_days = next_day_no - F.col("day_no")
+    # A day without a date sorts first; its version is valid from the first dated day that it has.
+    valid_from = F.coalesce("ingest_date", F.when(n_days > 1, F.col("first_date")))
+    valid_to = F.lead("ingest_date").over(in_order)
+    before_next = F.lead("previous_date").over(in_order)
+    return starts.select(
+        "content_type",
+        "id",
+        F.row_number().over(in_order).alias("version"),
+        *VERSIONED_COLUMNS,
+        valid_from.alias("valid_from"),
+        valid_to.alias("valid_to"),
+        n_days.alias("n_days"),
+        F.when(valid_to.isNull(), F.col("last_date")).otherwise(before_next).alias("last_seen"),
     )
 
 

@@ -27,6 +27,7 @@ from reelmart.plans.quarantine import sort_records
 from reelmart.plans.repair import SilverRepair
 from reelmart.plans.restatement import RestatedHistory
 from reelmart.plans.upsert import action_counts, upsert_silver
+from reelmart.session import small_frame
 from reelmart.sources.archive import PageArchive
 from reelmart.sources.capture import RUN_DATE, Capture
 from reelmart.sources.partitioned import DailyTable
@@ -211,6 +212,28 @@ def test_a_late_or_corrected_middle_day_equals_building_versions_anew(spark, awk
     assert Counter(stored.collect()) == Counter(versions(corrected).collect())
 
 
+def test_versions_treat_null_as_a_value_and_count_repeated_days(spark):
+    days = [RUN_DATE + timedelta(days=n) for n in range(6)]
+    blank, named, dated = (None, None, None), ("", None, None), ("", RUN_DATE, None)
+    history = [blank, blank, named, dated, ("", RUN_DATE, "fr"), blank]
+    rows = [("movie", 1, day, *values) for day, values in zip(days, history, strict=True)]
+    rows += [("series", 1, days[0], *blank), *[("movie", None, days[0], *blank)] * 2]
+    rows += [("movie", 2, None, *blank), ("movie", 2, days[1], *blank)]
+    rows += [("movie", 3, None, *blank), ("movie", 3, days[1], *named)]
+    schema = """content_type string, id long, ingest_date date,
+        title string, release_date date, original_language string"""
+    assert set(versions(small_frame(spark, rows, schema)).collect()) == {
+        ("movie", 1, 1, *blank, days[0], days[2], 2, days[1]),
+        *(("movie", 1, n, *history[n], days[n], days[n + 1], 1, days[n]) for n in (2, 3, 4)),
+        ("movie", 1, 5, *blank, days[5], None, 1, days[5]),
+        ("series", 1, 1, *blank, days[0], None, 1, days[0]),
+        ("movie", None, 1, *blank, days[0], None, 2, days[0]),
+        ("movie", 2, 1, *blank, days[1], None, 2, days[1]),
+        ("movie", 3, 1, *blank, None, days[1], 1, None),
+        ("movie", 3, 2, *named, days[1], None, 1, days[1]),
+    }
+
+
 def test_every_record_is_either_clean_or_quarantined(spark, awkward_dir, tmp_path):
     records = Capture(spark, awkward_dir).records()
     stored = sort_records(records, str(tmp_path))

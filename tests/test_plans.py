@@ -8,7 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from reelmart.catalogue import FEEDS, MOVIE
-from reelmart.models.silver import clean_days
+from reelmart.history.changes import VERSIONED_COLUMNS, versions
+from reelmart.models.silver import TITLE, clean_days
 from reelmart.named_queries import all_queries
 from reelmart.operators.ordering import range_sort
 from reelmart.plans import load
@@ -43,6 +44,13 @@ def test_conflicts_take_one_shuffle_and_one_sort(plan):
     assert "overview" not in lines_with(text, "ReadSchema")
 
 
+def test_versions_shuffle_and_sort_each_value_once(spark, awkward_dir):
+    text = plan_of(versions(cut_lineage(clean_days(Capture(spark, awkward_dir).records()))))
+    [shuffled] = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text)
+    assert re.findall(r"(\w+)#", shuffled) == [*TITLE, *VERSIONED_COLUMNS, "ingest_date"]
+    assert text.count(") Sort\n") == 1 and "HashAggregate" not in text
+
+
 def test_a_top_ten_is_cut_before_the_shuffle(plan):
     text = plan("top_titles_per_language")
     assert "row_number(), 10, Partial" in text
